@@ -1,0 +1,88 @@
+"""Bayesian proposals for the setting search, for a whole batch of lots at once.
+
+This is the tree-structured Parzen estimator of Bergstra et al., "Algorithms for Hyper-Parameter
+Optimization" (2011), on binned densities. Each setting's range is cut into cells, and new trials
+favour the cells where a lot's best trials lie denser than its others. However long a lot's
+history is, a count per cell and its few best trials are all the search needs of it.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+CELLS = 16
+ELITE_TRIALS = 6
+_ELITE_SHARE = 0.2
+_UNIFORM_TRIALS = 10
+_WAVE_TRIALS = 5
+_BANDWIDTH_CELLS = 2.0
+
+# Row c spreads one trial in cell c over the neighbouring cells.
+_KERNEL = np.exp(-0.5 * (np.subtract.outer(range(CELLS), range(CELLS)) / _BANDWIDTH_CELLS) ** 2)
+_KERNEL /= _KERNEL.sum(axis=1, keepdims=True)
+
+
+class History(NamedTuple):
+    """What earlier trials have shown. Points are settings scaled from their range to [0, 1]."""
+
+    counts: np.ndarray  # lots x settings x cells
+    elite_scores: np.ndarray  # lots x elite, ascending, infinite where there is no trial yet
+    elite_points: np.ndarray  # lots x elite x settings, NaN where unknown
+
+    @classmethod
+    def empty(cls, n_lots: int, n_settings: int) -> "History":
+        """The history of lots that were never searched."""
+        return cls(
+            np.zeros((n_lots, n_settings, CELLS)),
+            np.full((n_lots, ELITE_TRIALS), np.inf),
+            np.full((n_lots, ELITE_TRIALS, n_settings), np.nan),
+        )
+
+    def after(self, points: np.ndarray, scores: np.ndarray) -> "History":
+        """The history once further trials are scored."""
+        all_scores = np.concatenate([self.elite_scores, scores], axis=1)
+        all_points = np.concatenate([self.elite_points, points], axis=1)
+        lots = np.arange(len(scores))[:, None]
+        best = np.argsort(all_scores, axis=1, kind="stable")[:, :ELITE_TRIALS]
+        return History(self.counts + _tally(points), all_scores[lots, best], all_points[lots, best])
+
+    def cell_weights(self) -> np.ndarray:
+        """How strongly to favour each cell; all alike until a lot has had its uniform trials."""
+        n_trials = self.counts.sum(axis=2).max(axis=1)[:, None, None]
+        is_good = np.arange(ELITE_TRIALS)[:, None] < _ELITE_SHARE * n_trials
+        good = _tally(np.where(is_good, self.elite_points, np.nan))
+        good_density = good @ _KERNEL + 1 / CELLS
+        other_density = (self.counts - good).clip(0) @ _KERNEL + 1 / CELLS
+        favour = good_density * (good_density / other_density) ** 2
+        return np.where(n_trials < _UNIFORM_TRIALS, 1.0, favour)
+
+
+def run_trials(
+    score: Callable[[np.ndarray], np.ndarray], history: History, seeds: np.ndarray, n_trials: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points (lots x trials x settings) and their scores, proposed and scored in small waves."""
+    draws = _uniforms(seeds, (n_trials, history.counts.shape[1], 2))
+    points, scores = [], []
+    for start in range(0, n_trials, _WAVE_TRIALS):
+        wave = draws[:, start : start + _WAVE_TRIALS]
+        edges = history.cell_weights().cumsum(axis=2)[:, None]
+        cells = (edges[..., :-1] <= wave[..., :1] * edges[..., -1:]).sum(axis=3)
+        points.append((cells + wave[..., 1]) / CELLS)
+        scores.append(score(points[-1]))
+        history = history.after(points[-1], scores[-1])
+    return np.concatenate(points, axis=1), np.concatenate(scores, axis=1)
+
+
+def _tally(points: np.ndarray) -> np.ndarray:
+    """Count points per lot, setting and cell. Points beyond the range count at its ends."""
+    n_lots, _, n_settings = points.shape
+    first_cell = np.arange(n_lots * n_settings).reshape(n_lots, 1, n_settings) * CELLS
+    slots = first_cell + np.floor(points * CELLS).clip(0, CELLS - 1)
+    known = slots[~np.isnan(slots)].astype(np.intp)
+    return np.bincount(known, minlength=first_cell.size * CELLS).reshape(n_lots, n_settings, CELLS)
+
+
+def _uniforms(seeds: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """Uniform draws from one stream per lot, so that a lot's batch mates never matter."""
+    return np.stack([np.random.default_rng(seed).random(shape) for seed in seeds.view(np.uint64)])
