@@ -1,9 +1,11 @@
-"""A model applied to the rows of a lot table, as DataFrame columns.
+"""Models applied to the rows of a lot table, as DataFrame columns.
 
-Each function reads the model's features by name and adds one number or array per row, without a
-shuffle; joins, aggregates and rankings over the results are left to Spark. The trees are walked
-with NumPy on Arrow batches because hundreds of trees as nested ``CASE`` expressions outgrow the
-JVM's method size limit: they take seconds to compile and run no faster.
+Each function reads the model's features by name and adds one value per row, without a shuffle;
+joins, aggregates and rankings over the results are left to Spark. The trees are walked with NumPy
+on Arrow batches because hundreds of trees as nested ``CASE`` expressions outgrow the JVM's method
+size limit: they take seconds to compile and run no faster.
+
+Functions that take several models send the features over once and join the models' arrays.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -23,89 +25,84 @@ Bounds = Mapping[str, tuple[float, float]]
 # Arrow batches are cut so that no result block holds more numbers than this (32 MB).
 _BLOCK_VALUES = 4_000_000
 
+_TRIAL = "struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>"
+
 
 def feature_values(model: Model, features: Sequence[str]) -> str:
     """An array of the row's ``features``, null where missing; derived ones are computed."""
-    return array_of(
-        f"double({model.formulas[name]})" if name in model.formulas else present(name)
-        for name in features
-    )
-
-
-def feature_vector(model: Model) -> Column:
-    """All the model's inputs as one array."""
-    return F.expr(feature_values(model, model.features))
+    return array_of(_input(model, name) for name in features)
 
 
 def batch_of(model: Model, vectors: pa.Array) -> Batch:
-    """An Arrow array of feature vectors as one contiguous NumPy array per feature."""
+    """The ``feature_values`` of all a model's features as one NumPy array per feature."""
     return dict(zip(model.features, np.ascontiguousarray(_matrix(vectors).T)))
 
 
 def scaled_score(model: Model) -> Column:
     """The model's output in the units it was fitted in."""
+    return _array_column([model], Model.scores, lambda _: 1)[0]
 
-    @F.arrow_udf("double")
-    def score(vectors: pa.Array) -> pa.Array:
-        return pa.array(model.scores(batch_of(model, vectors)))
 
-    return _evaluated_once(score)(feature_vector(model))
+def predictions(*models: Model) -> Column:
+    """The predicted defect rate under each model."""
+    return _array_column(models, Model.predict, lambda _: 1)
 
 
 def prediction(model: Model) -> Column:
     """The predicted defect rate."""
-    return scaled_score(model) / model.scale_factor
+    return predictions(model)[0]
 
 
-def predictions_by_round(model: Model) -> Column:
-    """The prediction after each of ``model.round_numbers()``."""
-    return _array_column(model, model.predict_by_round, len(model.trees))
+def predictions_by_round(*models: Model) -> Column:
+    """The prediction after each of a model's ``round_numbers()``."""
+    return _array_column(models, Model.predict_by_round, lambda model: len(model.round_numbers()))
 
 
 def variant_predictions(model: Model, variants: Sequence[Mapping[str, float]]) -> Column:
-    """One prediction per variant, a variant being the row with some features overridden."""
+    """The row's own prediction, then one per variant: the row with some features overridden."""
     changed = {name for variant in variants for name in variant} & set(model.features)
     overrides = {name: np.array([[v.get(name, np.nan)] for v in variants]) for name in changed}
+    count = len(variants)
 
-    def predict(batch: Batch) -> np.ndarray:
-        varied = dict(batch)
+    def predict(model: Model, batch: Batch) -> np.ndarray:
+        varied, own = dict(batch), model.predict(batch)
         for name, values in overrides.items():
             kept = np.isnan(values)
             varied[name] = np.where(kept, batch[name], values) if kept.any() else values
-        return model.predict(varied)
+        return np.vstack([own, np.broadcast_to(model.predict(varied), (count, len(own)))])
 
-    return _array_column(model, predict, len(variants))
+    return _array_column([model], predict, lambda _: 1 + count)
 
 
 def leaves_reached(model: Model) -> Column:
     """The id of the leaf that the row reaches in each tree."""
 
-    def leaf_ids(batch: Batch) -> np.ndarray:
+    def leaf_ids(model: Model, batch: Batch) -> np.ndarray:
         shape = batch[model.features[0]].shape
         return np.stack([np.broadcast_to(tree.leaf_ids(batch), shape) for tree in model.trees])
 
-    return _array_column(model, leaf_ids, len(model.trees)).cast("array<int>")
+    return _array_column([model], leaf_ids, lambda _: len(model.trees)).cast("array<int>")
 
 
-def shapley_values(model: Model) -> Column:
-    """The Shapley value of each of ``model.features``."""
-    return _array_column(
-        model, lambda batch: shapley.feature_values(model, batch), len(model.features)
-    )
+def shapley_values(*models: Model) -> Column:
+    """The Shapley value of each of a model's features."""
+    return _array_column(models, shapley.feature_values, lambda model: len(model.features))
 
 
 def interaction_values(model: Model, pairs: Sequence[shapley.Pair]) -> Column:
     """The Shapley interaction value of each of the sorted ``pairs``."""
-    return _array_column(model, lambda batch: shapley.pair_values(model, pairs, batch), len(pairs))
+    return _array_column(
+        [model], lambda model, batch: shapley.pair_values(model, pairs, batch), lambda _: len(pairs)
+    )
 
 
 def searched_trials(
-    model: Model, bounds: Bounds, n_trials: int, seed: Column, history: Sequence[Column] = ()
+    model: Model, bounds: Bounds, n_trials: int, seed: str, history: Sequence[str] = ()
 ) -> Column:
-    """The trials of a Bayesian search around the row, in the order they were made.
+    """The row's ``baseline_prediction`` and the ``trials`` of a Bayesian search, in their order.
 
-    ``history`` continues an earlier search. It is the flat cell counts and the flat
-    (prediction, settings...) rows of the elite trials, laid out as ``parzen.History`` describes.
+    ``seed`` is a bigint expression. ``history`` continues an earlier search: it names the flat
+    cell counts and the flat (prediction, settings...) elite rows of a ``parzen.History``.
     """
     lows, highs = np.array(list(bounds.values())).T
     spans = highs - lows
@@ -128,31 +125,46 @@ def searched_trials(
 
         start = recalled(*earlier) if earlier else parzen.History.empty(len(seeds), len(bounds))
         points, scores = parzen.run_trials(predict, start, seeds.to_numpy(), n_trials)
-        fields = {
-            "predicted_defect_rate": pa.array(scores.ravel()),
-            "trial_no": pa.array(np.tile(np.arange(1, n_trials + 1, dtype=np.int32), len(seeds))),
-            "settings": _lists(pa.array(settings_at(points).ravel()), scores.size),
-        }
-        return _lists(pa.StructArray.from_arrays(fields.values(), list(fields)), len(seeds))
-
-    @F.arrow_udf("array<struct<predicted_defect_rate:double, trial_no:int, settings:array<double>>>")
+        trials = _structs(
+            predicted_defect_rate=scores.ravel(),
+            trial_no=np.tile(np.arange(1, n_trials + 1, dtype=np.int32), len(seeds)),
+            settings=_lists(pa.array(settings_at(points).ravel()), scores.size),
+        )
+        return _structs(baseline_prediction=model.predict(base), trials=_lists(trials, len(seeds)))
+
+    @F.arrow_udf(f"struct<baseline_prediction: double, trials: array<{_TRIAL}>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for block in _blocks(batches, 2 * n_trials * len(bounds)):
             yield search_block(*block.flatten())
 
-    return _evaluated_once(search)(F.struct(feature_vector(model), seed, *history))
+    inputs = ", ".join([feature_values(model, model.features), seed, *history])
+    return _evaluated_once(search)(F.expr(f"struct({inputs})"))
 
 
-def _array_column(model: Model, compute: Callable[[Batch], np.ndarray], width: int) -> Column:
-    """A column of arrays from a function that maps a batch to a ``width`` x rows matrix."""
+def _input(model: Model, name: str) -> str:
+    return f"double({model.formulas[name]})" if name in model.formulas else present(name)
+
+
+def _array_column(
+    models: Sequence[Model],
+    compute: Callable[[Model, Batch], np.ndarray],
+    width_of: Callable[[Model], int],
+) -> Column:
+    """A column of arrays, from a function that gives a model's width x rows matrix for a batch."""
+    inputs = list(dict.fromkeys(_input(m, name) for m in models for name in m.features))
+    slots = [{name: inputs.index(_input(m, name)) for name in m.features} for m in models]
+    widths = [width_of(model) for model in models]
 
     @F.arrow_udf("array<double>")
-    def apply_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in _blocks(batches, width):
-            values = np.broadcast_to(compute(batch_of(model, vectors)), (width, len(vectors)))
-            yield _lists(pa.array(values.T.ravel(), pa.float64()), len(vectors))
+    def apply_models(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in _blocks(batches, sum(widths)):
+            columns = np.ascontiguousarray(_matrix(vectors).T)
+            values = np.empty((len(vectors), sum(widths)))
+            for model, own, part in zip(models, slots, np.split(values.T, np.cumsum(widths))):
+                part[:] = compute(model, {name: columns[slot] for name, slot in own.items()})
+            yield _lists(pa.array(values.ravel()), len(vectors))
 
-    return _evaluated_once(apply_model)(feature_vector(model))
+    return _evaluated_once(apply_models)(F.expr(array_of(inputs)))
 
 
 def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
@@ -174,3 +186,7 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def _lists(values: pa.Array, count: int) -> pa.Array:
     offsets = np.arange(count + 1, dtype=np.int32) * (len(values) // count)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def _structs(**fields: pa.Array | np.ndarray) -> pa.Array:
+    return pa.StructArray.from_arrays(fields.values(), list(fields))

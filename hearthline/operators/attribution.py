@@ -7,7 +7,6 @@ before unpivoting them, so a shuffle carries one row per lot rather than one per
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.functions import model_columns, shapley
 from hearthline.functions.ensemble import Model
@@ -112,7 +111,7 @@ def driver_stability(
 ) -> DataFrame:
     """Per model and feature: its rank, the shift from the current model's, and how many agree."""
     ids, features = zip(*((m.experiment_id, name) for m in models for name in m.features))
-    phis = F.concat(*map(model_columns.shapley_values, models))
+    phis = model_columns.shapley_values(*models)
     means = _mean_magnitudes(spread(rows).withColumn("phis", phis)).selectExpr(
         f"{literal(ids)}[slot] AS experiment_id",
         f"{literal(features)}[slot] AS feature",

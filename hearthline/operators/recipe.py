@@ -43,8 +43,8 @@ def line_recipe(bases: DataFrame, model: Model, bounds: Bounds, n_levels: int =
         value=literal(list(recipe.values())),
     )
     return (
-        bases.withColumn("both", model_columns.variant_predictions(model, [recipe, {}]))
-        .agg(*exprs("avg(both[0]) AS mean_predicted", "avg(both[1]) AS mean_baseline"))
+        bases.withColumn("both", model_columns.variant_predictions(model, [recipe]))
+        .agg(*exprs("avg(both[1]) AS mean_predicted", "avg(both[0]) AS mean_baseline"))
         .selectExpr(rows, "*")
     )
 
@@ -67,7 +67,7 @@ def _open_shares(bases: DataFrame, model: Model, paths: tuple[Path, ...], grid:
         yield pa.record_batch({"leaf": leaves, "passing": passing, "n": np.full_like(leaves, n_rows)})
 
     shares = (
-        bases.select(model_columns.feature_vector(model).alias("features"))
+        bases.selectExpr(f"{model_columns.feature_values(model, model.features)} AS features")
         .mapInArrow(count_passing, "leaf bigint, passing bigint, n bigint")
         .groupBy("leaf")
         .agg(*exprs("sum(passing) / greatest(sum(n), 1) AS share"))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.columns import TARGET
 from hearthline.functions import model_columns
@@ -37,7 +36,7 @@ def lot_errors(
         predicted_defect_rate="predictions",
     )
     return (
-        lots.withColumn("predictions", F.array(*map(model_columns.prediction, models)))
+        lots.withColumn("predictions", model_columns.predictions(*models))
         .selectExpr(*keep, f"{TARGET} AS actual_defect_rate", per_model)
         .selectExpr(
             *keep,
@@ -91,7 +90,7 @@ def learning_curves(lots: DataFrame, models: Sequence[Model]) -> DataFrame:
     )
     return (
         lots.where("split_name IN ('train', 'validation')")
-        .withColumn("by_round", F.concat(*map(model_columns.predictions_by_round, models)))
+        .withColumn("by_round", model_columns.predictions_by_round(*models))
         .selectExpr("split_name", TARGET, "posexplode(by_round) AS (slot, predicted)")
         # Every round has a row of the curve even if both splits are empty.
         .unionByName(lots.sparkSession.range(0, len(ids), 1, 1).selectExpr("int(id) AS slot"), True)

@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.functions import model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import exprs, literal, unpacked
+from hearthline.functions.sql import literal, unpacked
 from hearthline.operators.distribution import join_salted, spread
 from hearthline.operators.what_if import IMPROVEMENT
 from hearthline.session import materialize
@@ -37,15 +36,9 @@ def search_lots(
     """
     if n_trials < 1:
         raise ValueError("a search needs at least one trial")
-    lot_seed = F.expr(f"xxhash64({seed}L, lot_no)")
-    return spread(bases).withColumns(
-        {
-            "baseline_prediction": model_columns.prediction(model),
-            "trials": model_columns.searched_trials(
-                model, bounds, n_trials, lot_seed, exprs(*history)
-            ),
-        }
-    )
+    lot_seed = f"xxhash64({seed}L, lot_no)"
+    search = model_columns.searched_trials(model, bounds, n_trials, lot_seed, history)
+    return spread(bases).withColumn("search", search).selectExpr("* EXCEPT (search)", "search.*")
 
 
 def recommendations(

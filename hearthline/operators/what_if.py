@@ -120,11 +120,14 @@ def response_surface(
 
 def _with_variants(bases: DataFrame, model: Model, variants: Sequence[Mapping]) -> DataFrame:
     """Add ``baseline_prediction`` and the array of the variants' ``predictions``."""
-    return spread(materialize(bases)).withColumns(
-        {
-            "baseline_prediction": model_columns.prediction(model),
-            "predictions": model_columns.variant_predictions(model, variants),
-        }
+    return (
+        spread(materialize(bases))
+        .withColumn("scores", model_columns.variant_predictions(model, variants))
+        .selectExpr(
+            "* EXCEPT (scores)",
+            "scores[0] AS baseline_prediction",
+            f"slice(scores, 2, {len(variants)}) AS predictions",
+        )
     )
 
 
