@@ -5,6 +5,7 @@ including those still waiting for a partner, and only the lots it touches are re
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,15 +34,17 @@ class LotLedger:
         can be repeated with the same tables, whether or not the last one ran to its end.
         """
         log, inspections = self._pending(log), self._pending(inspections)
-        usable = usable_readings(log, self._channels, keep=["month"])
-        moments = runs.run_moments(usable, self._channels.measured, by=["month"])
-        staging = (
-            lambda: self._stage("run_moments", moments),
-            lambda: self._stage("bookings", bookings(inspections, keep=["month"])),
-        )
-        moments, booked = run_together(self._spark, staging)
         arrivals = log.select("month").union(inspections.select("month")).distinct()
         months = sorted(row["month"] for row in collect_small(arrivals, "the list of months"))
+        if not months:
+            return []
+        usable = usable_readings(log, self._channels, keep=["month"])
+        arrived = {
+            "run_moments": runs.run_moments(usable, self._channels.measured, by=["month"]),
+            "bookings": bookings(inspections, keep=["month"]),
+        }
+        staging = (partial(self._stage, name, rows) for name, rows in arrived.items())
+        moments, booked = run_together(self._spark, staging)
         for month in months:
             self._lots.upsert(self._revised_lots(moments, booked, month), _batch_id(month))
         return months

@@ -1,9 +1,11 @@
 """Comparing tables, and running DuckDB over a folder of them."""
 
+import math
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,6 +22,34 @@ def duck(folder: str, sql: str, **extra: pa.Table) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def read_archive(folder: str, split: str | None = None) -> pd.DataFrame:
+    """The lot archive, or one split of it, read without Spark."""
+    lots = pd.read_parquet(f"{folder}/lot_archive.parquet")
+    return lots if split is None else lots[lots.split_name == split]
+
+
+def pandas_of(frame: DataFrame) -> pd.DataFrame:
+    """A small frame in pandas."""
+    return frame.toArrow().to_pandas()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def assert_balanced_split(lots: pd.DataFrame, column: str) -> None:
+    """The splits have their exact sizes and a fair share of each defect-rate quartile."""
+    strata, splits = pd.qcut(lots.defect_rate, 4, labels=False, duplicates="drop"), lots[column]
+    for name, one_in in (("test", 5), ("validation", 4)):
+        chosen = splits == name
+        assert chosen.sum() == math.ceil(len(splits) / one_in)
+        fair = strata.value_counts() * chosen.mean()
+        assert (chosen.groupby(strata).sum() - fair).abs().max() < 1
+        strata, splits = strata[~chosen], splits[~chosen]
+    assert set(splits) == {"train"}
+
+
 def records(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small frame as sorted tuples, nulls first."""
     chosen = frame.select(*columns) if columns else frame
