@@ -14,6 +14,10 @@ SMALL_ROWS = 100_000
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
 
+# No key in less input than this can hold up a task.
+UNSALTED_BYTES = 16 * 1024**2
+_BYTES_PER_SCAN_TASK = 128 * 1024**2
+
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[dict]:
     """The rows of a table that is small by nature, such as a model or a list of formulas.
@@ -33,13 +37,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of all the tables that ``frame`` is computed from. Runs no job."""
+    tables = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned or materialized table before costly work per row.
+    """Give every core a share of the rows before costly work on each of them.
 
-    A table that already has enough partitions, as any large one does, is not shuffled.
+    Input large enough to be read by all cores anyway is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.select().rdd.getNumPartitions() >= cores else frame.repartition(cores)
+    return frame if scanned_bytes(frame) > cores * _BYTES_PER_SCAN_TASK else frame.repartition(cores)
 
 
 def join_salted(
@@ -53,6 +63,8 @@ def join_salted(
     ``MAX_SALTED_KEYS`` pairs of integers, and a key that misses it has less than that fraction
     of the rows and joins unsalted. ``how`` is an inner, left, semi or anti join.
     """
+    if scanned_bytes(facts) < UNSALTED_BYTES:
+        return facts.join(lookup, list(keys), how)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key"
     hot_keys = F.broadcast(
         facts.selectExpr(key_hash)

@@ -19,7 +19,6 @@ from hearthline.operators.attribution import phis_of
 from hearthline.operators.distribution import join_salted, spread
 from hearthline.operators.features import median_row
 from hearthline.operators.ranking import top_per_group, with_rank
-from hearthline.session import materialize
 
 # Mean pair values closer to zero than this are rounding noise and have no direction.
 _NEGLIGIBLE = 1e-12
@@ -121,7 +120,7 @@ def lot_top_pairs(rows: DataFrame, model: Model, features: Sequence[str], k: int
     shuffled; lots with several rows send every pair, to be averaged first.
     """
     pairs = _pairs_of(features)
-    counted = materialize(join_salted(rows, rows.groupBy("lot_no").count(), ["lot_no"]))
+    counted = join_salted(rows, rows.groupBy("lot_no").count(), ["lot_no"])
     kth_strongest = f"get(sort_array(transform(phis, phi -> abs(phi))), size(phis) - {k})"
     means = (
         _with_pair_values(counted, model, pairs)

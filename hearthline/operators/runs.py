@@ -87,7 +87,7 @@ def pooled(channel: str, stat: str, over: str = "") -> str:
     }[stat]
 
 
-def profiles_from_parts(parts: DataFrame, channels: Channels, *measures: str) -> DataFrame:
+def profiles_from_parts(parts: DataFrame, channels: Channels = LINE) -> DataFrame:
     """``run_profiles`` from the moments of the few batches in which each run arrived."""
     centres = (
         f"{pooled(channel, 'mean', 'OVER (PARTITION BY run_id)')} AS {quoted(f'{channel}_centre')}"
@@ -95,9 +95,7 @@ def profiles_from_parts(parts: DataFrame, channels: Channels, *measures: str) ->
     )
     features = (f"{pooled(c, stat)} AS {quoted(f'{c}_{stat}')}" for c, stat in channels.statistics)
     totals = ("sum(n_readings) AS n_readings", "max(last_seen) AS last_seen")
-    return (
-        parts.selectExpr("*", *centres).groupBy("run_id").agg(*exprs(*totals, *features, *measures))
-    )
+    return parts.selectExpr("*", *centres).groupBy("run_id").agg(*exprs(*totals, *features))
 
 
 def run_variation(readings: DataFrame, channels: Sequence[str] = LINE.every) -> DataFrame:

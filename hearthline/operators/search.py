@@ -30,7 +30,7 @@ def search_lots(
     seed: int = SEARCH_SEED,
     history: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``baseline_prediction`` and the array of ``trials`` to materialized base rows.
+    """Add ``baseline_prediction`` and the array of ``trials`` to base rows.
 
     ``history`` names the columns that summarise earlier trials, for a search that is continued.
     """

@@ -16,7 +16,6 @@ from hearthline.functions.sql import literal, unpacked, unpivoted
 from hearthline.operators.distribution import collect_small, spread
 from hearthline.operators.features import median_row, observed_bounds
 from hearthline.operators.formulas import with_derived_features
-from hearthline.session import materialize
 
 # Predictions closer together than this are the same prediction, summed in another order.
 TIE = 1e-12
@@ -121,7 +120,7 @@ def response_surface(
 def _with_variants(bases: DataFrame, model: Model, variants: Sequence[Mapping]) -> DataFrame:
     """Add ``baseline_prediction`` and the array of the variants' ``predictions``."""
     return (
-        spread(materialize(bases))
+        spread(bases)
         .withColumn("scores", model_columns.variant_predictions(model, variants))
         .selectExpr(
             "* EXCEPT (scores)",

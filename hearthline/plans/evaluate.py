@@ -61,7 +61,7 @@ def score_new_lots(
 ) -> DataFrame:
     """Build lots from the raw tables, and store and return each one's error and main driver."""
     model = registry.load(experiment_id)
-    attributed = attribution.attribute(materialize(lots_from_log(log, inspections)), model)
+    attributed = attribution.attribute(lots_from_log(log, inspections), model)
     drivers = ("top_driver", "top_phi")
     scored = scoring.lot_errors(
         attribution.with_top_driver(attributed, model), [model], ("lot_no", *drivers)

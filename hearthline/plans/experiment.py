@@ -69,8 +69,8 @@ def finish_experiment(
     stages: Sequence[str] = STAGES,
 ) -> str:
     """Run those ``stages`` that a trained experiment, by default the latest, has not finished."""
-    experiment = registry.require(experiment_id, model_name)
-    names = (experiment["experiment_id"], experiment["model_name"])
+    model = registry.load(experiment_id, model_name)
+    names = (model.experiment_id, model.model_name)
     jobs = {
         "explain": (explain, "train"),
         "recommend": (recommend, search),
@@ -79,7 +79,7 @@ def finish_experiment(
     for stage in stages:
         job, argument = jobs[stage]
         store.run_once(*names, stage, partial(job, lots, registry, store, *names, argument), argument)
-    return experiment["experiment_id"]
+    return model.experiment_id
 
 
 def from_raw_logs(

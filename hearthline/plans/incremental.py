@@ -1,7 +1,8 @@
 """Keeping the stored lot table current as readings and inspections arrive, month by month.
 
-Readings are never read twice. Each month leaves the moments of its runs and its bookings behind,
-including those still waiting for a partner, and only the lots it touches are rebuilt from them.
+A month's readings are summarised once and never read again. It leaves the moments of its runs and
+its bookings behind, including those still waiting for a partner, and only the lots that it touches
+are rebuilt from what all months so far have left.
 """
 
 from datetime import date
@@ -11,14 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import LINE, Channels
 from hearthline.operators import lots, runs
-from hearthline.operators.distribution import collect_small, semi_join
+from hearthline.operators.distribution import collect_small, join_salted
 from hearthline.operators.inspections import bookings
 from hearthline.operators.readings import usable_readings
-from hearthline.session import materialize, run_together
+from hearthline.session import fresh_folder, materialize, run_together
 from hearthline.sources.batch_tables import UpsertTable
 
-_MONTH = "trunc(date(loaded_at), 'month') AS month"
-
 
 class LotLedger:
     """The lot table under ``folder``, with the state needed to revise it."""
@@ -31,7 +30,8 @@ class LotLedger:
         """Apply each calendar month of ``loaded_at``, oldest first, and return those applied.
 
         A month must be passed whole. Months up to the last finished one are skipped, so the call
-        can be repeated with the same tables, whether or not the last one ran to its end.
+        can be repeated with the same tables, whether or not the last one ran to its end. The
+        revisions of a backlog of months are worked out together and committed one by one.
         """
         log, inspections = self._pending(log), self._pending(inspections)
         arrivals = log.select("month").union(inspections.select("month")).distinct()
@@ -43,43 +43,57 @@ class LotLedger:
             "run_moments": runs.run_moments(usable, self._channels.measured, by=["month"]),
             "bookings": bookings(inspections, keep=["month"]),
         }
-        staging = (partial(self._stage, name, rows) for name, rows in arrived.items())
-        moments, booked = run_together(self._spark, staging)
+        stores = (partial(_by_month, rows, f"{self._folder}/{name}") for name, rows in arrived.items())
+        revisions = self._revisions(*run_together(self._spark, stores), since=months[0])
+        revisions = _by_month(revisions, fresh_folder(self._spark, "revisions"))
         for month in months:
-            self._lots.upsert(self._revised_lots(moments, booked, month), _batch_id(month))
+            revised = revisions.where(f"month = DATE '{month}'")
+            self._lots.upsert(revised.withColumnRenamed("month", "last_batch"), _batch_id(month))
         return months
 
-    def read(self) -> DataFrame:
-        """The lot table, with the month in which each lot last changed as ``last_batch``."""
-        return self._lots.read()
+    def read(self, month: date = date.max) -> DataFrame:
+        """The lot table as it stood after a month; ``last_batch`` is when a lot last changed."""
+        return self._lots.read(as_of=_batch_id(month))
 
     def _pending(self, arrivals: DataFrame) -> DataFrame:
         last = self._lots.last_batch_id()
         if last is not None:
-            start = f"make_timestamp_ntz({last // 100}, {last % 100}, 1, 0, 0, 0) + INTERVAL 1 MONTH"
-            arrivals = arrivals.where(f"loaded_at >= {start}")
-        return arrivals.selectExpr("*", _MONTH)
-
-    def _stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows under their month, in place of a stopped attempt's, and read all months."""
-        path = f"{self._folder}/{name}"
-        writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-    def _revised_lots(self, moments: DataFrame, booked: DataFrame, month: date) -> DataFrame:
-        """The lots with a new booking or a run with new readings, as of the end of ``month``."""
-        is_new, so_far = (f"month {comparison} DATE '{month}'" for comparison in ("=", "<="))
-        moments, booked = moments.where(so_far), booked.where(so_far)
-        with_new_readings = semi_join(booked, moments.where(is_new), ["run_id"])
-        touched = booked.where(is_new).select("lot_no").union(with_new_readings.select("lot_no"))
-        affected = materialize(semi_join(booked, touched, ["lot_no"]))
-        parts = moments.join(affected.select("run_id").distinct(), "run_id", "semi")
-        profiles = runs.profiles_from_parts(parts, self._channels, "max(month) AS read_month")
-        pairs = lots.pair_runs(profiles, affected).selectExpr(
-            "*", "greatest(month, read_month) AS last_batch"
+            finished = f"make_timestamp_ntz({last // 100}, {last % 100}, 1, 0, 0, 0)"
+            arrivals = arrivals.where(f"loaded_at >= {finished} + INTERVAL 1 MONTH")
+        return arrivals.selectExpr("*", "trunc(date(loaded_at), 'month') AS month")
+
+    def _revisions(self, moments: DataFrame, booked: DataFrame, since: date) -> DataFrame:
+        """Each lot as it stands at the end of every ``month`` from ``since`` on that changes it.
+
+        A booking and a month's readings of its run take effect when the later of them arrives.
+        Lots and runs are keyed together with that month, so each version is built on its own.
+        """
+        read_months = moments.selectExpr("run_id", "month AS read_month")
+        changes = (
+            join_salted(booked.select("run_id", "lot_no", "month"), read_months, ["run_id"])
+            .selectExpr("lot_no", "greatest(month, read_month) AS as_of")
+            .where(f"as_of >= DATE '{since}'")
+            .distinct()
+        )
+        affected = materialize(join_salted(booked, changes, ["lot_no"]).where("month <= as_of"))
+        needed = affected.select("run_id", "as_of").distinct()
+        parts = moments.join(needed, "run_id").where("month <= as_of")
+        profiles = runs.profiles_from_parts(_versioned(parts, "run_id"), self._channels)
+        pairs = lots.pair_runs(profiles, _versioned(_versioned(affected, "run_id"), "lot_no"))
+        return lots.lot_table(pairs, self._channels.features).selectExpr(
+            "lot_no.lot_no", "* EXCEPT (lot_no)", "lot_no.as_of AS month"
         )
-        return lots.lot_table(pairs, self._channels.features, latest=["last_batch"])
+
+
+def _by_month(rows: DataFrame, path: str) -> DataFrame:
+    """Store rows under their month, in place of a stopped attempt's, and read all months."""
+    writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _versioned(rows: DataFrame, key: str) -> DataFrame:
+    return rows.selectExpr(f"struct({key}, as_of) AS {key}", f"* EXCEPT ({key})")
 
 
 def _batch_id(month: date) -> int:

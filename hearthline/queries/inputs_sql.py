@@ -27,7 +27,7 @@ def long_form(table: str, names: Iterable[str], label: str = "feature") -> str:
     return f"{table} UNPIVOT INCLUDE NULLS (value FOR {label} IN ({', '.join(names)}))"
 
 
-PRESENT = "if(isnan({0}), NULL, {0}) AS {0}"
+PRESENT = "if(isfinite({0}), {0}, NULL) AS {0}"
 FEATURE_LIST = "[" + each("'{}'", LINE.features) + "]"
 SETTING_LIST = "[" + each("'{}'", LINE.settings) + "]"
 

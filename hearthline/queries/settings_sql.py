@@ -82,7 +82,7 @@ _SCENARIOS = f"""
                 SELECT scenario_id, unnest(overrides, recursive := true),
                     generate_subscripts(overrides, 1) AS place
                 FROM scenarios
-            ) WHERE feature IN {FEATURE_LIST} AND NOT isnan(value) GROUP BY ALL
+            ) WHERE feature IN {FEATURE_LIST} AND isfinite(value) GROUP BY ALL
         ) GROUP BY ALL
     ) USING (scenario_id)"""
 
@@ -116,7 +116,7 @@ FROM winners JOIN lot_cells USING (row_id, lot_no, feature)"""
 _TRIALS = _candidates(
     "lot_no IN (SELECT lot_no FROM search_trials)",
     f"""SELECT bases.*, {{'trial_no': trial_no, 'trial_id': trial_id}} AS variant,
-        map({SETTING_LIST}, [{each("if(isnan({0}), NULL, {0})", LINE.settings)}]) AS changes
+        map({SETTING_LIST}, [{each("if(isfinite({0}), {0}, NULL)", LINE.settings)}]) AS changes
     FROM bases JOIN search_trials USING (lot_no)""",
 )
 

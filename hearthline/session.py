@@ -47,7 +47,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
+
+    Later steps read only the columns they need, and Spark plans them on the table's real size.
+    """
+    spark, path = frame.sparkSession, fresh_folder(frame.sparkSession, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def pinned(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a checkpoint, which keeps the partitions and their row order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import COUNTS
-from hearthline.functions.parsing import clean_name, date_of, number_of, time_of, whole_number_of
-from hearthline.functions.sql import quoted
+from hearthline.functions.parsing import clean_name, date_of, time_of, whole_number_of
+from hearthline.functions.sql import present, quoted
 from hearthline.operators.inspections import BATH_RUN
 
 # Options under which any text survives a write and a read: outer spaces, quotes, line breaks,
@@ -75,7 +75,12 @@ def read_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
     header differs from the others fails the read; ``exports`` handles such collections.
     """
     reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
-    texts = normalize_columns(reader.csv(path))
-    return texts.selectExpr(
-        *(f"{_READERS.get(c, number_of)(quoted(c))} AS {quoted(c)}" for c in texts.columns)
+    header = reader.csv(path)
+    names = normalize_columns(header).columns
+    schema = ", ".join(
+        f"{quoted(raw)} {'string' if name in _READERS else 'double'}"
+        for raw, name in zip(header.columns, names)
     )
+    typed = (_READERS[name](quoted(name)) if name in _READERS else present(name) for name in names)
+    rows = reader.schema(schema).csv(path).toDF(*names)
+    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(typed, names)))

@@ -7,6 +7,7 @@ the stored model that finished last.
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,38 +56,38 @@ class ModelRegistry:
         """The nodes of the stored models, each with the columns of its experiment."""
         return self.nodes.join(self._finished(), self._keys())
 
-    def find(self, experiment_id: str | None = None, model_name: str | None = None) -> dict | None:
-        """The experiment row of the latest stored model with this id and name, if any."""
-        candidates = self.stored().where(_named(experiment_id=experiment_id, model_name=model_name))
-        latest = candidates.orderBy("finished_at", "experiment_id", ascending=False).limit(1)
-        return next(iter(latest.toArrow().to_pylist()), None)
-
-    def require(self, experiment_id: str | None = None, model_name: str | None = None) -> dict:
-        """``find``, raising ``NoModelError`` if there is no such model."""
-        found = self.find(experiment_id, model_name)
-        if found is None:
+    def load(self, experiment_id: str | None = None, model_name: str | None = None) -> Model:
+        """The latest stored model with this experiment id and name; without them, the current."""
+        model = self.find(experiment_id, model_name)
+        if model is None:
             asked = [repr(name) for name in (experiment_id, model_name) if name is not None]
             raise NoModelError(" ".join(["no stored model", *asked]))
-        return found
+        return model
 
-    def load(self, experiment_id: str | None = None, model_name: str | None = None) -> Model:
-        """A stored model by experiment id, or the current one."""
-        found = self.require(experiment_id, model_name)
-        own_nodes = self.nodes.where(_named(**{key: found[key] for key in self._keys()}))
-        return _model(found, collect_small(own_nodes, "the model", MAX_LOADED_NODES))
+    def find(self, experiment_id: str | None = None, model_name: str | None = None) -> Model | None:
+        """``load``, giving None if there is no such model."""
+        for experiment in reversed(self._in_finishing_order(experiment_id, model_name)):
+            own_nodes = self.nodes.where(_named(**{key: experiment[key] for key in self._keys()}))
+            if nodes := collect_small(own_nodes, "the model", MAX_LOADED_NODES):
+                return _model(experiment, nodes)
+        return None
 
     def load_all(self) -> list[Model]:
         """All stored models in the order they finished, so the current one is last."""
-        finished = collect_small(self._finished(), "the experiment table")
-        keys, nodes = self._keys(), defaultdict(list)
+        key_of, nodes = itemgetter(*self._keys()), defaultdict(list)
         for node in collect_small(self.nodes, "the node table", MAX_LOADED_NODES):
-            nodes[tuple(node[key] for key in keys)].append(node)
-        finished.sort(key=lambda row: (row["finished_at"], row["experiment_id"]))
-        models = (_model(row, nodes[tuple(row[key] for key in keys)]) for row in finished)
-        stored = [model for model in models if model.trees]
+            nodes[key_of(node)].append(node)
+        stored = [row for row in self._in_finishing_order() if key_of(row) in nodes]
         if not stored:
             raise NoModelError("no stored model")
-        return stored
+        return [_model(experiment, nodes[key_of(experiment)]) for experiment in stored]
+
+    def _in_finishing_order(
+        self, experiment_id: str | None = None, model_name: str | None = None
+    ) -> list[dict]:
+        named = self._finished().where(_named(experiment_id=experiment_id, model_name=model_name))
+        finished = collect_small(named, "the experiment table")
+        return sorted(finished, key=itemgetter("finished_at", "experiment_id"))
 
     def _finished(self) -> DataFrame:
         return self.experiments.where("finished_at IS NOT NULL")

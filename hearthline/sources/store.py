@@ -116,7 +116,7 @@ class ExperimentStore:
     ) -> DataFrame:
         """A report of one experiment, by default the latest, on all its models and splits or one."""
         if experiment_id is None:
-            experiment_id = self.registry().require(None, model_name)["experiment_id"]
+            experiment_id = self.registry().load(None, model_name).experiment_id
         return self._read_reports(name, self._report_path(name, experiment_id, model_name, split))
 
     def read_all_reports(self, name: str) -> DataFrame:

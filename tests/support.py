@@ -16,7 +16,9 @@ def duck(folder: str, sql: str, **extra: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            # Parquet statistics leave NaN out, and DuckDB trusts them unless told otherwise.
+            scan = f"read_parquet('{files}', can_have_nan = true)"
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM {scan}")
         for name, table in extra.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()
@@ -38,9 +40,9 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
-def assert_balanced_split(lots: pd.DataFrame, column: str) -> None:
+def assert_balanced_split(rates: pd.Series, splits: pd.Series) -> None:
     """The splits have their exact sizes and a fair share of each defect-rate quartile."""
-    strata, splits = pd.qcut(lots.defect_rate, 4, labels=False, duplicates="drop"), lots[column]
+    strata = pd.qcut(rates, 4, labels=False, duplicates="drop")
     for name, one_in in (("test", 5), ("validation", 4)):
         chosen = splits == name
         assert chosen.sum() == math.ceil(len(splits) / one_in)
@@ -52,8 +54,8 @@ def assert_balanced_split(lots: pd.DataFrame, column: str) -> None:
 
 def records(frame: DataFrame, *columns: str) -> list[tuple]:
     """Some columns of a small frame as sorted tuples, nulls first."""
-    chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    rows = map(tuple, (frame.select(*columns) if columns else frame).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual, expected, absolute: float = 1e-15, relative: float = 1e-9) -> None:

@@ -129,4 +129,4 @@ def test_a_rebuild_replaces_the_splits_and_reports_their_sizes(spark, log, inspe
 def test_built_lots_match_sql_and_are_split_in_balance(spark, tables, query, sql):
     built = query(spark, tables).toArrow()
     assert_same_rows(built.drop_columns("split_name"), duck(tables, sql), absolute=1e-10)
-    assert_balanced_split(built.to_pandas(), "split_name")
+    assert_balanced_split(built["defect_rate"].to_pandas(), built["split_name"].to_pandas())

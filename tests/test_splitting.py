@@ -45,7 +45,7 @@ def test_the_stratified_split_is_balanced_and_unrelated_to_row_order(spark, tabl
     dealt = datasets.stratified_split(spark, tables).toArrow().to_pandas()
     lots = read_archive(tables).merge(dealt, on=["row_id", "lot_no"], validate="1:1")
     assert len(lots) == len(dealt) == len(read_archive(tables))
-    assert_balanced_split(lots, "new_split")
+    assert_balanced_split(lots.defect_rate, lots.new_split)
     assert abs(np.corrcoef(lots.row_id.rank(), lots.new_split == "test")[0, 1]) < 0.1
 
 
