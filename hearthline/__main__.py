@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.operators.boosting import BoostingParams
 from hearthline.operators.splitting import SEED
 from hearthline.plans import evaluate, experiment, explain, prepare, recommend, train
+from hearthline.session import scratch_scope, tuned
 from hearthline.sources.csv_files import normalize_columns, read_csv
 from hearthline.sources.splits import SplitFolders, with_row_ids
 from hearthline.sources.store import ExperimentStore
@@ -29,13 +30,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("hearthline").getOrCreate()
+    spark = tuned(SparkSession.builder.appName("hearthline").getOrCreate())
     splits = SplitFolders(spark, args.lots, args.format)
-    if args.job == "prepare":
-        log, inspections = _read(spark, args.readings), _read(spark, args.inspections)
-        print(json.dumps(prepare.build_lot_dataset(log, inspections, splits, args.seed)))
-    else:
-        _run_model_job(args, with_row_ids(splits.read_all()), ExperimentStore(spark, args.store))
+    with scratch_scope(spark):
+        if args.job == "prepare":
+            log, inspections = _read(spark, args.readings), _read(spark, args.inspections)
+            print(json.dumps(prepare.build_lot_dataset(log, inspections, splits, args.seed)))
+        else:
+            store = ExperimentStore(spark, args.store)
+            _run_model_job(args, with_row_ids(splits.read_all()), store)
 
 
 def _run_model_job(args: argparse.Namespace, lots: DataFrame, store: ExperimentStore) -> None:

@@ -71,7 +71,8 @@ def variant_predictions(model: Model, variants: Sequence[Mapping[str, float]]) -
             varied[name] = np.where(kept, batch[name], values) if kept.any() else values
         return np.vstack([own, np.broadcast_to(model.predict(varied), (count, len(own)))])
 
-    return _array_column([model], predict, lambda _: 1 + count)
+    # Each overridden feature is as large as the result here, so blocks are kept to cache size.
+    return _array_column([model], predict, lambda _: 1 + count, _BLOCK_VALUES // 50)
 
 
 def leaves_reached(model: Model) -> Column:
@@ -134,7 +135,7 @@ def searched_trials(
 
     @F.arrow_udf(f"struct<baseline_prediction: double, trials: array<{_TRIAL}>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in _blocks(batches, 2 * n_trials * len(bounds)):
+        for block in _blocks(batches, _BLOCK_VALUES // (2 * n_trials * len(bounds))):
             yield search_block(*block.flatten())
 
     inputs = ", ".join([feature_values(model, model.features), seed, *history])
@@ -149,6 +150,7 @@ def _array_column(
     models: Sequence[Model],
     compute: Callable[[Model, Batch], np.ndarray],
     width_of: Callable[[Model], int],
+    block_values: int = _BLOCK_VALUES,
 ) -> Column:
     """A column of arrays, from a function that gives a model's width x rows matrix for a batch."""
     inputs = list(dict.fromkeys(_input(m, name) for m in models for name in m.features))
@@ -157,7 +159,7 @@ def _array_column(
 
     @F.arrow_udf("array<double>")
     def apply_models(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in _blocks(batches, sum(widths)):
+        for vectors in _blocks(batches, block_values // max(sum(widths), 1)):
             columns = np.ascontiguousarray(_matrix(vectors).T)
             values = np.empty((len(vectors), sum(widths)))
             for model, own, part in zip(models, slots, np.split(values.T, np.cumsum(widths))):
@@ -172,8 +174,8 @@ def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
     return udf.asNondeterministic()
 
 
-def _blocks(batches: Iterator[pa.Array], values_per_row: int) -> Iterator[pa.Array]:
-    rows = max(1, _BLOCK_VALUES // max(1, values_per_row))
+def _blocks(batches: Iterator[pa.Array], max_rows: int) -> Iterator[pa.Array]:
+    rows = max(max_rows, 1)
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)

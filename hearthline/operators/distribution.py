@@ -49,7 +49,8 @@ def spread(frame: DataFrame) -> DataFrame:
     Input large enough to be read by all cores anyway is not shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if scanned_bytes(frame) > cores * _BYTES_PER_SCAN_TASK else frame.repartition(cores)
+    fills_the_cores = scanned_bytes(frame) > cores * _BYTES_PER_SCAN_TASK
+    return frame if fills_the_cores else frame.repartition(cores)
 
 
 def join_salted(
@@ -67,13 +68,14 @@ def join_salted(
         return facts.join(lookup, list(keys), how)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key"
     hot_keys = F.broadcast(
-        facts.selectExpr(key_hash)
-        .groupBy("_key")
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.expr("-count"), "_key")
+        facts.groupBy(*keys)
+        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
+        .where("_salts > 1")
+        .selectExpr(key_hash, "_salts")
+        .orderBy(F.expr("-_salts"), "_key")
         .limit(MAX_SALTED_KEYS)
-        .selectExpr("_key", f"ceil(count / {ROWS_PER_SALT}) AS _salts")
+        .groupBy("_key")
+        .agg(F.expr("max(_salts) AS _salts"))
     )
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:

@@ -66,8 +66,9 @@ def out_of_range(rows: DataFrame, bounds: Bounds, keep: Sequence[str]) -> DataFr
 
 def feature_medians(lots: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: ``n_values`` present and their exact ``median_value``."""
-    values = lots.selectExpr(*by, f"posexplode({array_of(map(present, features))}) AS (slot, value)")
-    return exact_quantiles(values, [*by, "slot"], [0.5], max_distinct=lots.count()).selectExpr(
+    vector = array_of(map(present, features))
+    values = lots.selectExpr(*by, f"posexplode({vector}) AS (slot, value)")
+    return exact_quantiles(values, [*by, "slot"], [0.5], lots.count()).selectExpr(
         *by, f"{literal(features)}[slot] AS feature", "n_values", "quantiles[0] AS median_value"
     )
 
@@ -79,7 +80,7 @@ def median_row(lots: DataFrame, features: Sequence[str]) -> dict[str, float | No
 
 
 def approximate_medians(
-    lots: DataFrame, features: Sequence[str], by: Sequence[str] = (), accuracy: int = 10_000
+    lots: DataFrame, features: Sequence[str], by: Sequence[str] = (), accuracy: int = 4_000
 ) -> DataFrame:
     """``feature_medians`` in one scan, within a rank error of 1 / ``accuracy``."""
     values = [present(name) for name in features]

@@ -71,7 +71,9 @@ def strongest_partners(strengths: DataFrame, features: Sequence[str]) -> dict[st
     return dict(best.select("feature_a", "feature_b").take(len(features)))
 
 
-def dependence_points(attributed: DataFrame, model: Model, partners: Mapping[str, str]) -> DataFrame:
+def dependence_points(
+    attributed: DataFrame, model: Model, partners: Mapping[str, str]
+) -> DataFrame:
     """Per row and feature: its value and contribution beside the value of its partner."""
     features, others = list(partners), list(partners.values())
     rows = unpivoted(

@@ -1,101 +1,119 @@
-"""Exact, linearly interpolated quantiles of groups of any size."""
+"""Exact, linearly interpolated quantiles of groups of any size.
+
+Spark's own ``percentile`` gathers every distinct value of a group in one task. Beyond a small
+size, the selection of Floyd and Rivest ("Expected Time Bounds for Selection", 1975) is used
+instead: a sample brackets each quantile, and a full scan counts the values on either side of the
+bracket and ranks those inside it. The sample only steers the work; every value counts.
+"""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions.sql import array_of, exprs, literal, unpivoted
+from hearthline.functions.sql import array_of, exprs, literal
 from hearthline.operators.distribution import join_small
 from hearthline.operators.ranking import with_rows_before
 from hearthline.session import materialize
 
-# Spark's own ``percentile`` keeps every distinct value of a group in one buffer.
-MAX_BUFFERED_VALUES = 250_000
+# The most values of one group that are sorted in a single task, as a sample or as a whole.
+MAX_SORTED_VALUES = 20_000
 
-SKETCH_ACCURACY = 1_000
+# A bracket reaches this many standard errors of the sample to either side.
+_MARGIN = 7
 _BUCKETS = 4_096
+_PLACE = "share * (n_values - 1)"
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], shares: Sequence[float], max_distinct: int
+    values: DataFrame, keys: Sequence[str], shares: Sequence[float], max_group_rows: int
 ) -> DataFrame:
     """Per group: ``n_values`` and the ``quantiles`` of the ``value`` column, nulls skipped.
 
-    The quantile at share p lies at place p * (n - 1) of the sorted values, and ``quantiles`` is
-    null for a group without values. Keys must not be null. ``max_distinct`` is a proven upper
-    bound on the distinct values of any one group and decides how the quantiles are found.
+    The quantile at share p lies at place p * (n - 1) of the sorted values, and is null for a group
+    without values. Keys must not be null, and no group may have more than ``max_group_rows``.
     """
-    if max_distinct > MAX_BUFFERED_VALUES:
-        return _by_bracketing(values, keys, shares)
-    return values.groupBy(*keys).agg(
-        *exprs("count(value) AS n_values", f"percentile(value, {literal(shares)}) AS quantiles")
+    if max_group_rows > MAX_SORTED_VALUES:
+        sample = values.sample(MAX_SORTED_VALUES / max_group_rows, seed=0)
+        counts = _bracketed_counts(values, keys, len(shares), _brackets(sample, keys, shares))
+        return _from_counts(materialize(counts), keys, shares)
+    quantile = _between(*(f"get(sorted, int({end}({_PLACE})))" for end in ("floor", "ceil")))
+    return _sorted_groups(values, keys).selectExpr(
+        *keys, "n_values", f"transform({literal(shares)}, share -> {quantile}) AS quantiles"
     )
 
 
 def column_quantiles(frame: DataFrame, value: str, shares: Sequence[float]) -> list[float] | None:
-    """Exact quantiles of one expression over a whole table; None if it has no values."""
+    """Exact quantiles of one expression over a whole table; None if it has no rows."""
     values = frame.selectExpr("0 AS whole_table", f"{value} AS value")
     found = exact_quantiles(values, ["whole_table"], shares, frame.count()).first()
     return found["quantiles"] if found else None
 
 
-def _by_bracketing(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Two scans and no sort of the data.
+def _sorted_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(
+        *exprs("count(value) AS n_values", "sort_array(collect_list(value)) AS sorted")
+    )
 
-    A sketch brackets each quantile. The second scan counts what lies below each bracket and
-    shuffles only the values inside it, under one percent of the rows, to be ranked exactly.
-    """
-    sketches = materialize(_sketch_brackets(values, keys, shares))
-    group = [*keys, "share"]
-    brackets = sketches.selectExpr(
-        *keys, "n_values", unpivoted(share=literal(shares), lo="lows", hi="highs")
+
+def _brackets(sample: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Per sampled group: its extremes, and ``lows`` and ``highs`` that are null on an open side."""
+    reach = f"{_MARGIN} * (sqrt(n_values * share * (1 - share)) + 1)"
+    marks = (
+        f"transform({literal(shares)}, share -> get(sorted, int({place}))) AS {name}"
+        for name, place in (("lows", f"{_PLACE} - {reach}"), ("highs", f"{_PLACE} + {reach}"))
     )
-    counts = (
-        join_small(values, brackets, keys)
-        .where("value <= hi")
-        .selectExpr("* EXCEPT (value)", "if(value < lo, double('-inf'), value) AS value")
-        .groupBy(*group, "n_values", "lo", "hi", "value")
+    extremes = ("array_min(sorted) AS least", "array_max(sorted) AS most")
+    return _sorted_groups(sample, keys).selectExpr(*keys, *extremes, *marks)
+
+
+def _bracketed_counts(
+    values: DataFrame, keys: Sequence[str], n_shares: int, brackets: DataFrame
+) -> DataFrame:
+    """Value counts per group and share (``which``), all beyond a bracket counted as infinite."""
+    collapsed = "CASE WHEN value < lo THEN -double('inf') WHEN value > hi THEN double('inf') END"
+    bucket = f"width_bucket(value, coalesce(lo, least), coalesce(hi, most), {_BUCKETS})"
+    return (
+        join_small(values, brackets, keys, "left")
+        .selectExpr("*", f"explode({literal(range(n_shares))}) AS which")
+        .selectExpr("*", "lows[which] AS lo", "highs[which] AS hi")
+        .selectExpr("* EXCEPT (value)", f"coalesce({collapsed}, value) AS value")
+        .selectExpr("*", f"coalesce({bucket}, 0) AS bucket")
+        .groupBy(*keys, "which", "bucket", "value")
         .count()
     )
-    bucket = f"coalesce(width_bucket(greatest(value, lo), lo, hi, {_BUCKETS}), 0)"
-    ranked = with_rows_before(materialize(counts), group, "value", bucket)
 
-    def value_at(rank: str) -> str:
-        holds_rank = f"{rank} BETWEEN n_before AND n_before + count - 1"
-        return f"max(value) FILTER (WHERE value >= lo AND {holds_rank})"
 
-    between = "(ceil(place) - place) * below + (place - floor(place)) * above"
-    missed = "raise_error('a quantile lies outside its sketched bracket')"
-    quantile = f"coalesce(if(below = above, below, {between}), {missed})"
-    in_order = array_of(f"max(if(share = {literal(p)}, {quantile}, NULL))" for p in shares)
-    found = (
-        ranked.selectExpr("*", "share * (n_values - 1) AS place")
-        .groupBy(*group, "place")
-        .agg(*exprs(f"{value_at('floor(place)')} AS below", f"{value_at('ceil(place)')} AS above"))
+def _from_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """Read each quantile off the running counts. One that its bracket missed fails the job."""
+    group = [*keys, "which"]
+    sizes = (
+        counts.where("which = 0")
         .groupBy(*keys)
-        .agg(*exprs(f"{in_order} AS quantiles"))
+        .agg(*exprs("sum(if(value IS NULL, 0, count)) AS n_values"))
     )
-    return sketches.select(*keys, "n_values").join(found, list(keys), "left")
+    ranked = with_rows_before(counts.where("value IS NOT NULL"), group, "value", "bucket")
+
+    def quantile(which: int, share: float) -> str:
+        place = f"({literal(share)} * (n_values - 1))"
+        below, above = (
+            f"""max(value) FILTER (WHERE which = {which} AND abs(value) < double('inf')
+                AND {end}({place}) BETWEEN n_before AND n_before + count - 1)"""
+            for end in ("floor", "ceil")
+        )
+        return f"coalesce({_between(below, above, place)}, raise_error('bracket missed'))"
 
+    found = (
+        join_small(ranked, sizes, keys)
+        .groupBy(*keys, "n_values")
+        .agg(*exprs(f"{array_of(starmap(quantile, enumerate(shares)))} AS quantiles"))
+    )
+    none_found = f"array_repeat(double(NULL), {len(shares)})"
+    return sizes.join(found, [*keys, "n_values"], "left").selectExpr(
+        *keys, "n_values", f"coalesce(quantiles, {none_found}) AS quantiles"
+    )
 
-def _sketch_brackets(values: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Per group, values safely below (``lows``) and above (``highs``) each wanted quantile.
 
-    The margin is four times the sketch's rank error. In a group so small that this is less than
-    a few rows, the bracket is the whole group.
-    """
-    margin, n = 4 / SKETCH_ACCURACY, len(shares)
-    lower = [max(share - margin, 0.0) for share in shares]
-    upper = [min(share + margin, 1.0) for share in shares]
-    sketch = f"percentile_approx(value, {literal([0.0, 1.0, *lower, *upper])}, {SKETCH_ACCURACY})"
-    tiny = f"n_values < {SKETCH_ACCURACY}"
-    return (
-        values.groupBy(*keys)
-        .agg(*exprs("count(value) AS n_values", f"{sketch} AS marks"))
-        .selectExpr(
-            *keys,
-            "n_values",
-            f"if({tiny}, array_repeat(marks[0], {n}), slice(marks, 3, {n})) AS lows",
-            f"if({tiny}, array_repeat(marks[1], {n}), slice(marks, {3 + n}, {n})) AS highs",
-        )
-    )
+def _between(below: str, above: str, place: str = _PLACE) -> str:
+    weighted = f"(ceil({place}) - {place}) * {below} + ({place} - floor({place})) * {above}"
+    return f"if({below} = {above}, {below}, {weighted})"

@@ -29,10 +29,10 @@ def line_recipe(bases: DataFrame, model: Model, bounds: Bounds, n_levels: int =
     """
     bases = materialize(bases)
     grid = {name: np.array(levels(ends, n_levels)) for name, ends in bounds.items()}
-    values, paths = zip(
-        *((tree.nodes[leaf].leaf_value, path) for tree in model.trees for leaf, path in tree.paths())
-    )
-    costs = np.array(values) / model.scale_factor * _open_shares(bases, model, paths, grid)
+    leaves = [(tree.nodes[leaf], path) for tree in model.trees for leaf, path in tree.paths()]
+    paths = tuple(path for _, path in leaves)
+    rates = np.array([leaf.leaf_value for leaf, _ in leaves]) / model.scale_factor
+    costs = rates * _open_shares(bases, model, paths, grid)
     choice = _descend(costs, _allowed_levels(paths, grid))
     recipe = {name: float(grid[name][level]) for name, level in zip(grid, choice)}
     lows, highs = zip(*bounds.values())
@@ -63,8 +63,8 @@ def _open_shares(bases: DataFrame, model: Model, paths: tuple[Path, ...], grid:
                 for node, left in path:
                     passes &= node.goes_left(batch[node.feature]) == left
                 passing[leaf] += np.count_nonzero(passes)
-        leaves = np.arange(len(tests))
-        yield pa.record_batch({"leaf": leaves, "passing": passing, "n": np.full_like(leaves, n_rows)})
+        leaves, totals = np.arange(len(tests)), np.full(len(tests), n_rows)
+        yield pa.record_batch({"leaf": leaves, "passing": passing, "n": totals})
 
     shares = (
         bases.selectExpr(f"{model_columns.feature_values(model, model.features)} AS features")

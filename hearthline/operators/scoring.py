@@ -8,6 +8,7 @@ from hearthline.columns import TARGET
 from hearthline.functions import model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import exprs, literal, unpivoted
+from hearthline.operators.distribution import small_table
 from hearthline.operators.ranking import with_position, with_rank
 
 PATIENCE = 50
@@ -82,27 +83,26 @@ def compare_models(lots: DataFrame, models: Sequence[Model], current: Model) ->
 
 def learning_curves(lots: DataFrame, models: Sequence[Model]) -> DataFrame:
     """Per model and boosting round: the train and validation RMSE of the trees so far."""
-    ids, rounds = zip(*((m.experiment_id, r) for m in models for r in m.round_numbers()))
+    points = [(model.experiment_id, number) for model in models for number in model.round_numbers()]
+    slots = small_table(
+        lots.sparkSession,
+        ((slot, *point) for slot, point in enumerate(points)),
+        "slot int, experiment_id string, round_no int",
+    )
     squared = f"(predicted - {TARGET}) * (predicted - {TARGET})"
     rmses = (
-        f"sqrt(avg({squared}) FILTER (WHERE split_name = '{split}')) AS {split}_rmse"
-        for split in ("train", "validation")
+        f"sqrt(avg({squared}) FILTER (WHERE fitted)) AS train_rmse",
+        f"sqrt(avg({squared}) FILTER (WHERE NOT fitted)) AS validation_rmse",
     )
-    return (
+    measured = (
         lots.where("split_name IN ('train', 'validation')")
+        .selectExpr("*", "split_name = 'train' AS fitted")
         .withColumn("by_round", model_columns.predictions_by_round(*models))
-        .selectExpr("split_name", TARGET, "posexplode(by_round) AS (slot, predicted)")
-        # Every round has a row of the curve even if both splits are empty.
-        .unionByName(lots.sparkSession.range(0, len(ids), 1, 1).selectExpr("int(id) AS slot"), True)
+        .selectExpr("fitted", TARGET, "posexplode(by_round) AS (slot, predicted)")
         .groupBy("slot")
         .agg(*exprs(*rmses))
-        .selectExpr(
-            f"{literal(ids)}[slot] AS experiment_id",
-            f"{literal(rounds)}[slot] AS round_no",
-            "train_rmse",
-            "validation_rmse",
-        )
     )
+    return slots.join(measured, "slot", "left").drop("slot")
 
 
 def with_early_stopping(curves: DataFrame, patience: int = PATIENCE) -> DataFrame:

@@ -28,11 +28,12 @@ def node_table(spark: SparkSession, model: Model) -> DataFrame:
 
 def gain_importance(nodes: DataFrame, by: Sequence[str] = ("experiment_id",)) -> DataFrame:
     """Per model and used feature: the mean gain of its splits, with its share and rank."""
+    total = f"sum(importance) OVER (PARTITION BY {', '.join(by)})"
     gains = (
         nodes.where("feature IS NOT NULL")
         .groupBy(*by, "feature")
         .agg(*exprs("count(*) AS n_splits", "avg(gain) AS importance"))
-        .selectExpr("*", f"importance / sum(importance) OVER (PARTITION BY {', '.join(by)}) AS share")
+        .selectExpr("*", f"importance / {total} AS share")
     )
     return with_rank(gains, by, "importance DESC, feature")
 

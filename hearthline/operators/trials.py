@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from hearthline.functions import model_columns, parzen
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import array_of, exprs, literal, present, unpacked, unpivoted
+from hearthline.functions.sql import array_of, exprs, literal, present, quoted, unpacked, unpivoted
 from hearthline.operators.distribution import join_salted, join_small, semi_join, small_table
 from hearthline.operators.ranking import top_per_group, with_position
 from hearthline.operators.search import N_TRIALS, search_lots
@@ -34,14 +34,18 @@ class ScoredTrials:
         self.model, self.settings = model, list(settings)
         searched = base_rows(lots).join(log.select("lot_no").distinct(), "lot_no", "semi")
         self.bases = materialize(searched)
-        ids = ("lot_no", "trial_id", "trial_no")
-        tried = log.selectExpr(*ids, f"{array_of(map(present, settings))} AS tried")
-        merged = array_of(f"coalesce(tried[{i}], {present(s)})" for i, s in enumerate(settings))
-        self.trials = materialize(
+        ids, names = ("lot_no", "trial_id", "trial_no"), [quoted(name) for name in settings]
+        aliases = {name: f"tried_{slot}" for slot, name in enumerate(settings)}
+        tried = log.selectExpr(*ids, *(f"{present(s)} AS {aliases[s]}" for s in settings))
+        merged = (f"coalesce({aliases[s]}, {present(s)}) AS {quoted(s)}" for s in settings)
+        scored = materialize(
             join_salted(tried, self.bases, ["lot_no"])
-            .selectExpr("*", f"{merged} AS settings")
-            .withColumn("predicted_defect_rate", model_columns.prediction(self._candidate_model()))
-            .select(*ids, "predicted_defect_rate", "settings")
+            .selectExpr(f"* EXCEPT ({', '.join(names)})", *merged)
+            .withColumn("predicted_defect_rate", model_columns.prediction(model))
+            .selectExpr(*ids, "predicted_defect_rate", *names)
+        )
+        self.trials = scored.selectExpr(
+            *ids, "predicted_defect_rate", f"{array_of(names)} AS settings"
         )
 
     def best(self) -> DataFrame:
@@ -80,8 +84,9 @@ class ScoredTrials:
         """
         winners = materialize(
             self._winners()
-            .join(self.bases, "lot_no")
-            .withColumn("leaves", model_columns.leaves_reached(self._candidate_model()))
+            .join(self.bases.drop(*self.settings), "lot_no")
+            .selectExpr("*", *unpacked("settings", self.settings))
+            .withColumn("leaves", model_columns.leaves_reached(self.model))
             .select("lot_no", "predicted_defect_rate", "settings", "leaves")
         )
         reached = winners.selectExpr("lot_no", "posexplode(leaves) AS (tree, leaf)")
@@ -125,11 +130,6 @@ class ScoredTrials:
         new = searched.selectExpr("lot_no", f"{numbered} AS new_trials")
         return self._winners().join(new, "lot_no", "left")
 
-    def _candidate_model(self) -> Model:
-        """The model, reading its settings from the ``settings`` array."""
-        from_array = {name: f"settings[{slot}]" for slot, name in enumerate(self.settings)}
-        return self.model._replace(formulas={**self.model.formulas, **from_array})
-
     def _within(self, tolerance: float) -> DataFrame:
         lows = self.trials.groupBy("lot_no").agg(
             *exprs("count(*) AS n_trials", "min(predicted_defect_rate) AS lowest")
@@ -194,7 +194,8 @@ def _elite_trials(trials: DataFrame, n_settings: int) -> DataFrame:
     """Per lot: the flat (prediction, settings...) rows of its best trials, padded to full size."""
     size = parzen.ELITE_TRIALS
     row = "concat(array(predicted_defect_rate), settings)"
-    padding = f"array_repeat(concat(array(double('inf')), array_repeat(NULL, {n_settings})), {size})"
+    no_trial = literal([float("inf"), *[None] * n_settings])
+    padding = f"array_repeat({no_trial}, {size})"
     elite = f"flatten(slice(concat(sort_array(collect_list({row})), {padding}), 1, {size}))"
     best = top_per_group(trials, ["lot_no"], "predicted_defect_rate, trial_no, trial_id", size)
     return best.groupBy("lot_no").agg(*exprs(f"{elite} AS elite"))

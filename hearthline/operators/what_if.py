@@ -61,7 +61,7 @@ def apply_scenarios(bases: DataFrame, model: Model, overrides: Mapping[int, Mapp
 def grid_search(bases: DataFrame, model: Model, bounds: Bounds, n_levels: int = 5) -> DataFrame:
     """Each lot's best point on a full grid over ``bounds``; ties go to the lowest values."""
     if n_levels ** len(bounds) > MAX_VARIANTS:
-        raise ValueError(f"a grid may have at most {MAX_VARIANTS:,} points; use the Bayesian search")
+        raise ValueError(f"a grid may have at most {MAX_VARIANTS:,} points")
     points = list(product(*(levels(ends, n_levels) for ends in bounds.values())))
     best = _best_variant(bases, model, [dict(zip(bounds, point)) for point in points])
     return best.selectExpr("lot_no", *OUTCOME, f"{literal(points)}[slot] AS point").selectExpr(

@@ -78,7 +78,8 @@ def finish_experiment(
     }
     for stage in stages:
         job, argument = jobs[stage]
-        store.run_once(*names, stage, partial(job, lots, registry, store, *names, argument), argument)
+        action = partial(job, lots, registry, store, *names, argument)
+        store.run_once(*names, stage, action, argument)
     return model.experiment_id
 
 

@@ -39,11 +39,11 @@ class LotLedger:
         if not months:
             return []
         usable = usable_readings(log, self._channels, keep=["month"])
-        arrived = {
-            "run_moments": runs.run_moments(usable, self._channels.measured, by=["month"]),
-            "bookings": bookings(inspections, keep=["month"]),
-        }
-        stores = (partial(_by_month, rows, f"{self._folder}/{name}") for name, rows in arrived.items())
+        moments = runs.run_moments(usable, self._channels.measured, by=["month"])
+        stores = (
+            partial(_by_month, moments, f"{self._folder}/run_moments"),
+            partial(_by_month, bookings(inspections, keep=["month"]), f"{self._folder}/bookings"),
+        )
         revisions = self._revisions(*run_together(self._spark, stores), since=months[0])
         revisions = _by_month(revisions, fresh_folder(self._spark, "revisions"))
         for month in months:

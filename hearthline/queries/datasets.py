@@ -51,7 +51,7 @@ def capped_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_and_read_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after a trip through CSV split folders, loaded under names as people type them."""
+    """The archive after a trip through CSV split folders, loaded by names as people type them."""
     folders = SplitFolders(spark, fresh_folder(spark, "lots"), "csv")
     folders.write(archive(spark, data_dir))
 

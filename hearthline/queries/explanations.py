@@ -105,8 +105,8 @@ def dependence_points(spark: SparkSession, data_dir: str) -> DataFrame:
     attributed = materialize(attribution.attribute(train, model))
     ranking = attribution.feature_ranking(attributed, model)
     top = attribution.top_features(ranking, _SIZES.dependence_features)
-    partners = pairs.strongest_partners(pairs.interaction_strength(train, model, involving=top), top)
-    return pairs.dependence_points(attributed, model, partners)
+    strengths = pairs.interaction_strength(train, model, involving=top)
+    return pairs.dependence_points(attributed, model, pairs.strongest_partners(strengths, top))
 
 
 def interaction_direction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ steps AS (
 factors AS (
     SELECT item, experiment_id, tree_id, leaf_id, worth, feature, product(share) AS z,
         bool_and(coalesce(value <= threshold, missing_left) = turns_left)::INT - z AS rise,
-        z + (0.5 - sqrt(0.15)) * rise AS g1, z + 0.5 * rise AS g2, z + (0.5 + sqrt(0.15)) * rise AS g3
+        z + (0.5 - sqrt(0.15)) * rise AS g1, z + 0.5 * rise AS g2,
+        z + (0.5 + sqrt(0.15)) * rise AS g3
     FROM steps JOIN cells USING (feature)
     GROUP BY item, experiment_id, tree_id, leaf_id, worth, feature
 ),
@@ -64,7 +65,8 @@ def _explained(split: str, models: str = "is_current") -> str:
     return f"""WITH RECURSIVE {archive_cells(f"split_name = '{split}'")}, {shapley_values(models)},
 ranking AS (
     SELECT experiment_id, is_current, feature, avg(abs(phi)) AS mean_abs_phi,
-        row_number() OVER (PARTITION BY experiment_id ORDER BY mean_abs_phi DESC, feature)::INT AS rank
+        row_number() OVER (
+            PARTITION BY experiment_id ORDER BY mean_abs_phi DESC, feature)::INT AS rank
     FROM phis GROUP BY experiment_id, is_current, feature
 ),
 lot_phis AS (
@@ -130,7 +132,8 @@ grid AS (
 ),
 grid_cells AS (
     SELECT item, feature,
-        CASE feature WHEN feature_a THEN value_a WHEN feature_b THEN value_b ELSE middle END AS value
+        CASE feature WHEN feature_a THEN value_a WHEN feature_b THEN value_b
+            ELSE middle END AS value
     FROM grid, train_stats
 ),
 {predictions(cells="grid_cells")}
@@ -172,17 +175,20 @@ JOIN cells other ON other.item = phis.item AND other.feature = partner"""
 
 INTERACTION_DIRECTION = f"""{_TRAIN}
 SELECT feature_a, feature_b,
-    if(value_a > a.middle, 'high', 'low') AS side_a, if(value_b > b.middle, 'high', 'low') AS side_b,
+    if(value_a > a.middle, 'high', 'low') AS side_a,
+    if(value_b > b.middle, 'high', 'low') AS side_b,
     count(*) AS n_rows, avg(phi) AS mean_interaction, avg(defect_rate) AS mean_defect_rate,
     CASE WHEN abs(mean_interaction) <= 1e-12 THEN 'none'
         WHEN mean_interaction > 0 THEN 'raises' ELSE 'lowers' END AS direction
-FROM all_pairs JOIN train_stats a ON a.feature = feature_a JOIN train_stats b ON b.feature = feature_b
+FROM all_pairs
+JOIN train_stats a ON a.feature = feature_a JOIN train_stats b ON b.feature = feature_b
 WHERE feature_a IN {SETTING_LIST} AND feature_b IN {SETTING_LIST} AND value_a + value_b IS NOT NULL
 GROUP BY feature_a, feature_b, side_a, side_b"""
 
 LOT_TOP_PAIRS = f"""{_VALIDATION}
 SELECT lot_no,
-    row_number() OVER (PARTITION BY lot_no ORDER BY avg(abs(phi)) DESC, feature_a, feature_b)::INT AS rank,
+    row_number() OVER (
+        PARTITION BY lot_no ORDER BY avg(abs(phi)) DESC, feature_a, feature_b)::INT AS rank,
     feature_a, feature_b, avg(abs(phi)) AS mean_abs_interaction, avg(phi) AS mean_interaction
 FROM all_pairs WHERE feature_a LIKE '%temp%' AND feature_b LIKE '%temp%'
 GROUP BY lot_no, feature_a, feature_b QUALIFY rank <= 5"""

@@ -18,7 +18,8 @@ def usable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The sensor log and the inspections."""
-    return read_table(spark, data_dir, "sensor_readings"), read_table(spark, data_dir, "inspections")
+    log = read_table(spark, data_dir, "sensor_readings")
+    return log, read_table(spark, data_dir, "inspections")
 
 
 def archive(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:

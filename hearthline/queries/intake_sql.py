@@ -11,7 +11,8 @@ def _field(name: str) -> str:
 
 
 def _number(name: str) -> str:
-    return f"if(regexp_full_match({_field(name)}, {_DECIMAL}), try_cast({_field(name)} AS DOUBLE), NULL)"
+    text = _field(name)
+    return f"if(regexp_full_match({text}, {_DECIMAL}), try_cast({text} AS DOUBLE), NULL)"
 
 
 def _whole(name: str) -> str:
@@ -20,14 +21,14 @@ def _whole(name: str) -> str:
 
 _FILES = f"""
 split_files AS (
-    SELECT file_id, kind, string_split(
-        replace(regexp_replace(coalesce(content, ''), '^' || chr(65279), ''), chr(13) || chr(10), chr(10)),
-        chr(10)) AS lines
+    SELECT file_id, kind, regexp_replace(coalesce(content, ''), '^' || chr(65279), '') AS body,
+        string_split(replace(body, chr(13) || chr(10), chr(10)), chr(10)) AS lines
     FROM export_files
 ),
 headers AS (
     SELECT *, if(lines[1] = '', [], string_split(lines[1], ',')) AS raw_names,
-        [regexp_replace(regexp_replace(x, '[ /]', '_', 'g'), '[.()]', '', 'g') FOR x IN raw_names] AS names
+        [regexp_replace(regexp_replace(x, '[ /]', '_', 'g'), '[.()]', '', 'g')
+            FOR x IN raw_names] AS names
     FROM split_files
 ),
 needs AS (
@@ -40,7 +41,8 @@ needs AS (
 ),
 checked AS (
     SELECT *,
-        coalesce(array_to_string(list_sort([x FOR x IN needed IF x NOT IN names]), ','), '') AS missing_names,
+        list_sort([x FOR x IN needed IF x NOT IN names]) AS lacking,
+        coalesce(array_to_string(lacking, ','), '') AS missing_names,
         len([x FOR x IN [{each("'{}'", LINE.optional)}] IF x IN names])::INT AS n_optional,
         CASE WHEN len(names) = 0 THEN 'empty'
             WHEN list_unique(names) < len(names) THEN 'clash'
@@ -93,7 +95,8 @@ FROM usable"""
 
 LOAD_ACCOUNT = f"""WITH {USABLE}
 SELECT loaded_at::DATE AS load_date, outcome, count(*) AS n_readings,
-    count(DISTINCT run_id) AS n_runs, count(*) / sum(count(*)) OVER (PARTITION BY load_date) AS share
+    count(DISTINCT run_id) AS n_runs,
+    count(*) / sum(count(*)) OVER (PARTITION BY load_date) AS share
 FROM judged GROUP BY load_date, outcome"""
 
 LABEL_DEFECT_RATES = f"""
@@ -115,7 +118,8 @@ INSPECTION_PROBLEMS = f"""WITH tested AS (
     FROM inspections
 )
 SELECT {_INSPECTED}, problem FROM tested UNPIVOT (
-    applies FOR problem IN (no_run, no_lot, bad_date, no_weight, count_mismatch, repeated, shared_run)
+    applies FOR problem
+    IN (no_run, no_lot, bad_date, no_weight, count_mismatch, repeated, shared_run)
 ) WHERE applies"""
 
 UNMATCHED_RUNS = f"""WITH {USABLE},

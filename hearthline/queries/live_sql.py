@@ -31,7 +31,8 @@ FROM profiles JOIN predicted ON item = run_id"""
 
 LIVE_DEFECT_RATES = f"""WITH {BUILT_LOTS}
 SELECT lot_no, n_inspections, defect_qty, total_qty, defect_rate, last_seen
-FROM built_lots JOIN (SELECT lot_no, count(*) AS n_inspections FROM pairs GROUP BY ALL) USING (lot_no)"""
+FROM built_lots
+JOIN (SELECT lot_no, count(*) AS n_inspections FROM pairs GROUP BY ALL) USING (lot_no)"""
 
 MONTHLY_ERRORS = f"""{archive_errors()}
 SELECT coalesce(strftime({readable_time("work_date")}, '%Y-%m'), 'unknown') AS work_month,

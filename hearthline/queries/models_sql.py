@@ -16,7 +16,8 @@ errors AS (
 
 
 _METRICS = """count(*) AS n_rows, avg(abs(error)) AS mae, sqrt(avg(error * error)) AS rmse,
-    if(count(DISTINCT defect_rate) > 1, 1 - avg(error * error) / var_pop(defect_rate), NULL) AS r2"""
+    CASE WHEN count(DISTINCT defect_rate) > 1
+        THEN 1 - avg(error * error) / var_pop(defect_rate) END AS r2"""
 
 LOT_SCORES = f"""{archive_errors()}
 SELECT row_id, lot_no, experiment_id, defect_rate * scale_factor AS scaled_actual, scaled_score,
@@ -27,7 +28,8 @@ NEW_LOT_SCORES = f"""WITH RECURSIVE {BUILT_LOTS}, {MODELS},
 cells AS (SELECT lot_no AS item, feature, value FROM {long_form("built_lots", LINE.features)}),
 {predictions()}, {shapley_values()}
 SELECT lot_no, defect_rate AS actual_defect_rate, predicted_defect_rate,
-    abs(defect_rate - predicted_defect_rate) AS absolute_error, feature AS top_driver, phi AS top_phi
+    abs(defect_rate - predicted_defect_rate) AS absolute_error,
+    feature AS top_driver, phi AS top_phi
 FROM predicted JOIN phis USING (item) JOIN built_lots ON item = lot_no
 QUALIFY row_number() OVER (PARTITION BY item ORDER BY abs(phi) DESC, feature) = 1"""
 
@@ -91,7 +93,8 @@ placed AS (
         cover AS root_cover
     FROM tree_nodes WHERE node_id = 0
     UNION ALL
-    SELECT tree_id, unnest([left_id, right_id]), node_id, depth + 1, unnest([true, false]), root_cover
+    SELECT tree_id, unnest([left_id, right_id]), node_id, depth + 1, unnest([true, false]),
+        root_cover
     FROM placed JOIN tree_nodes USING (tree_id, node_id) WHERE feature IS NOT NULL
 )
 SELECT experiment_id, tree_id, node_id, parent_id, depth, is_left, feature, threshold, missing_left,

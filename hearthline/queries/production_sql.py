@@ -52,7 +52,7 @@ def _lots(features: Sequence[str], inspections: str = "inspections") -> str:
 pairs AS (
     SELECT * REPLACE (({readable_time("work_date::VARCHAR")})::DATE AS work_date),
         coalesce(nullif(total_qty, 0),
-            quantile_cont(nullif(total_qty, 0)::DOUBLE, 0.5) OVER (PARTITION BY lot_no), 1) AS weight
+            median(nullif(total_qty, 0)::DOUBLE) OVER (PARTITION BY lot_no), 1) AS weight
     FROM {inspections} JOIN profiles USING (run_id) WHERE lot_no IS NOT NULL
 ),
 built_lots AS (
@@ -97,7 +97,8 @@ SELECT lot_no, feature, coalesce(sum(weight * value), 0) / sum(weight) AS value,
 FROM {long_form("pairs", LINE.features)} GROUP BY lot_no, feature"""
 
 LOT_DEFECT_RATES = f"""WITH {BUILT_LOTS}
-SELECT lot_no, n_runs, {", ".join(COUNTS)}, defect_rate, strftime(work_date, '%Y-%m-%d') AS work_date,
+SELECT lot_no, n_runs, {", ".join(COUNTS)}, defect_rate,
+    strftime(work_date, '%Y-%m-%d') AS work_date,
     strftime(last_seen, '%Y-%m-%d %H:%M:%S') AS last_seen
 FROM built_lots
 JOIN (SELECT lot_no, count(DISTINCT run_id) AS n_runs FROM pairs GROUP BY lot_no) USING (lot_no)"""
@@ -106,7 +107,8 @@ POOLED_LOT_STATISTICS = f"""WITH {BUILT_LOTS},
 lot_readings AS (FROM (SELECT DISTINCT lot_no, run_id FROM pairs) JOIN usable USING (run_id)),
 pooled AS (
     SELECT lot_no, channel, count(*) AS n_readings, avg(value) AS pooled_mean,
-        coalesce(stddev_samp(value), 0) AS pooled_std, min(value) AS true_min, max(value) AS true_max
+        coalesce(stddev_samp(value), 0) AS pooled_std,
+        min(value) AS true_min, max(value) AS true_max
     FROM {long_form("lot_readings", LINE.required, "channel")} GROUP BY lot_no, channel
 ),
 weighted AS (SELECT lot_no, feature, value FROM {long_form("built_lots", LINE.features)})
@@ -134,7 +136,8 @@ SELECT * FROM built_lots"""
 
 LOTS_WITH_LAST_BATCH = f"""WITH {BUILT_LOTS},
 arrivals AS (
-    SELECT lot_no, date_trunc('month', max(greatest(pairs.loaded_at, usable.loaded_at)))::DATE AS last_batch
+    SELECT lot_no,
+        date_trunc('month', max(greatest(pairs.loaded_at, usable.loaded_at)))::DATE AS last_batch
     FROM pairs JOIN usable USING (run_id) GROUP BY lot_no
 )
 SELECT * FROM built_lots JOIN arrivals USING (lot_no)"""

@@ -14,7 +14,12 @@ from hearthline.sources.store import REPORT_KEYS
 from hearthline.sources.tables import read_table
 
 # The temperatures at which the work enters the dryer, enters and leaves the furnace, and is cooled.
-GRID_SETTINGS = ("dryer_temp_1_mean", "quench_temp_1_mean", "quench_temp_4_mean", "bath_temp_1_mean")
+GRID_SETTINGS = (
+    "dryer_temp_1_mean",
+    "quench_temp_1_mean",
+    "quench_temp_4_mean",
+    "bath_temp_1_mean",
+)
 
 
 def recommend_settings(spark: SparkSession, data_dir: str) -> DataFrame:

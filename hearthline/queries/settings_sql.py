@@ -29,7 +29,9 @@ FROM resolved"""
 REQUESTED_LOTS = f"""WITH {_RESOLVED},
 firsts AS (SELECT split_name, lot_no, min(row_id) AS base_row_id FROM lot_archive GROUP BY ALL),
 kept AS (
-    FROM (SELECT *, unnest(lot_nos) AS lot_no, generate_subscripts(lot_nos, 1) AS place FROM resolved)
+    FROM (
+        SELECT *, unnest(lot_nos) AS lot_no, generate_subscripts(lot_nos, 1) AS place FROM resolved
+    )
     JOIN firsts USING (split_name, lot_no)
     UNION ALL BY NAME
     SELECT *, base_row_id AS place FROM resolved JOIN firsts USING (split_name)
@@ -94,7 +96,8 @@ FROM outcomes"""
 _GRID_LIST = "[" + each("'{}'", GRID_SETTINGS) + "]"
 _GRID = f"""
     FROM bases, (
-        SELECT {{'point': point}} AS variant, map(list(feature), list(lo + k * (hi - lo) / 4)) AS changes
+        SELECT {{'point': point}} AS variant,
+            map(list(feature), list(lo + k * (hi - lo) / 4)) AS changes
         FROM (
             SELECT *, point // [125, 25, 5, 1][list_position({_GRID_LIST}, feature)] % 5 AS k
             FROM range(625) points(point), train_stats WHERE feature IN {_GRID_LIST}

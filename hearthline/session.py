@@ -2,21 +2,39 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.sources import files
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
 
+# The JVM never compiles a method of more than 8,000 bytes, and Spark's fused code for a table as
+# wide as the lot table is larger: a plain scan then takes over ten times the CPU. This limit makes
+# Spark use its operator-by-operator code there, which does get compiled.
+_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+
+_scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Fit the session to wide tables, unless its owner has already chosen a method limit."""
+    if spark.conf.get(_METHOD_LIMIT[0], None) is None:
+        spark.conf.set(*_METHOD_LIMIT)
+    return spark
+
 
 def local_session(cores: int = 8, memory: str = "6g") -> SparkSession:
     """A session for one machine, with as many shuffle partitions as cores."""
-    return (
+    return tuned(
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hearthline")
         .config("spark.driver.memory", memory)
@@ -52,10 +70,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     Later steps read only the columns they need, and Spark plans them on the table's real size.
     """
     spark, path = frame.sparkSession, fresh_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    _scratch_tables.get([]).append(path)
+    # Measured values rarely repeat, so trying a dictionary on them doubles the cost for nothing.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` writes inside the block when the block ends.
+
+    Wrap a job in it once everything worth keeping is stored by the end of the block. Outside any
+    scope the tables stay, because a DataFrame handed to the caller may still read them.
+    """
+    token = _scratch_tables.set(written := [])
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for path in written:
+            files.remove(spark, path)
+
+
 def pinned(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a checkpoint, which keeps the partitions and their row order."""
     shared_folder(frame.sparkSession)
@@ -66,5 +102,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Submit independent Spark actions at the same time and return their results in order."""
     in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(in_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [job.result() for job in running]

@@ -26,7 +26,8 @@ from hearthline.operators.readings import outcome_of
 from hearthline.session import materialize
 
 _LINE_END = r"r'\r?\n'"
-_HEADER = rf"regexp_replace(split(content, {_LINE_END}, 2)[0], r'^\x{{FEFF}}', '')"
+_FIRST_LINE = rf"split(substring_index(content, '\n', 2), {_LINE_END})[0]"
+_HEADER = rf"regexp_replace({_FIRST_LINE}, r'^\x{{FEFF}}', '')"
 _RAW_NAMES = f"coalesce(split(nullif({_HEADER}, ''), ','), array()) AS raw_names"
 _NAMES = f"transform(raw_names, name -> {clean_name_of('name')}) AS names"
 
@@ -183,7 +184,10 @@ def _fields(checked: DataFrame, kind: str, header_names: Mapping[str, str]) -> D
         .selectExpr("file_id", "slots", f"posexplode(split(content, {_LINE_END})) AS (place, line)")
         .where("place > 0 AND line != ''")
     )
-    texts = (f"nullif(get(fields, slots[{i}]), '') AS {name}" for i, name in enumerate(header_names))
+    texts = (
+        f"nullif(get(fields, slots[{place}]), '') AS {name}"
+        for place, name in enumerate(header_names)
+    )
     return (
         spread(lines)
         .selectExpr("*", "split(line, ',') AS fields")

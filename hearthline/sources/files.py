@@ -1,4 +1,4 @@
-"""Listing and marker files on whatever file system a path names (HDFS, S3, local, ...)."""
+"""Listings, marker files and scratch removal on any Hadoop file system (HDFS, S3, local, ...)."""
 
 import re
 
@@ -51,6 +51,12 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Delete a folder. Only ever called on scratch tables that this run wrote itself."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

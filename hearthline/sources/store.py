@@ -114,7 +114,7 @@ class ExperimentStore:
         model_name: str | None = None,
         split: str | None = None,
     ) -> DataFrame:
-        """A report of one experiment, by default the latest, on all its models and splits or one."""
+        """A report of one experiment, by default the latest, on one model and split or on all."""
         if experiment_id is None:
             experiment_id = self.registry().load(None, model_name).experiment_id
         return self._read_reports(name, self._report_path(name, experiment_id, model_name, split))

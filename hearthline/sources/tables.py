@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import COUNTS, LINE
+from hearthline.session import tuned
 
 
 def _typed(names: tuple[str, ...], sql_type: str) -> str:
@@ -30,14 +31,14 @@ STREAM_SCHEMAS = {
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, whole."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return tuned(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int = 64 * 1024**3
 ) -> DataFrame:
     """One table as a stream of its files, a backlog being cut into batches of bounded size."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = tuned(spark).readStream.schema(STREAM_SCHEMAS[name])
     # The file source takes a single file only by way of a glob pattern.
     return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(
         f"{folder}/{name}.{{parquet}}"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hearthline.session import scratch_scope
 from hearthline.sources.batch_tables import UpsertTable
 
 
@@ -29,7 +30,7 @@ class StreamJob:
         return (
             self.changes.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -38,3 +39,7 @@ class StreamJob:
         """Process everything that has arrived so far, stop, and return the stored result."""
         self.start(availableNow=True).awaitTermination()
         return self.read()
+
+    def _store_and_tidy(self, changes: DataFrame, batch_id: int) -> None:
+        with scratch_scope(changes.sparkSession):
+            self.store_batch(changes, batch_id)

@@ -15,7 +15,10 @@ from hearthline.sources.batch_tables import AppendTable, UpsertTable
 from hearthline.streaming.job import StreamJob
 
 _BOOKED = ("n_inspections", "defect_qty", "total_qty")
-_TALLY = (*(f"coalesce(sum({name}), 0) AS {name}" for name in _BOOKED), "max(last_seen) AS last_seen")
+_TALLY = (
+    *(f"coalesce(sum({name}), 0) AS {name}" for name in _BOOKED),
+    "max(last_seen) AS last_seen",
+)
 
 
 def lot_defect_rates(log: DataFrame, inspections: DataFrame, folder: str) -> StreamJob:
@@ -57,7 +60,7 @@ def model_errors(lots: DataFrame, model: Model, folder: str) -> StreamJob:
 
     def store_batch(scored: DataFrame, batch_id: int) -> None:
         errors.write(scored, batch_id)
-        terms = errors.read([batch_id]).selectExpr("*", "1L AS n_rows").select("work_month", *summed)
+        terms = errors.read([batch_id]).selectExpr("work_month", "1L AS n_rows", *summed[1:])
         if batch_id > 0:
             terms = terms.union(months.read([batch_id - 1]).select("work_month", *summed))
         sums = terms.groupBy("work_month").agg(*exprs(*(f"sum({c}) AS {c}" for c in summed)))

@@ -6,6 +6,21 @@ from pathlib import Path
 import pytest
 
 from hearthline.session import local_session
+from tests.harsh import write_harsh_tables
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--tables",
+        default="sf0.01,harsh",
+        help="folders under TEST_DATA_DIR to check the queries on; 'harsh' is built by the tests",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        names = metafunc.config.getoption("tables").split(",")
+        metafunc.parametrize("tables", names, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
@@ -37,10 +52,11 @@ def medium(data_root):
     return str(data_root / "sf0.1")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def tables(request, data_root):
-    """The small tables, and their copy with extra nulls and repeats where there is one."""
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("no odd copy of the tables")
+@pytest.fixture(scope="session")
+def tables(request, data_root, tiny, tmp_path_factory):
+    """Each folder named in ``--tables`` in turn."""
+    if request.param != "harsh":
+        return str(data_root / request.param)
+    folder = tmp_path_factory.mktemp("harsh")
+    write_harsh_tables(tiny, folder)
     return str(folder)

@@ -70,7 +70,8 @@ def assert_same_rows(actual, expected, absolute: float = 1e-15, relative: float
             assert left.is_null().equals(right.is_null()), name
             np.testing.assert_allclose(left, right, relative, absolute, err_msg=name)
         else:
-            differing = [pair for pair in zip(left.to_pylist(), right.to_pylist()) if pair[0] != pair[1]]
+            both = zip(left.to_pylist(), right.to_pylist())
+            differing = [(found, wanted) for found, wanted in both if found != wanted]
             assert not differing[:5], name
 
 

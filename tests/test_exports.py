@@ -17,8 +17,11 @@ NINE = ",".join("123456789")
 COUNT_HEADER = "lot no,work date,good qty,defect qty,total qty"
 
 CONTENTS = {
-    1: ("sensor", f"﻿{SENSOR_HEADER}\r\n7.0,2025.1.2,{NINE},extra\r\n\r\n7,never,{NINE}\r\n"),
-    2: ("sensor", f"washer,{SENSOR_HEADER}\nERR,8,2025-1-2,{NINE}\n5,8.5,2025-1-2,{NINE}\n5,8,2025-1-2"),
+    1: ("sensor", f"\ufeff{SENSOR_HEADER}\r\n7.0,2025.1.2,{NINE},extra\r\n\r\n7,never,{NINE}\r\n"),
+    2: (
+        "sensor",
+        f"washer,{SENSOR_HEADER}\nERR,8,2025-1-2,{NINE}\n5,8.5,2025-1-2,{NINE}\n5,8,2025-1-2",
+    ),
     3: ("sensor", None),
     4: ("sensor", f"\r\n{SENSOR_HEADER}"),
     5: ("sensor", f"{SENSOR_HEADER},run_id.\n1"),
@@ -73,7 +76,8 @@ def test_no_inspection_line_is_dropped_or_trimmed(files, tmp_path):
 
 def test_the_ledger_accounts_for_every_line(files):
     ledger = records(exports.load_exports(files).ledger, "file_id", "n_lines", "n_loaded")
-    assert [row[1:] for row in ledger] == [(2, 1), (3, 1), (0, 0), (1, 0), (1, 0), (0, 0), (3, 3), (0, 0)]
+    assert [row[1] for row in ledger] == [2, 3, 0, 1, 1, 0, 3, 0]
+    assert [row[2] for row in ledger] == [1, 1, 0, 0, 0, 0, 3, 0]
 
 
 def test_a_folder_of_files_reads_as_exports(spark, tmp_path):
@@ -84,7 +88,7 @@ def test_a_folder_of_files_reads_as_exports(spark, tmp_path):
 
 
 def test_plant_files_are_read_under_the_library_names(spark, tmp_path):
-    text = "﻿LOT_NO,총수량,불량률,소입로 온도 1 Zone_mean,Belt m/min.\nA1,74993.0,1.12E-05,NaN,3\n"
+    text = "\ufeffLOT_NO,총수량,불량률,소입로 온도 1 Zone_mean,Belt m/min.\nA1,74993.0,1.12E-05,NaN,3\n"
     (tmp_path / "lots.csv").write_text(text, encoding="utf-8")
     assert csv_files.read_csv(spark, f"{tmp_path}/lots.csv").first().asDict() == {
         "lot_no": "A1",
@@ -103,7 +107,7 @@ def test_columns_that_clean_to_one_name_are_refused(spark):
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_any_lot_number_and_value_survives_the_split_folders(spark, tmp_path, file_format):
     names = ["", " ", " A ", "a,b", 'say "x"', '"', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#1"]
-    names += ["007", "null", "NaN", "재-작업", "﻿A", "\t", "lot_no"]
+    names += ["007", "null", "NaN", "재-작업", "\ufeffA", "\t", "lot_no"]
     rows = [(i, name, "test", 0.1 + 0.2, 5e-324, NAN, None) for i, name in enumerate(names)]
     folders = SplitFolders(spark, str(tmp_path), file_format)
     folders.write(small_table(spark, rows, LOTS))
@@ -114,7 +118,8 @@ def test_any_lot_number_and_value_survives_the_split_folders(spark, tmp_path, fi
 
 def test_splits_are_checked_when_they_are_read(spark, tmp_path):
     folders = SplitFolders(spark, str(tmp_path))
-    spark.range(3).selectExpr("'A' AS lot_no", "0D AS defect_rate").write.parquet(f"{tmp_path}/train")
+    unnumbered = spark.range(3).selectExpr("'A' AS lot_no", "0D AS defect_rate")
+    unnumbered.write.parquet(f"{tmp_path}/train")
     assert with_row_ids(folders.read_all()).select("row_id").distinct().count() == 3
     with pytest.raises(ValueError, match="unknown split"):
         folders.read("holdout")

@@ -48,7 +48,8 @@ def test_formulas_are_checked_applied_and_stored(spark, lots, tmp_path):
 
 def test_no_formulas_give_no_rows(lots):
     values = formulas.derived_values(lots, {}, ["row_id"])
-    assert values.isEmpty() and values.dtypes[1:] == [("formula_name", "string"), ("value", "double")]
+    assert values.isEmpty()
+    assert values.dtypes[1:] == [("formula_name", "string"), ("value", "double")]
 
 
 def test_tunables_come_from_a_list_or_from_keywords():

@@ -37,7 +37,7 @@ class Feed:
             pq.write_table(table.filter(parts == part), self.folder / f"{name}.parquet" / file_name)
 
     def run(self, job):
-        """Restart the job for each part; on the second, it dies after storing but before committing."""
+        """Restart the job for each part; on the second it dies between storing and committing."""
 
         def store_and_die(changes, batch_id):
             job.store_batch(changes, batch_id)

@@ -51,7 +51,8 @@ def test_names_are_cleaned_alike_in_spark_and_python(spark):
 
 def test_any_text_survives_as_a_constant_and_as_a_name(spark):
     text = "it's a `back\\slash`.\n낙차"
-    row = spark.range(1).selectExpr(f"{literal(text)} AS {quoted(text)}", literal(0.1 + 0.2)).first()
+    named = f"{literal(text)} AS {quoted(text)}"
+    row = spark.range(1).selectExpr(named, literal(0.1 + 0.2)).first()
     assert (row[text], row[1]) == (text, 0.1 + 0.2)
 
 

@@ -14,7 +14,7 @@ from hearthline.queries.inputs import archive, current_model
 from hearthline.sources.registry import ModelRegistry
 from hearthline.sources.tables import read_table
 from tests import toy
-from tests.support import assert_same_rows, duck, pandas_of, read_archive, records
+from tests.support import duck, pandas_of, read_archive, records
 
 SETTINGS = list(LINE.settings)
 
@@ -78,7 +78,8 @@ def test_a_search_needs_train_ranges(spark, store):
 
 
 def test_a_lots_trials_depend_on_the_seed_and_not_on_its_neighbours(spark):
-    lots, bounds = toy.corner_lots(spark), {"a": (99.0, 101.0), "b": (859.0, 861.0), "c": (0.0, 0.0)}
+    lots = toy.corner_lots(spark)
+    bounds = {"a": (99.0, 101.0), "b": (859.0, 861.0), "c": (0.0, 0.0)}
 
     def trials(rows, seed=1):
         searched = search.search_lots(rows, toy.TWO_BY_TWO, bounds, n_trials=23, seed=seed)
@@ -87,7 +88,7 @@ def test_a_lots_trials_depend_on_the_seed_and_not_on_its_neighbours(spark):
     assert trials(lots.where("row_id = 22")) == trials(lots.repartition(5)) != trials(lots, seed=2)
 
 
-def test_recommendations_are_true_and_much_better(spark, tables):
+def test_recommendations_are_in_bounds_and_truly_scored(spark, tables):
     found = pandas_of(settings.recommend_settings(spark, tables))
     bases = first_rows(read_archive(tables, "validation"))
     assert sorted(found.lot_no) == sorted(bases.index)
@@ -95,16 +96,25 @@ def test_recommendations_are_true_and_much_better(spark, tables):
     assert_within_train_range(found, tables)
     assert_rescored(found, bases.loc[found.lot_no], current_model(spark, tables))
     assert (found.improvement == found.baseline_prediction - found.predicted_defect_rate).all()
+
+
+def test_recommendations_are_much_better_than_the_lots_own_settings(spark, small):
+    found = pandas_of(settings.recommend_settings(spark, small))
     assert found.predicted_defect_rate.mean() < 0.8 * found.baseline_prediction.mean()
 
 
-def test_trials_start_uniform_and_then_learn(spark, tables):
+def test_every_trial_is_in_bounds_and_truly_scored(spark, tables):
     found = pandas_of(settings.adaptive_search_trials(spark, tables).orderBy("lot_no", "trial_no"))
-    bases, train = first_rows(read_archive(tables, "test")), read_archive(tables, "train")[SETTINGS]
+    bases = first_rows(read_archive(tables, "test"))
     assert found.trial_no.tolist() == list(range(1, 61)) * len(bases)
     assert (found.best_so_far == found.groupby("lot_no").predicted_defect_rate.cummin()).all()
     assert_within_train_range(found, tables)
     assert_rescored(found, bases.loc[found.lot_no], current_model(spark, tables))
+
+
+def test_trials_start_uniform_and_then_learn(spark, small):
+    found = pandas_of(settings.adaptive_search_trials(spark, small))
+    train = read_archive(small, "train")[SETTINGS]
     early, late = found[found.trial_no <= 10], found[found.trial_no > 40]
     places = ((early[SETTINGS] - train.min()) / (train.max() - train.min())).to_numpy().ravel()
     assert np.quantile(places, [0.1, 0.5, 0.9]) == pytest.approx([0.1, 0.5, 0.9], abs=0.02)
@@ -169,7 +179,7 @@ def test_a_resumed_search_fills_the_gaps_once(spark, tables, tmp_path):
 
 def test_no_single_change_improves_the_line_recipe(spark):
     model, rng = toy.random_model(5, features="abcd", depth=4, n_trees=8), random.Random(2)
-    rows = [{name: rng.choice([None, rng.random(), rng.random()]) for name in "abcd"} for _ in range(60)]
+    rows = [{x: rng.choice([None, rng.random(), rng.random()]) for x in "abcd"} for _ in range(60)]
     bases = small_table(spark, map(dict.values, rows), "a double, b double, c double, d double")
     found = recipe.line_recipe(bases, model, {"a": (0.0, 1.0), "b": (0.0, 1.0)}).collect()
     chosen = {row.feature: row.value for row in found}
@@ -179,11 +189,13 @@ def test_no_single_change_improves_the_line_recipe(spark):
 
     assert found[0][-2:] == pytest.approx((cost(chosen), cost({})))
     assert cost(chosen) < cost({"a": 0.5, "b": 0.5})
-    assert all(cost(chosen | {name: k / 4}) > cost(chosen) - 1e-12 for name in "ab" for k in range(5))
+    neighbours = (chosen | {name: k / 4} for name in "ab" for k in range(5))
+    assert min(map(cost, neighbours)) > cost(chosen) - 1e-12
 
 
 def test_the_line_recipe_is_a_local_minimum_on_the_tables(spark, tables):
-    found, model = settings.line_recipe_search(spark, tables).collect(), current_model(spark, tables)
+    found = settings.line_recipe_search(spark, tables).collect()
+    model = current_model(spark, tables)
     bases = first_rows(read_archive(tables, "validation"))
     chosen = {row.feature: row.value for row in found}
 
@@ -199,8 +211,9 @@ def test_the_line_recipe_is_a_local_minimum_on_the_tables(spark, tables):
 
 
 def test_an_oversized_grid_is_refused(spark):
+    bounds = dict.fromkeys("abc", (0, 1))
     with pytest.raises(ValueError, match="at most"):
-        what_if.grid_search(toy.corner_lots(spark), toy.TWO_BY_TWO, dict.fromkeys("abc", (0, 1)), 99)
+        what_if.grid_search(toy.corner_lots(spark), toy.TWO_BY_TWO, bounds, n_levels=99)
 
 
 def test_no_scenarios_give_no_rows(spark):

@@ -41,12 +41,19 @@ def test_split_sizes_are_rounded_up(spark, n_rows, sizes):
     assert records(dealt.groupBy("new_split").count()) == sizes
 
 
-def test_the_stratified_split_is_balanced_and_unrelated_to_row_order(spark, tables):
+def test_the_stratified_split_is_whole_and_balanced(spark, tables):
     dealt = datasets.stratified_split(spark, tables).toArrow().to_pandas()
     lots = read_archive(tables).merge(dealt, on=["row_id", "lot_no"], validate="1:1")
     assert len(lots) == len(dealt) == len(read_archive(tables))
     assert_balanced_split(lots.defect_rate, lots.new_split)
-    assert abs(np.corrcoef(lots.row_id.rank(), lots.new_split == "test")[0, 1]) < 0.1
+
+
+def test_the_stratified_split_is_unrelated_to_row_order_and_rate(spark, medium):
+    dealt = datasets.stratified_split(spark, medium).toArrow().to_pandas()
+    lots = read_archive(medium).merge(dealt, on="row_id")
+    for order in (lots.row_id.rank(), lots.groupby("stratum").defect_rate.rank()):
+        for name in ("test", "validation"):
+            assert abs(np.corrcoef(order, lots.new_split == name)[0, 1]) < 4 / math.sqrt(len(lots))
 
 
 @pytest.mark.parametrize(

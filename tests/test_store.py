@@ -51,14 +51,15 @@ def test_a_report_replaces_only_itself_whatever_the_ids(spark, tmp_path):
     expected = [("../a*: 재", "test", 4), ("../a*: 재", "validation", 2)]
     expected += [("007", "test", 4), ("007", "validation", 4)]
     assert records(sizes) == expected
-    assert records(store.read_all_reports("metrics"), "experiment_id", "split_name", "n_rows") == expected
+    metrics = store.read_all_reports("metrics")
+    assert records(metrics, "experiment_id", "split_name", "n_rows") == expected
     assert records(store.read_report("metrics"), "experiment_id") == [("007",)] * 2
     for name, experiment_id in (("metrics", "unknown"), ("top_drivers", first.experiment_id)):
         with pytest.raises(LookupError):
             store.read_report(name, experiment_id)
 
 
-def test_a_stage_that_dies_halfway_is_redone_and_finished_ones_are_not(spark, tmp_path, monkeypatch):
+def test_only_the_stage_that_died_halfway_is_redone(spark, tmp_path, monkeypatch):
     store, lots = toy.store_with(spark, tmp_path, toy.TWO_BY_TWO), toy.corner_lots(spark)
 
     def finish():
@@ -112,7 +113,9 @@ def test_the_side_tables_of_an_explanation_match_their_sql(spark, tiny, tmp_path
         "response_surface": explanations_sql.RESPONSE_SURFACE,
     }.items():
         assert_same_rows(store.read_all_reports(name).drop(*REPORT_KEYS), duck(tiny, sql))
-    order = [(row.lot_no, -row.mean_abs_phi) for row in store.read_all_reports("lot_drivers").collect()]
+    drivers = store.read_all_reports("lot_drivers").selectExpr("*", "_metadata.file_name").collect()
+    drivers.sort(key=lambda row: row.file_name)
+    order = [(row.lot_no, -row.mean_abs_phi) for row in drivers]
     assert order == sorted(order)
 
 

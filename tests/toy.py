@@ -12,7 +12,10 @@ from hearthline.sources.store import ExperimentStore
 
 NAN = float("nan")
 CHANNELS = Channels(required=("a",), optional=("b",))
-LOTS = "row_id bigint, lot_no string, split_name string, defect_rate double, a double, b double, c double"
+LOTS = (
+    "row_id bigint, lot_no string, split_name string, defect_rate double, "
+    "a double, b double, c double"
+)
 
 
 def leaf(value, cover):
@@ -58,7 +61,7 @@ def store_with(spark, folder, *models):
 
 
 def random_model(seed, features="abcdefg", depth=6, n_trees=4):
-    """Uneven trees on [0, 1] that repeat features on a path, never use the last, and one bare leaf."""
+    """A bare leaf and uneven trees on [0, 1], which repeat features and never use the last."""
     rng = random.Random(seed)
 
     def grow(nodes, levels):
