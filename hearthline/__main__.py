@@ -4,17 +4,19 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.operators.boosting import BoostingParams
+from hearthline.operators.scoring import regression_metrics
 from hearthline.operators.splitting import SEED
+from hearthline.operators.what_if import OUTCOME
 from hearthline.plans import evaluate, experiment, explain, prepare, recommend, train
 from hearthline.session import scratch_scope, tuned
 from hearthline.sources.csv_files import normalize_columns, read_csv
 from hearthline.sources.splits import SplitFolders, with_row_ids
-from hearthline.sources.store import ExperimentStore
+from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 _MODEL_JOBS = {
     "train": "fit a model and publish it as the latest experiment",
@@ -42,27 +44,34 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_model_job(args: argparse.Namespace, lots: DataFrame, store: ExperimentStore) -> None:
-    config = json.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
-    params = BoostingParams(**config.get("boosting", {}))
-    sizes = explain.ReportSizes(**config.get("reports", {}))
-    split = args.split or ("train" if args.job == "explain" else "validation")
-    chosen = {"split": split, "lot_nos": args.lot_nos, "max_lots": args.max_lots}
-    search = recommend.SearchOptions(**chosen, **config.get("search", {}))
-    new_model = (args.experiment, args.model or train.MODEL_NAME, params)
+    config = _config(args)
+    new_model = (lots, store, args.experiment, args.model or train.MODEL_NAME)
     stored_model = (lots, store.registry(), store, args.experiment, args.model)
     match args.job:
         case "train":
-            print(train.train(lots, store, *new_model, config.get("formulas")).experiment_id)
+            print(train.train(*new_model, config.boosting, config.formulas).experiment_id)
         case "explain":
-            ranking = explain.explain(*stored_model, split, sizes, args.sample_rows)
+            split = args.split or config.explain_split
+            ranking = explain.explain(*stored_model, split, config.reports, args.sample_rows)
             ranking.orderBy("rank").show(truncate=False)
         case "recommend":
-            recommend.recommend(*stored_model, search).show(3, vertical=True)
+            best = recommend.recommend(*stored_model, config.search)
+            best.select("lot_no", *OUTCOME).orderBy(*OUTCOME).show(truncate=False)
         case "evaluate":
-            evaluate.evaluate(*stored_model, split, not args.no_drivers)
-            store.read_report("metrics", args.experiment, args.model).show(truncate=False)
+            errors = evaluate.evaluate(*stored_model, config.evaluate_split, not args.no_drivers)
+            regression_metrics(errors, REPORT_KEYS).show(truncate=False)
         case "run":
-            print(experiment.run_experiment(lots, store, *new_model, search, split))
+            print(experiment.run_experiment(*new_model, config))
+
+
+def _config(args: argparse.Namespace) -> experiment.ExperimentConfig:
+    """The config file, overridden by the options on the command line."""
+    values = json.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
+    config = experiment.ExperimentConfig.from_dict(values)
+    options = {"split": args.split, "lot_nos": args.lot_nos, "max_lots": args.max_lots}
+    given = {name: value for name, value in options.items() if value is not None}
+    search = replace(config.search, **given)
+    return replace(config, search=search, evaluate_split=args.split or config.evaluate_split)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 
 from hearthline.functions.sql import quoted
 
+# A table is collected or broadcast only if it is found to be within these sizes.
 SMALL_ROWS = 100_000
+SMALL_BYTES = 8 * 1024**2
+
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
 
-# No key in less input than this can hold up a task.
-UNSALTED_BYTES = 16 * 1024**2
-_BYTES_PER_SCAN_TASK = 128 * 1024**2
+_MIN_TASK_BYTES = 256 * 1024
+_MAX_TASK_BYTES = 128 * 1024**2
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[dict]:
@@ -46,11 +48,13 @@ def scanned_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of the rows before costly work on each of them.
 
-    Input large enough to be read by all cores anyway is not shuffled.
+    Input large enough to be read by all cores anyway is not shuffled, and tiny input is not cut
+    into more tasks than it is worth.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    fills_the_cores = scanned_bytes(frame) > cores * _BYTES_PER_SCAN_TASK
-    return frame if fills_the_cores else frame.repartition(cores)
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, scanned_bytes(frame)
+    if size > cores * _MAX_TASK_BYTES:
+        return frame
+    return frame.repartition(min(cores, 1 + size // _MIN_TASK_BYTES))
 
 
 def join_salted(
@@ -63,9 +67,13 @@ def join_salted(
     aggregate on the same key follows. The list of hot keys is broadcast: it has at most
     ``MAX_SALTED_KEYS`` pairs of integers, and a key that misses it has less than that fraction
     of the rows and joins unsalted. ``how`` is an inner, left, semi or anti join.
+
+    No salt is needed if either side comes from tables of less than ``SMALL_BYTES``.
     """
-    if scanned_bytes(facts) < UNSALTED_BYTES:
+    if scanned_bytes(facts) < SMALL_BYTES:
         return facts.join(lookup, list(keys), how)
+    if scanned_bytes(lookup) < SMALL_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys), how)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key"
     hot_keys = F.broadcast(
         facts.groupBy(*keys)

@@ -15,20 +15,16 @@ TUNABLE_KEYWORDS = ("temp", "op")
 
 def feature_ranges(lots: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: ``n_values`` present, and their minimum ``lo`` and maximum ``hi``."""
-    measures = {"n_values": "count", "lo": "min", "hi": "max"}
-    arrays = (
-        f"{array_of(f'{function}({present(name)})' for name in features)} AS {column}"
-        for column, function in measures.items()
+    names = small_table(lots.sparkSession, enumerate(features), "slot int, feature string")
+    return names.join(_ranges_by_slot(lots, features), "slot", "left").selectExpr(
+        "feature", "coalesce(n_values, 0) AS n_values", "lo", "hi"
     )
-    rows = unpivoted(feature=literal(features), **{column: column for column in measures})
-    return lots.selectExpr(*arrays).selectExpr(rows)
 
 
 def observed_bounds(lots: DataFrame, features: Sequence[str]) -> Bounds:
-    """The range of each of ``features`` that has a value in ``lots``."""
-    ranges = collect_small(feature_ranges(lots, features), "the feature list")
-    found = {row["feature"]: (row["lo"], row["hi"]) for row in ranges if row["n_values"]}
-    return {name: found[name] for name in features if name in found}
+    """The range of each of ``features`` that has a value in ``lots``, in their order."""
+    ranges = _ranges_by_slot(lots, features).where("n_values > 0").orderBy("slot")
+    return {features[slot]: (lo, hi) for slot, _, lo, hi in ranges.take(len(features))}
 
 
 def search_bounds(train: DataFrame, settings: Sequence[str]) -> Bounds:
@@ -45,9 +41,8 @@ def search_bounds(train: DataFrame, settings: Sequence[str]) -> Bounds:
 def out_of_range(rows: DataFrame, bounds: Bounds, keep: Sequence[str]) -> DataFrame:
     """One row per value beyond its feature's bounds, with the ``side`` and the ``excess``."""
     lows, highs = ([ends[side] for ends in bounds.values()] for side in (0, 1))
-    values = f"CAST({array_of(map(present, bounds))} AS array<double>)"
     return (
-        rows.selectExpr(*keep, f"posexplode({values}) AS (slot, value)")
+        _values_by_slot(rows, list(bounds), keep)
         .selectExpr(
             *keep,
             f"string({literal(list(bounds))}[slot]) AS feature",
@@ -66,8 +61,7 @@ def out_of_range(rows: DataFrame, bounds: Bounds, keep: Sequence[str]) -> DataFr
 
 def feature_medians(lots: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and feature: ``n_values`` present and their exact ``median_value``."""
-    vector = array_of(map(present, features))
-    values = lots.selectExpr(*by, f"posexplode({vector}) AS (slot, value)")
+    values = _values_by_slot(lots, features, by)
     return exact_quantiles(values, [*by, "slot"], [0.5], lots.count()).selectExpr(
         *by, f"{literal(features)}[slot] AS feature", "n_values", "quantiles[0] AS median_value"
     )
@@ -128,3 +122,14 @@ def tunable_values(
         value=array_of(map(present, features)),
     )
     return rows.selectExpr(*keep, values)
+
+
+def _values_by_slot(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per feature value. Grouping by its ``slot`` is cheaper than by the feature's name."""
+    vector = f"CAST({array_of(map(present, features))} AS array<double>)"
+    return rows.selectExpr(*keep, f"posexplode({vector}) AS (slot, value)")
+
+
+def _ranges_by_slot(lots: DataFrame, features: Sequence[str]) -> DataFrame:
+    measures = exprs("count(value) AS n_values", "min(value) AS lo", "max(value) AS hi")
+    return _values_by_slot(lots, features, ()).groupBy("slot").agg(*measures)

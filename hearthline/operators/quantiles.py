@@ -35,7 +35,9 @@ def exact_quantiles(
     """
     if max_group_rows > MAX_SORTED_VALUES:
         sample = values.sample(MAX_SORTED_VALUES / max_group_rows, seed=0)
-        counts = _bracketed_counts(values, keys, len(shares), _brackets(sample, keys, shares))
+        # Every task must see the same brackets, even one that is run again after a failure.
+        brackets = materialize(_brackets(sample, keys, shares))
+        counts = _bracketed_counts(values, keys, len(shares), brackets)
         return _from_counts(materialize(counts), keys, shares)
     quantile = _between(*(f"get(sorted, int({end}({_PLACE})))" for end in ("floor", "ceil")))
     return _sorted_groups(values, keys).selectExpr(

@@ -5,13 +5,12 @@ partitioning of the input.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearthline.columns import SPLITS, TARGET, feature_columns, split_named
-from hearthline.functions.sql import array_of, draw, exprs, literal, present
+from hearthline.functions.sql import array_of, draw, exprs, literal, present, quoted
 from hearthline.operators.distribution import join_salted
 from hearthline.operators.quantiles import column_quantiles
 from hearthline.operators.ranking import with_position
@@ -60,22 +59,28 @@ def stratified_split(lots: DataFrame, key: str, seed: int = SEED) -> DataFrame:
     Both sizes are rounded up and shared among the strata in proportion. ``key`` must identify a
     row, and ``lots`` should be cheap to read more than once.
     """
-    stratified = with_strata(lots).drop("lower_edge", "upper_edge")
-    sizes = dict(stratified.groupBy("stratum").count().take(len(_QUARTILES) + 1))
+    drawn = with_strata(lots).selectExpr("*", f"{draw(seed, key)} AS _draw")
+    sizes = dict(drawn.groupBy("stratum").count().take(len(_QUARTILES) + 1))
     test = _quotas(sizes, one_in=5)
     validation = _quotas({stratum: sizes[stratum] - test[stratum] for stratum in sizes}, one_in=4)
+    held_out = {stratum: test[stratum] + validation[stratum] for stratum in sizes}
 
-    def per_stratum(quotas: Mapping[int, int]) -> str:
-        return f"{literal([quotas.get(s, 0) for s in range(len(_QUARTILES) + 1)])}[stratum]"
+    # Only the keys are sorted, to find the row at which each quota is full.
+    ends = {*test.items(), *held_out.items()}
+    placed = with_position(drawn.select("stratum", "_draw", key), ["stratum"], ["_draw", key])
+    at_an_end = _any_of(f"stratum = {stratum} AND position = {count}" for stratum, count in ends)
+    last_rows = placed.where(at_an_end).take(len(ends))
 
-    new_split = f"""CASE
-        WHEN _place <= {per_stratum(test)} THEN 'test'
-        WHEN _place - {per_stratum(test)} <= {per_stratum(validation)} THEN 'validation'
-        ELSE 'train'
-    END AS new_split"""
-    shuffled = stratified.selectExpr("*", f"{draw(seed, key)} AS _draw")
-    placed = with_position(shuffled, ["stratum"], ["_draw", key], "_place")
-    return placed.selectExpr("* EXCEPT (_draw, _place)", new_split)
+    def within(quotas: Mapping[int, int]) -> str:
+        return _any_of(
+            f"""stratum = {stratum} AND (_draw < {literal(last_draw)}
+                OR _draw = {literal(last_draw)} AND {quoted(key)} <= {literal(last_key)})"""
+            for stratum, last_draw, last_key, position in last_rows
+            if position == quotas[stratum]
+        )
+
+    new_split = f"if({within(test)}, 'test', if({within(held_out)}, 'validation', 'train'))"
+    return drawn.selectExpr("* EXCEPT (lower_edge, upper_edge, _draw)", f"{new_split} AS new_split")
 
 
 def stable_split(lots: DataFrame, seed: int = SEED) -> DataFrame:
@@ -102,9 +107,8 @@ def capped_sample(
     highest draw it can be expected to need keeps all other rows out of the final merge.
     """
     # Hashing the key once more parts these draws from those of a split with the same seed.
-    drawn = lots.withColumn("_draw", F.xxhash64(key)).withColumn(
-        "_draw", F.expr(draw(seed, "_draw"))
-    )
+    hashed = lots.selectExpr("*", f"xxhash64({quoted(key)}) AS _hash")
+    drawn = hashed.selectExpr("* EXCEPT (_hash)", f"{draw(seed, '_hash')} AS _draw")
     cutoff = (max_rows + 10 * math.sqrt(max_rows) + 100) / max(lots.count(), 1)
     shortlist = drawn.where(f"_draw <= {literal(cutoff)}")
     return shortlist.orderBy("_draw", key).limit(max_rows).drop("_draw")
@@ -131,6 +135,10 @@ def split_leakage(lots: DataFrame) -> DataFrame:
     )
 
 
+def _any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
+
+
 def _edges_below(edges: Sequence[float]) -> str:
     return " + ".join(["0", *(f"int({TARGET} > {literal(edge)})" for edge in edges)])
 

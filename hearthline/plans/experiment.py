@@ -1,10 +1,11 @@
 """Whole experiments: train, explain, recommend and evaluate under one id.
 
-Stages hand nothing to each other but the stored model, and each is marked done only once its
-reports are whole. Starting a job again with the same id therefore carries on where it stopped.
+The later stages need nothing but the stored model, so they run side by side. Each is marked done
+only once its reports are whole, and a job started again with the same id does what is left.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,10 @@ from hearthline.operators.selection import base_rows
 from hearthline.operators.splitting import SEED
 from hearthline.plans import prepare
 from hearthline.plans.evaluate import evaluate
-from hearthline.plans.explain import explain
+from hearthline.plans.explain import ReportSizes, explain
 from hearthline.plans.recommend import SearchOptions, recommend
 from hearthline.plans.train import MODEL_NAME, train
+from hearthline.session import run_together
 from hearthline.sources import files
 from hearthline.sources.registry import ModelRegistry
 from hearthline.sources.splits import SplitFolders, with_row_ids
@@ -38,24 +40,46 @@ _MAIN_REPORTS = {
 }
 
 
+@dataclass(frozen=True)
+class ExperimentConfig:
+    """The choices for every stage. ``formulas`` maps extra features to Spark SQL expressions."""
+
+    boosting: BoostingParams = BoostingParams()
+    formulas: Mapping[str, str] | None = None
+    reports: ReportSizes = ReportSizes()
+    search: SearchOptions = SearchOptions()
+    explain_split: str = "train"
+    evaluate_split: str = "validation"
+
+    def __post_init__(self) -> None:
+        # A misspelt split should fail now, not after the model has been trained.
+        for split in (self.search.split, self.explain_split, self.evaluate_split):
+            split_named(split)
+
+    @classmethod
+    def from_dict(cls, values: Mapping) -> "ExperimentConfig":
+        """The defaults, overridden by a nested mapping such as a parsed JSON file."""
+        sections = {"boosting": BoostingParams, "reports": ReportSizes, "search": SearchOptions}
+        parsed = {name: section(**values.get(name, {})) for name, section in sections.items()}
+        return cls(**{**values, **parsed})
+
+
 def run_experiment(
     lots: DataFrame,
     store: ExperimentStore,
     experiment_id: str | None = None,
     model_name: str = MODEL_NAME,
-    params: BoostingParams = BoostingParams(),
-    search: SearchOptions = SearchOptions(),
-    evaluate_split: str = "validation",
+    config: ExperimentConfig = ExperimentConfig(),
+    stages: Sequence[str] = STAGES,
 ) -> str:
-    """Train a model unless the experiment has one, run the later stages, and return the id."""
-    for split in (search.split, evaluate_split):
-        split_named(split)
-    experiment_id = experiment_id or new_experiment_id()
-    if store.registry().find(experiment_id, model_name) is None:
-        train(lots, store, experiment_id, model_name, params)
-    return finish_experiment(
-        lots, store.registry(), store, experiment_id, model_name, search, evaluate_split
-    )
+    """Train a model unless the experiment has one, run the later stages, and return the id.
+
+    ``config`` names the split of each stage and, in ``search``, the lots and the lot limit.
+    """
+    names = (experiment_id or new_experiment_id(), model_name)
+    if store.registry().find(*names) is None:
+        train(lots, store, *names, config.boosting, config.formulas)
+    return finish_experiment(lots, store.registry(), store, *names, config, stages)
 
 
 def finish_experiment(
@@ -64,22 +88,24 @@ def finish_experiment(
     store: ExperimentStore,
     experiment_id: str | None = None,
     model_name: str | None = None,
-    search: SearchOptions = SearchOptions(),
-    evaluate_split: str = "validation",
+    config: ExperimentConfig = ExperimentConfig(),
     stages: Sequence[str] = STAGES,
 ) -> str:
     """Run those ``stages`` that a trained experiment, by default the latest, has not finished."""
     model = registry.load(experiment_id, model_name)
     names = (model.experiment_id, model.model_name)
     jobs = {
-        "explain": (explain, "train"),
-        "recommend": (recommend, search),
-        "evaluate": (evaluate, split_named(evaluate_split)),
+        "explain": (explain, split_named(config.explain_split), config.reports),
+        "recommend": (recommend, config.search),
+        "evaluate": (evaluate, split_named(config.evaluate_split)),
     }
-    for stage in stages:
-        job, argument = jobs[stage]
-        action = partial(job, lots, registry, store, *names, argument)
-        store.run_once(*names, stage, action, argument)
+
+    def finish(stage: str) -> None:
+        job, *options = jobs[stage]
+        action = partial(job, lots, registry, store, *names, *options)
+        store.run_once(*names, stage, action, options)
+
+    run_together(store.spark, (partial(finish, stage) for stage in stages))
     return model.experiment_id
 
 
@@ -89,8 +115,7 @@ def from_raw_logs(
     store: ExperimentStore,
     experiment_id: str | None = None,
     model_name: str = MODEL_NAME,
-    params: BoostingParams = BoostingParams(),
-    search: SearchOptions = SearchOptions(),
+    config: ExperimentConfig = ExperimentConfig(),
     seed: int = SEED,
 ) -> DataFrame:
     """Build the lot tables, train on them and recommend settings, reusing finished stages.
@@ -103,17 +128,13 @@ def from_raw_logs(
         f"{store.root}/lots", experiment_id=experiment_id, model_name=model_name
     )
     splits = SplitFolders(store.spark, folder)
-    store.run_once(
-        *names, "prepare", partial(prepare.build_lot_dataset, log, inspections, splits, seed)
-    )
+    build = partial(prepare.build_lot_dataset, log, inspections, splits, seed)
+    store.run_once(*names, "prepare", build)
     lots = with_row_ids(splits.read_all())
-    if store.registry().find(*names) is None:
-        train(lots, store, *names, params)
-    registry = store.registry()
-    finish_experiment(lots, registry, store, *names, search, stages=["recommend"])
-    advice = store.read_report("recommendations", *names, split_named(search.split))
+    run_experiment(lots, store, *names, config, stages=["recommend"])
+    advice = store.read_report("recommendations", *names, split_named(config.search.split))
     return (
-        scoring.lot_errors(lots, [registry.load(*names)], ("lot_no", "split_name"))
+        scoring.lot_errors(lots, [store.registry().load(*names)], ("lot_no", "split_name"))
         .selectExpr(
             "lot_no",
             "split_name",

@@ -28,6 +28,14 @@ def recommend_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend(lots, registry, fresh_store(spark)).drop(*REPORT_KEYS)
 
 
+def recommend_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search over every temperature feature, extremes and ranges included."""
+    lots, registry = archive(spark, data_dir), ModelRegistry.from_tables(spark, data_dir)
+    by_keyword = recommend.SearchOptions(settings=None)
+    best = recommend.recommend(lots, registry, fresh_store(spark), options=by_keyword)
+    return best.drop(*REPORT_KEYS)
+
+
 def adaptive_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trial of the Bayesian search on the test lots, to see how it converges."""
     lots, registry = archive(spark, data_dir), ModelRegistry.from_tables(spark, data_dir)

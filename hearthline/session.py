@@ -20,15 +20,25 @@ MAX_CONCURRENT_JOBS = 8
 # The JVM never compiles a method of more than 8,000 bytes, and Spark's fused code for a table as
 # wide as the lot table is larger: a plain scan then takes over ten times the CPU. This limit makes
 # Spark use its operator-by-operator code there, which does get compiled.
-_METHOD_LIMIT = ("spark.sql.codegen.hugeMethodLimit", "8000")
+_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
+# Streams keep a summary of every run they have seen, which outgrows the heap on a plant's data.
+_CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Fit the session to wide tables, unless its owner has already chosen a method limit."""
-    if spark.conf.get(_METHOD_LIMIT[0], None) is None:
-        spark.conf.set(*_METHOD_LIMIT)
+    """Apply the library's defaults to the settings that the session's owner has left unset."""
+    defaults = _DEFAULTS if _is_local(spark) else _DEFAULTS | _CLUSTER_DEFAULTS
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
@@ -53,7 +63,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         named = spark.conf.get("spark.checkpoint.dir", None)
-        if not named and context.master.partition("[")[0] != "local":
+        if not named and not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="hearthline-"))
     return context.getCheckpointDir()
@@ -104,3 +114,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
         return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,12 +4,15 @@ Each batch is a folder that counts only once its ``_SUCCESS`` marker exists. Wri
 replaces that folder, so a job that replays its last batch after a stop doubles nothing.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.operators.distribution import semi_join
 from hearthline.operators.ranking import top_per_group
 from hearthline.sources import files
 
@@ -60,9 +63,9 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace known ones. Batch ids must not go backwards."""
         self._changes.write(rows, batch_id)
-        snapshot, changes = self._live_batches(batch_id)
-        if len(changes) >= self._snapshot_every:
-            self._snapshots.write(self._merged(snapshot, changes), batch_id)
+        _, unmerged = self._live_batches(batch_id)
+        if len(unmerged) >= self._snapshot_every:
+            self._snapshots.write(self.read(as_of=batch_id), batch_id)
 
     def last_batch_id(self) -> int | None:
         """The latest batch that is whole."""
@@ -72,21 +75,24 @@ class UpsertTable:
         """The rows that one batch upserted."""
         return self._changes.read([batch_id]).drop("batch_id")
 
-    def read(self, as_of: float = float("inf")) -> DataFrame:
-        """The table as it stood after batch ``as_of``, by default as it stands now."""
-        return self._merged(*self._live_batches(as_of))
+    def read(self, as_of: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after batch ``as_of``, by default as it stands now.
+
+        ``among`` holds wanted values of some key columns; other rows are not even merged.
+        """
+        snapshot, unmerged = self._live_batches(as_of)
+        parts = [self._snapshots.read(snapshot)] if snapshot else []
+        if unmerged or not snapshot:
+            parts.append(self._changes.read(unmerged))
+        versions = reduce(DataFrame.unionByName, parts)
+        if among is not None:
+            versions = semi_join(versions, among, among.columns)
+        if len(snapshot) + len(unmerged) > 1:
+            versions = top_per_group(versions, self._keys, "batch_id DESC", 1).drop("rank")
+        return versions.drop("batch_id")
 
     def _live_batches(self, as_of: float) -> tuple[list[int], list[int]]:
+        """The latest snapshot up to a batch, if any, and the batches of changes after it."""
         snapshot = [i for i in self._snapshots.batch_ids() if i <= as_of][-1:]
         covered = max(snapshot, default=-1)
         return snapshot, [i for i in self._changes.batch_ids() if covered < i <= as_of]
-
-    def _merged(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        if snapshot and not changes:
-            return self._snapshots.read(snapshot).drop("batch_id")
-        versions = self._changes.read(changes)
-        if snapshot:
-            versions = versions.unionByName(self._snapshots.read(snapshot))
-        elif len(changes) == 1:
-            return versions.drop("batch_id")
-        return top_per_group(versions, self._keys, "batch_id DESC", 1).drop("batch_id", "rank")

@@ -32,14 +32,24 @@ PLANT_NAMES = {
     "불량수량": "defect_qty",
     "총수량": "total_qty",
     "불량률": "defect_rate",
-    **{f"건조로_온도_{zone}_Zone": f"dryer_temp_{zone}" for zone in (1, 2)},
-    **{f"소입로_온도_{zone}_Zone": f"quench_temp_{zone}" for zone in (1, 2, 3, 4)},
+    "건조로_온도_1_Zone": "dryer_temp_1",
+    "건조로_온도_2_Zone": "dryer_temp_2",
+    "소입로_온도_1_Zone": "quench_temp_1",
+    "소입로_온도_2_Zone": "quench_temp_2",
+    "소입로_온도_3_Zone": "quench_temp_3",
+    "소입로_온도_4_Zone": "quench_temp_4",
     "소입로_CP_값": "quench_cp",
-    **{f"솔트조_온도_{zone}_Zone": f"bath_temp_{zone}" for zone in (1, 2)},
-    **{f"솔트_컨베이어_온도_{zone}_Zone": f"conveyor_temp_{zone}" for zone in (1, 2)},
+    "솔트조_온도_1_Zone": "bath_temp_1",
+    "솔트조_온도_2_Zone": "bath_temp_2",
+    "솔트_컨베이어_온도_1_Zone": "conveyor_temp_1",
+    "솔트_컨베이어_온도_2_Zone": "conveyor_temp_2",
     "세정기": "washer",
-    **{f"건조_{zone}존_OP": f"dryer_op_{zone}" for zone in (1, 2)},
-    **{f"소입{zone}존_OP": f"quench_op_{zone}" for zone in (1, 2, 3, 4)},
+    "건조_1존_OP": "dryer_op_1",
+    "건조_2존_OP": "dryer_op_2",
+    "소입1존_OP": "quench_op_1",
+    "소입2존_OP": "quench_op_2",
+    "소입3존_OP": "quench_op_3",
+    "소입4존_OP": "quench_op_4",
 }
 
 _TEXTS = ("tag_min", "lot_no", "split_name", "remark", "start_time", "end_time")

@@ -6,7 +6,7 @@ from hearthline.functions.ensemble import Model
 from hearthline.functions.parsing import date_of
 from hearthline.functions.sql import exprs
 from hearthline.operators import scoring
-from hearthline.operators.distribution import join_salted, semi_join
+from hearthline.operators.distribution import join_salted
 from hearthline.operators.inspections import bookings
 from hearthline.operators.lots import LOT_DEFECT_RATE
 from hearthline.operators.readings import usable_readings
@@ -34,11 +34,11 @@ def lot_defect_rates(log: DataFrame, inspections: DataFrame, folder: str) -> Str
 
     def store_batch(changes: DataFrame, batch_id: int) -> None:
         tallies.upsert(changes, batch_id)
-        known = materialize(tallies.read(as_of=batch_id))
-        seen_runs = known.where("lot_no IS NULL").select("run_id", "last_seen")
-        booked = known.where("lot_no IS NOT NULL").drop("last_seen")
-        changed = semi_join(booked, tallies.changed_in(batch_id), ["run_id"])
-        counted = join_salted(semi_join(booked, changed, ["lot_no"]), seen_runs, ["run_id"])
+        changed_runs = tallies.changed_in(batch_id).select("run_id")
+        touched_lots = materialize(tallies.read(batch_id, among=changed_runs).select("lot_no"))
+        booked = materialize(tallies.read(batch_id, among=touched_lots).drop("last_seen"))
+        seen_runs = tallies.read(batch_id, among=booked.select("run_id")).where("lot_no IS NULL")
+        counted = join_salted(booked, seen_runs.select("run_id", "last_seen"), ["run_id"])
         lots = counted.groupBy("lot_no").agg(*exprs(*_TALLY))
         rates.upsert(lots.selectExpr("lot_no", *_BOOKED, LOT_DEFECT_RATE, "last_seen"), batch_id)
 

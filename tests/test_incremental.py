@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hearthline import session
 from hearthline.operators.distribution import small_table
 from hearthline.plans.incremental import LotLedger
 from hearthline.queries import intake_sql, live_sql, production_sql
@@ -62,9 +63,19 @@ def test_streamed_run_profiles(feed, small):
     assert_same_rows(feed.run(job), duck(small, production_sql.RUN_PROFILES), absolute=1e-10)
 
 
-def test_streamed_hours(feed, small):
+@pytest.fixture
+def as_if_on_a_cluster(spark, monkeypatch):
+    monkeypatch.setattr(session, "_is_local", lambda _: False)
+    yield
+    for name in session._CLUSTER_DEFAULTS:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("as_if_on_a_cluster")
+def test_streamed_hours_with_their_state_on_disk(feed, small):
     job = furnace.hourly_exceedance(feed.stream("sensor_readings"), feed.output)
     assert_same_rows(feed.run(job), duck(small, live_sql.HOURLY_EXCEEDANCE))
+    assert any(feed.folder.rglob("*.changelog"))
 
 
 def test_streamed_run_scores(spark, feed, small):

@@ -103,6 +103,14 @@ def test_recommendations_are_much_better_than_the_lots_own_settings(spark, small
     assert found.predicted_defect_rate.mean() < 0.8 * found.baseline_prediction.mean()
 
 
+def test_a_search_by_keyword_changes_all_temperature_features_and_no_others(spark, small):
+    found = pandas_of(settings.recommend_temperatures(spark, small))
+    assert list(found.columns[4:]) == [name for name in LINE.features if "temp" in name]
+    bases = first_rows(read_archive(small, "validation"))
+    assert_rescored(found, bases.loc[found.lot_no], current_model(spark, small))
+    assert len(found) == len(bases) and found.improvement.mean() > 0
+
+
 def test_every_trial_is_in_bounds_and_truly_scored(spark, tables):
     found = pandas_of(settings.adaptive_search_trials(spark, tables).orderBy("lot_no", "trial_no"))
     bases = first_rows(read_archive(tables, "test"))

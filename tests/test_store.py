@@ -63,8 +63,8 @@ def test_only_the_stage_that_died_halfway_is_redone(spark, tmp_path, monkeypatch
     store, lots = toy.store_with(spark, tmp_path, toy.TWO_BY_TWO), toy.corner_lots(spark)
 
     def finish():
-        search = SearchOptions(settings=["a", "b"])
-        return experiment.finish_experiment(lots, store.registry(), store, search=search)
+        config = experiment.ExperimentConfig(search=SearchOptions(settings=["a", "b"]))
+        return experiment.finish_experiment(lots, store.registry(), store, config=config)
 
     def die_halfway(lots, *arguments):
         evaluate.evaluate(lots.where("a < 100"), *arguments, with_drivers=False)
