@@ -14,8 +14,8 @@ from hearthline.functions.sql import quoted
 SMALL_ROWS = 100_000
 SMALL_BYTES = 8 * 1024**2
 
-ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 
 _MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024**2
@@ -57,6 +57,16 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(min(cores, 1 + size // _MIN_TASK_BYTES))
 
 
+def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and their ``count``.
+
+    At most ``MAX_HOT_KEYS`` are listed, the largest first, so a key that is left out has less than
+    one such part of all rows.
+    """
+    counts = frame.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}")
+    return counts.orderBy(F.expr("-count"), *keys).limit(MAX_HOT_KEYS)
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -64,9 +74,8 @@ def join_salted(
 
     The rows of a hot key are dealt over as many salts as their number calls for, and only that
     key's lookup rows are repeated. Adaptive execution would not split such a key when an
-    aggregate on the same key follows. The list of hot keys is broadcast: it has at most
-    ``MAX_SALTED_KEYS`` pairs of integers, and a key that misses it has less than that fraction
-    of the rows and joins unsalted. ``how`` is an inner, left, semi or anti join.
+    aggregate on the same key follows. Only the bounded list of hot keys is broadcast, as hashes;
+    all other keys join unsalted. ``how`` is an inner, left, semi or anti join.
 
     No salt is needed if either side comes from tables of less than ``SMALL_BYTES``.
     """
@@ -75,19 +84,15 @@ def join_salted(
     if scanned_bytes(lookup) < SMALL_BYTES:
         return facts.join(F.broadcast(lookup), list(keys), how)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key"
-    hot_keys = F.broadcast(
-        facts.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {ROWS_PER_SALT}) AS _salts"))
-        .where("_salts > 1")
-        .selectExpr(key_hash, "_salts")
-        .orderBy(F.expr("-_salts"), "_key")
-        .limit(MAX_SALTED_KEYS)
+    salts = F.broadcast(
+        hot_keys(facts, keys)
+        .selectExpr(key_hash, f"ceil(count / {HOT_KEY_ROWS}) AS _salts")
         .groupBy("_key")
         .agg(F.expr("max(_salts) AS _salts"))
     )
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.selectExpr("*", key_hash).join(hot_keys, "_key", "left")
+        marked = frame.selectExpr("*", key_hash).join(salts, "_key", "left")
         return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
 
     # The partition id parts identical rows, and unlike a row counter it survives a task retry.

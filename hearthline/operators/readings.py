@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 from hearthline.columns import LINE, Channels, require_columns
 from hearthline.functions.parsing import time_of
-from hearthline.functions.sql import exprs, present, quoted
-from hearthline.operators.distribution import join_salted
+from hearthline.functions.sql import exprs, literal, present, quoted
+from hearthline.operators.distribution import collect_small, hot_keys, join_salted
 from hearthline.operators.ranking import with_rows_before
+from hearthline.session import materialize
+
+_BLOCK_ROWS = 100_000
 
 
 def usable_readings(
@@ -67,25 +70,38 @@ def load_account(judged: DataFrame) -> DataFrame:
     )
 
 
-def with_time_rank(readings: DataFrame) -> DataFrame:
-    """Add ``time_rank``: 1 plus the run's readings with a strictly earlier time.
+def ordered_readings(log: DataFrame, channels: Channels = LINE) -> DataFrame:
+    """The usable readings sorted by run and time, with their ``time_rank`` in the run.
 
-    Ranks are worked out on the distinct times of each run and day, so a standing run that spans
-    months is never sorted in one task.
+    The rank is 1 plus the run's readings with a strictly earlier time. One range shuffle both
+    sorts and ranks ordinary runs; a standing run is ranked beforehand and sorted in blocks.
     """
-    ticks = readings.groupBy("run_id", "ts").count()
-    ranks = with_rows_before(ticks, ["run_id"], "ts", bucket="date(ts)").selectExpr(
-        "run_id", "ts", "n_before + 1 AS time_rank"
-    )
-    return join_salted(readings, ranks, ["run_id", "ts"]).selectExpr(
-        "run_id", "ts", "time_rank", "* EXCEPT (run_id, ts, time_rank)"
+    readings = usable_readings(log, channels).drop(*channels.outputs)
+    hot_runs = collect_small(hot_keys(log.where("run_id IS NOT NULL"), ["run_id"]), "hot runs")
+    blocks = readings.selectExpr("*", "0L AS block", "bigint(NULL) AS known_rank")
+    if hot_runs:
+        is_hot = f"run_id IN ({', '.join(literal(run['run_id']) for run in hot_runs)})"
+        blocks = blocks.where(f"NOT ({is_hot})").unionByName(_in_blocks(readings.where(is_hot)))
+    rank = "coalesce(known_rank, rank() OVER (PARTITION BY run_id, block ORDER BY ts)) AS time_rank"
+    return blocks.repartitionByRange("run_id", "block").selectExpr(
+        "run_id", "ts", rank, *map(quoted, channels.measured)
     )
 
 
-def in_time_order(readings: DataFrame) -> DataFrame:
-    """Sort by run and time. Ties are broken so that even equal readings can span partitions."""
-    tie_break = "xxhash64(spark_partition_id(), *) AS _tie"
-    return readings.selectExpr("*", tie_break).orderBy("run_id", "ts", "_tie").drop("_tie")
+def _in_blocks(readings: DataFrame) -> DataFrame:
+    """Add ``known_rank``, and a ``block`` of bounded size that rises with the time.
+
+    Ranks are worked out on each day's distinct times. Readings of one time take random places
+    among those they share, so even a mass of equal readings spans several blocks.
+    """
+    ticks = materialize(readings.groupBy("run_id", "ts").count())
+    ranked = materialize(with_rows_before(ticks, ["run_id"], "ts", bucket="date(ts)"))
+    drawn = readings.selectExpr("*", "xxhash64(spark_partition_id(), *) AS draw")
+    return join_salted(drawn, ranked, ["run_id", "ts"]).selectExpr(
+        *map(quoted, readings.columns),
+        f"(n_before + pmod(draw, count)) DIV {_BLOCK_ROWS} AS block",
+        "n_before + 1 AS known_rank",
+    )
 
 
 def _complete(channels: Channels) -> str:

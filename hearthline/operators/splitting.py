@@ -33,7 +33,9 @@ def with_strata(lots: DataFrame) -> DataFrame:
     with fewer than four different rates is one stratum.
     """
     quantiles = column_quantiles(lots, TARGET, (0.0, *_QUARTILES, 1.0)) or [0.0]
-    varied = lots.select(TARGET).distinct().limit(4).count() == 4
+    # A glance at a few rows nearly always finds four rates and saves a shuffle of all of them.
+    rates = lots.select(TARGET)
+    varied = len(set(rates.take(100))) >= 4 or rates.distinct().limit(4).count() == 4
     edges = sorted(set(quantiles)) if varied else [quantiles[0], quantiles[-1]]
     return lots.selectExpr("*", f"{_edges_below(edges[1:-1])} AS stratum").selectExpr(
         "*",
