@@ -14,6 +14,7 @@ from hearthline.columns import split_named
 from hearthline.functions.sql import literal
 from hearthline.operators import scoring
 from hearthline.operators.boosting import BoostingParams
+from hearthline.operators.ranking import with_position
 from hearthline.operators.selection import base_rows
 from hearthline.operators.splitting import SEED
 from hearthline.plans import prepare
@@ -24,7 +25,7 @@ from hearthline.plans.train import MODEL_NAME, train
 from hearthline.session import run_together
 from hearthline.sources import files
 from hearthline.sources.registry import ModelRegistry
-from hearthline.sources.splits import SplitFolders, with_row_ids
+from hearthline.sources.splits import SplitFolders
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore, new_experiment_id
 
 STAGES = ("explain", "recommend", "evaluate")
@@ -130,7 +131,7 @@ def from_raw_logs(
     splits = SplitFolders(store.spark, folder)
     build = partial(prepare.build_lot_dataset, log, inspections, splits, seed)
     store.run_once(*names, "prepare", build)
-    lots = with_row_ids(splits.read_all())
+    lots = with_position(splits.read_all(), [], ["lot_no"], "row_id")
     run_experiment(lots, store, *names, config, stages=["recommend"])
     advice = store.read_report("recommendations", *names, split_named(config.search.split))
     return (

@@ -9,7 +9,7 @@ from hearthline.columns import LINE, split_named
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import quoted
 from hearthline.operators import search, selection, trials
-from hearthline.operators.features import choose_tunables, search_bounds
+from hearthline.operators.features import TUNABLE_KEYWORDS, choose_tunables, search_bounds
 from hearthline.operators.splitting import rows_of
 from hearthline.operators.what_if import OUTCOME
 from hearthline.session import materialize
@@ -22,13 +22,14 @@ class SearchOptions:
     """Which lots to search, and how.
 
     Without ``lot_nos``, all lots of the split are searched. Without ``settings``, the first
-    ``max_settings`` features that are named like a temperature or a controller output are.
+    ``max_settings`` features whose name holds one of the ``keywords`` are.
     """
 
     split: str = "validation"
     lot_nos: Sequence[str] | None = None
     max_lots: int | None = None
     settings: Sequence[str] | None = LINE.settings
+    keywords: Sequence[str] = TUNABLE_KEYWORDS
     max_settings: int | None = None
     n_trials: int = search.N_TRIALS
     seed: int = search.SEARCH_SEED
@@ -107,7 +108,8 @@ def resume_search(
 
 
 def _search(lots: DataFrame, model: Model, options: SearchOptions) -> tuple[DataFrame, list[str]]:
-    settings = choose_tunables(model.features, options.settings, first=options.max_settings)
+    measured = [name for name in model.features if name not in model.formulas]
+    settings = choose_tunables(measured, options.settings, options.keywords, options.max_settings)
     bounds = search_bounds(rows_of(lots, "train"), settings)
     rows = rows_of(lots, options.split)
     bases = materialize(selection.choose_lots(rows, options.lot_nos, options.max_lots))

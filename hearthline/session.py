@@ -35,20 +35,21 @@ _scratch_tables: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Apply the library's defaults to the settings that the session's owner has left unset."""
-    defaults = _DEFAULTS if _is_local(spark) else _DEFAULTS | _CLUSTER_DEFAULTS
+    # Streams cannot coalesce Spark's 200 shuffle partitions, which is far too many for one machine.
+    local_defaults = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = _DEFAULTS | (local_defaults if _is_local(spark) else _CLUSTER_DEFAULTS)
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def local_session(cores: int = 8, memory: str = "6g") -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "6g") -> SparkSession:
     """A session for one machine, with as many shuffle partitions as cores."""
     return tuned(
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hearthline")
         .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
