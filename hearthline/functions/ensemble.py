@@ -13,14 +13,14 @@ Batch = Mapping[str, np.ndarray]
 class Node(NamedTuple):
     """A split, or a leaf if ``feature`` is None. ``cover`` counts the rows fitted at the node."""
 
-    feature: str | None
-    threshold: float | None
-    left_id: int | None
-    right_id: int | None
-    missing_left: bool | None
-    leaf_value: float | None
-    cover: float
-    gain: float | None
+    feature: str | None = None
+    threshold: float | None = None
+    left_id: int | None = None
+    right_id: int | None = None
+    missing_left: bool | None = None
+    leaf_value: float | None = None
+    cover: float | None = None
+    gain: float | None = None
 
     def goes_left(self, values: np.ndarray) -> np.ndarray:
         """Which values take the left branch. NaN fails every comparison."""

@@ -89,7 +89,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialize`` writes inside the block when the block ends.
+    """Remove what ``materialize`` and ``pinned`` write inside the block when the block ends.
 
     Wrap a job in it once everything worth keeping is stored by the end of the block. Outside any
     scope the tables stay, because a DataFrame handed to the caller may still read them.
@@ -106,7 +106,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def pinned(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as a checkpoint, which keeps the partitions and their row order."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    _scratch_tables.get([]).append(path)
+    return stored
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from hearthline.queries import explanations, models, production, settings
-from hearthline.session import materialize, run_together, scratch_scope, shared_folder
+from hearthline.session import materialize, pinned, run_together, scratch_scope, shared_folder
 
 
 def plan_of(frame, capsys):
@@ -75,6 +75,10 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         inside = [stored_file(), *run_together(spark, [stored_file])]
         assert all(path.exists() for path in inside)
     assert not any(path.exists() for path in inside)
+    before = set(outside.parent.parent.iterdir())
+    with scratch_scope(spark):
+        assert pinned(spark.range(3)).count() == 3
+    assert set(outside.parent.parent.iterdir()) == before
     assert outside.exists() and outside.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
