@@ -106,10 +106,10 @@ def learning_curves(lots: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 
 def with_early_stopping(curves: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """Mark the rounds that training would have ``reached`` and the one it would have ``chosen``.
+    """Mark the boosting rounds that training would have ``reached``, and the one ``chosen``.
 
-    Training stops at the first round that lies ``patience`` or more past the best one so far.
-    Without validation rows it runs to the end and keeps the last round.
+    Training stops at the first one that lies ``patience`` or more past the best so far.
+    Without validation rows it runs to the end and keeps the last.
     """
     model = "PARTITION BY experiment_id"
     merit = "struct(validation_rmse, if(validation_rmse IS NULL, -round_no, round_no), round_no)"

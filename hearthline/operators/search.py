@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from hearthline.functions import model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import literal, unpacked
+from hearthline.functions.sql import literal, quoted, unpacked
 from hearthline.operators.distribution import join_salted, spread
-from hearthline.operators.what_if import IMPROVEMENT
+from hearthline.operators.what_if import IMPROVEMENT, OUTCOME
 from hearthline.session import materialize
 
 N_TRIALS = 60
@@ -86,4 +86,7 @@ def answer_requests(
         own += f" AND model_name = {literal(model.model_name)}"
         return recommendations(search_lots(bases.where(own), model, bounds), list(bounds), keys)
 
-    return join_salted(selected, reduce(DataFrame.union, map(search_with, models)), keys)
+    numbers = (f"double(NULL) AS {quoted(name)}" for name in (*OUTCOME, *bounds))
+    unanswered = bases.limit(0).selectExpr(*keys, *numbers)
+    answers = reduce(DataFrame.union, map(search_with, models), unanswered)
+    return join_salted(selected, materialize(answers), keys)

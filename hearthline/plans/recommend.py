@@ -84,7 +84,8 @@ def serve_requests(
     """Answer a queue of search requests; store the answers by experiment, model and split."""
     selected = select_lots(requests, lots, registry, store)
     bounds = search_bounds(rows_of(lots, "train"), LINE.settings)
-    answers = materialize(search.answer_requests(selected, lots, registry.load_all(), bounds))
+    models = [] if selected.isEmpty() else registry.load_all()
+    answers = search.answer_requests(selected, lots, models, bounds)
     store.write_keyed_report("requested_recommendations", answers)
     identity = ("request_id", "position", "lot_no", "experiment_id")
     return answers.selectExpr(*identity, *OUTCOME, *map(quoted, bounds))

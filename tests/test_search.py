@@ -8,7 +8,13 @@ import pytest
 from hearthline.columns import LINE
 from hearthline.operators import recipe, search, selection, what_if
 from hearthline.operators.distribution import small_table
-from hearthline.plans.recommend import SearchOptions, recommend, resume_search, select_lots
+from hearthline.plans.recommend import (
+    SearchOptions,
+    recommend,
+    resume_search,
+    select_lots,
+    serve_requests,
+)
 from hearthline.queries import settings, settings_sql
 from hearthline.queries.inputs import archive, current_model
 from hearthline.sources.registry import ModelRegistry
@@ -163,6 +169,14 @@ def test_requests_without_an_answer_are_set_aside_with_the_reason(spark, store):
     assert refused == [(3, "no_model"), (4, "bad_split"), (5, "no_lot"), (6, "no_lot")]
 
 
+def test_a_queue_is_refused_whole_while_no_model_is_stored(spark, tiny, tmp_path):
+    store, requests = toy.store_with(spark, tmp_path), read_table(spark, tiny, "search_requests")
+    answers = serve_requests(requests, archive(spark, tiny), store.registry(), store)
+    assert answers.isEmpty() and answers.columns[-24:] == SETTINGS
+    refused = spark.read.parquet(f"{tmp_path}/refused_requests")
+    assert set(records(refused, "reason")) == {("no_model",)}
+
+
 def test_a_resumed_search_fills_the_gaps_once(spark, tables, tmp_path):
     log, path = read_table(spark, tables, "search_trials"), f"{tmp_path}/log"
     log.write.parquet(path)
