@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.expressions import bind, count_at_most, running_sums
+from hearthline.llm.expressions import bind, count_at_most, running_sums, spare_name
 
 
 @dataclass(frozen=True)
@@ -110,17 +110,24 @@ def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), reach))
 
 
-def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300, length_column: str | None = None
+) -> DataFrame:
     """Replace in ``text`` what ``scan_secrets`` finds, with one mask for spans that overlap.
 
-    Every row stays. A text without findings, a null one included, is unchanged.
+    Every row stays. A text without findings, a null one included, is unchanged. Where a text
+    changes, ``length_column`` is set to its new number of characters.
     """
-    text = F.col("text")
+    text, name = F.col("text"), spare_name(docs, "masked")
 
     def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, _masked(text, spans, mask)).otherwise(text)
+        return F.when(F.size(spans) > 0, _masked(text, spans, mask))
 
-    return docs.withColumn("text", bind(_secrets(F.coalesce(text, F.lit("")), reach), redacted))
+    changes = {"text": F.coalesce(name, text)}
+    if length_column:
+        changes[length_column] = F.coalesce(F.length(name), F.col(length_column))
+    masked = bind(_secrets(F.coalesce(text, F.lit("")), reach), redacted)
+    return docs.withColumn(name, masked).withColumns(changes).drop(name)
 
 
 def _secrets(text: Column, reach: int) -> Column:

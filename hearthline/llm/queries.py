@@ -3,9 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.llm import credentials, mixing, quality, repeats, simhash
+from hearthline.llm import (
+    credentials,
+    decontamination,
+    extraction,
+    mixing,
+    quality,
+    repeats,
+    simhash,
+    toxicity,
+    urls,
+)
 from hearthline.sources.tables import read_table
 
+URL_RULES = (
+    urls.Rule("allow", "org"),
+    urls.Rule("block", "example.org", "/es/"),
+    urls.Rule("block", "example.org", "/en/1"),
+    urls.Rule("allow", "com", "/fr/"),
+    urls.Rule("block", "com", "/de/"),
+)
+TOXIC_FROM = 0.7
+
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts, compression ratios and verdict."""
@@ -21,6 +40,45 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, cut out with the wrapper of its host."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.infer_wrappers(pages))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for each page, by ``URL_RULES`` or else by the purity of its path template.
+
+    A page shows the document whose id ends its path, and is labelled bad if that document is
+    labelled toxic or of low quality.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    number = F.regexp_extract(urls.url_path(F.col("url")), r"/([0-9]+)(?:\.html|/)?$", 1)
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("max(greatest(quality = 0, toxic = 1))").alias("bad"))
+    labelled = pages.select("url", number.try_cast("long").alias("doc_id")).join(labels, "doc_id")
+    judged = urls.filter_urls(pages, labelled, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a network that saw no label of the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, and which, with the evidence."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select("doc_id", "contaminated", "leaks")
+
+
 def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credential parts as ``kind:start:end``, and a digest of the strong ones."""
 
@@ -47,7 +105,7 @@ def poisson_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when later copies of 100-byte strings go, and a digest of the rest."""
+    """What each document loses with the later copies of 100-byte strings; a digest of the rest."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
