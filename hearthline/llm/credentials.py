@@ -11,6 +11,9 @@ text with n matches costs n log n.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +23,10 @@ from hearthline.llm.expressions import bind, count_at_most, running_sums, spare_
 
 @dataclass(frozen=True)
 class Detector:
-    """A Java pattern for one part of a credential. The part is ``group``, which ends the match."""
+    """A Java pattern for one part of a credential. The part is ``group``, which ends the match.
+
+    Every match holds one of the ``needles``, which are much cheaper to look for than the pattern.
+    """
 
     kind: str
     role: str
@@ -28,6 +34,7 @@ class Detector:
     pattern: str
     group: int = 0
     min_length: int = 1
+    needles: tuple[str, ...] = (":", "=")
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -41,8 +48,8 @@ DETECTORS = (
         group=2,
         min_length=6,
     ),
-    Detector("access", "identifier", strong=True, pattern="AKIA[A-Z0-9]{16,}"),
-    Detector("hex", "secret", strong=True, pattern="[0-9a-f]{24,}"),
+    Detector("access", "identifier", strong=True, pattern="AKIA[A-Z0-9]{16,}", needles=("AKIA",)),
+    Detector("hex", "secret", strong=True, pattern="[0-9a-f]{24,}", needles=("",)),
     Detector(
         "account",
         "identifier",
@@ -73,6 +80,7 @@ DETECTORS = (
             r"(?<![\w+/-])(?=[\w+/-]{20})"
             r"(?=[\w+/-]*[0-9])(?=[\w+/-]*[a-z])(?=[\w+/-]*[A-Z])[\w+/-]+={0,2}"
         ),
+        needles=tuple(digits),
     ),
     Detector(
         "endpoint",
@@ -156,7 +164,9 @@ def _parts(text: Column, detector: Detector) -> Column:
             F.lit(detector.strong).alias("strong"),
         )
 
-    spans = _match_spans(text, detector.pattern, detector.group)
+    may_match = reduce(or_, map(text.contains, detector.needles))
+    spans = F.when(may_match, _match_spans(text, detector.pattern, detector.group))
+    spans = spans.otherwise(F.array().cast(_SPANS))
     long_enough = F.filter(spans, lambda span: span.end - span.start >= detector.min_length)
     return F.transform(long_enough, described)
 
