@@ -14,17 +14,21 @@ def anchored_runs(texts: Texts, length: int, max_run: int) -> tuple[np.ndarray,
     A suffix's *anchor* is the least hash among the short strings inside its first ``length``
     bytes, so suffixes that agree on these bytes agree on it. Suffixes that are shorter than
     ``length`` are in no run, all others in exactly one, and no run is longer than ``max_run``.
+    Periodic text can match within a run, so a run in which the anchor recurs is cut in two at
+    least. A suffix with a match therefore always has an anchor that several runs share.
     """
     n_windows = len(texts.data) - length + 1
     changes, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    previous = None
+    recurrences, previous = [np.empty(0, np.int64)], None
     for at in range(0, n_windows, _WINDOWS_AT_ONCE):
-        least = _window_minima(texts.data[at : at + _WINDOWS_AT_ONCE + length - 1], length)
-        changed = np.flatnonzero(np.concatenate([[least[0] != previous], least[1:] != least[:-1]]))
-        changes.append(at + changed)
+        least, newest = _window_hashes(texts.data[at : at + _WINDOWS_AT_ONCE + length - 1], length)
+        changed = np.concatenate([[least[0] != previous], least[1:] != least[:-1]])
+        changes.append(at + np.flatnonzero(changed))
         anchors.append(least[changed])
+        recurrences.append(at + np.flatnonzero((newest == least) & ~changed))
         previous = least[-1]
     changes, anchors = np.concatenate([*changes, [n_windows]]), np.concatenate(anchors)
+    recurs = np.diff(np.searchsorted(np.concatenate(recurrences), changes)) > 0
 
     owners = np.flatnonzero(texts.sizes >= length)
     first, end = texts.bounds[owners], texts.bounds[owners + 1] - length + 1
@@ -34,11 +38,12 @@ def anchored_runs(texts: Texts, length: int, max_run: int) -> tuple[np.ndarray,
     start = np.maximum(changes[run], first[owner])
     size = np.minimum(changes[run + 1], end[owner]) - start
 
-    whole, cut = expand(-(-size // max_run))
+    most = np.minimum(np.where(recurs[run], (size + 1) // 2, size), max_run)
+    whole, cut = expand(-(-size // most))
     return (
         owners[owner][whole],
-        (start - first[owner])[whole] + cut * max_run,
-        np.minimum(size[whole] - cut * max_run, max_run),
+        (start - first[owner])[whole] + cut * most[whole],
+        np.minimum(size[whole] - cut * most[whole], most[whole]),
         anchors[run][whole].view(np.int64),
     )
 
@@ -79,8 +84,8 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return at - 1
 
 
-def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
-    """The anchor of every window of ``length`` bytes. Hashes and minima both grow by doubling."""
+def _window_hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the last hash in every window of ``length`` bytes, found by doubling."""
     hashes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)).copy()
     hashes *= _MULTIPLIER
     hashed = 8
@@ -88,8 +93,8 @@ def _window_minima(data: np.ndarray, length: int) -> np.ndarray:
         hashes = (hashes[:-hashed] ^ (hashes[:-hashed] >> 29)) + hashes[hashed:]
         hashes *= _MULTIPLIER
         hashed *= 2
-    covered, wanted = 1, length - hashed + 1
+    least, covered, wanted = hashes, 1, length - hashed + 1
     while step := min(covered, wanted - covered):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        least = np.minimum(least[:-step], least[step:])
         covered += step
-    return hashes
+    return least, hashes[wanted - 1 :]
