@@ -23,6 +23,7 @@ from hearthline.session import materialize
 _HOSTS_AT_ONCE = 256
 # A text is template once so many pages, and half of its host's, all have it in one slot.
 _MIN_TEMPLATE_PAGES = 3
+_MIN_CHANGING = 0.1
 _MAIN_TAGS = ("article", "main")
 _MAIN_TAG_BONUS = 4
 _PROSE_TAGS = ("p", "h1", "h2", "h3", "blockquote", "pre")
@@ -88,35 +89,30 @@ def main_text(html: str, wrapper: Node | None = None) -> str:
     """The main text of one page, given the wrapper of its host."""
     page, texts = page_wrapper(html)
     evidence = dict(matched_slots(page, wrapper)) if wrapper else {}
-    template = {
-        block
-        for own, slot in evidence.items()
-        if slot.constants and slot.pages >= max(_MIN_TEMPLATE_PAGES, wrapper.pages / 2)
-        for block in own.blocks
-        if checksum(texts[block]) in slot.constants
-    }
-    blocks = _content_blocks(page, evidence, template)
-    if template:
-        # On a host whose pages are copies of one another, the article itself looks like template.
-        regardless = _content_blocks(page, evidence, set())
-        sizes = [sum(len(texts[block]) for block in some) for some in (blocks, regardless)]
-        varying = sum(_prose_chars(own, evidence, template) for own in evidence)
-        blocks = regardless if 4 * max(sizes[0], varying) < sizes[1] else blocks
+    prose, changing, template = {}, {}, set()
+    for own in (node for node in page.walk() if node.label == SLOT):
+        slot = evidence.get(own, own)
+        # The characters outside links that the slot holds on a usual page of the host.
+        is_menu = 2 * slot.link_chars > slot.chars
+        prose[own] = changing[own] = 0.0 if is_menu else (slot.chars - slot.link_chars) / slot.pages
+        if own in evidence and slot.pages >= max(_MIN_TEMPLATE_PAGES, wrapper.pages / 2):
+            constant = [block for block in own.blocks if checksum(texts[block]) in slot.constants]
+            rest = prose[own] - sum(len(texts[block]) for block in constant)
+            # A slot that is mostly but not wholly constant holds near copies of one article.
+            if len(constant) == len(own.blocks) or 2 * rest > prose[own]:
+                template.update(constant)
+                changing[own] = rest if len(constant) < len(own.blocks) else 0.0
+    # On a host whose pages are copies of one another, the article itself looks like template.
+    if template and _MIN_CHANGING * _weights(page, prose)[page] < _weights(page, changing)[page]:
+        blocks = [block for block in _content_blocks(page, changing) if block not in template]
+    else:
+        blocks = _content_blocks(page, prose)
     return "\n\n".join(texts[block] for block in blocks)
 
 
-def _prose_chars(own: Node, evidence: dict[Node, Node], template: set[int]) -> float:
-    """How much changing text outside links the slot holds on a usual page of the host."""
-    slot = evidence.get(own, own)
-    if 2 * slot.link_chars > slot.chars or template.issuperset(own.blocks):
-        return 0.0
-    changing = 1 - len(template.intersection(own.blocks)) / len(own.blocks)
-    return changing * (slot.chars - slot.link_chars) / slot.pages
-
-
-def _content_blocks(page: Node, evidence: dict[Node, Node], template: set[int]) -> list[int]:
+def _content_blocks(page: Node, prose: dict[Node, float]) -> list[int]:
     """Go down to the element that holds the prose, and take the texts of its content slots."""
-    weight = _weights(page, evidence, template)
+    weight = _weights(page, prose)
     region = page
     while weight[region] and tag_of(region.label) != "article":
         members = [node for node in region.members() if weight[node]]
@@ -131,15 +127,14 @@ def _content_blocks(page: Node, evidence: dict[Node, Node], template: set[int])
     nodes = [region]
     for node in nodes:
         nodes.extend(child for child in node.children if weight[child])
-    return sorted(block for node in nodes for block in node.blocks if block not in template)
+    return sorted(block for node in nodes for block in node.blocks)
 
 
-def _weights(page: Node, evidence: dict[Node, Node], template: set[int]) -> dict[Node, float]:
+def _weights(page: Node, prose: dict[Node, float]) -> dict[Node, float]:
     """The prose below each node, without that of page furniture."""
     upwards, total, weight = page.walk()[::-1], {}, {}
     for node in upwards:
-        own = _prose_chars(node, evidence, template) if node.label == SLOT else 0.0
-        total[node] = own + sum(map(total.get, node.children))
+        total[node] = prose.get(node, 0.0) + sum(map(total.get, node.children))
 
     def frames_the_article(node: Node) -> bool:
         """Layouts put whole pages into a form, or into a class such as ``with-sidebar``."""
