@@ -14,11 +14,12 @@ Hashes only route suffixes. Every match is decided on the bytes, so the result i
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import PIECE_BYTES, Texts, expand, slices_by_weight, whole_groups
@@ -27,6 +28,7 @@ from hearthline.session import materialize
 
 # What identifies a document and gives its place in the corpus.
 _DOCUMENT = ("place", "digest")
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_RUN = 128
 _SUFFIXES_AT_ONCE = 4096
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -53,10 +55,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_runs: int = 20
         F.hash(data).alias("digest"),
         data.alias("data"),
     )
-    runs = _shared_runs(keyed, min_length, bucket_runs)
-    runs = runs.groupBy(*_DOCUMENT).agg(
-        F.collect_set(F.struct("start", "size", "bucket", "split")).alias("runs")
-    )
+    with _releasing_shuffles(docs.sparkSession):
+        listed = F.collect_set(F.struct("start", "size", "bucket", "split")).alias("runs")
+        runs = _shared_runs(keyed, min_length, bucket_runs).groupBy(*_DOCUMENT).agg(listed)
+        runs = materialize(runs)
     segments = keyed.join(runs.hint("merge"), list(_DOCUMENT)).mapInArrow(
         lambda batches: _segments(batches, min_length),
         "bucket long, split boolean, place long, digest int, start int, segment binary",
@@ -69,6 +71,20 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_runs: int = 20
     return keyed.join(copies.hint("merge"), list(_DOCUMENT), "left").mapInArrow(_cut, _RESULT)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each table stored in the block once it is written.
+
+    Otherwise they stay until the next garbage collection, beside those of the later steps.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shared_runs(keyed: DataFrame, min_length: int, bucket_runs: int) -> DataFrame:
     """The runs of suffixes that may have a match, each with its ``bucket``."""
 
