@@ -5,8 +5,8 @@ One suffix array of the whole corpus would take many times its size to build. Bu
 
 1. Anchors are counted over the corpus. A suffix whose anchor no other run has matches nothing.
 2. The other suffixes are shuffled by anchor, each run of neighbours as one segment of bytes.
-3. A task sorts the suffixes of its buckets and finds their longest previous factors. A suffix
-   whose factor reaches ``min_length`` starts a later copy.
+3. A task lets the earliest of identical segments stand for all, sorts the suffixes and finds their
+   longest previous factors. A suffix whose factor reaches ``min_length`` starts a later copy.
 4. A frequent anchor is split over several buckets. The suffixes that come first in their own
    bucket, one for each string at most, then meet those of the other buckets in a second sort.
 
@@ -110,8 +110,10 @@ def _later_copies(segments: DataFrame, min_length: int) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
-            blocks = _blocks_of_buckets(batch, min_length)
-            yield pa.concat_batches([_match_block(block, min_length) for block in blocks])
+            again = _repeats_a_segment(batch)
+            blocks = _blocks_of_buckets(batch.filter(~again), min_length)
+            found = [_match_block(block, min_length) for block in blocks]
+            yield pa.concat_batches([*found, _whole_segments(batch.filter(again))])
 
     matched = (
         segments.repartition("bucket")
@@ -132,7 +134,7 @@ def _by_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
-def _document_of(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, np.ndarray]:
+def _document_of(batch: pa.RecordBatch, rows: np.ndarray | slice) -> dict[str, np.ndarray]:
     return {name: batch[name].to_numpy()[rows] for name in _DOCUMENT}
 
 
@@ -152,6 +154,21 @@ def _segments(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa
         )
 
 
+def _repeats_a_segment(batch: pa.RecordBatch) -> np.ndarray:
+    """Which segments equal an earlier one. Their suffixes would only tie with that one's."""
+    number, position = batch["segment"].dictionary_encode().indices.to_numpy(), _corpus_order(batch)
+    earliest = np.full(len(batch), len(batch))
+    np.minimum.at(earliest, number, position)
+    return position > earliest[number]
+
+
+def _whole_segments(batch: pa.RecordBatch) -> pa.RecordBatch:
+    start = batch["start"].to_numpy().astype(np.int64)
+    spans = {"start": start, "end": start + Texts.of(batch["segment"]).sizes}
+    decided = {"undecided": pa.nulls(len(batch), pa.binary())}
+    return pa.record_batch(_document_of(batch, slice(None)) | spans | decided)
+
+
 def _blocks_of_buckets(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
     """Whole buckets, as many at a time as fit the processor's cache."""
     _, firsts = np.unique(batch["bucket"].to_numpy(), return_index=True)
