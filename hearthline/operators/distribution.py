@@ -17,6 +17,7 @@ SMALL_BYTES = 8 * 1024**2
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
+_ROW_KEYS = ("row_id", "trial_id", "request_id")
 _MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024**2
 
@@ -45,26 +46,33 @@ def scanned_bytes(frame: DataFrame) -> int:
     return sum(int(tables.apply(i).stats().sizeInBytes()) for i in range(tables.size()))
 
 
+def needs_spreading(frame: DataFrame) -> bool:
+    """Whether the input of ``frame`` is too small to be read by all cores."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return scanned_bytes(frame) <= cores * _MAX_TASK_BYTES
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Give every core a share of the rows before costly work on each of them.
 
     Input large enough to be read by all cores anyway is not shuffled, and tiny input is not cut
     into more tasks than it is worth.
     """
-    cores, size = frame.sparkSession.sparkContext.defaultParallelism, scanned_bytes(frame)
-    if size > cores * _MAX_TASK_BYTES:
+    if not needs_spreading(frame):
         return frame
-    return frame.repartition(min(cores, 1 + size // _MIN_TASK_BYTES))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(min(cores, 1 + scanned_bytes(frame) // _MIN_TASK_BYTES))
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and their ``count``.
 
-    At most ``MAX_HOT_KEYS`` are listed, the largest first, so a key that is left out has less than
-    one such part of all rows.
+    A hot key has more than ``HOT_KEY_ROWS`` rows and more than one in ``MAX_HOT_KEYS`` of all
+    rows, so the list is bounded without being cut.
     """
-    counts = frame.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}")
-    return counts.orderBy(F.expr("-count"), *keys).limit(MAX_HOT_KEYS)
+    counts = frame.groupBy(*keys).count()
+    fair_share = frame.selectExpr(f"count(*) / {MAX_HOT_KEYS}").scalar()
+    return counts.where(F.col("count") > F.greatest(fair_share, F.lit(HOT_KEY_ROWS)))
 
 
 def join_salted(
@@ -77,12 +85,11 @@ def join_salted(
     aggregate on the same key follows. Only the bounded list of hot keys is broadcast, as hashes;
     all other keys join unsalted. ``how`` is an inner, left, semi or anti join.
 
-    No salt is needed if either side comes from tables of less than ``SMALL_BYTES``.
+    No salt is needed if either side comes from tables of less than ``SMALL_BYTES``: Spark then
+    broadcasts that side, if its measured size allows.
     """
-    if scanned_bytes(facts) < SMALL_BYTES:
+    if min(scanned_bytes(facts), scanned_bytes(lookup)) < SMALL_BYTES:
         return facts.join(lookup, list(keys), how)
-    if scanned_bytes(lookup) < SMALL_BYTES:
-        return facts.join(F.broadcast(lookup), list(keys), how)
     key_hash = f"xxhash64({', '.join(map(quoted, keys))}) AS _key"
     salts = F.broadcast(
         hot_keys(facts, keys)
@@ -96,7 +103,8 @@ def join_salted(
         return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
 
     # The partition id parts identical rows, and unlike a row counter it survives a task retry.
-    dealt = salted(facts, "coalesce(pmod(xxhash64(spark_partition_id(), *), _salts), 0)")
+    identity = ", ".join(["spark_partition_id()", *(c for c in _ROW_KEYS if c in facts.columns)])
+    dealt = salted(facts, f"coalesce(pmod(xxhash64({identity}), _salts), 0)")
     repeated = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

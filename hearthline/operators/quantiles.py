@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles of groups of any size.
+"""Exact quantiles of groups of any size.
 
 Spark's own ``percentile`` gathers every distinct value of a group in one task. Beyond a small
 size, the selection of Floyd and Rivest ("Expected Time Bounds for Selection", 1975) is used
@@ -22,24 +22,38 @@ MAX_SORTED_VALUES = 20_000
 # A bracket reaches this many standard errors of the sample to either side.
 _MARGIN = 7
 _BUCKETS = 4_096
-_PLACE = "share * (n_values - 1)"
+
+# Where a quantile lies among the sorted values, counted from 0.
+_INTERPOLATED_PLACE = "({share} * (n_values - 1))"
+_NEAREST_RANK_PLACE = "double(greatest(ceil(CAST({share} AS decimal(10, 9)) * n_values), 1) - 1)"
 
 
 def exact_quantiles(
-    values: DataFrame, keys: Sequence[str], shares: Sequence[float], max_group_rows: int
+    values: DataFrame,
+    keys: Sequence[str],
+    shares: Sequence[float],
+    max_group_rows: int,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per group: ``n_values`` and the ``quantiles`` of the ``value`` column, nulls skipped.
 
-    The quantile at share p lies at place p * (n - 1) of the sorted values, and is null for a group
-    without values. Keys must not be null, and no group may have more than ``max_group_rows``.
+    The quantile at share p lies at place p * (n - 1) of the sorted values; without ``interpolate``
+    it is the ceil(p * n)-th value. It is null for a group without values. Keys must not be null,
+    and no group may have more than ``max_group_rows``.
     """
-    if max_group_rows > MAX_SORTED_VALUES:
+    place = _INTERPOLATED_PLACE if interpolate else _NEAREST_RANK_PLACE
+    at, margin = place.format(share="share"), _MARGIN
+    while max_group_rows > MAX_SORTED_VALUES:
         sample = values.sample(MAX_SORTED_VALUES / max_group_rows, seed=0)
         # Every task must see the same brackets, even one that is run again after a failure.
-        brackets = materialize(_brackets(sample, keys, shares))
-        counts = _bracketed_counts(values, keys, len(shares), brackets)
-        return _from_counts(materialize(counts), keys, shares)
-    quantile = _between(*(f"get(sorted, int({end}({_PLACE})))" for end in ("floor", "ceil")))
+        brackets = materialize(_brackets(sample, keys, shares, at, margin))
+        counts = materialize(_bracketed_counts(values, keys, len(shares), brackets))
+        found = materialize(_from_counts(counts, keys, shares, place))
+        missed = found.where("n_values > 0 AND exists(quantiles, value -> value IS NULL)")
+        if margin > MAX_SORTED_VALUES or missed.isEmpty():
+            return found
+        margin = 4 * margin + 1
+    quantile = _between(*(f"get(sorted, int({end}({at})))" for end in ("floor", "ceil")), at)
     return _sorted_groups(values, keys).selectExpr(
         *keys, "n_values", f"transform({literal(shares)}, share -> {quantile}) AS quantiles"
     )
@@ -58,12 +72,14 @@ def _sorted_groups(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _brackets(sample: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+def _brackets(
+    sample: DataFrame, keys: Sequence[str], shares: Sequence[float], at: str, margin: float
+) -> DataFrame:
     """Per sampled group: its extremes, and ``lows`` and ``highs`` that are null on an open side."""
-    reach = f"{_MARGIN} * (sqrt(n_values * share * (1 - share)) + 1)"
+    reach = f"{margin} * (sqrt(n_values * share * (1 - share)) + 1)"
     marks = (
         f"transform({literal(shares)}, share -> get(sorted, int({place}))) AS {name}"
-        for name, place in (("lows", f"{_PLACE} - {reach}"), ("highs", f"{_PLACE} + {reach}"))
+        for name, place in (("lows", f"{at} - {reach}"), ("highs", f"{at} + {reach}"))
     )
     extremes = ("array_min(sorted) AS least", "array_max(sorted) AS most")
     return _sorted_groups(sample, keys).selectExpr(*keys, *extremes, *marks)
@@ -86,8 +102,10 @@ def _bracketed_counts(
     )
 
 
-def _from_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """Read each quantile off the running counts. One that its bracket missed fails the job."""
+def _from_counts(
+    counts: DataFrame, keys: Sequence[str], shares: Sequence[float], place_of: str
+) -> DataFrame:
+    """Read each quantile off the running counts. One that its bracket missed is null."""
     group = [*keys, "which"]
     sizes = (
         counts.where("which = 0")
@@ -97,13 +115,13 @@ def _from_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]
     ranked = with_rows_before(counts.where("value IS NOT NULL"), group, "value", "bucket")
 
     def quantile(which: int, share: float) -> str:
-        place = f"({literal(share)} * (n_values - 1))"
+        place = place_of.format(share=literal(share))
         below, above = (
             f"""max(value) FILTER (WHERE which = {which} AND abs(value) < double('inf')
                 AND {end}({place}) BETWEEN n_before AND n_before + count - 1)"""
             for end in ("floor", "ceil")
         )
-        return f"coalesce({_between(below, above, place)}, raise_error('bracket missed'))"
+        return _between(below, above, place)
 
     found = (
         join_small(ranked, sizes, keys)
@@ -116,6 +134,6 @@ def _from_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]
     )
 
 
-def _between(below: str, above: str, place: str = _PLACE) -> str:
+def _between(below: str, above: str, place: str) -> str:
     weighted = f"(ceil({place}) - {place}) * {below} + ({place} - floor({place})) * {above}"
     return f"if({below} = {above}, {below}, {weighted})"

@@ -75,13 +75,19 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``fresh_folder`` that the enclosing ``scratch_scope``, if any, removes when it ends."""
+    path = fresh_folder(spark, purpose)
+    _scratch_tables.get([]).append(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
 
     Later steps read only the columns they need, and Spark plans them on the table's real size.
     """
-    spark, path = frame.sparkSession, fresh_folder(frame.sparkSession, "table")
-    _scratch_tables.get([]).append(path)
+    spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, "table")
     # Measured values rarely repeat, so trying a dictionary on them doubles the cost for nothing.
     frame.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
