@@ -1,21 +1,24 @@
 """Keeping the stored lot table current as readings and inspections arrive, month by month.
 
-A month's readings are summarised once and never read again. It leaves the moments of its runs and
-its bookings behind, including those still waiting for a partner, and only the lots that it touches
-are rebuilt from what all months so far have left.
+Once a later month has begun, a month's readings are never read again. It leaves the moments of its
+runs and its bookings behind, including those still waiting for a partner, and only the lots that it
+touches are rebuilt from what all months so far have left.
 """
 
+import json
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import LINE, Channels
+from hearthline.functions.sql import exprs
 from hearthline.operators import lots, runs
 from hearthline.operators.distribution import collect_small, join_salted
 from hearthline.operators.inspections import bookings
 from hearthline.operators.readings import usable_readings
-from hearthline.session import fresh_folder, materialize, run_together
+from hearthline.session import materialize, run_together, scratch_folder, scratch_scope
+from hearthline.sources import files
 from hearthline.sources.batch_tables import UpsertTable
 
 
@@ -29,37 +32,57 @@ class LotLedger:
     def apply(self, log: DataFrame, inspections: DataFrame) -> list[date]:
         """Apply each calendar month of ``loaded_at``, oldest first, and return those applied.
 
-        A month must be passed whole. Months up to the last finished one are skipped, so the call
-        can be repeated with the same tables, whether or not the last one ran to its end. The
-        revisions of a backlog of months are worked out together and committed one by one.
+        The newest stored month stays open: it is worked out anew whenever it has gained rows, so
+        pass all its rows so far or none; a mere part is refused. Earlier months are closed and
+        skipped, so the call can be repeated, whether or not the last one ran to its end.
         """
         log, inspections = self._pending(log), self._pending(inspections)
-        arrivals = log.select("month").union(inspections.select("month")).distinct()
-        months = sorted(row["month"] for row in collect_small(arrivals, "the list of months"))
-        if not months:
-            return []
+        arrivals = log.select("month", "loaded_at").union(inspections.select("month", "loaded_at"))
+        extent = exprs("count(*) AS n_rows", "string(min(loaded_at)) AS first")
+        by_month = collect_small(arrivals.groupBy("month").agg(*extent), "the list of months")
+        extents = {row.pop("month"): row for row in by_month}
+        months = [month for month in sorted(extents) if self._has_grown(month, extents[month])]
+        if months:
+            with scratch_scope(self._spark):
+                self._commit(log, inspections, {month: extents[month] for month in months})
+        return months
+
+    def read(self, month: date = date.max) -> DataFrame:
+        """The lot table as it stood after a month; ``last_batch`` is when a lot last changed."""
+        return self._lots.read(as_of=_batch_id(month))
+
+    def _commit(self, log: DataFrame, inspections: DataFrame, extents: dict[date, dict]) -> None:
+        """Work out the revisions of a backlog of months together, and commit them one by one."""
+        since = min(extents)
+        log, inspections = (rows.where(f"month >= DATE '{since}'") for rows in (log, inspections))
         usable = usable_readings(log, self._channels, keep=["month"])
         moments = runs.run_moments(usable, self._channels.measured, by=["month"])
         stores = (
             partial(_by_month, moments, f"{self._folder}/run_moments"),
             partial(_by_month, bookings(inspections, keep=["month"]), f"{self._folder}/bookings"),
         )
-        revisions = self._revisions(*run_together(self._spark, stores), since=months[0])
-        revisions = _by_month(revisions, fresh_folder(self._spark, "revisions"))
-        for month in months:
+        revisions = self._revisions(*run_together(self._spark, stores), since)
+        revisions = _by_month(revisions, scratch_folder(self._spark, "revisions"))
+        for month, extent in extents.items():
             revised = revisions.where(f"month = DATE '{month}'")
             self._lots.upsert(revised.withColumnRenamed("month", "last_batch"), _batch_id(month))
-        return months
-
-    def read(self, month: date = date.max) -> DataFrame:
-        """The lot table as it stood after a month; ``last_batch`` is when a lot last changed."""
-        return self._lots.read(as_of=_batch_id(month))
+            files.write_marker(self._spark, f"{self._folder}/applied/{month}", json.dumps(extent))
+
+    def _has_grown(self, month: date, extent: dict) -> bool:
+        """Whether a month holds rows that the stored table does not reflect yet."""
+        marker = files.read_marker(self._spark, f"{self._folder}/applied/{month}")
+        if not marker:
+            return True
+        applied = json.loads(marker)
+        if extent["n_rows"] < applied["n_rows"] or extent["first"] > applied["first"]:
+            raise ValueError(f"{month:%Y-%m} is still open: pass all its rows, not only new ones")
+        return extent != applied or self._lots.last_batch_id() != _batch_id(month)
 
     def _pending(self, arrivals: DataFrame) -> DataFrame:
         last = self._lots.last_batch_id()
         if last is not None:
-            finished = f"make_timestamp_ntz({last // 100}, {last % 100}, 1, 0, 0, 0)"
-            arrivals = arrivals.where(f"loaded_at >= {finished} + INTERVAL 1 MONTH")
+            open_month = f"make_timestamp_ntz({last // 100}, {last % 100}, 1, 0, 0, 0)"
+            arrivals = arrivals.where(f"loaded_at >= {open_month}")
         return arrivals.selectExpr("*", "trunc(date(loaded_at), 'month') AS month")
 
     def _revisions(self, moments: DataFrame, booked: DataFrame, since: date) -> DataFrame:

@@ -1,21 +1,26 @@
 """Parquet tables that grow by numbered batches, as sinks for incremental jobs.
 
-Each batch is a folder that counts only once its ``_SUCCESS`` marker exists. Writing a batch again
+Each batch is a folder that counts only once its closing marker exists. Writing a batch again
 replaces that folder, so a job that replays its last batch after a stop doubles nothing.
 """
 
+import json
 import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from hearthline.operators.distribution import semi_join
+from hearthline.functions.sql import quoted
+from hearthline.operators.distribution import semi_join, small_table
 from hearthline.operators.ranking import top_per_group
 from hearthline.sources import files
 
+_LISTING = "_live.json"
+_COMMITTED = "_COMMITTED"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -31,8 +36,7 @@ class AppendTable:
 
     def batch_ids(self) -> list[int]:
         """The batches that are whole, ascending."""
-        markers = files.matching(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        return _marked_batches(self.spark, self.path, "_SUCCESS")
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
@@ -44,55 +48,99 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table that holds the latest row of each key.
+    """A table that holds the latest row of each key, in buckets by a hash of the first key column.
 
-    A batch stores only the rows it changes, and a read picks the latest version of each. After
-    ``snapshot_every`` batches the merged table is stored too, which bounds the versions that a
-    read has to merge. Folders older than the last two snapshots are no longer read and may be
-    expired by the storage's own retention rules.
+    A batch stores only the rows it changes, and a read picks the latest version of each. A bucket
+    that has come to ``snapshot_every`` folders is merged into one, so neither a lookup nor a merge
+    reads buckets that the batch leaves alone. Each batch lists the folders that are live after it;
+    older ones may be expired by the storage's own retention rules.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        n_buckets: int = 1,
     ):
-        self._changes = AppendTable(spark, f"{path}/changes")
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
-        self._keys = keys
-        self._snapshot_every = snapshot_every
+        self._spark, self._path, self._keys = spark, path, keys
+        self._snapshot_every, self._n_buckets = snapshot_every, n_buckets
+        self._bucket = f"string(pmod(xxhash64({quoted(keys[0])}), {n_buckets})) AS bucket"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert new keys and replace known ones. Batch ids must not go backwards."""
-        self._changes.write(rows, batch_id)
-        _, unmerged = self._live_batches(batch_id)
-        if len(unmerged) >= self._snapshot_every:
-            self._snapshots.write(self.read(as_of=batch_id), batch_id)
-
-    def last_batch_id(self) -> int | None:
+        live = self._listing(batch_id - 1).get("live", {})
+        for bucket, folder in self._write(rows, "changes", batch_id).items():
+            live.setdefault(bucket, []).append(folder)
+        if due := [folders for folders in live.values() if len(folders) >= self._snapshot_every]:
+            merged = self._write(self._merged(due, rows.schema), "snapshots", batch_id)
+            live |= {bucket: [folder] for bucket, folder in merged.items()}
+        listing = {"n_buckets": self._n_buckets, "schema": rows.schema.jsonValue(), "live": live}
+        folder = f"{self._path}/changes/batch_id={batch_id}"
+        files.write_marker(self._spark, f"{folder}/{_LISTING}", json.dumps(listing))
+        files.write_marker(self._spark, f"{folder}/{_COMMITTED}", "")
+
+    def last_batch_id(self, as_of: float = math.inf) -> int | None:
         """The latest batch that is whole."""
-        return max(self._changes.batch_ids(), default=None)
+        whole = _marked_batches(self._spark, f"{self._path}/changes", _COMMITTED)
+        return max((batch_id for batch_id in whole if batch_id <= as_of), default=None)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
-        return self._changes.read([batch_id]).drop("batch_id")
+        reader = self._spark.read.schema(StructType.fromJson(self._listing(batch_id)["schema"]))
+        return reader.parquet(f"{self._path}/changes/batch_id={batch_id}").drop("bucket")
 
     def read(self, as_of: float = math.inf, among: DataFrame | None = None) -> DataFrame:
         """The table as it stood after batch ``as_of``, by default as it stands now.
 
-        ``among`` holds wanted values of some key columns; other rows are not even merged.
+        ``among`` holds wanted values of the first key column; only their buckets are read.
         """
-        snapshot, unmerged = self._live_batches(as_of)
-        parts = [self._snapshots.read(snapshot)] if snapshot else []
-        if unmerged or not snapshot:
-            parts.append(self._changes.read(unmerged))
-        versions = reduce(DataFrame.unionByName, parts)
+        listing = self._listing(as_of)
+        if not listing:
+            raise LookupError(f"no batch has been stored in {self._path}")
+        live, schema = listing["live"], StructType.fromJson(listing["schema"])
+        if among is not None:
+            wanted = among.selectExpr(self._bucket).distinct().take(self._n_buckets)
+            live = {bucket: live[bucket] for (bucket,) in wanted if bucket in live}
+        return self._merged(list(live.values()), schema, among)
+
+    def _listing(self, as_of: float) -> dict:
+        batch_id = self.last_batch_id(as_of)
+        if batch_id is None:
+            return {}
+        marker = f"{self._path}/changes/batch_id={batch_id}/{_LISTING}"
+        listing = json.loads(files.read_marker(self._spark, marker))
+        if listing["n_buckets"] != self._n_buckets:
+            raise ValueError(f"{self._path} was written in {listing['n_buckets']} buckets")
+        return listing
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> dict[str, str]:
+        """Store rows by bucket, and return the folder of each bucket that got any."""
+        folder = f"{kind}/batch_id={batch_id}"
+        rows = rows.selectExpr("*", f"{batch_id}L AS _version", self._bucket)
+        rows = rows.hint("rebalance", "bucket") if self._n_buckets > 1 else rows
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self._path}/{folder}", "overwrite", "bucket")
+        written = files.matching(self._spark, f"{self._path}/{folder}/bucket=*")
+        buckets = (path.rpartition("=")[2] for path in written)
+        return {bucket: f"{folder}/bucket={bucket}" for bucket in buckets}
+
+    def _merged(
+        self, buckets: list[list[str]], schema: StructType, among: DataFrame | None = None
+    ) -> DataFrame:
+        if not buckets:
+            return small_table(self._spark, [], schema.toDDL())
+        reader = self._spark.read.schema(f"{schema.toDDL()}, _version bigint")
+        paths = (f"{self._path}/{folder}" for folders in buckets for folder in folders)
+        versions = reader.parquet(*paths)
         if among is not None:
-            versions = semi_join(versions, among, among.columns)
-        if len(snapshot) + len(unmerged) > 1:
-            versions = top_per_group(versions, self._keys, "batch_id DESC", 1).drop("rank")
-        return versions.drop("batch_id")
-
-    def _live_batches(self, as_of: float) -> tuple[list[int], list[int]]:
-        """The latest snapshot up to a batch, if any, and the batches of changes after it."""
-        snapshot = [i for i in self._snapshots.batch_ids() if i <= as_of][-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [i for i in self._changes.batch_ids() if covered < i <= as_of]
+            versions = semi_join(versions, among, self._keys[:1])
+        if any(len(folders) > 1 for folders in buckets):
+            versions = top_per_group(versions, self._keys, "_version DESC", 1).drop("rank")
+        return versions.drop("_version")
+
+
+def _marked_batches(spark: SparkSession, path: str, marker: str) -> list[int]:
+    markers = files.matching(spark, f"{path}/batch_id=*/{marker}")
+    return sorted(int(re.search(rf"=(\d+)/{marker}$", found)[1]) for found in markers)

@@ -21,23 +21,29 @@ _TALLY = (
 )
 
 
-def lot_defect_rates(log: DataFrame, inspections: DataFrame, folder: str) -> StreamJob:
+def lot_defect_rates(
+    log: DataFrame, inspections: DataFrame, folder: str, n_buckets: int = 16
+) -> StreamJob:
     """Join the two streams into defect rates; an inspection counts once its run has a reading.
 
     A stream-to-stream join with no bound on lateness would hold every reading in its state.
     Instead both streams are tallied, readings per run and inspections per run and lot, and each
-    micro-batch joins the stored tallies for just the lots whose runs changed.
+    micro-batch joins the stored tallies for just the lots whose runs changed. Tallies are stored
+    in buckets by run and again by lot, so it reads only the buckets of those runs and lots. Give a
+    long history more ``n_buckets`` than a micro-batch has runs.
     """
     spark = log.sparkSession
-    tallies = UpsertTable(spark, f"{folder}/tallies", ["run_id", "lot_no"])
-    rates = UpsertTable(spark, f"{folder}/table", ["lot_no"])
+    by_run = UpsertTable(spark, f"{folder}/by_run", ["run_id", "lot_no"], n_buckets=n_buckets)
+    by_lot = UpsertTable(spark, f"{folder}/by_lot", ["lot_no", "run_id"], n_buckets=n_buckets)
+    rates = UpsertTable(spark, f"{folder}/table", ["lot_no"], n_buckets=n_buckets)
 
     def store_batch(changes: DataFrame, batch_id: int) -> None:
-        tallies.upsert(changes, batch_id)
-        changed_runs = tallies.changed_in(batch_id).select("run_id")
-        touched_lots = materialize(tallies.read(batch_id, among=changed_runs).select("lot_no"))
-        booked = materialize(tallies.read(batch_id, among=touched_lots).drop("last_seen"))
-        seen_runs = tallies.read(batch_id, among=booked.select("run_id")).where("lot_no IS NULL")
+        by_run.upsert(changes, batch_id)
+        changed = by_run.changed_in(batch_id)
+        by_lot.upsert(changed.where("lot_no IS NOT NULL").drop("last_seen"), batch_id)
+        touched_lots = materialize(by_run.read(batch_id, among=changed).select("lot_no").dropna())
+        booked = materialize(by_lot.read(batch_id, among=touched_lots))
+        seen_runs = by_run.read(batch_id, among=booked).where("lot_no IS NULL")
         counted = join_salted(booked, seen_runs.select("run_id", "last_seen"), ["run_id"])
         lots = counted.groupBy("lot_no").agg(*exprs(*_TALLY))
         rates.upsert(lots.selectExpr("lot_no", *_BOOKED, LOT_DEFECT_RATE, "last_seen"), batch_id)

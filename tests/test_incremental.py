@@ -66,6 +66,7 @@ def test_streamed_run_profiles(feed, small):
 @pytest.fixture
 def as_if_on_a_cluster(spark, monkeypatch):
     monkeypatch.setattr(session, "_is_local", lambda _: False)
+    session.tuned(spark)
     yield
     for name in session._CLUSTER_DEFAULTS:
         spark.conf.unset(name)
@@ -124,6 +125,32 @@ def test_upserts_survive_snapshots_replays_and_unfinished_batches(spark, tmp_pat
     assert records(table.read(as_of=2)) == [("a", 0), ("b", 1), ("c", 1)]
 
 
+def test_lookups_and_merges_touch_only_the_buckets_of_their_keys(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id"], snapshot_every=3, n_buckets=8)
+    for batch_id, n_keys in enumerate([100, 1, 1]):
+        table.upsert(spark.range(n_keys).selectExpr("id", f"{batch_id} AS version"), batch_id)
+    assert records(table.read()) == [(0, 2), *((key, 0) for key in range(1, 100))]
+    assert len(list(tmp_path.glob("snapshots/*/bucket=*"))) == 1
+    lookup = table.read(among=spark.range(7, 8))
+    assert records(lookup) == [(7, 0)] and len(lookup.inputFiles()) == 1
+
+
+def test_the_lot_ledger_loses_nothing_when_fed_in_the_middle_of_months(spark, small, tmp_path):
+    ledger, tables = LotLedger(spark, str(tmp_path)), raw_tables(spark, small)
+
+    def apply(condition):
+        return [month.month for month in ledger.apply(*(t.where(condition) for t in tables))]
+
+    assert apply("loaded_at < '2025-01-15'") == [1]
+    assert apply("loaded_at < '2025-01-15'") == []
+    with pytest.raises(ValueError, match="still open"):
+        apply("loaded_at >= '2025-01-15'")
+    assert apply("loaded_at < '2025-02-20'") == [1, 2]
+    assert apply("loaded_at >= '2025-02-01'")[0] == 2
+    expected = duck(small, production_sql.LOTS_WITH_LAST_BATCH)
+    assert_same_rows(ledger.read(), expected, absolute=1e-10)
+
+
 def test_the_lot_ledger_restarts_after_its_last_finished_month(spark, tiny, tmp_path, monkeypatch):
     log, inspections = raw_tables(spark, tiny)
     upsert = UpsertTable.upsert
