@@ -10,6 +10,7 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.columns import COUNTS, LINE
 from hearthline.functions.parsing import (
@@ -20,11 +21,15 @@ from hearthline.functions.parsing import (
     whole_number_of,
 )
 from hearthline.functions.sql import array_of, exprs, literal
-from hearthline.operators.distribution import spread
+from hearthline.operators.distribution import needs_spreading, spread
 from hearthline.operators.inspections import BATH_RUN, FIELDS
 from hearthline.operators.readings import outcome_of
 from hearthline.session import materialize
 
+# A longer file is cut into blocks of lines, which are typed by different tasks.
+LONG_FILE_BYTES = 4 * 1024**2
+BLOCK_LINES = 20_000
+
 _LINE_END = r"r'\r?\n'"
 _FIRST_LINE = rf"split(substring_index(content, '\n', 2), {_LINE_END})[0]"
 _HEADER = rf"regexp_replace({_FIRST_LINE}, r'^\x{{FEFF}}', '')"
@@ -178,18 +183,27 @@ def load_exports(files: DataFrame) -> TypedExports:
 def _fields(checked: DataFrame, kind: str, header_names: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines of one kind of file, with a text column per wanted header name."""
     slots = array_of(f"int(array_position(names, {name})) - 1" for name in header_names.values())
-    lines = (
-        checked.where(f"kind = '{kind}' AND status = 'ok'")
-        .selectExpr("file_id", "content", f"explode(array({slots})) AS slots")
-        .selectExpr("file_id", "slots", f"posexplode(split(content, {_LINE_END})) AS (place, line)")
-        .where("place > 0 AND line != ''")
-    )
+    loadable = checked.where(f"kind = '{kind}' AND status = 'ok'")
+
+    def lines_of(files: DataFrame) -> DataFrame:
+        numbered = f"posexplode(split(content, {_LINE_END})) AS (place, line)"
+        return (
+            files.selectExpr("file_id", "content", f"explode(array({slots})) AS slots")
+            .selectExpr("file_id", "slots", numbered)
+            .where("place > 0 AND line != ''")
+        )
+
+    if needs_spreading(loadable):
+        lines = spread(lines_of(loadable))
+    else:
+        is_long = F.octet_length("content") > LONG_FILE_BYTES
+        block = F.expr(f"place DIV {BLOCK_LINES}")
+        in_blocks = lines_of(loadable.where(is_long)).repartition("file_id", block)
+        lines = lines_of(loadable.where(~is_long)).union(in_blocks)
     texts = (
         f"nullif(get(fields, slots[{place}]), '') AS {name}"
         for place, name in enumerate(header_names)
     )
-    return (
-        spread(lines)
-        .selectExpr("*", "split(line, ',') AS fields")
-        .selectExpr("file_id", "place + 1 AS line_no", "line", *texts)
+    return lines.selectExpr("*", "split(line, ',') AS fields").selectExpr(
+        "file_id", "place + 1 AS line_no", "line", *texts
     )
