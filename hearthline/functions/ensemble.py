@@ -65,6 +65,7 @@ class Model(NamedTuple):
 
     ``trees`` are ordered by boosting round. ``formulas`` holds the SQL expression of each of the
     ``features`` that is derived from other columns, so the model applies to a plain lot table.
+    ``label`` names the column that the model was fitted to predict.
     """
 
     experiment_id: str
@@ -74,6 +75,7 @@ class Model(NamedTuple):
     base_score: float
     scale_factor: float
     trees: tuple[Tree, ...]
+    label: str = "defect_rate"
 
     def scores(self, batch: Batch) -> np.ndarray:
         """Each row's output in the scaled units the model was fitted in."""

@@ -12,10 +12,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions import parzen, shapley
+from hearthline.functions import extremes, parzen, shapley
 from hearthline.functions.ensemble import Batch, Model
 from hearthline.functions.sql import array_of, present
 
@@ -28,9 +28,14 @@ _BLOCK_VALUES = 4_000_000
 _TRIAL = "struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>"
 
 
+def feature_value(model: Model, name: str) -> str:
+    """One of the row's features, null where missing; a derived one is computed."""
+    return f"double({model.formulas[name]})" if name in model.formulas else present(name)
+
+
 def feature_values(model: Model, features: Sequence[str]) -> str:
-    """An array of the row's ``features``, null where missing; derived ones are computed."""
-    return array_of(_input(model, name) for name in features)
+    """An array of the row's ``features``, each as its ``feature_value``."""
+    return array_of(feature_value(model, name) for name in features)
 
 
 def batch_of(model: Model, vectors: pa.Array) -> Batch:
@@ -39,8 +44,8 @@ def batch_of(model: Model, vectors: pa.Array) -> Batch:
 
 
 def scaled_score(model: Model) -> Column:
-    """The model's output in the units it was fitted in."""
-    return _array_column([model], Model.scores, lambda _: 1)[0]
+    """The model's output in the units it was fitted in. Filters on other columns pass it."""
+    return _array_column([model], Model.scores, lambda _: 1, exploded=False)[0]
 
 
 def predictions(*models: Model) -> Column:
@@ -50,7 +55,7 @@ def predictions(*models: Model) -> Column:
 
 def prediction(model: Model) -> Column:
     """The predicted defect rate."""
-    return predictions(model)[0]
+    return _array_column([model], Model.predict, lambda _: 1, exploded=False)[0]
 
 
 def predictions_by_round(*models: Model) -> Column:
@@ -97,13 +102,43 @@ def interaction_values(model: Model, pairs: Sequence[shapley.Pair]) -> Column:
     )
 
 
+def pair_magnitude_sums(rows: DataFrame, model: Model, pairs: Sequence[shapley.Pair]) -> DataFrame:
+    """Per task and ``slot`` of ``pairs``: ``n_rows`` and the ``total`` of absolute pair values.
+
+    Only pairs that share a tree path are computed, and no value of a single row leaves the task.
+    """
+    sharing = set(shapley.path_pairs(model))
+    slots = [slot for slot, pair in enumerate(pairs) if pair in sharing]
+    computed = [pairs[slot] for slot in slots]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, n_rows = np.zeros(len(pairs)), 0
+        for vectors in _blocks((batch[0] for batch in batches), _BLOCK_VALUES // (len(slots) + 1)):
+            values = shapley.pair_values(model, computed, batch_of(model, vectors))
+            totals[slots] += np.abs(values).sum(axis=1)
+            n_rows += len(vectors)
+        if n_rows:
+            sums = {"n_rows": np.full(len(pairs), n_rows), "total": totals}
+            yield pa.record_batch({"slot": np.arange(len(pairs), dtype=np.int32)} | sums)
+
+    vectors = rows.selectExpr(f"{feature_values(model, model.features)} AS vectors")
+    return vectors.mapInArrow(add_up, "slot int, n_rows bigint, total double")
+
+
 def searched_trials(
-    model: Model, bounds: Bounds, n_trials: int, seed: str, history: Sequence[str] = ()
+    model: Model,
+    bounds: Bounds,
+    n_trials: int,
+    seed: str,
+    history: Sequence[str] = (),
+    followers: Sequence[str] = (),
 ) -> Column:
     """The row's ``baseline_prediction`` and the ``trials`` of a Bayesian search, in their order.
 
-    ``seed`` is a bigint expression. ``history`` continues an earlier search: it names the flat
-    cell counts and the flat (prediction, settings...) elite rows of a ``parzen.History``.
+    ``seed`` is a bigint expression. ``history`` continues an earlier search: it names the trial
+    numbers still to run, padded with zeros to ``n_trials``, and the flat cell counts and the flat
+    (prediction, settings...) elite rows of a ``parzen.History``. ``followers`` are extremes that
+    move with their channel's mean and spread; a trial lists them after its settings.
     """
     lows, highs = np.array(list(bounds.values())).T
     spans = highs - lows
@@ -120,18 +155,29 @@ def searched_trials(
     def search_block(vectors: pa.Array, seeds: pa.Array, *earlier: pa.Array) -> pa.Array:
         base = batch_of(model, vectors)
 
-        def predict(points: np.ndarray) -> np.ndarray:
-            tried = zip(bounds, np.ascontiguousarray(settings_at(points).T))
-            return model.predict({**base, **dict(tried)}).T
-
-        start = recalled(*earlier) if earlier else parzen.History.empty(len(seeds), len(bounds))
-        points, scores = parzen.run_trials(predict, start, seeds.to_numpy(), n_trials)
+        def changes(points: np.ndarray, own: Batch) -> Batch:
+            tried = dict(zip(bounds, np.ascontiguousarray(settings_at(points).T)))
+            return tried | extremes.following(followers, own, tried)
+
+        def predict(points: np.ndarray, lots: np.ndarray | slice) -> np.ndarray:
+            own = {name: values[lots] for name, values in base.items()}
+            return model.predict(own | changes(points, own)).T
+
+        if earlier:
+            numbers, start = _matrix(earlier[0]), recalled(*earlier[1:])
+        else:
+            numbers = np.tile(np.arange(1, n_trials + 1, dtype=np.int32), (len(seeds), 1))
+            start = parzen.History.empty(len(seeds), len(bounds))
+        points, scores = parzen.run_trials(predict, start, seeds.to_numpy(), numbers)
+        ran = numbers > 0
+        settings = np.stack(list(changes(points, base).values())).T[ran]
         trials = _structs(
-            predicted_defect_rate=scores.ravel(),
-            trial_no=np.tile(np.arange(1, n_trials + 1, dtype=np.int32), len(seeds)),
-            settings=_lists(pa.array(settings_at(points).ravel()), scores.size),
+            predicted_defect_rate=scores[ran],
+            trial_no=numbers[ran],
+            settings=_lists(pa.array(settings.ravel()), len(settings)),
         )
-        return _structs(baseline_prediction=model.predict(base), trials=_lists(trials, len(seeds)))
+        by_lot = pa.ListArray.from_arrays(np.int32(np.r_[0, ran.sum(axis=1).cumsum()]), trials)
+        return _structs(baseline_prediction=model.predict(base), trials=by_lot)
 
     @F.arrow_udf(f"struct<baseline_prediction: double, trials: array<{_TRIAL}>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -142,19 +188,16 @@ def searched_trials(
     return _evaluated_once(search)(F.expr(f"struct({inputs})"))
 
 
-def _input(model: Model, name: str) -> str:
-    return f"double({model.formulas[name]})" if name in model.formulas else present(name)
-
-
 def _array_column(
     models: Sequence[Model],
     compute: Callable[[Model, Batch], np.ndarray],
     width_of: Callable[[Model], int],
     block_values: int = _BLOCK_VALUES,
+    exploded: bool = True,
 ) -> Column:
     """A column of arrays, from a function that gives a model's width x rows matrix for a batch."""
-    inputs = list(dict.fromkeys(_input(m, name) for m in models for name in m.features))
-    slots = [{name: inputs.index(_input(m, name)) for name in m.features} for m in models]
+    inputs = list(dict.fromkeys(feature_value(m, name) for m in models for name in m.features))
+    slots = [{name: inputs.index(feature_value(m, name)) for name in m.features} for m in models]
     widths = [width_of(model) for model in models]
 
     @F.arrow_udf("array<double>")
@@ -166,11 +209,14 @@ def _array_column(
                 part[:] = compute(model, {name: columns[slot] for name, slot in own.items()})
             yield _lists(pa.array(values.ravel()), len(vectors))
 
-    return _evaluated_once(apply_models)(F.expr(array_of(inputs)))
+    return (_evaluated_once(apply_models) if exploded else apply_models)(F.expr(array_of(inputs)))
 
 
 def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep the optimizer from copying a costly, repeatable UDF into the filters above it."""
+    """Keep the optimizer from copying a costly UDF into the filter that it infers for an explode.
+
+    This also holds back the caller's own filters, so results that stay whole do without it.
+    """
     return udf.asNondeterministic()
 
 

@@ -59,19 +59,31 @@ class History(NamedTuple):
 
 
 def run_trials(
-    score: Callable[[np.ndarray], np.ndarray], history: History, seeds: np.ndarray, n_trials: int
+    score: Callable[[np.ndarray, np.ndarray | slice], np.ndarray],
+    history: History,
+    seeds: np.ndarray,
+    numbers: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Points (lots x trials x settings) and their scores, proposed and scored in small waves."""
-    draws = _uniforms(seeds, (n_trials, history.counts.shape[1], 2))
-    points, scores = [], []
-    for start in range(0, n_trials, _WAVE_TRIALS):
-        wave = draws[:, start : start + _WAVE_TRIALS]
+    """Points (lots x trials x settings) and their scores, proposed and scored in small waves.
+
+    ``numbers`` lists the trials to run for each lot, padded with zeros, which are not scored. A
+    trial's draws depend on its number, so a search that is resumed repeats none of them.
+    ``score`` takes points and the lots that they belong to.
+    """
+    streams = _uniforms(seeds, (numbers.max(), history.counts.shape[1], 2))
+    draws = streams[np.arange(len(seeds))[:, None], numbers - 1]
+    points, scores = np.zeros(draws.shape[:3]), np.full(numbers.shape, np.inf)
+    for start in range(0, np.count_nonzero(numbers, axis=1).max(), _WAVE_TRIALS):
+        wave = np.s_[:, start : start + _WAVE_TRIALS]
         edges = history.cell_weights().cumsum(axis=2)[:, None]
-        cells = (edges[..., :-1] <= wave[..., :1] * edges[..., -1:]).sum(axis=3)
-        points.append((cells + wave[..., 1]) / CELLS)
-        scores.append(score(points[-1]))
-        history = history.after(points[-1], scores[-1])
-    return np.concatenate(points, axis=1), np.concatenate(scores, axis=1)
+        cells = (edges[..., :-1] <= draws[wave][..., :1] * edges[..., -1:]).sum(axis=3)
+        points[wave] = (cells + draws[wave][..., 1]) / CELLS
+        if (wanted := numbers[wave] > 0).all():
+            scores[wave] = score(points[wave], slice(None))
+        else:
+            scores[wave][wanted] = score(points[wave][wanted][:, None], wanted.nonzero()[0])[:, 0]
+        history = history.after(points[wave], scores[wave])
+    return points, scores
 
 
 def _tally(points: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ from hearthline.columns import TARGET
 from hearthline.functions import model_columns, shapley
 from hearthline.functions.ensemble import Model
 from hearthline.functions.shapley import Pair
-from hearthline.functions.sql import exprs, literal, unpivoted
+from hearthline.functions.sql import array_of, exprs, literal, unpivoted
 from hearthline.operators.attribution import phis_of
 from hearthline.operators.distribution import join_salted, spread
 from hearthline.operators.features import median_row
@@ -40,9 +40,9 @@ def interaction_strength(
     wanted = set(involving or model.features)
     pairs = [pair for pair in _pairs_of(model.features) if wanted.intersection(pair)]
     strengths = (
-        _pair_rows(rows, model, pairs)
+        model_columns.pair_magnitude_sums(spread(rows), model, pairs)
         .groupBy("slot")
-        .agg(*exprs("avg(abs(phi)) AS strength"))
+        .agg(*exprs("sum(total) / sum(n_rows) AS strength"))
         .selectExpr(*_pair_names(pairs), "strength")
     )
     return with_rank(strengths, [], "strength DESC, feature_a, feature_b")
@@ -72,16 +72,18 @@ def strongest_partners(strengths: DataFrame, features: Sequence[str]) -> dict[st
 
 
 def dependence_points(
-    attributed: DataFrame, model: Model, partners: Mapping[str, str]
+    attributed: DataFrame, model: Model, partners: Mapping[str, str | None]
 ) -> DataFrame:
-    """Per row and feature: its value and contribution beside the value of its partner."""
+    """Per row and feature: its value and contribution beside the value of its partner, if any."""
     features, others = list(partners), list(partners.values())
     rows = unpivoted(
         feature=literal(features),
         value=model_columns.feature_values(model, features),
         phi=phis_of(model, features),
-        partner=literal(others),
-        partner_value=model_columns.feature_values(model, others),
+        partner=f"CAST({literal(others)} AS array<string>)",
+        partner_value=array_of(
+            model_columns.feature_value(model, name) if name else "double(NULL)" for name in others
+        ),
     )
     return attributed.selectExpr("row_id", rows)
 

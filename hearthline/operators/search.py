@@ -2,10 +2,11 @@
 
 Lots are searched independently and each has a fixed budget of trials, so the search runs where
 the lot's base row lies, for all lots at once. Its draws depend on the seed and the lot alone.
-Results are what-ifs of the model: a mean or std moves while the lot's extremes stay as they were.
+Results are what-ifs of the model: a mean or std moves while the lot's extremes stay as they were,
+unless they are named as followers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,15 +30,17 @@ def search_lots(
     n_trials: int = N_TRIALS,
     seed: int = SEARCH_SEED,
     history: Sequence[str] = (),
+    followers: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``baseline_prediction`` and the array of ``trials`` to base rows.
 
     ``history`` names the columns that summarise earlier trials, for a search that is continued.
+    ``followers`` names the extremes that move with their channel's mean and spread.
     """
     if n_trials < 1:
         raise ValueError("a search needs at least one trial")
     lot_seed = f"xxhash64({seed}L, lot_no)"
-    search = model_columns.searched_trials(model, bounds, n_trials, lot_seed, history)
+    search = model_columns.searched_trials(model, bounds, n_trials, lot_seed, history, followers)
     return spread(bases).withColumn("search", search).selectExpr("* EXCEPT (search)", "search.*")
 
 
@@ -71,7 +74,7 @@ def trial_history(searched: DataFrame, settings: Sequence[str]) -> DataFrame:
 
 
 def answer_requests(
-    selected: DataFrame, lots: DataFrame, models: Sequence[Model], bounds: Bounds
+    selected: DataFrame, lots: DataFrame, models: Iterable[Model], bounds: Bounds
 ) -> DataFrame:
     """Add a recommendation to each of ``selection.requested_lots``, by the request's own model.
 

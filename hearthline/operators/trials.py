@@ -124,10 +124,10 @@ class ScoredTrials:
             .join(_elite_trials(earlier, len(bounds)), "lot_no")
             .join(_cell_counts(earlier, bounds), "lot_no")
         )
-        numbered = """transform(open_numbers, (number, i) ->
-            struct(trials[i].predicted_defect_rate, number AS trial_no, trials[i].settings))"""
-        searched = search_lots(starts, self.model, bounds, n_trials, history=("cells", "elite"))
-        new = searched.selectExpr("lot_no", f"{numbered} AS new_trials")
+        padded = f"slice(concat(open_numbers, array_repeat(0, {n_trials})), 1, {n_trials})"
+        history = (padded, "cells", "elite")
+        searched = search_lots(starts, self.model, bounds, n_trials, history=history)
+        new = searched.selectExpr("lot_no", "trials AS new_trials")
         return self._winners().join(new, "lot_no", "left")
 
     def _within(self, tolerance: float) -> DataFrame:
