@@ -1,9 +1,12 @@
 """The vocabulary of the line: its channels, the features made of them, and the splits."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BooleanType, NumericType
+
+from hearthline.functions.sql import present, quoted
 
 TARGET = "defect_rate"
 COUNTS = ("good_qty", "defect_qty", "total_qty")
@@ -114,6 +117,41 @@ def feature_columns(lots: DataFrame) -> list[str]:
     return [name for name in lots.columns if name not in NOT_FEATURES]
 
 
+@dataclass(frozen=True)
+class LotLayout:
+    """Which column of a lot table is the label, which names the lot, and which are no features.
+
+    Every other column is a feature. Excluded names that the table does not have are ignored.
+    """
+
+    label: str = TARGET
+    lot: str = "lot_no"
+    excluded: Sequence[str] = NOT_FEATURES
+
+    def standardised(self, lots: DataFrame) -> DataFrame:
+        """The table as the jobs take it, with the lot in ``lot_no`` and the label in ``TARGET``."""
+        require_columns(lots, (self.lot, self.label), "the lot table")
+        roles = {
+            self.lot: f"string({quoted(self.lot)}) AS lot_no",
+            self.label: f"{present(self.label)} AS {TARGET}",
+        }
+        displaced = {"lot_no", TARGET}.intersection(lots.columns) - set(roles)
+        if clashes := displaced - set(self.excluded):
+            raise ValueError(f"exclude or rename {', '.join(sorted(clashes))}: the name is reserved")
+        kept = (name for name in lots.columns if name not in displaced)
+        return lots.selectExpr(*(roles.get(name, quoted(name)) for name in kept))
+
+    def features(self, lots: DataFrame) -> list[str]:
+        """The features of a standardised table. All must be numbers."""
+        require_columns(lots, ("lot_no", TARGET), "the lot table")
+        skipped = {"row_id", "lot_no", "split_name", TARGET, *self.excluded}
+        fields = [field for field in lots.schema if field.name not in skipped]
+        texts = [f.name for f in fields if not isinstance(f.dataType, NumericType | BooleanType)]
+        if texts:
+            raise ValueError(f"features must be numbers; exclude {', '.join(texts)}")
+        return [field.name for field in fields]
+
+
 def split_named(name: str) -> str:
     """The split that ``name`` stands for, in any case: ``'VAL'`` is ``'validation'``."""
     if name.lower() not in SPLIT_SPELLINGS:

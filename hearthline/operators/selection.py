@@ -55,7 +55,8 @@ def resolve_requests(requests: DataFrame, stored_models: DataFrame) -> DataFrame
     No experiment id asks for the current model and no split name for validation. The status is
     ``no_model``, ``bad_split`` or ``ok``.
     """
-    recency = "row_number() OVER (ORDER BY finished_at DESC, experiment_id DESC) AS recency"
+    latest_first = "held_back, finished_at DESC, experiment_id DESC"
+    recency = f"row_number() OVER (ORDER BY {latest_first}) AS recency"
     answers_to = "explode(if(recency = 1, array(experiment_id, NULL), array(experiment_id))) AS id"
     models = (
         stored_models.selectExpr("experiment_id", "model_name", recency)

@@ -1,11 +1,11 @@
 """Headed CSV files of one layout: sensor logs, inspections and lot tables."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.columns import COUNTS
+from hearthline.columns import COUNTS, LotLayout
 from hearthline.functions.parsing import clean_name, date_of, time_of, whole_number_of
 from hearthline.functions.sql import present, quoted
 from hearthline.operators.inspections import BATH_RUN
@@ -63,10 +63,17 @@ _READERS = {
 }
 
 
-def normalize_columns(frame: DataFrame, aliases: Mapping[str, str] = PLANT_NAMES) -> DataFrame:
-    """Clean the column names and translate known ones, also in front of a ``_<statistic>``."""
+def normalize_columns(
+    frame: DataFrame, aliases: Mapping[str, str] = PLANT_NAMES, keep: Container[str] = ()
+) -> DataFrame:
+    """Clean the column names and translate known ones, also in front of a ``_<statistic>``.
+
+    The names in ``keep`` stay as they are.
+    """
 
     def renamed(raw: str) -> str:
+        if raw in keep:
+            return raw
         name = clean_name(raw)
         stem, _, statistic = name.rpartition("_")
         return aliases.get(name) or (f"{aliases[stem]}_{statistic}" if stem in aliases else name)
@@ -78,19 +85,25 @@ def normalize_columns(frame: DataFrame, aliases: Mapping[str, str] = PLANT_NAMES
     return frame.toDF(*names)
 
 
-def read_csv(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, layout: LotLayout = LotLayout(), **options: object
+) -> DataFrame:
     """A headed CSV file, or a folder of files with one header, under clean names and typed.
 
-    Files are split among tasks, so this is the reader for one long sensor log. A file whose
-    header differs from the others fails the read; ``exports`` handles such collections.
+    Columns that ``layout`` names keep their names, and its lot and excluded columns are text
+    unless the library knows them. Files are split among tasks, so this is the reader for one long
+    sensor log. A file whose header differs from the others fails the read; ``exports`` handles
+    such collections.
     """
+    readers = dict.fromkeys(layout.excluded, str) | _READERS | {layout.lot: str}
+    readers.pop(layout.label, None)
     reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
     header = reader.csv(path)
-    names = normalize_columns(header).columns
+    names = normalize_columns(header, keep={layout.label, layout.lot, *layout.excluded}).columns
     schema = ", ".join(
-        f"{quoted(raw)} {'string' if name in _READERS else 'double'}"
+        f"{quoted(raw)} {'string' if name in readers else 'double'}"
         for raw, name in zip(header.columns, names)
     )
-    typed = (_READERS[name](quoted(name)) if name in _READERS else present(name) for name in names)
+    typed = (readers[name](quoted(name)) if name in readers else present(name) for name in names)
     rows = reader.schema(schema).csv(path).toDF(*names)
     return rows.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(typed, names)))

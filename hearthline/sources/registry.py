@@ -1,17 +1,18 @@
 """Finding and loading stored models.
 
 A stored model is an experiment that has finished and has at least one tree. The current model is
-the stored model that finished last.
+the stored model that finished last, not counting candidates that were held back.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthline.columns import LINE
+from hearthline.columns import LINE, TARGET
 from hearthline.functions.ensemble import Model, assemble_trees
 from hearthline.functions.sql import literal
 from hearthline.operators.distribution import collect_small
@@ -25,9 +26,10 @@ _TREE_FIELDS = (
     f"tree_id bigint, experiment_id string, round_no int, nodes array<struct<{NODE_FIELDS}>>"
 )
 
-# Models are sent to every task, so their size is checked when they are loaded. Four hundred full
+# Models are sent to every task, so they are loaded in groups of bounded size. Four hundred full
 # trees of depth 6 have 50,800 nodes.
 MAX_LOADED_NODES = 2_000_000
+GROUP_NODES = 200_000
 
 
 class NoModelError(LookupError):
@@ -67,30 +69,58 @@ class ModelRegistry:
     def find(self, experiment_id: str | None = None, model_name: str | None = None) -> Model | None:
         """``load``, giving None if there is no such model."""
         for experiment in reversed(self._in_finishing_order(experiment_id, model_name)):
+            if experiment["held_back"] and experiment_id is None:
+                continue
             own_nodes = self.nodes.where(_named(**{key: experiment[key] for key in self._keys()}))
             if nodes := collect_small(own_nodes, "the model", MAX_LOADED_NODES):
                 return _model(experiment, nodes)
         return None
 
+    def among(self, wanted: DataFrame) -> "ModelRegistry":
+        """The registry of just the models whose experiment id and name occur in ``wanted``."""
+        keys = ["experiment_id", "model_name"]
+        named = self.experiments.join(wanted.select(*keys).distinct(), keys, "semi")
+        return ModelRegistry(named, self.nodes)
+
+    def load_groups(self) -> Iterator[list[Model]]:
+        """All stored models, the current one last, loaded about ``GROUP_NODES`` nodes at a time."""
+        key_of = itemgetter(*self._keys())
+        counted = collect_small(self.stored_nodes().groupBy(*self._keys()).count(), "the models")
+        sizes = {key_of(row): row["count"] for row in counted}
+        if not sizes:
+            raise NoModelError("no stored model")
+        group, n_nodes = [], 0
+        for experiment in (row for row in self._in_finishing_order() if key_of(row) in sizes):
+            if group and n_nodes + sizes[key_of(experiment)] > GROUP_NODES:
+                yield self._load_group(group)
+                group, n_nodes = [], 0
+            group.append(experiment)
+            n_nodes += sizes[key_of(experiment)]
+        yield self._load_group(group)
+
     def load_all(self) -> list[Model]:
-        """All stored models in the order they finished, so the current one is last."""
+        """The models of all ``load_groups`` in one list, for a store that is known to be small."""
+        return [model for group in self.load_groups() for model in group]
+
+    def _load_group(self, experiments: list[dict]) -> list[Model]:
         key_of, nodes = itemgetter(*self._keys()), defaultdict(list)
-        for node in collect_small(self.nodes, "the node table", MAX_LOADED_NODES):
+        own = self.nodes.experiment_id.isin([row["experiment_id"] for row in experiments])
+        for node in collect_small(self.nodes.where(own), "the model", MAX_LOADED_NODES):
             nodes[key_of(node)].append(node)
-        stored = [row for row in self._in_finishing_order() if key_of(row) in nodes]
-        if not stored:
-            raise NoModelError("no stored model")
-        return [_model(experiment, nodes[key_of(experiment)]) for experiment in stored]
+        return [_model(experiment, nodes[key_of(experiment)]) for experiment in experiments]
 
     def _in_finishing_order(
         self, experiment_id: str | None = None, model_name: str | None = None
     ) -> list[dict]:
         named = self._finished().where(_named(experiment_id=experiment_id, model_name=model_name))
         finished = collect_small(named, "the experiment table")
-        return sorted(finished, key=itemgetter("finished_at", "experiment_id"))
+        in_order = sorted(finished, key=itemgetter("finished_at", "experiment_id"))
+        return sorted(in_order, key=lambda row: not row["held_back"])
 
     def _finished(self) -> DataFrame:
-        return self.experiments.where("finished_at IS NOT NULL")
+        held_back = "held_back <=> true" if "held_back" in self.experiments.columns else "false"
+        finished = self.experiments.where("finished_at IS NOT NULL")
+        return finished.withColumn("held_back", F.expr(held_back))
 
     def _keys(self) -> list[str]:
         return [key for key in ("experiment_id", "model_name") if key in self.nodes.columns]
@@ -105,6 +135,7 @@ def _model(experiment: dict, node_rows: Iterable[dict]) -> Model:
         base_score=experiment["base_score"],
         scale_factor=experiment["scale_factor"],
         trees=assemble_trees(node_rows),
+        label=experiment.get("label") or TARGET,
     )
 
 

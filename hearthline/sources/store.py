@@ -12,7 +12,7 @@ A write replaces its own partitions and touches no others.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -29,7 +29,10 @@ from hearthline.sources.registry import EXPERIMENT_FIELDS, ModelRegistry
 MODEL_KEYS = ("experiment_id", "model_name")
 REPORT_KEYS = (*MODEL_KEYS, "split_name")
 
-_EXPERIMENTS = f"{EXPERIMENT_FIELDS}, features array<string>, formulas map<string, string>"
+_EXPERIMENTS = (
+    f"{EXPERIMENT_FIELDS}, features array<string>, formulas map<string, string>, "
+    "label string, held_back boolean"
+)
 _METRICS = "n_rows bigint, mae double, rmse double, r2 double"
 _ERRORS = (
     "row_id bigint, lot_no string, actual_defect_rate double, predicted_defect_rate double, "
@@ -42,6 +45,16 @@ _TEXT_REPORTS = {
     "metrics": ("json", _METRICS),
     "training_metrics": ("json", _METRICS),
 }
+# Further reports that a store writes as CSV if asked to, each with a file that types its columns.
+_CSV_ON_REQUEST = (
+    "gain_importance",
+    "importances",
+    "feature_ranking",
+    "lot_drivers",
+    "top_drivers",
+    "recommendations",
+)
+_CSV_COLUMNS = "_columns.txt"
 _WRITE_OPTIONS = {"csv": csv_files.WRITE_OPTIONS, "json": {"ignoreNullFields": False}}
 
 
@@ -57,10 +70,15 @@ def new_experiment_id() -> str:
 
 @dataclass(frozen=True)
 class ExperimentStore:
-    """The models, reports and stage markers under one root folder."""
+    """The models, reports and stage markers under one root folder.
+
+    With ``csv_reports``, importances, rankings, drivers and recommendations are written as headed
+    CSV instead of Parquet.
+    """
 
     spark: SparkSession
     root: str
+    csv_reports: bool = False
 
     def registry(self) -> ModelRegistry:
         """The models published here so far."""
@@ -69,15 +87,15 @@ class ExperimentStore:
             self._read_table("model_nodes", NODE_TABLE),
         )
 
-    def publish(self, model: Model, started_at: datetime) -> None:
-        """Save a model and make it the current one.
+    def publish(self, model: Model, started_at: datetime, held_back: bool = False) -> None:
+        """Save a model and make it the current one; if ``held_back``, only its id finds it.
 
         The experiment row goes last, so a model whose saving was cut short is never found.
         """
         self._write_partitions(node_table(self.spark, model), "model_nodes")
         names = (model.experiment_id, model.model_name)
         scaling, inputs = (model.scale_factor, model.base_score), (model.features, model.formulas)
-        row = (*names, started_at, utc_now(), *scaling, *inputs)
+        row = (*names, started_at, utc_now(), *scaling, *inputs, model.label, held_back)
         self._write_partitions(small_table(self.spark, [row], _EXPERIMENTS), "experiments")
 
     def import_models(self, source: ModelRegistry) -> None:
@@ -96,8 +114,10 @@ class ExperimentStore:
 
         def write(name: str, report: DataFrame) -> DataFrame:
             path = self._report_path(name, model.experiment_id, model.model_name, split)
-            rows, file_format = report.drop(*REPORT_KEYS), _format_of(name)
+            rows, file_format = report.drop(*REPORT_KEYS), self._format_of(name)
             rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
+            if file_format == "csv":
+                files.write_marker(self.spark, f"{path}/{_CSV_COLUMNS}", rows.schema.toDDL())
             return self._read_reports(name, path, rows.schema.toDDL())
 
         writes = (partial(write, name, report) for name, report in reports.items())
@@ -105,7 +125,15 @@ class ExperimentStore:
 
     def write_keyed_report(self, name: str, report: DataFrame) -> None:
         """Store a report whose rows name their own experiment, model and split, in one pass."""
-        self._write_partitions(report, f"reports/{name}", REPORT_KEYS, _format_of(name))
+        self._write_partitions(report, f"reports/{name}", REPORT_KEYS, self._format_of(name))
+
+    def add_new_rows(
+        self, table: str, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ()
+    ) -> None:
+        """Append to a Parquet table the rows whose ``keys`` it lacks; stored rows stand."""
+        stored = self._read_table(table, rows.schema.toDDL()).select(*keys)
+        new = rows.join(stored, list(keys), "anti")
+        new.write.partitionBy(*partitions).parquet(f"{self.root}/{table}", mode="append")
 
     def read_report(
         self,
@@ -136,10 +164,8 @@ class ExperimentStore:
         The stage counts as unfinished from the moment it starts until ``action`` has returned.
         Returns whether it ran.
         """
-        folder = files.partition_path(
-            f"{self.root}/stages", experiment_id=experiment_id, model_name=model_name
-        )
-        marker, finished = f"{folder}/{stage}", json.dumps({"finished": arguments}, default=repr)
+        marker = self._marker(experiment_id, model_name, stage)
+        finished = json.dumps({"finished": arguments}, default=repr)
         if files.read_marker(self.spark, marker) == finished:
             return False
         files.write_marker(self.spark, marker, json.dumps({"started": arguments}, default=repr))
@@ -147,20 +173,45 @@ class ExperimentStore:
         files.write_marker(self.spark, marker, finished)
         return True
 
+    def pin_arguments(
+        self, experiment_id: str, model_name: str, stage: str, arguments: object
+    ) -> None:
+        """Record the arguments of a stage that shapes a model. Once it is stored, refuse others."""
+        marker = self._marker(experiment_id, model_name, f"{stage}.arguments")
+        given, recorded = json.dumps(arguments, default=vars), files.read_marker(self.spark, marker)
+        if recorded == given:
+            return
+        if self.registry().find(experiment_id, model_name) is None:
+            files.write_marker(self.spark, marker, given)
+        elif recorded is not None:
+            raise ValueError(
+                f"experiment {experiment_id!r} ran {stage} with {recorded}; start a new experiment"
+            )
+
+    def _marker(self, experiment_id: str, model_name: str, name: str) -> str:
+        keys = {"experiment_id": experiment_id, "model_name": model_name}
+        return f"{files.partition_path(f'{self.root}/stages', **keys)}/{name}"
+
+    def _format_of(self, report: str) -> str:
+        if report in _TEXT_REPORTS:
+            return _TEXT_REPORTS[report][0]
+        return "csv" if self.csv_reports and report in _CSV_ON_REQUEST else "parquet"
+
     def _report_path(self, name: str, *keys: str | None) -> str:
         return files.partition_path(f"{self.root}/reports/{name}", **dict(zip(REPORT_KEYS, keys)))
 
     def _read_reports(self, name: str, pattern: str, fields: str | None = None) -> DataFrame:
         if not files.exists(self.spark, pattern):
             raise LookupError(f"no report at {pattern}")
-        file_format = _format_of(name)
+        file_format, fields = _TEXT_REPORTS.get(name, ("parquet", fields))
+        if name in _CSV_ON_REQUEST:
+            for marker in files.matching(self.spark, f"{pattern}/{_CSV_COLUMNS}")[:1]:
+                file_format, fields = "csv", files.read_marker(self.spark, marker)
         options = csv_files.READ_OPTIONS if file_format == "csv" else {}
         reader = self.spark.read.format(file_format).options(
             basePath=f"{self.root}/reports/{name}", **options
         )
-        if name in _TEXT_REPORTS:
-            fields = _TEXT_REPORTS[name][1]
-        elif fields is None:
+        if fields is None:
             fields = reader.load(pattern).drop(*REPORT_KEYS).schema.toDDL()
         # Declaring the keys stops Spark from taking an id such as '0042' for a number.
         keys = ", ".join(f"{key} string" for key in REPORT_KEYS)
@@ -176,7 +227,3 @@ class ExperimentStore:
     ) -> None:
         options = {"partitionOverwriteMode": "dynamic", **_WRITE_OPTIONS.get(file_format, {})}
         rows.write.save(f"{self.root}/{name}", file_format, "overwrite", list(keys), **options)
-
-
-def _format_of(report: str) -> str:
-    return _TEXT_REPORTS[report][0] if report in _TEXT_REPORTS else "parquet"

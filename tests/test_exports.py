@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from hearthline.columns import LINE, MissingColumnsError
+from hearthline.operators import distribution
 from hearthline.operators.distribution import small_table
 from hearthline.plans import prepare
 from hearthline.sources import csv_files, exports
 from hearthline.sources.splits import SplitFolders, with_row_ids
 from tests.support import assert_same_rows, records
-from tests.toy import LOTS, NAN
+from tests.toy import LOTS, NAN, corner_lots
 
 SENSOR_HEADER = ",".join(["run id", "tag/min", *LINE.required])
 NINE = ",".join("123456789")
@@ -57,7 +58,7 @@ def test_sensor_lines_are_kept_or_set_aside_with_the_reason(spark, files, tmp_pa
     kept = prepare.ingest_sensor_files(files, str(tmp_path))
     found = records(kept, "file_id", "line_no", "run_id", "bath_temp_2", "washer")
     assert found == [(1, 2, 7, 9.0, None), (2, 2, 8, 9.0, None)]
-    assert records(spark.read.parquet(f"{tmp_path}/dropped_lines")) == [
+    assert records(exports.dropped_lines(spark.read.parquet(f"{tmp_path}/sensor_lines"))) == [
         (1, 4, "bad_time", f"7,never,{NINE}"),
         (2, 3, "no_run", f"5,8.5,2025-1-2,{NINE}"),
         (2, 4, "missing_channel", "5,8,2025-1-2"),
@@ -66,6 +67,24 @@ def test_sensor_lines_are_kept_or_set_aside_with_the_reason(spark, files, tmp_pa
     assert records(refused, "file_id", "content") == [(i, CONTENTS[i][1]) for i in (3, 4, 5, 6)]
 
 
+def test_a_long_file_is_typed_by_several_tasks_even_when_the_input_is_large(
+    spark, files, monkeypatch
+):
+    monkeypatch.setattr(distribution, "_MAX_TASK_BYTES", 0)
+    monkeypatch.setattr(exports, "LONG_FILE_BYTES", 1_000)
+    monkeypatch.setattr(exports, "BLOCK_LINES", 10)
+    content = "\n".join([SENSOR_HEADER, *(f"{n},2025-1-2,{NINE}" for n in range(2, 300))])
+    both = files.union(small_table(spark, [(10, "sensor", content)], files.schema.toDDL()))
+    readings = exports.kept_readings(exports.sensor_lines(exports.check_headers(both)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = records(readings.selectExpr("file_id", "line_no", "run_id", "spark_partition_id()"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [row[:3] for row in found] == [(1, 2, 7), (2, 2, 8), *((10, n, n) for n in range(2, 300))]
+    assert len({row[3] for row in found[2:]}) > 1
+
+
 def test_no_inspection_line_is_dropped_or_trimmed(files, tmp_path):
     assert records(prepare.ingest_inspection_files(files, str(tmp_path))) == [
         (7, 2, 7, " L1 ", date(2025, 1, 2), 9, 1, 10, 0.1),
@@ -116,6 +135,20 @@ def test_any_lot_number_and_value_survives_the_split_folders(spark, tmp_path, fi
     assert folders.read("training").isEmpty()
 
 
+def test_all_splits_are_written_and_counted_in_one_job_that_replaces_earlier_ones(spark, tmp_path):
+    folders, lots = SplitFolders(spark, str(tmp_path)), corner_lots(spark)
+    spark.sparkContext.setJobGroup("split write", "")
+    try:
+        assert folders.write(lots) == {"train": 4, "validation": 4, "test": 4}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("split write")) == 1
+    assert folders.write(lots.where("row_id < 2")) == {"train": 2, "validation": 0, "test": 0}
+    assert records(folders.read_all(), "row_id") == [(0,), (1,)]
+    assert folders.write(lots.limit(0)) == {"train": 0, "validation": 0, "test": 0}
+    assert folders.read_all().isEmpty()
+
+
 def test_splits_are_checked_when_they_are_read(spark, tmp_path):
     folders = SplitFolders(spark, str(tmp_path))
     unnumbered = spark.range(3).selectExpr("'A' AS lot_no", "0D AS defect_rate")
