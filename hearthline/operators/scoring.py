@@ -1,6 +1,7 @@
 """Predictions, errors and metrics, for one model or several side by side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -51,12 +52,15 @@ def lot_errors(
 
 
 def regression_metrics(errors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group of ``lot_errors``: MAE, RMSE and R², which is null where all rates are equal."""
+    """Per group of ``lot_errors``: MAE, RMSE and R², which is null where all rates are equal.
+
+    Rows without an actual rate are not measured.
+    """
     varied = "min(actual_defect_rate) < max(actual_defect_rate)"
     unexplained = "try_divide(avg(squared_error), var_pop(actual_defect_rate))"
     return errors.groupBy(*by).agg(
         *exprs(
-            "count(*) AS n_rows",
+            "count(absolute_error) AS n_rows",
             "avg(absolute_error) AS mae",
             "sqrt(avg(squared_error)) AS rmse",
             f"if({varied}, 1 - {unexplained}, NULL) AS r2",
@@ -71,9 +75,9 @@ def actual_vs_predicted(errors: DataFrame) -> DataFrame:
     return placed.select("position", *rates.columns)
 
 
-def compare_models(lots: DataFrame, models: Sequence[Model], current: Model) -> DataFrame:
+def compare_models(lots: DataFrame, groups: Iterable[Sequence[Model]], current: Model) -> DataFrame:
     """Per model and split: the metrics, the RMSE gap to the current model, and the rank."""
-    errors = lot_errors(lots, models, keep=["split_name"])
+    errors = reduce(DataFrame.union, (lot_errors(lots, some, ["split_name"]) for some in groups))
     current_rmse = f"max(if(experiment_id = {literal(current.experiment_id)}, rmse, NULL))"
     gaps = regression_metrics(errors, ["experiment_id", "split_name"]).selectExpr(
         "*", f"rmse - {current_rmse} OVER (PARTITION BY split_name) AS rmse_gap"

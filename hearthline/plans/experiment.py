@@ -10,7 +10,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hearthline.columns import split_named
+from hearthline.columns import LotLayout, split_named
 from hearthline.functions.sql import literal
 from hearthline.operators import scoring
 from hearthline.operators.boosting import BoostingParams
@@ -51,6 +51,7 @@ class ExperimentConfig:
     search: SearchOptions = SearchOptions()
     explain_split: str = "train"
     evaluate_split: str = "validation"
+    layout: LotLayout = LotLayout()
 
     def __post_init__(self) -> None:
         # A misspelt split should fail now, not after the model has been trained.
@@ -60,7 +61,12 @@ class ExperimentConfig:
     @classmethod
     def from_dict(cls, values: Mapping) -> "ExperimentConfig":
         """The defaults, overridden by a nested mapping such as a parsed JSON file."""
-        sections = {"boosting": BoostingParams, "reports": ReportSizes, "search": SearchOptions}
+        sections = {
+            "boosting": BoostingParams,
+            "reports": ReportSizes,
+            "search": SearchOptions,
+            "layout": LotLayout,
+        }
         parsed = {name: section(**values.get(name, {})) for name, section in sections.items()}
         return cls(**{**values, **parsed})
 
@@ -75,11 +81,14 @@ def run_experiment(
 ) -> str:
     """Train a model unless the experiment has one, run the later stages, and return the id.
 
-    ``config`` names the split of each stage and, in ``search``, the lots and the lot limit.
+    ``config`` names the split of each stage and, in ``search``, the lots and the lot limit. A
+    restart that asks for another model than the one the experiment has is refused.
     """
     names = (experiment_id or new_experiment_id(), model_name)
+    fitting = (config.boosting, config.formulas, config.layout)
+    store.pin_arguments(*names, "train", fitting)
     if store.registry().find(*names) is None:
-        train(lots, store, *names, config.boosting, config.formulas)
+        train(lots, store, *names, *fitting)
     return finish_experiment(lots, store.registry(), store, *names, config, stages)
 
 
@@ -130,7 +139,8 @@ def from_raw_logs(
     )
     splits = SplitFolders(store.spark, folder)
     build = partial(prepare.build_lot_dataset, log, inspections, splits, seed)
-    store.run_once(*names, "prepare", build)
+    store.pin_arguments(*names, "prepare", {"seed": seed})
+    store.run_once(*names, "prepare", build, {"seed": seed})
     lots = with_position(splits.read_all(), [], ["lot_no"], "row_id")
     run_experiment(lots, store, *names, config, stages=["recommend"])
     advice = store.read_report("recommendations", *names, split_named(config.search.split))
