@@ -9,13 +9,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.columns import SPLITS
 from hearthline.operators.scoring import regression_metrics
 from hearthline.operators.splitting import SEED
 from hearthline.operators.what_if import OUTCOME
 from hearthline.plans import evaluate, experiment, explain, prepare, recommend, train
 from hearthline.session import scratch_scope, tuned
 from hearthline.sources.csv_files import normalize_columns, read_csv
-from hearthline.sources.splits import SplitFolders, with_row_ids
+from hearthline.sources.splits import SplitFolders, SplitLocations, with_row_ids
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 _MODEL_JOBS = {
@@ -33,23 +34,24 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("hearthline").setLevel(logging.INFO)
     spark = tuned(SparkSession.builder.appName("hearthline").getOrCreate())
-    splits = SplitFolders(spark, args.lots, args.format)
     with scratch_scope(spark):
         if args.job == "prepare":
+            splits = SplitFolders(spark, args.lots, args.format)
             log, inspections = _read(spark, args.readings), _read(spark, args.inspections)
             print(json.dumps(prepare.build_lot_dataset(log, inspections, splits, args.seed)))
         else:
-            store = ExperimentStore(spark, args.store)
-            _run_model_job(args, with_row_ids(splits.read_all()), store)
+            _run_model_job(spark, args)
 
 
-def _run_model_job(args: argparse.Namespace, lots: DataFrame, store: ExperimentStore) -> None:
+def _run_model_job(spark: SparkSession, args: argparse.Namespace) -> None:
     config = _config(args)
+    lots, store = _lots(spark, args, config), ExperimentStore(spark, args.store, args.csv_reports)
     new_model = (lots, store, args.experiment, args.model or train.MODEL_NAME)
     stored_model = (lots, store.registry(), store, args.experiment, args.model)
     match args.job:
         case "train":
-            print(train.train(*new_model, config.boosting, config.formulas).experiment_id)
+            model = train.train(*new_model, config.boosting, config.formulas, config.layout)
+            print(model.experiment_id)
         case "explain":
             split = args.split or config.explain_split
             ranking = explain.explain(*stored_model, split, config.reports, args.sample_rows)
@@ -64,6 +66,19 @@ def _run_model_job(args: argparse.Namespace, lots: DataFrame, store: ExperimentS
             print(experiment.run_experiment(*new_model, config))
 
 
+def _lots(
+    spark: SparkSession, args: argparse.Namespace, config: experiment.ExperimentConfig
+) -> DataFrame:
+    """The splits that the job needs, each from its own option or else from under ``--lots``."""
+    paths = SplitFolders(spark, args.lots).paths() if args.lots else {}
+    paths |= {split: getattr(args, split) for split in SPLITS if getattr(args, split)}
+    locations = SplitLocations(spark, paths, args.format, config.layout)
+    alone = {"explain": args.split or config.explain_split, "evaluate": config.evaluate_split}
+    if args.job in alone:
+        return with_row_ids(locations.read_splits([alone[args.job]]))
+    return with_row_ids(locations.read_all())
+
+
 def _config(args: argparse.Namespace) -> experiment.ExperimentConfig:
     """The config file, overridden by the options on the command line."""
     values = json.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
@@ -87,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_job(name: str, purpose: str) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("--lots", required=True, help="folder with one lot table per split")
+        job.add_argument("--lots", required=name == "prepare", help="folder of all the splits")
         job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         return job
 
@@ -102,6 +117,9 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--experiment", help="experiment id; by default a new or the latest one")
         job.add_argument("--model", help="model name within the experiment")
         job.add_argument("--config", type=Path, help="JSON file of parameters; see the README")
+        job.add_argument("--csv-reports", action="store_true", help="write the main reports as CSV")
+        for split in SPLITS:
+            job.add_argument(f"--{split}", metavar="PATH", help=f"the {split} lots, if elsewhere")
         if name != "train":
             job.add_argument("--split", help="train, validation or test")
         if name in ("recommend", "run"):

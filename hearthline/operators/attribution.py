@@ -4,7 +4,8 @@
 before unpivoting them, so a shuffle carries one row per lot rather than one per lot and feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -107,16 +108,20 @@ def with_top_driver(attributed: DataFrame, model: Model) -> DataFrame:
 
 
 def driver_stability(
-    rows: DataFrame, models: Sequence[Model], current: Model, top: int = 15
+    rows: DataFrame, groups: Iterable[Sequence[Model]], current: Model, top: int = 15
 ) -> DataFrame:
     """Per model and feature: its rank, the shift from the current model's, and how many agree."""
-    ids, features = zip(*((m.experiment_id, name) for m in models for name in m.features))
-    phis = model_columns.shapley_values(*models)
-    means = _mean_magnitudes(spread(rows).withColumn("phis", phis)).selectExpr(
-        f"{literal(ids)}[slot] AS experiment_id",
-        f"{literal(features)}[slot] AS feature",
-        "mean_abs_phi",
-    )
+
+    def means_of(models: Sequence[Model]) -> DataFrame:
+        ids, features = zip(*((m.experiment_id, name) for m in models for name in m.features))
+        phis = model_columns.shapley_values(*models)
+        return _mean_magnitudes(spread(rows).withColumn("phis", phis)).selectExpr(
+            f"{literal(ids)}[slot] AS experiment_id",
+            f"{literal(features)}[slot] AS feature",
+            "mean_abs_phi",
+        )
+
+    means = reduce(DataFrame.union, map(means_of, groups))
     current_rank = f"max(if(experiment_id = {literal(current.experiment_id)}, rank, NULL))"
     return with_rank(means, ["experiment_id"], _BY_STRENGTH).selectExpr(
         "*",
@@ -125,6 +130,27 @@ def driver_stability(
     )
 
 
+def feature_shifts(attributed: DataFrame, model: Model, baseline: str) -> DataFrame:
+    """Per split and feature: mean value and Shapley value, and the shift from split ``baseline``.
+
+    A split's ``phi_shift`` values add up to the shift of its ``mean_predicted``.
+    """
+    rows = unpivoted(
+        feature=literal(model.features),
+        value=model_columns.feature_values(model, model.features),
+        phi="phis",
+    )
+    means = ("avg(value) AS mean_value", "avg(phi) AS mean_phi", "avg(abs(phi)) AS mean_abs_phi")
+    total = f"{literal(shapley.base_value(model))} + sum(mean_phi) OVER (PARTITION BY split_name)"
+    usual = f"max(if(split_name = {literal(baseline)}, mean_phi, NULL)) OVER (PARTITION BY feature)"
+    return (
+        attributed.selectExpr("split_name", rows)
+        .groupBy("split_name", "feature")
+        .agg(*exprs(*means))
+        .selectExpr("*", f"{total} AS mean_predicted", f"mean_phi - {usual} AS phi_shift")
+    )
+
+
 def _mean_magnitudes(attributed: DataFrame) -> DataFrame:
     return (
         attributed.selectExpr("posexplode(phis) AS (slot, phi)")

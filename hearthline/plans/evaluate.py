@@ -12,6 +12,7 @@ from hearthline.operators.lots import lots_from_log
 from hearthline.operators.splitting import rows_of
 from hearthline.session import materialize
 from hearthline.sources.registry import ModelRegistry
+from hearthline.sources.splits import SplitLocations, with_row_ids
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 TOP_DRIVERS = 5
@@ -37,11 +38,28 @@ def evaluate(
         "actual_vs_predicted": scoring.actual_vs_predicted(errors).orderBy("position"),
     }
     if with_drivers:
-        patterns = attribution.lot_patterns(attribution.attribute(rows, model), model)
-        reports["top_drivers"] = attribution.lot_drivers(patterns, model, TOP_DRIVERS)
+        reports["top_drivers"] = top_drivers(rows, model)
     return store.write_reports(model, split, reports)["lot_errors"]
 
 
+def evaluate_stored_split(
+    locations: SplitLocations,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    experiment_id: str | None = None,
+    split: str = "test",
+) -> DataFrame:
+    """``evaluate`` a split from its own file or folder. No other split needs to exist."""
+    lots = with_row_ids(locations.read_splits([split]))
+    return evaluate(lots, registry, store, experiment_id, split=split)
+
+
+def top_drivers(rows: DataFrame, model: Model) -> DataFrame:
+    """Each lot's strongest features, by lot and then by rank."""
+    patterns = attribution.lot_patterns(attribution.attribute(rows, model), model)
+    return attribution.lot_drivers(patterns.orderBy("lot_no"), model, TOP_DRIVERS)
+
+
 def write_error_reports(
     lots: DataFrame, models: Sequence[Model], store: ExperimentStore, splits: Sequence[str]
 ) -> None:

@@ -1,12 +1,13 @@
 """The job that explains a stored model: which features drive the defect rate, and how."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hearthline.columns import split_named
+from hearthline.columns import LINE, split_named
 from hearthline.functions.ensemble import Model
-from hearthline.operators import attribution, interactions, what_if
+from hearthline.operators import attribution, bands, interactions, what_if
 from hearthline.operators.splitting import capped_sample, rows_of
 from hearthline.session import materialize
 from hearthline.sources.registry import ModelRegistry
@@ -17,7 +18,8 @@ from hearthline.sources.store import ExperimentStore
 class ReportSizes:
     """How many features and lots the reports show.
 
-    ``matrix_features=0`` leaves out the two reports that need pair values, the costly part.
+    ``matrix_features=0`` turns interactions off, the costly part: there is then no matrix, and
+    dependence points have no partner.
     """
 
     summary_features: int = 15
@@ -64,16 +66,31 @@ def explain(
     }
     if len(ranked) > 1:
         reports["response_surface"] = what_if.response_surface(rows, model, *ranked[:2])
+    partners = dict.fromkeys(ranked[: sizes.dependence_features])
     if len(ranked) > 1 and sizes.matrix_features:
         strengths = materialize(interactions.interaction_strength(explained, model))
-        partners = interactions.strongest_partners(strengths, ranked[: sizes.dependence_features])
-        reports["dependence_points"] = interactions.dependence_points(attributed, model, partners)
+        partners = interactions.strongest_partners(strengths, list(partners))
         reports["interaction_matrix"] = interactions.top_interactions(
             strengths, sizes.matrix_features
         )
+    reports["dependence_points"] = interactions.dependence_points(attributed, model, partners)
     return store.write_reports(model, split, reports)["feature_ranking"]
 
 
+def best_bands(
+    lots: DataFrame,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    experiment_id: str | None = None,
+    settings: Sequence[str] = LINE.settings,
+) -> DataFrame:
+    """Store and return each setting's bands, with the one that the model favours marked."""
+    model = registry.load(experiment_id)
+    held_out = lots.where("split_name IN ('validation', 'test')")
+    found = bands.setting_bands(rows_of(lots, "train"), held_out, model, settings)
+    return store.write_reports(model, "train", {"setting_bands": found})["setting_bands"]
+
+
 def driver_table(patterns: DataFrame, model: Model, k: int) -> DataFrame:
     """Each lot's ``k`` strongest drivers, by lot and then by strength.
 

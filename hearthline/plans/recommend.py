@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from hearthline.columns import LINE, split_named
+from hearthline.functions import extremes
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import quoted
 from hearthline.operators import search, selection, trials
@@ -14,7 +16,7 @@ from hearthline.operators.splitting import rows_of
 from hearthline.operators.what_if import OUTCOME
 from hearthline.session import materialize
 from hearthline.sources.registry import ModelRegistry
-from hearthline.sources.store import ExperimentStore
+from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 
 @dataclass(frozen=True)
@@ -22,7 +24,9 @@ class SearchOptions:
     """Which lots to search, and how.
 
     Without ``lot_nos``, all lots of the split are searched. Without ``settings``, the first
-    ``max_settings`` features whose name holds one of the ``keywords`` are.
+    ``max_settings`` features whose name holds one of the ``keywords`` are. With
+    ``move_extremes``, a channel's minimum, maximum and range are never searched on their own but
+    follow its mean and spread, so that the advice describes readings a furnace could produce.
     """
 
     split: str = "validation"
@@ -33,6 +37,7 @@ class SearchOptions:
     max_settings: int | None = None
     n_trials: int = search.N_TRIALS
     seed: int = search.SEARCH_SEED
+    move_extremes: bool = False
 
 
 def recommend(
@@ -74,19 +79,28 @@ def select_lots(
     resolved = materialize(selection.resolve_requests(requests, registry.stored()))
     selected = materialize(selection.requested_lots(resolved, lots))
     refused = selection.refused_requests(resolved, selected)
-    refused.write.parquet(f"{store.root}/refused_requests", mode="overwrite")
+    store.add_new_rows("refused_requests", refused, ["request_id"])
     return selected
 
 
 def serve_requests(
-    requests: DataFrame, lots: DataFrame, registry: ModelRegistry, store: ExperimentStore
+    requests: DataFrame,
+    lots: DataFrame,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    settings: Sequence[str] = LINE.settings,
 ) -> DataFrame:
-    """Answer a queue of search requests; store the answers by experiment, model and split."""
+    """Answer a queue of search requests; store the answers by experiment, model and split.
+
+    Answers to earlier queues stay in the store, and a request that comes again is stored once.
+    Only the models that the queue asks for are loaded.
+    """
     selected = select_lots(requests, lots, registry, store)
-    bounds = search_bounds(rows_of(lots, "train"), LINE.settings)
-    models = [] if selected.isEmpty() else registry.load_all()
-    answers = search.answer_requests(selected, lots, models, bounds)
-    store.write_keyed_report("requested_recommendations", answers)
+    bounds = search_bounds(rows_of(lots, "train"), settings)
+    groups = [] if selected.isEmpty() else registry.among(selected).load_groups()
+    answers = search.answer_requests(selected, lots, chain.from_iterable(groups), bounds)
+    keys = ["request_id", "position"]
+    store.add_new_rows("reports/requested_recommendations", answers, keys, REPORT_KEYS)
     identity = ("request_id", "position", "lot_no", "experiment_id")
     return answers.selectExpr(*identity, *OUTCOME, *map(quoted, bounds))
 
@@ -110,10 +124,15 @@ def resume_search(
 
 def _search(lots: DataFrame, model: Model, options: SearchOptions) -> tuple[DataFrame, list[str]]:
     measured = [name for name in model.features if name not in model.formulas]
-    settings = choose_tunables(measured, options.settings, options.keywords, options.max_settings)
+    free = [name for name in measured if not (options.move_extremes and extremes.is_extreme(name))]
+    settings = choose_tunables(free, options.settings, options.keywords, options.max_settings)
+    followers = extremes.followers_of(settings, measured) if options.move_extremes else []
     bounds = search_bounds(rows_of(lots, "train"), settings)
     rows = rows_of(lots, options.split)
     bases = materialize(selection.choose_lots(rows, options.lot_nos, options.max_lots))
     if bases.isEmpty():
         raise ValueError("no lot is selected")
-    return search.search_lots(bases, model, bounds, options.n_trials, options.seed), settings
+    searched = search.search_lots(
+        bases, model, bounds, options.n_trials, options.seed, followers=followers
+    )
+    return searched, [*settings, *followers]

@@ -71,9 +71,16 @@ def most_affected_lots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the stored models agree on which features matter, on the validation rows."""
-    models = ModelRegistry.from_tables(spark, data_dir).load_all()
+    registry = ModelRegistry.from_tables(spark, data_dir)
     rows = archive(spark, data_dir, "validation")
-    return attribution.driver_stability(rows, models, current=models[-1])
+    return attribution.driver_stability(rows, registry.load_groups(), current=registry.load())
+
+
+def best_setting_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of each setting that lowers the predicted rate most, beside held-out lots' rates."""
+    registry = ModelRegistry.from_tables(spark, data_dir)
+    bands = explain.best_bands(archive(spark, data_dir), registry, fresh_store(spark))
+    return bands.drop(*REPORT_KEYS)
 
 
 def response_surface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,3 +192,30 @@ SELECT lot_no,
     feature_a, feature_b, avg(abs(phi)) AS mean_abs_interaction, avg(phi) AS mean_interaction
 FROM all_pairs WHERE feature_a LIKE '%temp%' AND feature_b LIKE '%temp%'
 GROUP BY lot_no, feature_a, feature_b QUALIFY rank <= 5"""
+
+SETTING_BANDS = f"""{_explained("train")},
+present AS (FROM lot_cells WHERE value IS NOT NULL AND list_contains({SETTING_LIST}, feature)),
+sorted AS (
+    SELECT feature, list(value ORDER BY value) AS ascending
+    FROM present WHERE split_name = 'train' GROUP BY feature
+),
+edges AS (
+    SELECT DISTINCT feature, ascending[(k * len(ascending) + 9) // 10] AS edge
+    FROM sorted, range(1, 10) deciles(k)
+),
+banded AS (
+    SELECT *, split_name = 'train' AS fitted,
+        (SELECT count(*) FROM edges WHERE feature = present.feature AND edge < value)::INT AS band
+    FROM present WHERE split_name IN ('train', 'validation', 'test')
+),
+bands AS (
+    SELECT feature, band, min(value) FILTER (fitted) AS lo, max(value) FILTER (fitted) AS hi,
+        count(*) FILTER (fitted) AS n_train, avg(phi) AS mean_phi,
+        avg(defect_rate) FILTER (fitted) AS train_rate, count(*) FILTER (NOT fitted) AS n_held_out,
+        avg(defect_rate) FILTER (NOT fitted) AS held_out_rate,
+        mean_phi <= min(mean_phi) OVER (PARTITION BY feature) + 1e-12 AS lowest
+    FROM banded LEFT JOIN (SELECT row_id, feature, phi FROM phis) USING (row_id, feature)
+    GROUP BY feature, band HAVING n_train > 0
+)
+SELECT * EXCLUDE (lowest), band = min(band) FILTER (lowest) OVER (PARTITION BY feature) AS is_best
+FROM bands"""

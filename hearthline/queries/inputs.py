@@ -33,6 +33,6 @@ def current_model(spark: SparkSession, data_dir: str) -> Model:
     return ModelRegistry.from_tables(spark, data_dir).load()
 
 
-def fresh_store(spark: SparkSession) -> ExperimentStore:
+def fresh_store(spark: SparkSession, csv_reports: bool = False) -> ExperimentStore:
     """An empty store in the shared folder."""
-    return ExperimentStore(spark, fresh_folder(spark, "experiments"))
+    return ExperimentStore(spark, fresh_folder(spark, "experiments"), csv_reports)

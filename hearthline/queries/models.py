@@ -1,15 +1,20 @@
 """The stored models: what they predict, how well, and what they are made of."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import TARGET
 from hearthline.functions.sql import exprs, literal
-from hearthline.operators import scoring, splitting, trees
-from hearthline.plans import evaluate
+from hearthline.operators import attribution, scoring, splitting, trees
+from hearthline.operators.lots import lots_from_log
+from hearthline.plans import evaluate, publish
 from hearthline.queries.inputs import archive, current_model, fresh_store, raw_tables
-from hearthline.session import materialize
+from hearthline.session import fresh_folder, materialize, run_together
 from hearthline.sources.registry import ModelRegistry
+from hearthline.sources.splits import SplitLocations
 from hearthline.sources.store import REPORT_KEYS
+from hearthline.sources.tables import read_table
 
 
 def score_lots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +52,39 @@ def evaluate_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("row_id", "lot_no", "experiment_id", *rates)
 
 
+def evaluate_separate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model on archived validation lots and on new lots, stored apart as CSV.
+
+    Per split and feature it shows how far the feature moves the mean prediction from validation's.
+    """
+    registry = ModelRegistry.from_tables(spark, data_dir)
+    model, store = registry.load(), fresh_store(spark, csv_reports=True)
+    tables = {
+        "validation": archive(spark, data_dir, "validation"),
+        "test": lots_from_log(*raw_tables(spark, data_dir)),
+    }
+    stored = SplitLocations(spark, {split: fresh_folder(spark, split) for split in tables}, "csv")
+
+    def store_and_evaluate(split: str) -> None:
+        stored.write(split, tables[split])
+        evaluate.evaluate_stored_split(stored, registry, store, model.experiment_id, split)
+
+    run_together(spark, (partial(store_and_evaluate, split) for split in tables))
+    attributed = attribution.attribute(stored.read_splits(list(tables)), model)
+    shifts = attribution.feature_shifts(attributed, model, baseline="validation")
+    return shifts.join(store.read_all_reports("metrics"), "split_name").select(
+        *("split_name", "feature", "n_rows", "mae", "rmse", "r2", "mean_predicted"),
+        *("mean_value", "mean_phi", "mean_abs_phi", "phi_shift"),
+    )
+
+
+def publish_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the current model's five CSV reports, as read back in stored order."""
+    lots, log = archive(spark, data_dir), read_table(spark, data_dir, "search_trials")
+    registry = ModelRegistry.from_tables(spark, data_dir)
+    return publish.publish_reports(lots, log, registry, fresh_folder(spark, "published"))
+
+
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation rows lined up by actual defect rate, beside their predictions."""
     rows, model = archive(spark, data_dir, "validation"), current_model(spark, data_dir)
@@ -55,15 +93,16 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored models ranked on the same rows, of lots that have no train row."""
-    models = ModelRegistry.from_tables(spark, data_dir).load_all()
+    registry = ModelRegistry.from_tables(spark, data_dir)
     held_out = splitting.held_out_rows(archive(spark, data_dir))
-    return scoring.compare_models(held_out, models, current=models[-1])
+    return scoring.compare_models(held_out, registry.load_groups(), current=registry.load())
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's error tree by tree, and where early stopping would cut it."""
-    models = ModelRegistry.from_tables(spark, data_dir).load_all()
-    return scoring.with_early_stopping(scoring.learning_curves(archive(spark, data_dir), models))
+    lots, registry = archive(spark, data_dir), ModelRegistry.from_tables(spark, data_dir)
+    curves = (scoring.learning_curves(lots, models) for models in registry.load_groups())
+    return scoring.with_early_stopping(reduce(DataFrame.union, curves))
 
 
 def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +121,9 @@ def write_experiment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one store holds after evaluating every model and then the latest one once more."""
     lots, store = archive(spark, data_dir), fresh_store(spark)
     store.import_models(ModelRegistry.from_tables(spark, data_dir))
-    *_, latest = models = store.registry().load_all()
-    evaluate.write_error_reports(lots, models, store, ["validation", "test"])
+    for models in store.registry().load_groups():
+        evaluate.write_error_reports(lots, models, store, ["validation", "test"])
+    latest = store.registry().load()
     evaluate.write_error_reports(lots, [latest], store, ["validation"])
     return (
         store.read_all_reports("lot_errors")

@@ -2,7 +2,7 @@
 
 from hearthline.columns import LINE
 from hearthline.queries.explanations_sql import shapley_values
-from hearthline.queries.inputs_sql import MODELS, archive_cells, long_form, predictions
+from hearthline.queries.inputs_sql import ARCHIVE, MODELS, archive_cells, long_form, predictions
 from hearthline.queries.production_sql import BUILT_LOTS
 
 
@@ -105,3 +105,31 @@ STORED_ERROR_REPORTS = f"""{archive_errors(models="true")}
 SELECT experiment_id, model_name, split_name, count(*) AS n_rows, avg(abs(error)) AS mae,
     is_current AS is_latest
 FROM errors WHERE split_name IN ('validation', 'test') GROUP BY ALL"""
+
+_SCORED_COLUMNS = ", ".join(["defect_rate", *LINE.features])
+
+SPLIT_SHIFTS = f"""WITH RECURSIVE {BUILT_LOTS}, {ARCHIVE}, {MODELS},
+both_splits AS (
+    SELECT 'old ' || row_id AS item, split_name, {_SCORED_COLUMNS}
+    FROM lots WHERE split_name = 'validation'
+    UNION ALL SELECT 'new ' || lot_no, 'test', {_SCORED_COLUMNS} FROM built_lots
+),
+cells AS (FROM {long_form("both_splits", LINE.features)}),
+{predictions()}, {shapley_values()},
+metrics AS (
+    SELECT split_name, {_METRICS}, avg(predicted_defect_rate) AS mean_predicted
+    FROM (
+        SELECT *, predicted_defect_rate - defect_rate AS error
+        FROM predicted JOIN both_splits USING (item)
+    ) GROUP BY split_name
+),
+means AS (
+    SELECT split_name, feature, avg(value) AS mean_value, avg(phi) AS mean_phi,
+        avg(abs(phi)) AS mean_abs_phi
+    FROM phis GROUP BY split_name, feature
+)
+SELECT split_name, feature, n_rows, mae, rmse, r2, mean_predicted, mean_value, mean_phi,
+    mean_abs_phi,
+    mean_phi - max(mean_phi) FILTER (split_name = 'validation') OVER (PARTITION BY feature)
+        AS phi_shift
+FROM metrics JOIN means USING (split_name)"""

@@ -29,9 +29,9 @@ def recommend_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same search over every temperature feature, extremes and ranges included."""
+    """A whole temperature profile per lot: level and spread are searched, the extremes follow."""
     lots, registry = archive(spark, data_dir), ModelRegistry.from_tables(spark, data_dir)
-    by_keyword = recommend.SearchOptions(settings=None)
+    by_keyword = recommend.SearchOptions(settings=None, move_extremes=True)
     best = recommend.recommend(lots, registry, fresh_store(spark), options=by_keyword)
     return best.drop(*REPORT_KEYS)
 

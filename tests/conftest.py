@@ -17,6 +17,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         names = metafunc.config.getoption("tables").split(",")

@@ -32,3 +32,7 @@ def test_every_job_runs_alone(spark, tiny, tmp_path, capsys):
     store = ExperimentStore(spark, f"{tmp_path}/store")
     reports = ("summary_points", "recommendations", "lot_errors")
     assert [store.read_report(name, "first").count() for name in reports] == [150, 2, 5]
+
+    elsewhere = f"--test {tmp_path}/lots/split_name=train --format csv --csv-reports"
+    main(f"evaluate --split test {elsewhere} --store {tmp_path}/store".split())
+    assert store.read_report("top_drivers").count() == 13 * 5

@@ -58,10 +58,26 @@ def test_models_are_applied_once_on_arrow_batches_and_never_by_cross_join(
     spark, tiny, capsys, query
 ):
     plan = plan_of(query(spark, tiny), capsys)
-    assert count_of("ArrowEvalPython", plan) == 1
+    assert count_of("(?:ArrowEvalPython|MapInArrow)", plan) == 1
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 
+def test_a_callers_filter_reaches_the_scan_below_the_model(spark, tiny, capsys):
+    plan = plan_of(models.score_lots(spark, tiny).where("row_id = 5"), capsys)
+    assert "EqualTo(row_id,5)" in plan and count_of("ArrowEvalPython", plan) == 1
+
+
+def test_pair_strengths_are_summed_in_the_task_and_not_exploded(spark, tiny, capsys):
+    assert count_of("Generate", plan_of(explanations.interaction_strength(spark, tiny), capsys)) == 0
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, tiny):
+    session = spark.newSession()
+    before = session.conf.getAll
+    production.run_cadence(session, tiny)
+    assert session.conf.getAll == before
+
+
 def test_a_lots_base_row_is_picked_before_the_shuffle(spark, tiny, capsys):
     assert "row_number(), 1, Partial" in plan_of(settings.grid_search(spark, tiny), capsys)
 

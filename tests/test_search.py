@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from hearthline.columns import LINE
+from hearthline.functions import parzen
 from hearthline.operators import recipe, search, selection, what_if
 from hearthline.operators.distribution import small_table
 from hearthline.plans.recommend import (
     SearchOptions,
     recommend,
+    record_trials,
     resume_search,
     select_lots,
     serve_requests,
@@ -23,6 +25,10 @@ from tests import toy
 from tests.support import duck, pandas_of, read_archive, records
 
 SETTINGS = list(LINE.settings)
+REQUESTS = (
+    "request_id bigint, experiment_id string, split_name string, "
+    "lot_nos array<string>, max_lots int"
+)
 
 
 def first_rows(lots):
@@ -109,9 +115,14 @@ def test_recommendations_are_much_better_than_the_lots_own_settings(spark, small
     assert found.predicted_defect_rate.mean() < 0.8 * found.baseline_prediction.mean()
 
 
-def test_a_search_by_keyword_changes_all_temperature_features_and_no_others(spark, small):
+def test_recommended_temperatures_are_a_profile_that_readings_could_have(spark, small):
     found = pandas_of(settings.recommend_temperatures(spark, small))
-    assert list(found.columns[4:]) == [name for name in LINE.features if "temp" in name]
+    assert sorted(found.columns[4:]) == sorted(name for name in LINE.features if "temp" in name)
+    for channel in (name for name in LINE.required if "temp" in name):
+        statistics = ("mean", "std", "min", "max", "range")
+        mean, std, low, high, span = (found[f"{channel}_{stat}"] for stat in statistics)
+        assert ((low <= mean) & (mean <= high) & (span == high - low)).all()
+        assert (std**2 <= (high - mean) * (mean - low) + 1e-9).all()
     bases = first_rows(read_archive(small, "validation"))
     assert_rescored(found, bases.loc[found.lot_no], current_model(spark, small))
     assert len(found) == len(bases) and found.improvement.mean() > 0
@@ -160,8 +171,7 @@ def test_requests_without_an_answer_are_set_aside_with_the_reason(spark, store):
         (5, None, "test", ["TEST-0"], None),
         (6, None, "test", None, 0),
     ]
-    schema = "request_id bigint, experiment_id string, split_name string, "
-    requests = small_table(spark, calls, schema + "lot_nos array<string>, max_lots int")
+    requests = small_table(spark, calls, REQUESTS)
     selected = select_lots(requests, toy.corner_lots(spark), store.registry(), store)
     found = records(selected, "request_id", "position", "lot_no")
     assert found == [(1, 1, "validation-2"), (1, 2, "validation-2"), (2, 1, "train-0")]
@@ -199,6 +209,50 @@ def test_a_resumed_search_fills_the_gaps_once(spark, tables, tmp_path):
     assert_within_train_range(pandas_of(stored.join(log, "trial_id", "anti")), tables)
 
 
+def test_resuming_the_librarys_own_search_repeats_no_candidate(spark, store, tmp_path):
+    lots = toy.corner_lots(spark)
+    options = SearchOptions(settings=["a", "b"], n_trials=5)
+    begun = record_trials(lots, store.registry(), store, options=options)
+    columns = ("lot_no", "trial_no", "a", "b", "localtimestamp() AS loaded_at")
+    begun.selectExpr("monotonically_increasing_id() trial_id", *columns).write.parquet(f"{tmp_path}/t")
+    assert set(records(resume_search(f"{tmp_path}/t", lots, toy.TWO_BY_TWO, "ab"), "n_new")) == {(55,)}
+    log = spark.read.parquet(f"{tmp_path}/t")
+    assert len(set(records(log, "a", "b"))) == len(set(records(log, "lot_no", "trial_no"))) == 240
+
+
+def test_only_open_trials_are_scored():
+    scored = []
+
+    def score(points, lots):
+        scored.append(points[..., 0].size)
+        return points.sum(axis=2)
+
+    numbers = np.array([[3, 9, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 6, 60]])
+    _, scores = parzen.run_trials(score, parzen.History.empty(2, 2), np.array([5, 5]), numbers)
+    assert sum(scored) == 9 and (np.isfinite(scores) == (numbers > 0)).all()
+    assert scores[0, 0] == scores[1, 2]
+
+
+def test_a_store_keeps_the_answers_of_all_queues_once(spark, tmp_path, monkeypatch):
+    unasked = toy.TWO_BY_TWO._replace(experiment_id="unasked")
+    store, loaded = toy.store_with(spark, tmp_path, unasked, toy.TWO_BY_TWO), []
+    load_group = ModelRegistry._load_group
+
+    def remember(registry, experiments):
+        loaded.extend(row["experiment_id"] for row in experiments)
+        return load_group(registry, experiments)
+
+    monkeypatch.setattr(ModelRegistry, "_load_group", remember)
+    first, second = [(1, 2), (2, 0)], [(3, 1), (4, 0)]
+    for queue in (first, second, first):
+        calls = small_table(spark, [(i, None, None, None, n) for i, n in queue], REQUESTS)
+        serve_requests(calls, toy.corner_lots(spark), store.registry(), store, settings="ab")
+    answers = store.read_all_reports("requested_recommendations")
+    assert records(answers, "request_id", "position") == [(1, 1), (1, 2), (3, 1)]
+    assert records(spark.read.parquet(f"{tmp_path}/refused_requests"), "request_id") == [(2,), (4,)]
+    assert set(loaded) == {"toy"}
+
+
 def test_no_single_change_improves_the_line_recipe(spark):
     model, rng = toy.random_model(5, features="abcd", depth=4, n_trees=8), random.Random(2)
     rows = [{x: rng.choice([None, rng.random(), rng.random()]) for x in "abcd"} for _ in range(60)]

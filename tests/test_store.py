@@ -1,5 +1,6 @@
 """Models, reports and stage markers in the store, and experiments that stop halfway."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -7,11 +8,14 @@ import pytest
 from hearthline.operators import scoring
 from hearthline.operators.distribution import small_table
 from hearthline.plans import evaluate, experiment, explain
-from hearthline.plans.recommend import SearchOptions
-from hearthline.queries import experiments, explanations_sql, models_sql
+from hearthline.plans.publish import publish_reports
+from hearthline.plans.recommend import SearchOptions, recommend
+from hearthline.queries import experiments, explanations_sql, models_sql, settings_sql
 from hearthline.queries.inputs import archive
 from hearthline.sources.registry import ModelRegistry, NoModelError
+from hearthline.sources.splits import SplitLocations
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
+from hearthline.sources.tables import read_table
 from tests import toy
 from tests.support import assert_same_rows, duck, files_under, records
 
@@ -119,6 +123,58 @@ def test_the_side_tables_of_an_explanation_match_their_sql(spark, tiny, tmp_path
     assert order == sorted(order)
 
 
+def test_csv_reports_read_back_whole_and_in_order_however_often_published(spark, tables, tmp_path):
+    inputs = archive(spark, tables), read_table(spark, tables, "search_trials")
+    for _ in range(2):
+        found = publish_reports(*inputs, ModelRegistry.from_tables(spark, tables), str(tmp_path))
+    current = f"experiment_id = '{found.first().experiment_id}'"
+    importances = f"FROM ({models_sql.GAIN_IMPORTANCE}) WHERE {current}"
+    drivers = "lot_no, feature, mean_abs_phi"
+    for name, (sql, columns, order) in {
+        "importances": (importances, "'', feature, importance", "rank"),
+        "feature_ranking": (explanations_sql.FEATURE_RANKING, "'', feature, mean_abs_phi", "rank"),
+        "top_drivers": (explanations_sql.LOT_TOP_DRIVERS, drivers, "lot_no, rank"),
+        "lot_drivers": (explanations_sql.LOT_DRIVER_TABLE, drivers, "1, 3 DESC, 2"),
+        "recommendations": (settings_sql.BEST_TRIALS, "lot_no, '', predicted_defect_rate", "1"),
+    }.items():
+        stored = found.where(f"report = '{name}'")
+        rows = [row[1:] for row in records(stored, "position", "lot_no", "feature", "value")]
+        assert records(stored, "position") == [(place + 1,) for place in range(len(rows))]
+        if name == "recommendations":
+            assert rows == sorted(rows, key=lambda row: row[2])
+            rows.sort()
+        expected = duck(tables, f"SELECT {columns} FROM ({sql}) ORDER BY {order}")
+        *keys, values = (column.to_pylist() for column in expected.columns)
+        assert [row[:2] for row in rows] == list(zip(*keys))
+        assert [row[2] for row in rows] == pytest.approx(values, rel=1e-9, abs=1e-15)
+
+
+def test_advice_can_be_stored_as_csv(spark, tmp_path):
+    store = replace(toy.store_with(spark, tmp_path, toy.TWO_BY_TWO), csv_reports=True)
+    options = SearchOptions(settings=["a", "b"])
+    advice = recommend(toy.corner_lots(spark), store.registry(), store, options=options)
+    assert {path[-4:] for path in advice.inputFiles()} == {".csv"}
+    assert_same_rows(ExperimentStore(spark, store.root).read_report("recommendations"), advice)
+
+
+def test_a_split_is_evaluated_from_a_file_of_its_own(spark, tmp_path):
+    store = toy.store_with(spark, tmp_path / "store", toy.TWO_BY_TWO)
+    (tmp_path / "new.csv").write_text("lot_no,defect_rate,a,b,c\nL1,13,99,859,\n")
+    paths = {"test": f"{tmp_path}/new.csv", "val": f"{tmp_path}/absent"}
+    arguments = SplitLocations(spark, paths, "csv"), store.registry(), store
+    errors = evaluate.evaluate_stored_split(*arguments)
+    assert records(errors, "lot_no", "absolute_error") == [("L1", 3.0)]
+    for options, error in [
+        ({"split": "train"}, LookupError),
+        ({"split": "validation"}, FileNotFoundError),
+        ({"experiment_id": "other"}, NoModelError),
+    ]:
+        with pytest.raises(error):
+            evaluate.evaluate_stored_split(*arguments, **options)
+    chart = store.read_report("actual_vs_predicted")
+    assert records(chart, "position", "actual_defect_rate", "predicted_defect_rate") == [(1, 13, 10)]
+
+
 def test_r2_is_null_where_all_rates_are_equal(spark):
     lots = toy.corner_lots(spark).selectExpr("* EXCEPT (defect_rate)", "0.1D AS defect_rate")
     assert scoring.regression_metrics(scoring.lot_errors(lots, [toy.TWO_BY_TWO])).first().r2 is None
