@@ -169,7 +169,7 @@ class _Searcher:
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text", "answer")))).first()[0]
+    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
     n_blocks = ceil((size or 0) / rules.block_bytes)
     searches = []
     for block in range(n_blocks):

@@ -44,10 +44,10 @@ class Pass:
             fed += weights["gate_bias"]
             recalled = weights["recurrent"] @ state
             gates = sigmoid(fed[:, :-width] + recalled[:, :-width])
-            update, reset = gates[:, :width], gates[:, width:]
-            candidate = np.tanh(fed[:, -width:] + reset * recalled[:, -width:])
+            update, reset, recalled = gates[:, :width], gates[:, width:], recalled[:, -width:]
+            candidate = np.tanh(fed[:, -width:] + reset * recalled)
             if training:
-                self._steps.append((both_ends, state, update, reset, candidate, recalled[:, -width:]))
+                self._steps.append((both_ends, state, update, reset, candidate, recalled))
             state = candidate + update * (state - candidate)
             states[step, 0], states[-1 - step, 1] = state
         self._states = states.reshape(n_steps, 2 * width, n_windows)

@@ -159,7 +159,7 @@ def train(words: Words, toxic: np.ndarray, params: ToxicityParams) -> ToxicityMo
     for step in range(params.steps):
         leanings.write_to(model, without_fold=step % n_folds)
         classes = (np.flatnonzero(one & (folds == step % n_folds)) for one in (toxic, ~toxic))
-        texts = np.concatenate([*map(rng.choice, classes, (params.batch_toxic, params.batch_clean))])
+        texts = np.hstack([*map(rng.choice, classes, (params.batch_toxic, params.batch_clean))])
         features, numbers = _features_of(windows, _worst_windows(model, windows, texts), params)
         vectors = model.embed(features)
         forward = gru.Pass(weights, vectors[numbers], training=True)
@@ -192,7 +192,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, params: ToxicityParams)
     labelled = labelled.select("toxic", "text", F.xxhash64("toxic", "text").alias("order"))
     labelled = materialize(labelled.distinct().withColumn("size", F.octet_length("text")))
     # The window sees the sizes of the drawn documents only, and none of their texts.
-    before = F.sum("size").over(Window.partitionBy("toxic").orderBy("size", "order")) - F.col("size")
+    shortest_first = Window.partitionBy("toxic").orderBy("size", "order")
+    before = F.sum("size").over(shortest_first) - F.col("size")
     used = labelled.select("order", before.alias("before")).where(f"before < {params.max_bytes}")
     return labelled.join(F.broadcast(used), "order", "left_semi")
 

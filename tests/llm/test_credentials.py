@@ -53,8 +53,9 @@ def linked_by_all_pairs(text, reach):
 
 
 def test_the_interval_join_equals_trying_all_pairs(spark):
-    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:23], RANDOM, "TOKEN: ", "token", 'api_key"="', "pwd=1234"]
-    pieces += ["user: ann", "https://db.test/x", "host=db.test", "😀é", "\n\n", "\n[next]\n", "." * 20]
+    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:23], RANDOM, "TOKEN: ", "token", 'api_key"="']
+    pieces += ["pwd=1234", "user: ann", "https://db.test/x", "host=db.test"]
+    pieces += ["😀é", "\n\n", "\n[next]\n", "." * 20]
     rng = random.Random(1)
     rows = [(i, rng.choice(["", " "]).join(rng.choices(pieces, k=i % 25))) for i in range(300)]
     found = scan_secrets(documents(spark, rows + ODD_ROWS, "secrets"), reach=25)

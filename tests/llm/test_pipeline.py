@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from hearthline.llm import queries
-from hearthline.operators.distribution import small_table
 from hearthline.session import materialize
 from hearthline.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -31,7 +30,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tiny):
         *ODD_ROWS,
     ]
     docs = documents(spark, rows, "kept", "fingerprint", "leaks", "secrets", "rate").selectExpr(
-        "*", "string(NULL) AS lang", "if(doc_id > 1, 'a', NULL) AS source", "bigint(NULL) AS n_chars"
+        "*", "string(NULL) lang", "if(doc_id > 1, 'a', NULL) source", "bigint(NULL) n_chars"
     )
     *filtered, mixed = stage_results(spark, docs, tiny)
     assert all(result.dtypes == docs.dtypes for result in filtered)

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -60,14 +61,14 @@ def test_factors_are_the_longest_earlier_matches(data):
     assert longest_previous_factors(prefixes, np.arange(len(rows))).tolist() == expected
 
 
-_LOOPS = st.lists(st.builds(lambda unit, n: unit * n, st.text("abc", max_size=9), st.integers(1, 40)))
+_LOOPS = st.lists(st.builds(mul, st.text("abc", max_size=9), st.integers(1, 40)))
 
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(_LOOPS.map("".join), max_size=3), st.sampled_from([8, 20, 50, 100]))
 def test_runs_cover_every_suffix_and_matching_suffixes_have_a_shared_anchor(texts, length):
     runs = list(zip(*anchored_runs(Texts.of(pa.array(texts, pa.string())), length, 128)))
-    suffixes = [(text, start + i, anchor) for text, start, size, anchor in runs for i in range(size)]
+    suffixes = [(text, at + i, anchor) for text, at, size, anchor in runs for i in range(size)]
     assert [suffix[:2] for suffix in suffixes] == [
         (number, at) for number, text in enumerate(texts) for at in range(len(text) - length + 1)
     ]
