@@ -137,7 +137,7 @@ class LotLayout:
         }
         displaced = {"lot_no", TARGET}.intersection(lots.columns) - set(roles)
         if clashes := displaced - set(self.excluded):
-            raise ValueError(f"exclude or rename {', '.join(sorted(clashes))}: the name is reserved")
+            raise ValueError(f"exclude or rename the reserved {', '.join(sorted(clashes))}")
         kept = (name for name in lots.columns if name not in displaced)
         return lots.selectExpr(*(roles.get(name, quoted(name)) for name in kept))
 

@@ -77,7 +77,7 @@ def driver_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_setting_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The range of each setting that lowers the predicted rate most, beside held-out lots' rates."""
+    """The range of each setting that lowers the predicted rate most, beside held-out rates."""
     registry = ModelRegistry.from_tables(spark, data_dir)
     bands = explain.best_bands(archive(spark, data_dir), registry, fresh_store(spark))
     return bands.drop(*REPORT_KEYS)

@@ -81,7 +81,8 @@ def test_a_long_file_is_typed_by_several_tasks_even_when_the_input_is_large(
         found = records(readings.selectExpr("file_id", "line_no", "run_id", "spark_partition_id()"))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert [row[:3] for row in found] == [(1, 2, 7), (2, 2, 8), *((10, n, n) for n in range(2, 300))]
+    long_file = [(10, n, n) for n in range(2, 300)]
+    assert [row[:3] for row in found] == [(1, 2, 7), (2, 2, 8), *long_file]
     assert len({row[3] for row in found[2:]}) > 1
 
 

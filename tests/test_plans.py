@@ -68,7 +68,8 @@ def test_a_callers_filter_reaches_the_scan_below_the_model(spark, tiny, capsys):
 
 
 def test_pair_strengths_are_summed_in_the_task_and_not_exploded(spark, tiny, capsys):
-    assert count_of("Generate", plan_of(explanations.interaction_strength(spark, tiny), capsys)) == 0
+    plan = plan_of(explanations.interaction_strength(spark, tiny), capsys)
+    assert count_of("Generate", plan) == 0
 
 
 def test_reading_a_table_leaves_the_session_alone(spark, tiny):

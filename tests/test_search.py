@@ -214,9 +214,10 @@ def test_resuming_the_librarys_own_search_repeats_no_candidate(spark, store, tmp
     options = SearchOptions(settings=["a", "b"], n_trials=5)
     begun = record_trials(lots, store.registry(), store, options=options)
     columns = ("lot_no", "trial_no", "a", "b", "localtimestamp() AS loaded_at")
-    begun.selectExpr("monotonically_increasing_id() trial_id", *columns).write.parquet(f"{tmp_path}/t")
-    assert set(records(resume_search(f"{tmp_path}/t", lots, toy.TWO_BY_TWO, "ab"), "n_new")) == {(55,)}
-    log = spark.read.parquet(f"{tmp_path}/t")
+    path = f"{tmp_path}/log"
+    begun.selectExpr("monotonically_increasing_id() AS trial_id", *columns).write.parquet(path)
+    assert set(records(resume_search(path, lots, toy.TWO_BY_TWO, "ab"), "n_new")) == {(55,)}
+    log = spark.read.parquet(path)
     assert len(set(records(log, "a", "b"))) == len(set(records(log, "lot_no", "trial_no"))) == 240
 
 

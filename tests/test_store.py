@@ -172,7 +172,7 @@ def test_a_split_is_evaluated_from_a_file_of_its_own(spark, tmp_path):
         with pytest.raises(error):
             evaluate.evaluate_stored_split(*arguments, **options)
     chart = store.read_report("actual_vs_predicted")
-    assert records(chart, "position", "actual_defect_rate", "predicted_defect_rate") == [(1, 13, 10)]
+    assert records(chart, "position", "lot_no", "predicted_defect_rate") == [(1, "L1", 10)]
 
 
 def test_r2_is_null_where_all_rates_are_equal(spark):
