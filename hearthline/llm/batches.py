@@ -141,12 +141,14 @@ def sum_over_rows(
                 sums[number] = sums.get(number, 0) + block
         return sums
 
+    result = np.zeros(shape)
+    n_blocks = -(-result.size // _SUM_BLOCK)
     summed = (
         frame.mapInArrow(task_sum, schema)
         .repartition("block")
+        .coalesce(min(n_blocks, frame.sparkSession.sparkContext.defaultParallelism))
         .mapInArrow(lambda batches: iter([as_batch(block_sums(batches))]), schema)
     )
-    result = np.zeros(shape)
     for number, block in block_sums(summed.toArrow().to_batches()).items():
         result.ravel()[number * _SUM_BLOCK :][: len(block)] = block
     return result

@@ -26,27 +26,36 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[attached], nodes[root[attached]]
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, task_edges: int = 500_000) -> DataFrame:
     """Each ``node`` with the least node that it reaches, its ``root``. Roots have no row.
 
     ``edges`` holds ``node`` and a smaller ``parent``. A pass points every edge past its parent and
-    then contracts, batch by batch, whatever has come together, until only stars are left. Edges
-    are grouped by their greater end, so the many edges into one root never meet in a task; they
-    only look it up, in a join of two stored tables that Spark splits where it is skewed.
+    then contracts, batch by batch, whatever has come together, until only stars are left or at
+    most ``task_edges`` edges, which one contraction finishes. Edges are grouped by their greater
+    end, so the many edges into one root never meet in a task; they only look it up, in a join of
+    two stored tables that Spark splits where it is skewed.
     """
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, "node"):
-            stars = spanning_stars(batch["node"].to_numpy(), batch["parent"].to_numpy())
-            yield pa.record_batch(list(stars), ["node", "parent"])
-
-    while True:
-        edges = materialize(
-            edges.repartition("node").sortWithinPartitions("node").mapInArrow(contract, EDGES)
-        )
-        forked = (F.min("parent") < F.max("parent")).alias("forked")
+    while (edges := materialize(edges)).count() > task_edges:
+        forked = (F.count("parent") > 1).alias("forked")
         nodes = materialize(edges.groupBy("node").agg(F.min("parent").alias("root"), forked))
         above = edges.join(nodes.select(F.col("node").alias("parent"), "root"), "parent", "left")
         if nodes.where("forked").isEmpty() and above.where("root IS NOT NULL").isEmpty():
             return nodes.select("node", "root")
-        edges = above.select("node", F.coalesce("root", "parent").alias("parent"))
+        edges = (
+            above.select("node", F.coalesce("root", "parent").alias("parent"))
+            .repartition("node")
+            .sortWithinPartitions("node")
+            .mapInArrow(lambda batches: map(_contracted, whole_groups(batches, "node")), EDGES)
+        )
+    stars = edges.coalesce(1).mapInArrow(_contracted_at_once, EDGES)
+    return materialize(stars.toDF("node", "root"))
+
+
+def _contracted(edges: pa.RecordBatch) -> pa.RecordBatch:
+    stars = spanning_stars(edges["node"].to_numpy(), edges["parent"].to_numpy())
+    return pa.record_batch(list(stars), ["node", "parent"])
+
+
+def _contracted_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if gathered := list(batches):
+        yield _contracted(pa.concat_batches(gathered))
