@@ -1,6 +1,6 @@
-"""Conversations as token ids with a loss mask, aligned by character offsets.
+"""Conversations as token ids with a loss mask, aligned by byte offsets.
 
-A conversation is rendered and encoded whole, exactly as a model will meet it. The tokenizer's
+A conversation is rendered and encoded whole, exactly as a model will meet it. The tokens'
 offsets and the turns' spans are both sorted, so binary search finds the tokens of each turn.
 
 A turn reads ``<|turn|>role<|text|>text<|end|>``. The marks are special tokens, so no token
@@ -8,6 +8,7 @@ straddles the edge of a text. Within roles and texts a backslash is doubled and
 with a backslash between its two characters, so no text can forge a mark.
 """
 
+import base64
 import os
 import re
 from collections.abc import Callable, Sequence
@@ -15,16 +16,20 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from tokenizers import Tokenizer
 
-from hearthline.llm.batches import share
+from hearthline.llm.batches import bounds_of, share
 from hearthline.llm.expressions import with_fields
 
 TURN, TEXT, END = MARKS = ("<|turn|>", "<|text|>", "<|end|>")
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
+# How byte-level BPE cuts text into words. The bound keeps a huge blank off the matcher's stack.
+WORD_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+)
 
 _ONE_TURN = re.compile("(.*?)".join(map(re.escape, MARKS)), re.DOTALL)
 _ESCAPED = re.compile(r"\\([\\|])")
@@ -39,6 +44,30 @@ _READ_BACK = pa.struct(
 )
 
 
+class ChatTokenizer:
+    """A byte-level BPE from a ``tiktoken`` rank file, with the marks as the ids after its own."""
+
+    def __init__(self, file: str | None = None):
+        path = Path(file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+        lines = map(bytes.split, path.read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        marks = {mark: number for number, mark in enumerate(MARKS, max(ranks.values()) + 1)}
+        self._bpe = tiktoken.Encoding(
+            path.name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=marks
+        )
+        self._sizes = np.zeros(self._bpe.n_vocab, np.int32)
+        self._sizes[list((ranks | marks).values())] = list(map(len, ranks | marks))
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids, and the byte at which each token starts and ends."""
+        ids = self._bpe.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        bounds = bounds_of(self._sizes[ids])
+        return ids, np.column_stack([bounds[:-1], bounds[1:]])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._bpe.decode(ids.tolist(), errors="strict")
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_file: str | None = None,
@@ -48,8 +77,7 @@ def format_conversations(
     """Per ``conv_id``: the ``formatted`` text, its ``input_ids`` and their ``loss_mask``.
 
     The mask covers the texts of ``loss_roles``, and with ``loss_on_end`` the mark after each.
-    ``tokenizer_file`` is a ``tokenizers`` JSON file, by default one in ``TOKENIZER_DIR``; the
-    marks get the ids after its own.
+    ``tokenizer_file`` is that of a ``ChatTokenizer``, by default one in ``TOKENIZER_DIR``.
 
     Only ``conv_id``, ``turn``, ``role`` and ``text`` are read. Rows go by turn, null turns last,
     ties by role and text, and a repeated row is a repeated turn. A null role or text is empty, and
@@ -57,13 +85,13 @@ def format_conversations(
     the result, and must fit in a task. No rows give no rows.
     """
 
-    def encode(tokenizer: Tokenizer, conversation: list[dict]) -> dict:
-        formatted, spans = render([(turn["role"], turn["text"]) for turn in conversation])
-        spans = spans[[turn["role"] in loss_roles for turn in conversation]]
+    def encode(tokenizer: ChatTokenizer, conversation: pa.ListScalar) -> dict:
+        spoken = [(turn["role"], turn["text"]) for turn in conversation.as_py()]
+        formatted, spans = render(spoken)
+        spans = spans[[role in loss_roles for role, _ in spoken]]
         spans[:, 1] += len(END) * loss_on_end
-        encoding = tokenizer.encode(formatted, add_special_tokens=False)
-        mask = tokens_within(np.array(encoding.offsets), spans)
-        return {"formatted": formatted, "input_ids": encoding.ids, "loss_mask": mask}
+        ids, tokens = tokenizer.encode(formatted)
+        return {"formatted": formatted, "input_ids": ids, "loss_mask": tokens_within(tokens, spans)}
 
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
@@ -73,16 +101,12 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Add what the token ids and the mask alone say: the ``turns`` and the ``loss_text``.
-
-    With a lossless tokenizer these equal the input of ``format_conversations``.
-    """
+    """Add what the token ids and the mask alone say: the ``turns`` and the ``loss_text``."""
 
-    def decode(tokenizer: Tokenizer, row: dict) -> dict:
-        ids = row["input_ids"]
-        masked = [token for token, counts in zip(ids, row["loss_mask"]) if counts]
-        whole, loss = (tokenizer.decode(some, skip_special_tokens=False) for some in (ids, masked))
-        return {"turns": parse(whole), "loss_text": unescape(loss)}
+    def decode(tokenizer: ChatTokenizer, row: pa.StructScalar) -> dict:
+        ids, mask = (values.values.to_numpy(zero_copy_only=False) for values in row.values())
+        whole, masked = tokenizer.decode(ids), tokenizer.decode(ids[mask])
+        return {"turns": parse(whole), "loss_text": unescape(masked)}
 
     decoded = _with_tokenizer(formatted, tokenizer_file, decode, _READ_BACK)
     return with_fields(formatted, decoded(F.struct("input_ids", "loss_mask")))
@@ -97,11 +121,11 @@ def unescape(text: str) -> str:
 
 
 def render(turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
-    """The text of a conversation of (role, text), and where each turn's text starts and ends."""
+    """The text of a conversation of (role, text), and the byte span of each turn's text."""
     pieces = [
         piece for role, text in turns for piece in (TURN + escape(role) + TEXT, escape(text), END)
     ]
-    ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)
+    ends = np.cumsum([len(piece.encode()) for piece in pieces], dtype=np.int64)
     return "".join(pieces), ends.reshape(-1, 3)[:, :2]
 
 
@@ -122,17 +146,10 @@ def tokens_within(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
 def _with_tokenizer(
     frame: DataFrame, file: str | None, convert: Callable, result: pa.DataType
 ) -> Callable[[Column | str], Column]:
-    """A column function that calls ``convert(tokenizer, value)``. Only the caller needs the file."""
-    path = Path(file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.add_special_tokens(list(MARKS))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor may trim the offsets of tokens that begin with white space.
-    tokenizer.post_processor = None
-    shared = share(frame.sparkSession, tokenizer)
+    """A column function that calls ``convert(tokenizer, value)``. Executors need no file."""
+    shared = share(frame.sparkSession, ChatTokenizer(file))
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([convert(shared(), v.as_py())], result) for v in batch])
+        return pa.concat_arrays([pa.array([convert(shared(), value)], result) for value in batch])
 
     return F.arrow_udf(on_batch, from_arrow_type(result))

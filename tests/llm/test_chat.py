@@ -10,7 +10,7 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import records
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = [*chat.MARKS, "<|endoftext|>", "\\", "<", "|", ">", "<\\|", "\n", " ", "😀", "é", "\0", "a"]
+HOSTILE = [*chat.MARKS, "<|endoftext|>", "<\\|", *"\\<|>\n 😀é\0a"]
 
 _TEXTS = st.lists(st.sampled_from(HOSTILE), max_size=8).map("".join)
 
@@ -20,7 +20,8 @@ _TEXTS = st.lists(st.sampled_from(HOSTILE), max_size=8).map("".join)
 def test_no_text_can_forge_a_turn(turns):
     formatted, spans = chat.render(turns)
     assert chat.parse(formatted) == turns and formatted.count("<|") == 3 * len(turns)
-    assert [chat.unescape(formatted[a:b]) for a, b in spans] == [text for _, text in turns]
+    written = [formatted.encode()[start:end].decode() for start, end in spans]
+    assert list(map(chat.unescape, written)) == [text for _, text in turns]
 
 
 @settings(deadline=None)
@@ -33,18 +34,18 @@ def test_binary_search_equals_comparing_every_token_with_every_span(cuts, ends):
 
 
 def test_tokens_read_back_as_the_turns_and_the_mask_as_the_answers(spark):
-    hostile, long = "".join(HOSTILE), prose(1, 30_000)
+    hostile, long = "".join(HOSTILE), " " * 1_200_000 + prose(1, 30_000)
     conversations = {
         None: [(0, "assistant", "no id")],
-        1: [(0, "user", hostile), (1, "assistant", f"\n {hostile} .\\"), (2, "assistant", "|x\n\n")],
+        1: [(0, "user", hostile), (1, "assistant", f"\n {hostile} .\\"), (2, "assistant", "|x\n")],
         2: [(0, None, "a"), (1, "assistant", None), (1, "user", "b"), (None, "assistant", "last")],
         3: [(5, "assistant", "twice"), (5, "assistant", "twice"), (10, "assistant", long)],
         4: [(0, "<|text|>assistant", "not under the mask")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     table = with_clashes(small_table(spark, rows[::-1], TURNS), "turns", "formatted")
-    found = records(chat.read_back(chat.format_conversations(table)), "conv_id", "turns", "loss_text")
-    assert found == [
+    found = chat.read_back(chat.format_conversations(table))
+    assert records(found, "conv_id", "turns", "loss_text") == [
         (
             conv_id,
             [(role or "", text or "") for _, role, text in turns],
