@@ -67,14 +67,17 @@ def tokens(page: str) -> Iterator[str | Block | None]:
     opened: list[str] = []
     pending, at = _PendingBlock(), 0
 
-    def close_down_to(depth: int) -> Iterator[None]:
-        yield from [None] * (min(len(opened), MAX_DEPTH) - depth)
+    def close_down_to(depth: int) -> list[None]:
+        ends = [None] * len(opened[depth:MAX_DEPTH])
         del opened[depth:]
+        return ends
 
     for markup in _MARKUP.finditer(page):
-        pending.add(page[at : markup.start()])
-        at = markup.end()
-        is_end, tag, attributes = markup.group("end", "tag", "attributes")
+        start, end = markup.span()
+        if start > at:
+            pending.add(page[at:start])
+        at = end
+        _, is_end, tag, attributes = markup.groups()
         if tag is None:
             continue
         tag = tag.lower()
@@ -83,17 +86,19 @@ def tokens(page: str) -> Iterator[str | Block | None]:
         elif tag in _INLINE_TAGS:
             pending.inline_tag(tag, bool(is_end), attributes)
         else:
-            yield from pending.flush()
+            if block := pending.flush():
+                yield block
             if is_end and tag in (nearest := opened[: -MAX_DEPTH - 1 : -1]):
                 yield from close_down_to(len(opened) - 1 - nearest.index(tag))
             elif not is_end and tag not in _BOUNDARY_TAGS and not attributes.endswith("/"):
-                while opened and opened[-1] in ("p", *_IMPLIED_ENDS.get(tag, ())):
+                while opened and (opened[-1] == "p" or opened[-1] in _IMPLIED_ENDS.get(tag, ())):
                     yield from close_down_to(len(opened) - 1)
                 opened.append(tag)
                 if len(opened) <= MAX_DEPTH:
                     yield _label(tag, attributes, in_article="article" in opened)
     pending.add(page[at:])
-    yield from pending.flush()
+    if block := pending.flush():
+        yield block
     yield from close_down_to(0)
 
 
@@ -120,11 +125,13 @@ class _PendingBlock:
         elif not self._muted and not is_end and tag in ("span", "button", "label"):
             self._muted = [tag] if _label(tag, attributes, True).endswith(FURNITURE_MARK) else []
 
-    def flush(self) -> list[Block]:
-        text = " ".join("".join(self._pieces).split())
-        blocks = [Block(text, min(self._link_chars, len(text)))] if text else []
-        self.__init__()
-        return blocks
+    def flush(self) -> Block | None:
+        text, link_chars = "".join(self._pieces).strip(), self._link_chars
+        self._pieces, self._link_chars, self._in_link, self._muted = [], 0, False, []
+        # The space is the only printable white space, so most blocks need no splitting.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
+        return Block(text, min(link_chars, len(text))) if text else None
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:

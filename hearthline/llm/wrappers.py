@@ -17,6 +17,7 @@ SLOT = "#text"
 # Labels a group whose members may come in any order and number.
 _ANY_ORDER = "(*)"
 _MAX_SQUARE = 4
+_MIN_LIKENESS = 0.6
 _MAX_SEQUENCE = 32
 
 
@@ -86,8 +87,9 @@ def page_wrapper(page: str) -> tuple[Node, list[str]]:
     path, texts = [Node("page")], []
     for token in tokens(page):
         if isinstance(token, Block):
-            sizes = {"chars": len(token.text), "link_chars": token.link_chars}
-            slot = Node(SLOT, constants={checksum(token.text)}, blocks=[len(texts)], **sizes)
+            slot = Node(SLOT, chars=len(token.text), link_chars=token.link_chars)
+            slot.constants.add(checksum(token.text))
+            slot.blocks.append(len(texts))
             _append(path[-1].children, slot)
             texts.append(token.text)
         elif token is not None:
@@ -113,11 +115,14 @@ def generalise(wrapper: Node, other: Node, same_page: bool = False) -> Node:
     wrapper.repeated |= other.repeated
 
     ours, theirs = wrapper.children, other.children
-    if _labels(ours) != _labels(theirs):
-        if _ANY_ORDER in _labels(ours + theirs):
-            ours, theirs = [_in_any_order(wrapper)], [_in_any_order(other)]
-        else:
-            ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
+    if wrapper.label == SLOT or _labels(ours) == _labels(theirs):
+        for left, right in zip(ours, theirs):
+            generalise(left, right, same_page)
+        return wrapper
+    if _ANY_ORDER in _labels(ours + theirs):
+        ours, theirs = [_in_any_order(wrapper)], [_in_any_order(other)]
+    else:
+        ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
     wrapper.children = []
     for left, right in _aligned(ours, theirs, by_label=wrapper.label == _ANY_ORDER):
         node = generalise(left, right, same_page) if left and right else left or right
@@ -147,25 +152,34 @@ def _likeness(left: Node, right: Node) -> float:
     """0 for different labels, else the overlap of the labels below the two nodes."""
     if left.label != right.label:
         return 0.0
+    if _same_shape(left, right):
+        return 1.0
     ours, theirs = set(_labels(left.walk())), set(_labels(right.walk()))
     return len(ours & theirs) / len(ours | theirs)
 
 
+def _same_shape(left: Node, right: Node) -> bool:
+    return (
+        left.label == right.label
+        and len(left.children) == len(right.children)
+        and all(map(_same_shape, left.children, right.children))
+    )
+
+
 def _group(members: list[Node]) -> Node:
     return Node(f"({' '.join(_labels(members))})", members, pages=members[0].pages)
 
 
 def _append(siblings: list[Node], node: Node) -> None:
     """Add a node of the same page. If it completes a repeat of what came before, fold the two."""
-
-    def alike(first: list[Node], second: list[Node]) -> bool:
-        return _labels(first) == _labels(second) and min(map(_likeness, first, second)) > 0.6
-
     siblings.append(node)
-    for size in range(1, min(_MAX_SQUARE, len(siblings) - 1) + 1):
-        square, before = siblings[-size:], siblings[-size - 1]
+    for size in range(1, min(_MAX_SQUARE + 1, len(siblings))):
+        before = siblings[-size - 1]
+        if before.label != node.label and not before.is_group:
+            continue
+        square = siblings[-size:]
         first = before.children if before.is_group else siblings[-2 * size : -size]
-        if alike(first, square):
+        if len(first) == size and min(map(_likeness, first, square)) > _MIN_LIKENESS:
             for kept, again in zip(first, square):
                 generalise(kept, again, same_page=True)
             del siblings[-size:]
