@@ -25,8 +25,8 @@ _HOSTS_AT_ONCE = 256
 _MIN_TEMPLATE_PAGES = 3
 _MIN_CHANGING = 0.1
 _MAIN_TAGS = ("article", "main")
-_MAIN_TAG_BONUS = 4
-_PROSE_TAGS = ("p", "h1", "h2", "h3", "blockquote", "pre")
+_MAIN_BONUS = 4
+_PROSE_TAGS = ("p", "blockquote", "pre")
 
 
 def infer_wrappers(pages: DataFrame, max_nodes: int = 2000, host_splits: int = 32) -> DataFrame:
@@ -111,23 +111,40 @@ def main_text(html: str, wrapper: Node | None = None) -> str:
 
 
 def _content_blocks(page: Node, prose: dict[Node, float]) -> list[int]:
-    """Go down to the element that holds the prose, and take the texts of its content slots."""
+    """Go down through the layout to the prose, and take the texts of its content slots."""
     weight = _weights(page, prose)
-    region = page
-    while weight[region] and tag_of(region.label) != "article":
-        members = [node for node in region.members() if weight[node]]
+
+    def whole(node: Node) -> list[int]:
+        return node.blocks + [block for n in node.children if weight[n] for block in whole(n)]
+
+    def narrowed(node: Node) -> list[int]:
+        members = [member for member in node.members() if weight[member]]
+        if not members or tag_of(node.label) == "article":
+            return whole(node)
         heaviest = max(members, key=weight.get)
-        has_prose = any(tag_of(node.label) in _PROSE_TAGS for node in members)
-        is_part = heaviest.repeated or tag_of(heaviest.label) in (SLOT, *_PROSE_TAGS)
-        if 3 * weight[heaviest] < 2 * weight[region]:
-            break
-        if tag_of(heaviest.label) not in _MAIN_TAGS and (is_part or has_prose and region != page):
-            break
-        region = heaviest
-    nodes = [region]
-    for node in nodes:
-        nodes.extend(child for child in node.children if weight[child])
-    return sorted(block for node in nodes for block in node.blocks)
+        if not _is_main(heaviest):
+            # Paragraphs stand directly in an article, but stray ones also at the top of a page.
+            telling = [heaviest] if node is page else members
+            if heaviest.label == SLOT or any(tag_of(m.label) in _PROSE_TAGS for m in telling):
+                return whole(node)
+        peers = [
+            member
+            for member in members
+            if member.label == heaviest.label or 2 * weight[member] > weight[heaviest]
+        ]
+        before = members[: members.index(peers[0])][-1:]
+        headlines = [n for other in before for n in other.walk() if tag_of(n.label) == "h1"]
+        parts = [*map(narrowed, peers), *map(whole, () if _is_main(heaviest) else headlines)]
+        return [block for part in parts for block in part]
+
+    return sorted(narrowed(page))
+
+
+def _is_main(node: Node) -> bool:
+    """Whether the markup says so, or a headline and paragraphs stand side by side in it."""
+    if tag_of(node.label) in _MAIN_TAGS:
+        return True
+    return len(node.children) > 1 and {"h1", "p"} <= {tag_of(m.label) for m in node.members()}
 
 
 def _weights(page: Node, prose: dict[Node, float]) -> dict[Node, float]:
@@ -146,8 +163,8 @@ def _weights(page: Node, prose: dict[Node, float]) -> dict[Node, float]:
         weight[node] = sum(map(weight.get, node.children)) if node.children else total[node]
         if node.label.endswith(FURNITURE_MARK) and not frames_the_article(node):
             weight[node] = 0.0
-        elif tag_of(node.label) in _MAIN_TAGS:
-            weight[node] *= _MAIN_TAG_BONUS
+        elif weight[node] and _is_main(node):
+            weight[node] *= _MAIN_BONUS
     return weight
 
 

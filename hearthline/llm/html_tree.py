@@ -3,6 +3,7 @@
 import html
 import re
 from collections.abc import Iterator
+from string import digits
 from typing import NamedTuple
 
 # Ends the label of an element whose own markup says that it is not content.
@@ -21,10 +22,11 @@ _FURNITURE_TAGS = frozenset(
 )
 # Words in a class, id or role that name page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline "
+    "comment comments complementary consent contentinfo cookie cookies copyright disclaimer foot "
+    "footer login masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies reply share side sidebar signup social sponsor sponsored subscribe "
+    "teaser toolbar topbar widget".split()
 )
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -48,6 +50,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LETTERS = re.compile("[a-z]+")
+_CHANGING = re.compile("[0-9]{3,}|[^a-z0-9-]")
 
 
 class Block(NamedTuple):
@@ -135,13 +138,14 @@ class _PendingBlock:
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag with the letters of its first class or its id, which stay alike from page to page."""
+    """The tag with its first two class names or ids, less the numbers that change with the page."""
     words, name, hidden = {tag}, "", False
     if attributes:
         values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+        values["id"] = values.get("id", "").rstrip(digits)
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
         words.update(_LETTERS.findall(" ".join(names)))
-        name = "." + "-".join(_LETTERS.findall(names[0])) if names else ""
+        name = "".join(f".{_CHANGING.sub('', name)}" for name in names[:2])
         hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
     page_header = "header" in words and not in_article

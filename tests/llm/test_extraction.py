@@ -26,6 +26,9 @@ SITES = {
     "plain divs": """<div class=x1><a href=/a>{other}</a> | <a href=/b>More</a></div>
         <div class=box><div class=body>{article}<p>Share this page with a friend.</p></div>
         <div class=rest><p>{fixed}</p></div></div><script>var end = "</div>";</script>""",
+    "meaningless names": """<div class=k1><p>{other}</p></div><div class=k2>{article}</div>
+        <div class=k3><div id=c1><b>Ann</b><p>{other}</p></div><div id=c2><b>Bo</b><p>{other}</p>
+        </div></div><div class=k4><p>{fixed}</p></div><p>{other}</p>""",
     "table in a form": """<form><table><tr><td class=left><ul><li><a href=/a>{other}</a>
         <li><a href=/b>{other}</a></ul><td class=middle>{article}<tr><td>{fixed}</table></form>""",
 }
@@ -78,9 +81,10 @@ def test_a_wrapper_accepts_every_page_it_was_inferred_from(pages):
         ("<p>one <span hidden>x<span>y</span>z</span>two</p></div><p>three", "one two\n\nthree"),
         ("<title>t</title><style>p{}</style>bare text<script>never closed", "bare text"),
         ("<div>" * 5_000 + "deep", "deep"),
+        ("<div><h1>Head</h1></div><div class=t><p>The long text.</div>", "Head\n\nThe long text."),
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
     ],
-    ids=["references", "hidden", "bare", "deep", "furniture only"],
+    ids=["references", "hidden", "bare", "deep", "headline apart", "furniture only"],
 )
 def test_untidy_markup(page, text):
     assert main_text(page) == text
