@@ -152,4 +152,5 @@ def _with_tokenizer(
     def on_batch(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([convert(shared(), value)], result) for value in batch])
 
-    return F.arrow_udf(on_batch, from_arrow_type(result))
+    # Marked so that the optimizer does not copy the call into each use of one of its fields.
+    return F.arrow_udf(on_batch, from_arrow_type(result)).asNondeterministic()

@@ -61,3 +61,8 @@ def test_the_end_mark_can_be_trained_on(spark):
     found = chat.read_back(chat.format_conversations(table, loss_on_end=True)).first()
     assert found.formatted == "<|turn|>user<|text|>hi<|end|><|turn|>assistant<|text|>hello<|end|>"
     assert found.loss_text == "hello<|end|>"
+
+
+def test_a_conversation_is_encoded_once(spark, capsys):
+    chat.format_conversations(small_table(spark, [(1, 0, "user", "hi")], TURNS)).explain()
+    assert capsys.readouterr().out.count("on_batch(") == 1
