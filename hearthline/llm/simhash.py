@@ -61,11 +61,12 @@ def drop_near_duplicates(
     row_hash = F.xxhash64("text", F.isnull("text"), others).alias("row_hash")
     members = _members(docs, shingle_words, max_distance, row_hash)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash")).alias("first")
-    name = spare_name(docs, "identity")
-    keepers = members.groupBy("root").agg(first)
-    keepers = materialize(keepers.select(F.struct("first.doc_id", "first.row_hash").alias(name)))
-    kept = docs.withColumn(name, F.struct("doc_id", row_hash)).join(keepers, name, "left_semi")
-    return kept.dropDuplicates([name]).drop(name)
+    keepers = members.groupBy("root").agg(first).select("first.*")
+    # On plain keys without nulls, the join's shuffle of the texts also serves to drop the repeats.
+    keys, some_id = [spare_name(docs, "id"), spare_name(docs, "hash")], F.zeroifnull("doc_id")
+    keepers = materialize(keepers.select(some_id, "row_hash").toDF(*keys))
+    kept = docs.withColumns(dict(zip(keys, (some_id, row_hash)))).join(keepers, keys, "left_semi")
+    return kept.dropDuplicates(keys).drop(*keys)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:

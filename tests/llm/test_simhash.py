@@ -76,7 +76,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    docs = documents(spark, ROWS, "identity", "row_hash", "first")
+    docs = documents(spark, ROWS, "id", "HASH", "row_hash", "first")
     kept = drop_near_duplicates(docs)
     names = [(name,) for name in {name for _, _, name in plain_groups(ROWS)}]
     # Two unrelated texts share the id 905.
@@ -84,6 +84,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
 
 
+def test_dropping_shuffles_the_texts_once(spark, tiny, capsys):
+    kept = drop_near_duplicates(read_table(spark, tiny, "documents").hint("merge"))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 2
+
+
 def test_no_rows_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
