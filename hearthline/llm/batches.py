@@ -11,10 +11,13 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.operators.distribution import scanned_bytes
+
 T = TypeVar("T")
 
 PIECE_BYTES = 1 << 20
 _SUM_BLOCK = 4096
+_BYTES_PER_ADDER = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -142,11 +145,12 @@ def sum_over_rows(
         return sums
 
     result = np.zeros(shape)
-    n_blocks = -(-result.size // _SUM_BLOCK)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_adders = min(-(-result.size // _SUM_BLOCK), cores + scanned_bytes(frame) // _BYTES_PER_ADDER)
     summed = (
         frame.mapInArrow(task_sum, schema)
         .repartition("block")
-        .coalesce(min(n_blocks, frame.sparkSession.sparkContext.defaultParallelism))
+        .coalesce(n_adders)
         .mapInArrow(lambda batches: iter([as_batch(block_sums(batches))]), schema)
     )
     for number, block in block_sums(summed.toArrow().to_batches()).items():
