@@ -8,7 +8,7 @@ size limit: they take seconds to compile and run no faster.
 Functions that take several models send the features over once and join the models' arrays.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,11 +58,6 @@ def prediction(model: Model) -> Column:
     return _array_column([model], Model.predict, lambda _: 1, exploded=False)[0]
 
 
-def predictions_by_round(*models: Model) -> Column:
-    """The prediction after each of a model's ``round_numbers()``."""
-    return _array_column(models, Model.predict_by_round, lambda model: len(model.round_numbers()))
-
-
 def variant_predictions(model: Model, variants: Sequence[Mapping[str, float]]) -> Column:
     """The row's own prediction, then one per variant: the row with some features overridden."""
     changed = {name for variant in variants for name in variant} & set(model.features)
@@ -107,22 +102,80 @@ def pair_magnitude_sums(rows: DataFrame, model: Model, pairs: Sequence[shapley.P
 
     Only pairs that share a tree path are computed, and no value of a single row leaves the task.
     """
-    sharing = set(shapley.path_pairs(model))
-    slots = [slot for slot, pair in enumerate(pairs) if pair in sharing]
-    computed = [pairs[slot] for slot in slots]
+    slots, computed = _sharing_a_path(model, pairs)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, n_rows = np.zeros(len(pairs)), 0
-        for vectors in _blocks((batch[0] for batch in batches), _BLOCK_VALUES // (len(slots) + 1)):
-            values = shapley.pair_values(model, computed, batch_of(model, vectors))
-            totals[slots] += np.abs(values).sum(axis=1)
-            n_rows += len(vectors)
-        if n_rows:
-            sums = {"n_rows": np.full(len(pairs), n_rows), "total": totals}
-            yield pa.record_batch({"slot": np.arange(len(pairs), dtype=np.int32)} | sums)
+    def sums_of(vectors: pa.Array) -> tuple[np.ndarray, ...]:
+        values = shapley.pair_values(model, computed, batch_of(model, vectors))
+        totals = np.zeros(len(pairs))
+        totals[slots] = np.abs(values).sum(axis=1)
+        return np.full(len(pairs), len(vectors)), totals
+
+    inputs = [feature_values(model, model.features)]
+    return _task_sums(rows, inputs, sums_of, len(slots), n_rows="bigint", total="double")
+
+
+def pair_side_sums(
+    rows: DataFrame,
+    model: Model,
+    pairs: Sequence[shapley.Pair],
+    middles: Mapping[str, float | None],
+    label: str,
+) -> DataFrame:
+    """Per task, pair and side of both ``middles``: the sums of the pair values and the labels.
+
+    ``slot`` is four times the pair's place, plus 2 if its first feature is above the middle and 1
+    if its second is. A row that misses either feature is on no side.
+    """
+    slots, computed = _sharing_a_path(model, pairs)
+    names, limits = list(middles), np.array(list(middles.values()), float)
+    first, second = (np.array([names.index(pair[at]) for pair in pairs], int) for at in (0, 1))
+
+    def sums_of(vectors: pa.Array, settings: pa.Array, labels: pa.Array) -> tuple[np.ndarray, ...]:
+        values, rates = _matrix(settings), labels.to_numpy(zero_copy_only=False)
+        sides = np.stack([(values <= limits).T, (values > limits).T], axis=1).astype(float)
+
+        def weighed(weights: np.ndarray | float) -> np.ndarray:
+            return np.tensordot(sides * weights, sides, (2, 2))[first, :, second].ravel()
+
+        phis = shapley.pair_values(model, computed, batch_of(model, vectors))
+        totals = np.zeros((len(pairs), 2, 2))
+        totals[slots] = (sides[first[slots]] * phis[:, None]) @ sides[second[slots]].swapaxes(1, 2)
+        counts = (weighed(chosen).astype(np.int64) for chosen in (1.0, ~np.isnan(rates)))
+        return *counts, totals.ravel(), weighed(np.nan_to_num(rates))
+
+    inputs = [feature_values(model, model.features), feature_values(model, names), present(label)]
+    columns = {"n_rows": "bigint", "n_labels": "bigint", "total": "double", "label_total": "double"}
+    return _task_sums(rows, inputs, sums_of, 4 * (len(slots) + len(names)), **columns)
 
-    vectors = rows.selectExpr(f"{feature_values(model, model.features)} AS vectors")
-    return vectors.mapInArrow(add_up, "slot int, n_rows bigint, total double")
+
+def round_error_sums(
+    rows: DataFrame, models: Sequence[Model], label: str, fitted: str
+) -> DataFrame:
+    """Per task and ``slot`` of the models' ``round_numbers()``: the sums of the squared errors.
+
+    Rows for which ``fitted`` holds go into ``n_fitted`` and ``fitted_total``, the others into
+    ``n_held_out`` and ``held_out_total``. Rows without a label are not measured.
+    """
+    inputs, batches_of = _joint_inputs(models)
+
+    def sums_of(vectors: pa.Array, labels: pa.Array, marks: pa.Array) -> Iterator[np.ndarray]:
+        predicted = np.vstack([*map(Model.predict_by_round, models, batches_of(vectors))])
+        squared = np.square(predicted - labels.to_numpy())
+        was_fitted = marks.to_numpy(zero_copy_only=False)
+        for chosen in (was_fitted, ~was_fitted):
+            yield from (np.full(len(squared), chosen.sum()), squared[:, chosen].sum(axis=1))
+
+    width = sum(len(model.round_numbers()) for model in models)
+    return _task_sums(
+        rows.where(f"{present(label)} IS NOT NULL AND {width} > 0"),
+        [inputs, present(label), fitted],
+        sums_of,
+        width,
+        n_fitted="bigint",
+        fitted_total="double",
+        n_held_out="bigint",
+        held_out_total="double",
+    )
 
 
 def searched_trials(
@@ -196,20 +249,66 @@ def _array_column(
     exploded: bool = True,
 ) -> Column:
     """A column of arrays, from a function that gives a model's width x rows matrix for a batch."""
-    inputs = list(dict.fromkeys(feature_value(m, name) for m in models for name in m.features))
-    slots = [{name: inputs.index(feature_value(m, name)) for name in m.features} for m in models]
+    inputs, batches_of = _joint_inputs(models)
     widths = [width_of(model) for model in models]
 
     @F.arrow_udf("array<double>")
     def apply_models(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for vectors in _blocks(batches, block_values // max(sum(widths), 1)):
-            columns = np.ascontiguousarray(_matrix(vectors).T)
             values = np.empty((len(vectors), sum(widths)))
-            for model, own, part in zip(models, slots, np.split(values.T, np.cumsum(widths))):
-                part[:] = compute(model, {name: columns[slot] for name, slot in own.items()})
+            parts = np.split(values.T, np.cumsum(widths))
+            for model, batch, part in zip(models, batches_of(vectors), parts):
+                part[:] = compute(model, batch)
             yield _lists(pa.array(values.ravel()), len(vectors))
 
-    return (_evaluated_once(apply_models) if exploded else apply_models)(F.expr(array_of(inputs)))
+    return (_evaluated_once(apply_models) if exploded else apply_models)(F.expr(inputs))
+
+
+def _joint_inputs(models: Sequence[Model]) -> tuple[str, Callable[[pa.Array], list[Batch]]]:
+    """One array of the features of all models, and a function that gives each model its own."""
+    inputs = list(dict.fromkeys(feature_value(m, name) for m in models for name in m.features))
+    slots = [{name: inputs.index(feature_value(m, name)) for name in m.features} for m in models]
+
+    def batches_of(vectors: pa.Array) -> list[Batch]:
+        columns = np.ascontiguousarray(_matrix(vectors).T)
+        return [{name: columns[slot] for name, slot in own.items()} for own in slots]
+
+    return array_of(inputs), batches_of
+
+
+def _sharing_a_path(
+    model: Model, pairs: Sequence[shapley.Pair]
+) -> tuple[list[int], list[shapley.Pair]]:
+    """The places of the pairs whose value can differ from zero, and those pairs."""
+    sharing = set(shapley.path_pairs(model))
+    slots = [slot for slot, pair in enumerate(pairs) if pair in sharing]
+    return slots, [pairs[slot] for slot in slots]
+
+
+def _task_sums(
+    rows: DataFrame,
+    inputs: Sequence[str],
+    sums_of: Callable[..., Iterable[np.ndarray]],
+    values_per_row: int,
+    **columns: str,
+) -> DataFrame:
+    """Per task and ``slot``: the arrays that ``sums_of(*inputs)`` gives for its blocks, added up.
+
+    ``columns`` has the name and type of each array. A task without rows gives no rows.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block in _blocks(batches, _BLOCK_VALUES // (values_per_row + 1)):
+            for name, sums in zip(columns, sums_of(*block.columns), strict=True):
+                totals.setdefault("slot", np.arange(len(sums), dtype=np.int32))
+                totals[name] = totals.get(name, 0) + sums
+        if totals:
+            yield pa.record_batch(totals)
+
+    schema = ", ".join(["slot int", *(f"{name} {kind}" for name, kind in columns.items())])
+    named = (f"{value} AS input_{place}" for place, value in enumerate(inputs))
+    return rows.selectExpr(*named).mapInArrow(add_up, schema)
 
 
 def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:

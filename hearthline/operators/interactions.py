@@ -27,7 +27,11 @@ _NEGLIGIBLE = 1e-12
 def interactions(rows: DataFrame, model: Model) -> DataFrame:
     """Per row: the main effect of each used feature and the value of each pair sharing a path."""
     pairs = shapley.path_pairs(model)
-    return _pair_rows(rows, model, pairs).selectExpr("row_id", *_pair_names(pairs), "phi")
+    return (
+        _with_pair_values(rows, model, pairs)
+        .selectExpr("row_id", "posexplode(phis) AS (slot, phi)")
+        .selectExpr("row_id", *_pair_names(pairs), "phi")
+    )
 
 
 def interaction_strength(
@@ -91,21 +95,20 @@ def dependence_points(
 def interaction_direction(rows: DataFrame, model: Model, settings: Sequence[str]) -> DataFrame:
     """Per pair of settings and side of their medians: does the pair raise or lower the rate?"""
     pairs, medians = _pairs_of(settings), median_row(rows, settings)
-    values = model_columns.feature_values(model, settings)
-    is_high = f"zip_with({values}, {literal(list(medians.values()))}, (x, mid) -> x > mid) AS high"
-    first, second = (literal([settings.index(pair[side]) for pair in pairs]) for side in (0, 1))
     direction = f"""CASE
         WHEN mean_interaction > {_NEGLIGIBLE} THEN 'raises'
         WHEN mean_interaction < -{_NEGLIGIBLE} THEN 'lowers'
         ELSE 'none'
     END AS direction"""
-    means = ("avg(phi) AS mean_interaction", f"avg({TARGET}) AS mean_defect_rate")
+    means = (
+        "sum(total) / sum(n_rows) AS mean_interaction",
+        "try_divide(sum(label_total), sum(n_labels)) AS mean_defect_rate",
+    )
     return (
-        _pair_rows(rows.selectExpr("*", is_high), model, pairs)
-        .selectExpr("*", f"high[{first}[slot]] AS high_a", f"high[{second}[slot]] AS high_b")
-        .where("high_a IS NOT NULL AND high_b IS NOT NULL")
-        .groupBy("slot", "high_a", "high_b")
-        .agg(*exprs("count(*) AS n_rows", *means))
+        model_columns.pair_side_sums(spread(rows), model, pairs, medians, TARGET)
+        .where("n_rows > 0")
+        .groupBy(*exprs("slot % 4 >= 2 AS high_a", "slot % 2 = 1 AS high_b", "slot >> 2 AS slot"))
+        .agg(*exprs("sum(n_rows) AS n_rows", *means))
         .selectExpr(
             *_pair_names(pairs),
             *(f"if(high_{side}, 'high', 'low') AS side_{side}" for side in "ab"),
@@ -148,10 +151,6 @@ def _with_pair_values(rows: DataFrame, model: Model, pairs: Sequence[Pair]) -> D
     return spread(rows).withColumn("phis", model_columns.interaction_values(model, pairs))
 
 
-def _pair_rows(rows: DataFrame, model: Model, pairs: Sequence[Pair]) -> DataFrame:
-    return _with_pair_values(rows, model, pairs).selectExpr("*", "posexplode(phis) AS (slot, phi)")
-
-
 def _pair_names(pairs: Sequence[Pair]) -> list[str]:
     return [
         f"string({literal([pair[side] for pair in pairs])}[slot]) AS {column}"

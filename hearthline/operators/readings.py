@@ -60,12 +60,22 @@ def with_outcome(log: DataFrame, channels: Channels = LINE) -> DataFrame:
     return log.selectExpr("*", f"{outcome_of(channels)} AS outcome")
 
 
-def load_account(judged: DataFrame) -> DataFrame:
-    """Per day of arrival and outcome: readings, distinct runs and share of that day's load."""
+def load_account(log: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per day of arrival and outcome: readings, distinct runs and share of that day's load.
+
+    ``rejected`` holds the log's unusable readings with their ``outcome``. The usable ones are
+    counted as the remainder, so only two columns of the log are read and no time is parsed.
+    """
+    arrival = ("date(loaded_at) AS load_date", "run_id")
+    moved = rejected.selectExpr(*arrival, "stack(2, outcome, 1, 'usable', -1) AS (outcome, n)")
     return (
-        judged.selectExpr("date(loaded_at) AS load_date", "outcome", "run_id")
+        log.selectExpr(*arrival, "'usable' AS outcome", "1 AS n")
+        .union(moved)
+        .groupBy("load_date", "outcome", "run_id")
+        .agg(*exprs("sum(n) AS n"))
+        .where("n > 0")
         .groupBy("load_date", "outcome")
-        .agg(*exprs("count(*) AS n_readings", "count(DISTINCT run_id) AS n_runs"))
+        .agg(*exprs("sum(n) AS n_readings", "count(run_id) AS n_runs"))
         .selectExpr("*", "n_readings / sum(n_readings) OVER (PARTITION BY load_date) AS share")
     )
 
@@ -74,14 +84,15 @@ def ordered_readings(log: DataFrame, channels: Channels = LINE) -> DataFrame:
     """The usable readings sorted by run and time, with their ``time_rank`` in the run.
 
     The rank is 1 plus the run's readings with a strictly earlier time. One range shuffle both
-    sorts and ranks ordinary runs; a standing run is ranked beforehand and sorted in blocks.
+    sorts and ranks ordinary runs; a standing run is set aside once, ranked and sorted in blocks.
     """
     readings = usable_readings(log, channels).drop(*channels.outputs)
     hot_runs = collect_small(hot_keys(log.where("run_id IS NOT NULL"), ["run_id"]), "hot runs")
     blocks = readings.selectExpr("*", "0L AS block", "bigint(NULL) AS known_rank")
     if hot_runs:
         is_hot = f"run_id IN ({', '.join(literal(run['run_id']) for run in hot_runs)})"
-        blocks = blocks.where(f"NOT ({is_hot})").unionByName(_in_blocks(readings.where(is_hot)))
+        standing = materialize(readings.where(is_hot))
+        blocks = blocks.where(f"NOT ({is_hot})").unionByName(_in_blocks(standing))
     rank = "coalesce(known_rank, rank() OVER (PARTITION BY run_id, block ORDER BY ts)) AS time_rank"
     return blocks.repartitionByRange("run_id", "block").selectExpr(
         "run_id", "ts", rank, *map(quoted, channels.measured)

@@ -93,19 +93,13 @@ def learning_curves(lots: DataFrame, models: Sequence[Model]) -> DataFrame:
         ((slot, *point) for slot, point in enumerate(points)),
         "slot int, experiment_id string, round_no int",
     )
-    squared = f"(predicted - {TARGET}) * (predicted - {TARGET})"
     rmses = (
-        f"sqrt(avg({squared}) FILTER (WHERE fitted)) AS train_rmse",
-        f"sqrt(avg({squared}) FILTER (WHERE NOT fitted)) AS validation_rmse",
-    )
-    measured = (
-        lots.where("split_name IN ('train', 'validation')")
-        .selectExpr("*", "split_name = 'train' AS fitted")
-        .withColumn("by_round", model_columns.predictions_by_round(*models))
-        .selectExpr("fitted", TARGET, "posexplode(by_round) AS (slot, predicted)")
-        .groupBy("slot")
-        .agg(*exprs(*rmses))
+        "sqrt(try_divide(sum(fitted_total), sum(n_fitted))) AS train_rmse",
+        "sqrt(try_divide(sum(held_out_total), sum(n_held_out))) AS validation_rmse",
     )
+    rows = lots.where("split_name IN ('train', 'validation')")
+    sums = model_columns.round_error_sums(rows, models, TARGET, fitted="split_name = 'train'")
+    measured = sums.groupBy("slot").agg(*exprs(*rmses))
     return slots.join(measured, "slot", "left").drop("slot")
 
 

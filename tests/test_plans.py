@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hearthline.queries import explanations, models, production, settings
+from hearthline.queries import explanations, intake, models, production, settings
 from hearthline.session import materialize, pinned, run_together, scratch_scope, shared_folder
 
 
@@ -67,9 +67,17 @@ def test_a_callers_filter_reaches_the_scan_below_the_model(spark, tiny, capsys):
     assert "EqualTo(row_id,5)" in plan and count_of("ArrowEvalPython", plan) == 1
 
 
-def test_pair_strengths_are_summed_in_the_task_and_not_exploded(spark, tiny, capsys):
-    plan = plan_of(explanations.interaction_strength(spark, tiny), capsys)
-    assert count_of("Generate", plan) == 0
+@pytest.mark.parametrize(
+    "query",
+    [explanations.interaction_strength, explanations.interaction_direction, models.learning_curve],
+)
+def test_values_per_row_are_summed_in_the_task_and_not_exploded(spark, tiny, capsys, query):
+    assert count_of("Generate", plan_of(query(spark, tiny), capsys)) == 0
+
+
+def test_the_load_account_does_not_judge_the_readings_again(spark, tiny, capsys):
+    plan = plan_of(intake.rejected_readings(spark, tiny), capsys)
+    assert "tag_min" not in plan and "quench_cp" not in plan
 
 
 def test_reading_a_table_leaves_the_session_alone(spark, tiny):
