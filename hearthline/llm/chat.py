@@ -11,27 +11,28 @@ with a backslash between its two characters, so no text can forge a mark.
 import base64
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hearthline.llm.batches import bounds_of, share
+from hearthline.llm.batches import PIECE_BYTES, Texts, bounds_of, share, slices_by_weight
 from hearthline.llm.expressions import with_fields
 
 TURN, TEXT, END = MARKS = ("<|turn|>", "<|text|>", "<|end|>")
 DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
-# How byte-level BPE cuts text into words. The bound keeps a huge blank off the matcher's stack.
+# How byte-level BPE cuts text into words. The group lets the matcher try its alternatives in one
+# automaton, and the bound keeps a huge blank off the matcher's stack.
 WORD_PATTERN = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,100000}(?!\S)|\s+"
 )
 
-_ONE_TURN = re.compile("(.*?)".join(map(re.escape, MARKS)), re.DOTALL)
 _ESCAPED = re.compile(r"\\([\\|])")
 _FORMATTED = pa.struct(
     {"formatted": pa.string(), "input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
@@ -55,17 +56,23 @@ class ChatTokenizer:
         self._bpe = tiktoken.Encoding(
             path.name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=marks
         )
-        self._sizes = np.zeros(self._bpe.n_vocab, np.int32)
-        self._sizes[list((ranks | marks).values())] = list(map(len, ranks | marks))
+        spelling = {rank: token for token, rank in ranks.items()}
+        spelling |= {number: mark.encode() for mark, number in marks.items()}
+        tokens = [spelling.get(number, b"") for number in range(self._bpe.n_vocab)]
+        self._tokens = pa.array(tokens, pa.large_binary())
+        self._sizes = Texts.of(self._tokens).sizes.astype(np.int32)
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids, and the byte at which each token starts and ends."""
-        ids = self._bpe.encode_to_numpy(text, allowed_special="all").astype(np.int32)
-        bounds = bounds_of(self._sizes[ids])
-        return ids, np.column_stack([bounds[:-1], bounds[1:]])
+    def encode(self, texts: Sequence[str]) -> tuple[pa.ListArray, np.ndarray]:
+        """The token ids of each text, and every token's byte span in the texts laid end to end."""
+        each = [self._bpe.encode_to_numpy(text, allowed_special="all") for text in texts]
+        ids = np.concatenate(each).astype(np.int32)
+        spans = sliding_window_view(bounds_of(self._sizes.take(ids)), 2)
+        return pa.ListArray.from_arrays(bounds_of(list(map(len, each))), ids), spans
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self._bpe.decode(ids.tolist(), errors="strict")
+    def decode(self, ids: pa.Array, bounds: np.ndarray) -> list[str]:
+        """The text of each run ``ids[bounds[i]:bounds[i + 1]]``."""
+        tokens = Texts.of(self._tokens.take(ids))
+        return [text.decode() for text in Texts(tokens.data, tokens.bounds[bounds])]
 
 
 def format_conversations(
@@ -85,13 +92,11 @@ def format_conversations(
     the result, and must fit in a task. No rows give no rows.
     """
 
-    def encode(tokenizer: ChatTokenizer, conversation: pa.ListScalar) -> dict:
-        spoken = [(turn["role"], turn["text"]) for turn in conversation.as_py()]
-        formatted, spans = render(spoken)
-        spans = spans[[role in loss_roles for role, _ in spoken]]
-        spans[:, 1] += len(END) * loss_on_end
-        ids, tokens = tokenizer.encode(formatted)
-        return {"formatted": formatted, "input_ids": ids, "loss_mask": tokens_within(tokens, spans)}
+    def encode(tokenizer: ChatTokenizer, batch: pa.ListArray) -> Iterator[pa.Array]:
+        turn_bytes = Texts.of(batch.flatten().field("text")).sizes + len("".join(MARKS))
+        sizes = np.diff(bounds_of(turn_bytes)[_list_bounds(batch)])
+        for rows in slices_by_weight(sizes, PIECE_BYTES):
+            yield _encoded(tokenizer, batch[rows], loss_roles, loss_on_end)
 
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
@@ -103,10 +108,15 @@ def format_conversations(
 def read_back(formatted: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add what the token ids and the mask alone say: the ``turns`` and the ``loss_text``."""
 
-    def decode(tokenizer: ChatTokenizer, row: pa.StructScalar) -> dict:
-        ids, mask = (values.values.to_numpy(zero_copy_only=False) for values in row.values())
-        whole, masked = tokenizer.decode(ids), tokenizer.decode(ids[mask])
-        return {"turns": parse(whole), "loss_text": unescape(masked)}
+    def decode(tokenizer: ChatTokenizer, batch: pa.StructArray) -> Iterator[pa.Array]:
+        n_tokens = np.diff(_list_bounds(batch.field("input_ids")))
+        for rows in slices_by_weight(n_tokens, PIECE_BYTES // 4):
+            ids, mask = batch[rows].flatten()
+            bounds, ids, mask = _list_bounds(ids), ids.flatten(), mask.flatten()
+            masked_bounds = np.searchsorted(np.flatnonzero(mask), bounds)
+            turns = map(parse, tokenizer.decode(ids, bounds))
+            loss_texts = map(unescape, tokenizer.decode(ids.filter(mask), masked_bounds))
+            yield pa.array(list(zip(turns, loss_texts)), _READ_BACK)
 
     decoded = _with_tokenizer(formatted, tokenizer_file, decode, _READ_BACK)
     return with_fields(formatted, decoded(F.struct("input_ids", "loss_mask")))
@@ -117,7 +127,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return _ESCAPED.sub(r"\1", text)
+    return _ESCAPED.sub(r"\1", text) if "\\" in text else text
 
 
 def render(turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
@@ -131,7 +141,8 @@ def render(turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The (role, text) turns that ``render`` was given."""
-    return [(unescape(role), unescape(text)) for role, text in _ONE_TURN.findall(formatted)]
+    turns = (turn.removeprefix(TURN).split(TEXT) for turn in formatted.split(END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 def tokens_within(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -143,14 +154,37 @@ def tokens_within(tokens: np.ndarray, spans: np.ndarray) -> np.ndarray:
     return depth.cumsum()[:-1] > 0
 
 
+def _encoded(
+    tokenizer: ChatTokenizer,
+    conversations: pa.ListArray,
+    loss_roles: Sequence[str],
+    loss_on_end: bool,
+) -> pa.Array:
+    """Encode each conversation alone. Laid end to end, they share one search for their masks."""
+    turns = conversations.flatten()
+    roles, texts = (turns.field(name).to_numpy(zero_copy_only=False) for name in ("role", "text"))
+    joined, spans = render(list(zip(roles, texts)))
+    turn_bounds = np.r_[0, spans[:, 1] + len(END)]
+    cut = Texts(np.frombuffer(joined.encode(), np.uint8), turn_bounds[_list_bounds(conversations)])
+    formatted = cut.to_arrow(pa.large_string()).cast(pa.string())
+    ids, tokens = tokenizer.encode(formatted.to_numpy(zero_copy_only=False))
+    spans = spans[[role in loss_roles for role in roles]] + (0, len(END) * loss_on_end)
+    mask = pa.ListArray.from_arrays(ids.offsets, tokens_within(tokens, spans))
+    return pa.StructArray.from_arrays([formatted, ids, mask], fields=_FORMATTED)
+
+
+def _list_bounds(lists: pa.ListArray) -> np.ndarray:
+    return bounds_of(lists.value_lengths().to_numpy())
+
+
 def _with_tokenizer(
     frame: DataFrame, file: str | None, convert: Callable, result: pa.DataType
 ) -> Callable[[Column | str], Column]:
-    """A column function that calls ``convert(tokenizer, value)``. Executors need no file."""
+    """A column function from the pieces of ``convert(tokenizer, batch)``. Tasks need no file."""
     shared = share(frame.sparkSession, ChatTokenizer(file))
 
     def on_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([convert(shared(), value)], result) for value in batch])
+        return pa.concat_arrays(list(convert(shared(), batch)))
 
     # Marked so that the optimizer does not copy the call into each use of one of its fields.
     return F.arrow_udf(on_batch, from_arrow_type(result)).asNondeterministic()

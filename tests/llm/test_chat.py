@@ -33,6 +33,22 @@ def test_binary_search_equals_comparing_every_token_with_every_span(cuts, ends):
     assert chat.tokens_within(tokens, spans).tolist() == expected
 
 
+def test_the_grouped_word_pattern_gives_the_tokens_of_the_plain_one(monkeypatch):
+    rng = np.random.default_rng(1)
+    parts = [*HOSTILE, "'s", "'ll", "'", "  ", "\t", "12", "word", " word", "?!"]
+    texts = ["".join(parts[at] for at in rng.integers(len(parts), size=30)) for _ in range(500)]
+    grouped, _ = chat.ChatTokenizer().encode(texts)
+    plain = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    monkeypatch.setattr(chat, "WORD_PATTERN", plain)
+    assert grouped.equals(chat.ChatTokenizer().encode(texts)[0])
+
+
+def test_a_conversation_without_an_answer_has_an_empty_mask(spark):
+    table = small_table(spark, [(1, 0, "user", None)], TURNS)
+    found = chat.read_back(chat.format_conversations(table)).first()
+    assert found.loss_text == "" and found.loss_mask == [False] * len(found.input_ids)
+
+
 def test_tokens_read_back_as_the_turns_and_the_mask_as_the_answers(spark):
     hostile, long = "".join(HOSTILE), " " * 1_200_000 + prose(1, 30_000)
     conversations = {
