@@ -49,11 +49,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_runs: int = 20
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
     data = F.coalesce("text", F.lit("")).cast("binary")
+    place = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)).alias("place")
+    # A digest travels with every run, so it is left blank where the ids tell all documents apart.
+    unique = docs.groupBy(place).count().where("count > 1").isEmpty()
+    digest = F.lit(0).cast("long") if unique else F.xxhash64(data)
     keyed = docs.select(
-        F.col("doc_id").cast("long"),
-        F.coalesce("doc_id", F.lit(np.iinfo(np.int64).max)).alias("place"),
-        F.hash(data).alias("digest"),
-        data.alias("data"),
+        F.col("doc_id").cast("long"), place, digest.alias("digest"), data.alias("data")
     )
     with _releasing_shuffles(docs.sparkSession):
         listed = F.collect_set(F.struct("start", "size", "bucket", "split")).alias("runs")
@@ -61,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_runs: int = 20
         runs = materialize(runs)
     segments = keyed.join(runs.hint("merge"), list(_DOCUMENT)).mapInArrow(
         lambda batches: _segments(batches, min_length),
-        "bucket long, split boolean, place long, digest int, start int, segment binary",
+        "bucket long, split boolean, place long, digest long, start int, segment binary",
     )
     copies = _later_copies(segments, min_length)
     copies = copies.groupBy(*_DOCUMENT).agg(
@@ -95,7 +96,7 @@ def _shared_runs(keyed: DataFrame, min_length: int, bucket_runs: int) -> DataFra
             yield pa.record_batch(_document_of(batch, row) | found | {"anchor": anchor})
 
     runs = keyed.drop("doc_id").mapInArrow(
-        find_runs, "place long, digest int, start int, size int, anchor long"
+        find_runs, "place long, digest long, start int, size int, anchor long"
     )
     counts = runs.groupBy("anchor").count().where("count > 1")
     shared = materialize(counts.select("anchor", F.ceil(F.col("count") / bucket_runs).alias("n")))
@@ -118,12 +119,12 @@ def _later_copies(segments: DataFrame, min_length: int) -> DataFrame:
     matched = (
         segments.repartition("bucket")
         .sortWithinPartitions("bucket", *_DOCUMENT, "start")
-        .mapInArrow(match, "place long, digest int, start long, end long, undecided binary")
+        .mapInArrow(match, "place long, digest long, start long, end long, undecided binary")
     )
     # Suffixes with equal prefixes are neighbours in suffix order, and all but the one at the least
-    # position have a smaller position among them. Decided spans pass through, each on its own.
+    # position have a smaller position among them. Decided spans pass through, by document.
     decided = F.col("undecided").isNull()
-    equal_prefix = Window.partitionBy("undecided", F.when(decided, F.hash(*_DOCUMENT, "start")))
+    equal_prefix = Window.partitionBy("undecided", F.when(decided, F.xxhash64(*_DOCUMENT)))
     rank = F.rank().over(equal_prefix.orderBy(*_DOCUMENT, "start"))
     return matched.withColumn("rank", rank).where(decided | (F.col("rank") > 1))
 

@@ -89,6 +89,14 @@ def test_later_copies_go_and_first_ones_stay(spark, bucket_runs):
     assert_cut_exactly(spark, rows + ODD_ROWS, 100, bucket_runs=bucket_runs)
 
 
+def test_many_texts_without_an_id_stay_apart_where_short_hashes_would_collide(spark):
+    texts = spark.range(300_000).selectExpr("repeat(sha2(string(id), 256), 2 + id % 3) AS text")
+    alike = texts.selectExpr("text", "count(*) OVER (PARTITION BY hash(binary(text))) AS n")
+    rows = [(None, row.text) for row in alike.where("n > 1").collect()]
+    assert len(rows) > 4
+    assert_cut_exactly(spark, rows, 100)
+
+
 def test_short_matches_in_a_tiny_alphabet(spark):
     rng = random.Random(2)
     rows = [(i, "".join(rng.choices("ab\0", k=rng.randrange(200)))) for i in range(40)]
