@@ -5,6 +5,7 @@ repeated at the rate ``w * B / S``. Each of its documents is copied a Poisson nu
 that mean, so rates below and above 1 are one case and the expected shares are exact.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from hearthline.llm.expressions import bind, count_at_most, running_sums, spare_name
 from hearthline.session import materialize
 
+# No task multiplies its rows by more than this.
+_FAN_OUT = 64
+
 
 def source_rates(
     docs: DataFrame,
@@ -55,14 +59,37 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 42) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     uniform = F.shiftrightunsigned(draw, 11) / float(1 << 53)
     n_copies = plan.poisson.least + bind(uniform, lambda u: count_at_most(plan.poisson.cdf, u))
-    return (
+    counted = (
         docs.join(plans, F.col("source").eqNullSafe(plan.source))
         .withColumns({"target_share": plan.target_share, "rate": plan.rate, "n_copies": n_copies})
         .drop(name)
-        .withColumn("copy_no", F.explode(F.expr("IF(n_copies > 0, sequence(1L, n_copies), NULL)")))
-        .withColumn("shuffle_key", F.xxhash64(draw, "copy_no"))
-        .orderBy("shuffle_key")
     )
+    (most,) = plans.agg(F.max(plan.poisson.least + F.size(plan.poisson.cdf))).first()
+    key = F.xxhash64(draw, "copy_no")
+    copies = _numbered_copies(counted, most or 0, key).withColumn("shuffle_key", key)
+    # A mass of repeated rows has one key. Their origin lets the sort cut between them.
+    return copies.orderBy("shuffle_key", F.spark_partition_id())
+
+
+def _numbered_copies(counted: DataFrame, most: int, key: Column) -> DataFrame:
+    """One row for each ``copy_no`` from 1 to ``n_copies``, which is at most ``most``.
+
+    A high count is cut into ranges of numbers, which are dealt over the cluster by ``key`` and
+    cut again, so a small source with a large weight is not copied by the few tasks that read it.
+    """
+    first, count = F.col("copy_no"), F.col("n_copies")
+
+    def cut(ranges: DataFrame, step: int) -> DataFrame:
+        starts = F.sequence(first, F.least(first + step * _FAN_OUT - 1, count), F.lit(step))
+        return ranges.withColumn("copy_no", F.explode(F.when(count > 0, starts)))
+
+    ranges = counted.withColumn("copy_no", F.lit(1).cast("long"))
+    if most > _FAN_OUT:
+        many = ranges.where(count > _FAN_OUT)
+        for level in range(int(math.log(most, _FAN_OUT)), 0, -1):
+            many = cut(many, _FAN_OUT**level).repartition(key)
+        ranges = ranges.where(count <= _FAN_OUT).union(many)
+    return cut(ranges, 1)
 
 
 def _listed_weight(weights: Mapping[str | None, float]) -> Column:
