@@ -62,11 +62,11 @@ def drop_near_duplicates(
     members = _members(docs, shingle_words, max_distance, row_hash)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_hash")).alias("first")
     keepers = members.groupBy("root").agg(first).select("first.*")
-    # On plain keys without nulls, the join's shuffle of the texts also serves to drop the repeats.
+    # Repeated rows fall away before the shuffle, which on keys without nulls also serves the join.
     keys, some_id = [spare_name(docs, "id"), spare_name(docs, "hash")], F.zeroifnull("doc_id")
     keepers = materialize(keepers.select(some_id, "row_hash").toDF(*keys))
-    kept = docs.withColumns(dict(zip(keys, (some_id, row_hash)))).join(keepers, keys, "left_semi")
-    return kept.dropDuplicates(keys).drop(*keys)
+    distinct = docs.withColumns(dict(zip(keys, (some_id, row_hash)))).dropDuplicates(keys)
+    return distinct.join(keepers, keys, "left_semi").drop(*keys)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, *carried: Column) -> DataFrame:

@@ -138,3 +138,15 @@ def test_the_query_equals_comparing_all_pairs(spark, tiny):
     rows = records(read_table(spark, tiny, "documents"), "doc_id", "text")
     expected = [(doc_id, f"{value:016x}", name) for doc_id, value, name in plain_groups(rows)]
     assert records(queries.simhash_groups(spark, tiny)) == expected
+
+
+def test_repeated_rows_are_dropped_before_the_only_shuffle_of_the_texts(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    kept = drop_near_duplicates(documents(session, [(1, prose(1))] * 50 + [(2, prose(2))]))
+    kept.explain()
+    plan = capsys.readouterr().out
+    # One exchange for each side of the join; a plan is printed from its last step to its first.
+    assert plan.count("Exchange") == 2 and plan.index("Exchange") < plan.index("partial_first")
+    assert records(kept) == [(1, prose(1)), (2, prose(2))]
