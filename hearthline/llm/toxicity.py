@@ -20,6 +20,7 @@ from hearthline.session import materialize
 
 _FOLDS = 5
 _GRAM_BYTES = 4
+_STEM_BYTES = range(4, 9)
 _WINDOWS_AT_ONCE = 384
 
 
@@ -74,16 +75,26 @@ class _Windows:
 
 
 class _Features:
-    """The embedding rows of some words: one for each word, and one per four of its bytes."""
+    """The embedding rows of some words: one for each word, and one per run of its bytes.
+
+    The runs are every four bytes in a row, and the word's beginnings of ``_STEM_BYTES``, by which
+    an unseen inflection or compound is known from its stem.
+    """
 
     def __init__(self, words: Words, places: np.ndarray, bits: int):
         self.word_rows = bucket(words.hashes[places], bits)
+        starts, sizes = words.starts[places], words.sizes[places]
+        n_stems = np.searchsorted(_STEM_BYTES, sizes, "right")
         # The zero bytes around a word take part, which marks its beginning and its end.
-        self.n_grams = np.maximum(words.sizes[places] + 3 - _GRAM_BYTES, 1)
-        self.owner, offset = expand(self.n_grams)
-        starts, sizes = words.starts[places] - 1, np.minimum(words.sizes[places] + 2, _GRAM_BYTES)
-        grams = read_at(words.letters, starts[self.owner] + offset, sizes[self.owner])
-        self.gram_rows = bucket(grams, bits)
+        self.n_grams = n_stems + np.maximum(sizes + 3 - _GRAM_BYTES, 1)
+        self.owner, place = expand(self.n_grams)
+        offset = place - n_stems[self.owner]
+        is_stem = offset < 0
+        width = np.minimum(sizes + 2, _GRAM_BYTES)[self.owner]
+        first = starts[self.owner] + np.where(is_stem, 0, offset - 1)
+        grams = read_at(words.letters, first, np.where(is_stem, _STEM_BYTES.start + place, width))
+        # Inverted, a stem is told from the same bytes inside a word.
+        self.gram_rows = bucket(np.where(is_stem, ~grams, grams), bits)
         self.gram_weight = (self.n_grams**-0.5).astype(np.float32)[:, None]
 
 
