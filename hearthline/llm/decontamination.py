@@ -7,6 +7,7 @@ word by word: by its longest common subsequence (LCS) with the text, and by its
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -16,8 +17,17 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.batches import Texts, bounds_of, share, text_function
 from hearthline.llm.expressions import spare_name
-from hearthline.llm.latent import LatentParams, LatentSpace, cut_evenly, fit_latent_space, unit_rows
+from hearthline.llm.latent import (
+    LatentParams,
+    LatentSpace,
+    count_terms,
+    cut_evenly,
+    fit_latent_space,
+    unit_rows,
+)
 from hearthline.llm.words import Words
+from hearthline.operators.distribution import join_salted
+from hearthline.session import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_found: boolean>>"
 _LEAK = pa.struct(
@@ -54,14 +64,18 @@ class LeakRules:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each item found in ``text``, with the evidence for it.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``. It is broadcast in
-    blocks of about ``rules.block_bytes``, each with a space of its own; no text is shuffled.
+    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``. Up to
+    ``rules.block_bytes`` it is broadcast whole, and nothing is shuffled. A larger one is cut into
+    blocks of about that size, each with a space and a pass of its own, so no task holds more than
+    one; their findings are stored and joined back to the documents.
+
     Documents are searched whole and row by row, so repeated rows get equal results and other
     columns may hold anything. A null or wordless text matches nothing, on either side; neither
     does an empty benchmark. Repeated items count once, and items that tie are all reported.
     """
-    found = docs.withColumn("leaks", _leaks(docs, benchmark, rules))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
+    name = spare_name(docs, "found")
+    found = _with_leaks(docs, name, benchmark, rules)
+    return found.withColumns({"leaks": F.col(name), "contaminated": F.size(name) > 0}).drop(name)
 
 
 def drop_contaminated(
@@ -69,8 +83,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, with their columns unchanged."""
     name = spare_name(docs, "leaks")
-    found = docs.withColumn(name, _leaks(docs, benchmark, rules))
-    return found.where(F.size(name) == 0).drop(name)
+    return _with_leaks(docs, name, benchmark, rules).where(F.size(name) == 0).drop(name)
 
 
 def lcs_length(pattern: list, text: list) -> int:
@@ -166,20 +179,48 @@ class _Searcher:
         return (best / pattern.size, answered) if best >= needed * pattern.size else None
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Column:
+def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """``docs`` with the sorted leaks of each row in the new column ``name``."""
+    texts, blocks = docs.select("text"), _blocks(benchmark, rules.block_bytes)
+    searches, none = _searches(texts, blocks, rules), F.array().cast(_LEAKS)
+    if len(blocks) <= 1:
+        return docs.withColumn(name, F.sort_array(next(searches, none)))
+
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+
+    def stored_hits(search: Column) -> DataFrame:
+        # Spark would repeat the search inside a filter, but cannot push one through a generator.
+        found = texts.select(digest, F.explode(F.array(search)).alias("leaks"))
+        return materialize(found.where(F.size("leaks") > 0).dropDuplicates(["digest"]))
+
+    # A digest has at most one row per block.
+    hits = reduce(DataFrame.union, map(stored_hits, searches)).groupBy("digest")
+    hits = materialize(hits.agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
+    joined = join_salted(docs.select(F.struct("*").alias("row"), digest), hits, ["digest"], "left")
+    return joined.select("row.*", F.coalesce("leaks", none).alias(name))
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+    """The distinct items, dealt by hash into blocks of about ``block_bytes``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
-    n_blocks = ceil((size or 0) / rules.block_bytes)
-    searches = []
-    for block in range(n_blocks):
-        chosen = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == block)
-        table = chosen.toArrow().sort_by([(name, "ascending") for name in items.columns])
+    n_blocks = ceil((size or 0) / block_bytes)
+    number = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
+    return [items.where(number == block) for block in range(n_blocks)]
+
+
+def _searches(texts: DataFrame, blocks: list[DataFrame], rules: LeakRules) -> Iterator[Column]:
+    """Per block, its leaks in ``text``. A block is fetched and fitted when its turn comes."""
+    counts = count_terms(texts, rules.latent.passage_words) if blocks else None
+    for block in blocks:
+        table = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
         words = Words.of_strings(table["text"].to_pylist())
         if len(words.hashes):
-            space = fit_latent_space(docs.select("text"), words, rules.latent)
-            searches.append(_search(docs, _Searcher(table, words, space, rules)))
-    return F.sort_array(F.concat(F.array().cast(_LEAKS), *searches))
+            space = fit_latent_space(texts, words, rules.latent, counts)
+            yield _search(texts, _Searcher(table, words, space, rules))
+        else:
+            yield F.array().cast(_LEAKS)
 
 
 def _search(docs: DataFrame, searcher: _Searcher) -> Column:

@@ -65,6 +65,14 @@ class Sparse:
         return product
 
 
+@dataclass(frozen=True)
+class TermCounts:
+    """How many passages of a corpus hold each hashed term, and how many there are in all."""
+
+    passages_with: np.ndarray
+    n_passages: int
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The matrix column of each hashed term (-1: it has none) and each column's IDF."""
@@ -115,10 +123,33 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def fit_latent_space(texts: DataFrame, queries: Words, params: LatentParams) -> LatentSpace:
-    """The space of all passages of the one-column table ``texts`` and of the ``queries``."""
+def count_terms(texts: DataFrame, passage_words: int) -> TermCounts:
+    """The counts over all passages of the one-column table ``texts``."""
+    n_buckets = 1 << TERM_BITS
+
+    def add_passage_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for words in map(Words.of, Texts.of(batch[0]).pieces()):
+            _, sizes = cut_evenly(words.counts, passage_words)
+            grid = np.full((len(sizes), passage_words + 1), n_buckets, np.int32)
+            grid[np.arange(passage_words + 1) < sizes[:, None]] = bucket(words.hashes, TERM_BITS)
+            grid.sort(axis=1)
+            # The filler is in every passage, so its count is the number of passages.
+            np.add.at(total, grid[np.diff(grid, axis=1, prepend=np.int32(-1)) > 0], 1)
+
+    counts = sum_over_rows(texts, add_passage_counts, (n_buckets + 1,), np.int64)
+    return TermCounts(counts[:-1], int(counts[-1]))
+
+
+def fit_latent_space(
+    texts: DataFrame, queries: Words, params: LatentParams, counts: TermCounts | None = None
+) -> LatentSpace:
+    """The space of all passages of the one-column table ``texts`` and of the ``queries``.
+
+    Several fits on the same texts can share their ``counts``, which saves each a pass.
+    """
     width = params.passage_words
-    n_passages, vocabulary = _fit_vocabulary(texts, queries, params)
+    counts = counts or count_terms(texts, width)
+    vocabulary = _choose_vocabulary(counts, queries, params)
     query_weight = params.query_weight / len(cut_evenly(queries.counts, width)[0])
 
     def corpus_gram_times(thin: np.ndarray) -> np.ndarray:
@@ -138,7 +169,7 @@ def fit_latent_space(texts: DataFrame, queries: Words, params: LatentParams) ->
     sketch = sketch / n_terms + query_weight * vocabulary.gram_times(queries, width, sketch)
     for _ in range(params.passes):
         thin = np.linalg.qr(sketch).Q.astype(np.float32, order="C")
-        sketch = corpus_gram_times(thin) / max(n_passages, 1)
+        sketch = corpus_gram_times(thin) / max(counts.n_passages, 1)
         sketch += query_weight * vocabulary.gram_times(queries, width, thin)
 
     eigenvalues, eigenvectors = np.linalg.eigh(thin.T @ sketch)
@@ -148,27 +179,13 @@ def fit_latent_space(texts: DataFrame, queries: Words, params: LatentParams) ->
     return LatentSpace(vocabulary, basis.astype(np.float32, order="C"))
 
 
-def _fit_vocabulary(
-    texts: DataFrame, queries: Words, params: LatentParams
-) -> tuple[int, Vocabulary]:
-    """The number of passages in the corpus, and the terms with their IDF over all of them."""
-    n_buckets, width = 1 << TERM_BITS, params.passage_words
-
-    def add_passage_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for words in map(Words.of, Texts.of(batch[0]).pieces()):
-            _, sizes = cut_evenly(words.counts, width)
-            grid = np.full((len(sizes), width + 1), n_buckets, np.int32)
-            grid[np.arange(width + 1) < sizes[:, None]] = bucket(words.hashes, TERM_BITS)
-            grid.sort(axis=1)
-            # The filler is in every passage, so its count is the number of passages.
-            np.add.at(total, grid[np.diff(grid, axis=1, prepend=np.int32(-1)) > 0], 1)
-
-    counts = sum_over_rows(texts, add_passage_counts, (n_buckets + 1,), np.int64)
-    counts, n_passages = counts[:-1], int(counts[-1])
+def _choose_vocabulary(corpus: TermCounts, queries: Words, params: LatentParams) -> Vocabulary:
+    """The terms of the queries and the most widespread of the corpus, with their IDF there."""
+    counts, n_passages = corpus.passages_with, corpus.n_passages
     widespread = np.argsort(-counts, kind="stable")[: params.corpus_terms]
     terms = np.union1d(widespread[counts[widespread] > 0], bucket(queries.hashes, TERM_BITS))
-    column_of = np.full(n_buckets, -1, np.min_scalar_type(-len(terms)))
+    column_of = np.full(len(counts), -1, np.min_scalar_type(-len(terms)))
     column_of[terms] = np.arange(len(terms))
     # Below one passage in ten thousand, terms count as equally rare, whatever the corpus size.
     idf = np.log((n_passages + 2) / (counts[terms] + 1 + 1e-4 * n_passages)).clip(0.1)
-    return n_passages, Vocabulary(column_of, idf.astype(np.float32))
+    return Vocabulary(column_of, idf.astype(np.float32))

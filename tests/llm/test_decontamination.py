@@ -12,6 +12,7 @@ from hearthline.llm import queries
 from hearthline.llm.decontamination import LeakRules, drop_contaminated, find_leaks, lcs_length
 from hearthline.llm.latent import LatentParams, cut_evenly, fit_latent_space, unit_rows
 from hearthline.llm.words import Words
+from hearthline.operators import distribution
 from hearthline.operators.distribution import small_table
 from hearthline.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose
@@ -84,6 +85,17 @@ def test_copies_and_answered_paraphrases_are_found(spark, block_bytes):
         assert contaminated == bool(items)
 
 
+def test_blocks_are_searched_apart_and_joined_back_to_a_mass_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "SMALL_BYTES", 0)
+    monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 10)
+    clean = [(i, prose(i % 2 and i)) for i in range(100, 160)] + [(160, None)] * 20
+    docs = documents(spark, [ROWS[0]] * 40 + [ROWS[7]] + clean, "row", "digest", "leaks", "_salt")
+    benchmark = small_table(spark, BENCHMARK, ITEMS)
+    kept = drop_contaminated(docs, benchmark, LeakRules(block_bytes=2_000))
+    assert "ArrowEvalPython" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert (records(kept, "doc_id", "text"), kept.dtypes) == (clean, docs.dtypes)
+
+
 def test_empty_tables_on_either_side(spark):
     docs, benchmark = documents(spark, ODD_ROWS, "leaks"), small_table(spark, BENCHMARK, ITEMS)
     kept = drop_contaminated(docs, benchmark.limit(0))
