@@ -47,10 +47,12 @@ class LeakRules:
     """When an item counts as leaked.
 
     A passage is a candidate from ``min_cosine``, which is lowered for items shorter than a passage
-    by as much as the text around them dilutes it. The *LCS share* is the part of the item's words
-    found in order within twice its length. It makes a leak from ``copy_share``, or from
-    ``paraphrase_share`` if the answer stands nearby word for word. An item without an answer is
-    taken as a cloze: its last ``cloze_words`` words are the answer.
+    by as much as the text around them dilutes it; common words count for less than a word there.
+
+    The *LCS share* is the part of the item's words found in order within twice its length. It makes
+    a leak from ``copy_share``, or from ``paraphrase_share`` if the answer stands nearby word for
+    word. An item without an answer is taken as a cloze: its last ``cloze_words`` words are the
+    answer.
     """
 
     min_cosine: float = 0.65
@@ -121,8 +123,11 @@ class _Searcher:
         ]
         width = rules.latent.passage_words
         self.item_of, sizes = cut_evenly(words.counts, 2 * width)
-        self.queries = unit_rows(space.embed(words.hashes, sizes))
-        self.min_cosines = np.float32(rules.min_cosine * np.sqrt(np.minimum(2 * sizes / width, 1)))
+        terms = space.vocabulary.tf_idf(words.hashes, sizes)
+        self.queries = unit_rows(terms @ space.basis)
+        weights = np.bincount(terms.rows, terms.values**2)
+        worth = np.minimum(sizes, weights * sizes.sum() / weights.sum())
+        self.min_cosines = np.float32(rules.min_cosine * np.sqrt(np.minimum(2 * worth / width, 1)))
 
     def leaks(self, texts: Texts) -> pa.Array:
         words, found = Words.of(texts), [{} for _ in range(len(texts))]

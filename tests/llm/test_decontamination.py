@@ -96,6 +96,16 @@ def test_blocks_are_searched_apart_and_joined_back_to_a_mass_of_copies(spark, mo
     assert (records(kept, "doc_id", "text"), kept.dtypes) == (clean, docs.dtypes)
 
 
+def test_copies_of_every_length_are_recalled_from_thousands_of_items(spark):
+    lengths = [8, 12, 16, 20, 24, 32, 48, 64, 100]
+    items = [(i, prose(10_000 + i, lengths[i % len(lengths)]), None) for i in range(3_600)]
+    texts = [f"{prose(i, 20 + i % 37)} {items[i][1]} {prose(-i - 1_000, 60)}" for i in range(900)]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items, ITEMS))
+    found = records(found.selectExpr("doc_id", "array_contains(leaks.item_id, doc_id) AS hit"))
+    recall = np.reshape([hit for _, hit in found], (-1, len(lengths))).mean(axis=0)
+    assert recall.min() >= 0.98, dict(zip(lengths, recall))
+
+
 def test_empty_tables_on_either_side(spark):
     docs, benchmark = documents(spark, ODD_ROWS, "leaks"), small_table(spark, BENCHMARK, ITEMS)
     kept = drop_contaminated(docs, benchmark.limit(0))
