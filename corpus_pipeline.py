@@ -13,8 +13,9 @@ from hearthline.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or incompressible."""
-    return quality.drop_low_quality(docs)
+    """Drop texts that are null, short, repetitive or incompressible, by bands fitted on labels."""
+    rules = quality.fit_bands(docs, read_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, rules)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ TOXIC_FROM = 0.7
 
 
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts, compression ratios and verdict."""
-    judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    """Each document's word counts, compression ratios and verdict, by bands fitted on labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = quality.judge_quality(docs, quality.fit_bands(docs, labels))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     chunks = ("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
     return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio", *chunks)

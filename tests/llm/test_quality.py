@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 import zstandard
 
+import corpus_pipeline
 from hearthline.llm import queries, queries_sql
-from hearthline.llm.quality import QualityRules, drop_low_quality, judge_quality
+from hearthline.llm.quality import QualityRules, drop_low_quality, fit_bands, judge_quality
 from hearthline.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import assert_same_rows, duck, records
@@ -83,3 +84,27 @@ def test_the_query_matches_its_sql_and_keeps_good_documents(spark, small):
     assert_same_rows(counts, duck(small, queries_sql.WORD_COUNTS))
     good = found.join(read_table(spark, small, "labels").where("quality = 1"), "doc_id")
     assert good.where("NOT base_failed AND NOT kept").isEmpty()
+
+
+def test_labelled_junk_goes_and_clean_long_texts_stay(spark, medium):
+    found = queries.compression_quality(spark, medium)
+    rows = found.where("NOT base_failed").join(read_table(spark, medium, "labels"), "doc_id")
+    rows = records(rows, "quality", "n_chunks", "kept")
+
+    def kept_share(label, min_chunks=0):
+        verdicts = [kept for quality, n, kept in rows if quality == label and n >= min_chunks]
+        return sum(verdicts) / len(verdicts)
+
+    assert kept_share(0) < 0.25 and kept_share(0, min_chunks=4) == 0
+    assert kept_share(1) > 0.99 and kept_share(1, min_chunks=4) > 0.99
+    staged = corpus_pipeline.keep_quality(spark, read_table(spark, medium, "documents"), medium)
+    assert records(staged, "doc_id") == records(found.where("kept"), "doc_id")
+
+
+def test_bands_follow_the_corpus_and_copies_count_once(spark):
+    docs = documents(spark, [(i, prose(i, 200)) for i in range(60)] + [(-1, prose(1, 20_000))])
+    labels = spark.range(40).selectExpr("id AS doc_id", "1 AS quality")
+    rules = fit_bands(docs, labels)
+    assert rules.limits(1_700)[0] > QualityRules().limits(1_700)[0]
+    assert drop_low_quality(docs, rules).count() == 61
+    assert fit_bands(documents(spark, enumerate([prose(1)] * 40)), labels) == QualityRules()
