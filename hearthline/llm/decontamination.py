@@ -3,11 +3,15 @@
 Half-overlapping passages of every document are compared by cosine with the passages of the
 benchmark, in a latent space fitted on both. Around each close passage the item is then checked
 word by word: by its longest common subsequence (LCS) with the text, and by its answer.
+
+The cosine alone misses copies, the more the shorter the items and the more of them share the space.
+Exact indexes therefore add every passage that holds enough of an item's words, or its answer.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 from hearthline.llm.batches import Texts, bounds_of, share, text_function
 from hearthline.llm.expressions import spare_name
 from hearthline.llm.latent import (
+    TERM_BITS,
     LatentParams,
     LatentSpace,
     count_terms,
@@ -25,7 +30,8 @@ from hearthline.llm.latent import (
     fit_latent_space,
     unit_rows,
 )
-from hearthline.llm.words import Words
+from hearthline.llm.overlaps import RareTermIndex, RunIndex
+from hearthline.llm.words import Words, bucket
 from hearthline.operators.distribution import join_salted
 from hearthline.session import materialize
 
@@ -40,6 +46,7 @@ _LEAK = pa.struct(
 )
 _PASSAGES_AT_ONCE = 4096
 _QUERIES_AT_ONCE = 512
+_ANSWER_RUN = 4
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,7 @@ class LeakRules:
 
     A passage is a candidate from ``min_cosine``, which is lowered for items shorter than a passage
     by as much as the text around them dilutes it; common words count for less than a word there.
+    A passage with enough of an item's words for a leak is a candidate whatever its cosine.
 
     The *LCS share* is the part of the item's words found in order within twice its length. It makes
     a leak from ``copy_share``, or from ``paraphrase_share`` if the answer stands nearby word for
@@ -129,6 +137,18 @@ class _Searcher:
         worth = np.minimum(sizes, weights * sizes.sum() / weights.sum())
         self.min_cosines = np.float32(rules.min_cosine * np.sqrt(np.minimum(2 * worth / width, 1)))
 
+        # A short answer is too common to look for, so its item is looked for by the lower share.
+        is_short = np.array([len(answer) < _ANSWER_RUN for answer in self.answers])
+        shares = np.where(is_short, min(rules.paraphrase_share, rules.copy_share), rules.copy_share)
+        self.by_answer = RunIndex(
+            [np.array(answer[:_ANSWER_RUN], np.uint64) for answer in self.answers], _ANSWER_RUN
+        )
+        self.by_terms = RareTermIndex(
+            np.split(self._terms(words), words.bounds[1:-1]),
+            np.ceil(shares * words.counts).astype(np.int64),
+            space.vocabulary.idf,
+        )
+
     def leaks(self, texts: Texts) -> pa.Array:
         words, found = Words.of(texts), [{} for _ in range(len(texts))]
         bounds = words.bounds.tolist()
@@ -144,27 +164,50 @@ class _Searcher:
         ]
         return pa.array(rows, pa.list_(_LEAK))
 
+    def _terms(self, words: Words) -> np.ndarray:
+        return self.space.vocabulary.column_of[bucket(words.hashes, TERM_BITS)]
+
+    def _overlaps(self, words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In order, (passage, first query of the item) for each place that an exact index names."""
+        pairs, n_queries = [np.empty(0, np.int64)], len(self.queries)
+        for places, items in chain(
+            self.by_terms.matches(self._terms(words)),
+            self.by_answer.matches(words.hashes),
+        ):
+            passages = bounds.searchsorted(places, "right") - 1
+            pairs.append(np.unique(passages * n_queries + self.item_of.searchsorted(items)))
+        return np.divmod(np.sort(np.concatenate(pairs)), n_queries)
+
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """(text, first word, end, item, cosine) of each passage that is close to an item's."""
+        """(text, first word, end, item, cosine) of each passage that may hold an item."""
         text, sizes = cut_evenly(words.counts, self.rules.latent.passage_words // 2)
         bounds = bounds_of(sizes)
         # A passage is a half and the next half of the same text, if there is one.
         continued = np.r_[text[1:] == text[:-1], False]
+        overlapping, queries = self._overlaps(words, bounds)
         for at in range(0, len(sizes), _PASSAGES_AT_ONCE):
             stop = min(at + _PASSAGES_AT_ONCE + 1, len(sizes))
             halves = self.space.embed(words.hashes[bounds[at] : bounds[stop]], sizes[at:stop])
             halves[:-1] += halves[1:] * continued[at : stop - 1, None].astype(np.float32)
-            for passage, query, cosine in self._close_pairs(unit_rows(halves[:_PASSAGES_AT_ONCE])):
+            passages = unit_rows(halves[:_PASSAGES_AT_ONCE])
+            here = slice(*overlapping.searchsorted([at, at + _PASSAGES_AT_ONCE]))
+            pairs = self._close_pairs(passages, overlapping[here] - at, queries[here])
+            for passage, query, cosine in pairs:
                 half = at + passage
                 end = bounds[half + 1 + continued[half]]
                 fields = (text[half], bounds[half], end, self.item_of[query], cosine)
                 yield from zip(*(field.tolist() for field in fields))
 
-    def _close_pairs(self, passages: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _close_pairs(
+        self, passages: np.ndarray, overlapping: np.ndarray, queries: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         for at in range(0, len(self.queries), _QUERIES_AT_ONCE):
             some = slice(at, at + _QUERIES_AT_ONCE)
             cosines = passages @ self.queries[some].T
-            close = np.flatnonzero(cosines >= self.min_cosines[some])
+            is_close = cosines >= self.min_cosines[some]
+            here = (at <= queries) & (queries < some.stop)
+            is_close[overlapping[here], queries[here] - at] = True
+            close = np.flatnonzero(is_close)
             passage, query = np.divmod(close, cosines.shape[1])
             yield passage, at + query, cosines.take(close)
 

@@ -1,0 +1,81 @@
+"""Exact indexes of the places where a text may share a run, or most words, with a benchmark item.
+
+Each tests a condition that every true match meets, so it may name too many places but never too
+few, however many items there are.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from hearthline.llm.batches import bounds_of, expand, slices_by_weight
+from hearthline.llm.words import bucket
+
+_MIXER = np.uint64(0xD6E8FEB86659FD93)
+_FILTER_BITS = 20
+_HITS_AT_ONCE = 1 << 20
+
+
+class RunIndex:
+    """Every run of ``length`` words in each item's word hashes."""
+
+    def __init__(self, items: list[np.ndarray], length: int):
+        runs = [np.unique(_run_hashes(words, length)) for words in items]
+        hashes, (owners, _) = np.concatenate(runs), expand(np.array([len(some) for some in runs]))
+        order = np.argsort(hashes, kind="stable")
+        self.length, self.hashes, self.owners = length, hashes[order], owners[order]
+        self.may_hold = np.zeros(1 << _FILTER_BITS, bool)
+        self.may_hold[bucket(hashes, _FILTER_BITS)] = True
+
+    def matches(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(place, item) wherever one of the runs starts."""
+        runs = _run_hashes(words, self.length)
+        places = np.flatnonzero(self.may_hold[bucket(runs, _FILTER_BITS)])
+        first, end = (self.hashes.searchsorted(runs[places], side) for side in ("left", "right"))
+        for some in slices_by_weight(end - first, _HITS_AT_ONCE):
+            hit, offset = expand(end[some] - first[some])
+            yield places[some][hit], self.owners[first[some][hit] + offset]
+
+
+class RareTermIndex:
+    """The rarest terms of items, of which ``needed`` must stand within twice the item's length.
+
+    A match lacks at most m of an item's terms, so it holds at least k of the m + k rarest.
+    """
+
+    def __init__(self, items: list[np.ndarray], needed: np.ndarray, rarity: np.ndarray):
+        sizes = np.array([len(terms) for terms in items])
+        self.spans, self.min_hits = 2 * sizes, np.clip(needed, 1, sizes // 4 + 2)
+        probes = [
+            np.unique(terms[np.argsort(-rarity[terms], kind="stable")[:count]])
+            for terms, count in zip(items, sizes - needed + self.min_hits)
+        ]
+        terms, (owners, _) = np.concatenate(probes), expand(np.array([len(p) for p in probes]))
+        self.owners = owners[np.argsort(terms, kind="stable")]
+        # The last count is 0, for the unknown term -1.
+        self.counts = np.bincount(terms, minlength=len(rarity) + 1)
+        self.starts = bounds_of(self.counts)
+
+    def matches(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(place, item) wherever enough of the item's rare terms follow one another closely."""
+        counts = self.counts[terms]
+        places = np.flatnonzero(counts)
+        for some in slices_by_weight(counts[places], _HITS_AT_ONCE):
+            end = places.searchsorted(places[some.stop - 1] + self.spans.max())
+            near = places[some.start : end]
+            hit, offset = expand(counts[near])
+            keys = np.sort(self.owners[self.starts[terms[near]][hit] + offset] << 32 | near[hit])
+            items = keys >> 32
+            last = np.arange(len(keys)) + self.min_hits[items] - 1
+            dense = (last < len(keys)) & (keys.take(last, mode="clip") - keys < self.spans[items])
+            yield keys[dense] & 0xFFFFFFFF, items[dense]
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place, made by doubling the runs."""
+    hashes, covered = words, 1
+    while covered < length:
+        step = min(covered, length - covered)
+        mixed = hashes[:-step] * _MIXER
+        hashes, covered = (mixed ^ (mixed >> 32)) + hashes[step:], covered + step
+    return hashes

@@ -106,6 +106,14 @@ def test_copies_of_every_length_are_recalled_from_thousands_of_items(spark):
     assert recall.min() >= 0.98, dict(zip(lengths, recall))
 
 
+def test_no_short_copy_is_lost_among_a_full_block_of_items(spark):
+    items = [(i, prose(10_000 + i, 15 + i % 6), None) for i in range(8_500)]
+    copies = [edited(items[i][1], i, i % 4) for i in range(600)]
+    texts = [f"{prose(i, 20 + i % 37)} {copy} {prose(-i - 700)}" for i, copy in enumerate(copies)]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items, ITEMS))
+    assert records(found.select("doc_id", "leaks.item_id")) == [(i, [i]) for i in range(600)]
+
+
 def test_empty_tables_on_either_side(spark):
     docs, benchmark = documents(spark, ODD_ROWS, "leaks"), small_table(spark, BENCHMARK, ITEMS)
     kept = drop_contaminated(docs, benchmark.limit(0))
