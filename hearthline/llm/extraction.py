@@ -3,15 +3,18 @@
 Spark groups the pages of a host by their shape, folds the shapes into one wrapper in two steps so
 that a huge host is spread over many tasks, and joins the wrappers back to the pages. What a slot
 holds over the whole host (links, the same words everywhere, or changing prose) decides whether it
-is content, so an article of three words is found as surely as a long one.
+is content, so an article of three words is found as surely as a long one. A host whose markup is
+too varied for one wrapper gets several, by layout, and each page is joined to the one it is in.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.llm.batches import PIECE_BYTES, Texts, slices_by_weight
 from hearthline.llm.expressions import spare_name
@@ -27,14 +30,28 @@ _MIN_CHANGING = 0.1
 _MAIN_TAGS = ("article", "main")
 _MAIN_BONUS = 4
 _PROSE_TAGS = ("p", "blockquote", "pre")
+_FOLDED_ARROW = pa.schema(
+    {
+        "host": pa.string(),
+        "layout": pa.int64(),
+        "order": pa.int64(),
+        "n_pages": pa.int64(),
+        "expression": pa.string(),
+        "wrapper": pa.binary(),
+        "shapes": pa.list_(pa.int64()),
+        "is_full": pa.bool_(),
+    }
+)
+_FOLDED = from_arrow_schema(_FOLDED_ARROW)
 
 
 def infer_wrappers(pages: DataFrame, max_nodes: int = 2000, host_splits: int = 32) -> DataFrame:
-    """Per ``host`` of ``url``: the ``wrapper`` of its ``html``, as bytes and as an ``expression``.
+    """Per ``host`` of ``url``: each ``wrapper`` of its ``html``, as bytes and as an ``expression``.
 
-    A wrapper stops growing at ``max_nodes``: a shape that would take it further is left out of it,
-    and ``extract_main_text`` judges the parts that it lacks by their own page. ``n_pages`` counts
-    the pages in the wrapper. Shapes are folded in a fixed order, whatever the partitioning.
+    A host that fits into ``max_nodes`` has one wrapper, with null ``shapes``. Any other has one or
+    more per layout, each listing the checksums of the ``shapes`` in it. Every page counts in the
+    ``n_pages`` of exactly one wrapper, which outgrows ``max_nodes`` rather than leave too few pages
+    to tell template from content. Shapes are folded in a fixed order, whatever the partitioning.
     """
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,15 +61,25 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000, host_splits: int = 3
 
     def folded(parts: DataFrame, *keys) -> DataFrame:
         ordered = parts.repartition(*keys).sortWithinPartitions(*keys, "order")
-        return ordered.mapInArrow(
-            lambda batches: _fold(batches, keys, max_nodes),
-            "host string, order long, n_pages long, expression string, wrapper binary",
-        )
+        return materialize(ordered.mapInArrow(lambda rows: _fold(rows, keys, max_nodes), _FOLDED))
+
+    def by_layout(parts: DataFrame) -> DataFrame:
+        split = parts.withColumn("split", F.col("order") % host_splits)
+        partial = folded(split, "host", "layout", "split")
+        growing = partial.where("NOT is_full").drop("expression")
+        return partial.where("is_full").union(folded(growing, "host", "layout"))
 
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html")
-    parts = hosted.mapInArrow(shapes, "host string, order long, wrapper binary")
-    parts = folded(parts.withColumn("split", F.col("order") % host_splits), "host", "split")
-    return materialize(folded(parts.select("host", "order", "wrapper"), "host").drop("order"))
+    parts = materialize(hosted.mapInArrow(shapes, "host string, order long, wrapper binary"))
+    unlisted = F.lit(None).cast("array<long>")
+    wrappers = by_layout(parts.withColumns({"layout": F.lit(0), "shapes": unlisted}))
+    varied = wrappers.where("is_full").select("host")
+    if not varied.isEmpty():
+        varied = materialize(varied.distinct())
+        parts = _with_layouts(parts.join(varied, "host", "semi"))
+        several = by_layout(parts.withColumn("shapes", F.array("order")))
+        wrappers = materialize(wrappers.join(varied, "host", "anti").unionByName(several))
+    return wrappers.select("host", "n_pages", "expression", "wrapper", "shapes")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -61,7 +88,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     Character references are decoded and white space within a block is one space. Every row stays,
     repeated ones too, and is read whole. Null or empty HTML, or a page of furniture alone, gives
     an empty text. URLs without a host share the empty host, and a page whose host has no wrapper
-    is its own.
+    is its own. An unseen shape on a host with several wrappers takes that with the most pages.
     """
 
     def extract(htmls: pa.Array, packed: pa.Array) -> pa.Array:
@@ -76,12 +103,11 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
                 texts[row] = main_text(htmls[row].as_py() or "", wrapper)
         return pa.array(texts, pa.string())
 
-    host, wrapper = spare_name(pages, "host"), spare_name(pages, "wrapper")
-    known = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
+    wrapper = spare_name(pages, "wrapper")
     return (
-        pages.join(known, url_host(F.col("url")) == F.col(host), "left")
+        _with_own_wrapper(pages, wrapper, wrappers)
         .withColumn("text", F.arrow_udf(extract, "string")("html", wrapper))
-        .drop(host, wrapper)
+        .drop(wrapper)
     )
 
 
@@ -168,6 +194,68 @@ def _weights(page: Node, prose: dict[Node, float]) -> dict[Node, float]:
     return weight
 
 
+def _with_own_wrapper(pages: DataFrame, name: str, wrappers: DataFrame) -> DataFrame:
+    """``pages`` with the packed wrapper of each in the new column ``name``."""
+
+    def shape_of(htmls: pa.Array) -> pa.Array:
+        nodes = (page_wrapper(html.as_py())[0] if html.is_valid else None for html in htmls)
+        return pa.array([node and checksum(node.expression()) for node in nodes], pa.int64())
+
+    host, listed = spare_name(pages, "host"), F.col("shapes").isNotNull()
+    if wrappers.where(listed).isEmpty():
+        known = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(name))
+        return pages.join(known, url_host(F.col("url")) == F.col(host), "left").drop(host)
+
+    # No shape is in two wrappers of a host, so the least one names its wrapper.
+    wrappers = wrappers.withColumn("number", F.coalesce(F.array_min("shapes"), F.lit(-1)))
+    hosts = wrappers.groupBy("host").agg(
+        F.max(listed).alias("is_varied"), F.max(F.struct("n_pages", "number")).alias("largest")
+    )
+    members = wrappers.select("host", F.explode("shapes").alias("shape"), "number")
+    html = F.when(F.col("is_varied"), F.coalesce("row.html", F.lit("")))
+    return (
+        pages.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"))
+        .join(materialize(hosts), "host", "left")
+        .withColumn("shape", F.arrow_udf(shape_of, "long")(html))
+        .join(materialize(members), ["host", "shape"], "left")
+        .withColumn("number", F.coalesce("number", "largest.number"))
+        .join(wrappers.select("host", "number", "wrapper"), ["host", "number"], "left")
+        .select("row.*", F.col("wrapper").alias(name))
+    )
+
+
+def _with_layouts(parts: DataFrame) -> DataFrame:
+    """Add ``layout``: a hash of a shape's labels, less those that only a page or two of a host use.
+
+    Layouts with too few pages to show their template are pooled as layout 0.
+    """
+
+    def described(packed: pa.Array) -> pa.Array:
+        nodes = (Node.unpack(wrapper.as_py()) for wrapper in packed)
+        rows = [(node.pages, list({inner.label for inner in _elements(node)})) for node in nodes]
+        return pa.array(rows, pa.struct({"n_pages": pa.int64(), "labels": pa.list_(pa.string())}))
+
+    def shared(frame: DataFrame, key: str) -> DataFrame:
+        totals = frame.groupBy("host", key).agg(F.sum("n_pages").alias("n"))
+        enough = materialize(totals.where(F.col("n") >= _MIN_TEMPLATE_PAGES))
+        return frame.join(enough, ["host", key], "semi")
+
+    shape = ["host", "order"]
+    about = F.arrow_udf(described, "n_pages long, labels array<string>")("wrapper").alias("about")
+    labels = parts.select(*shape, about)
+    labels = labels.select(*shape, "about.n_pages", F.explode("about.labels").alias("label"))
+    labels = materialize(labels.groupBy(*shape, "label").agg(F.sum("n_pages").alias("n_pages")))
+    layouts = shared(labels, "label").groupBy(*shape)
+    layout = F.xxhash64(F.sort_array(F.collect_list("label"))).alias("layout")
+    layouts = materialize(layouts.agg(layout, F.max("n_pages").alias("n_pages")))
+    parts = parts.join(shared(layouts, "layout").drop("n_pages"), shape, "left")
+    return parts.fillna({"layout": 0})
+
+
+def _elements(wrapper: Node) -> list[Node]:
+    return [node for node in wrapper.walk() if not node.is_group]
+
+
 def _combined_shapes(pages: pa.RecordBatch) -> pa.RecordBatch:
     """One wrapper for all the pages of a host that have the same shape."""
     combined: dict[tuple[str, int], Node] = {}
@@ -181,38 +269,71 @@ def _combined_shapes(pages: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"host": hosts, "order": orders, "wrapper": packed})
 
 
+@dataclass
+class _Folded:
+    """A wrapper, and the checksums of the shapes in it if they are being listed."""
+
+    wrapper: Node
+    shapes: list[int] | None
+
+    def add(self, other: "_Folded") -> None:
+        generalise(self.wrapper, other.wrapper)
+        if other.shapes:
+            self.shapes += other.shapes
+
+    def has_room(self, other: "_Folded", max_nodes: int) -> bool:
+        both = self.wrapper, other.wrapper
+        sizes = [len(wrapper.walk()) for wrapper in both]
+        if self.wrapper.pages < _MIN_TEMPLATE_PAGES or sum(sizes) <= max_nodes:
+            return True
+        trial = generalise(*(Node.unpack(wrapper.pack()) for wrapper in both))
+        return len(trial.walk()) <= max(max_nodes, *sizes)
+
+
 def _fold(
     batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], max_nodes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Stream through sorted partial wrappers and fold those of each key into one."""
+    """Stream through sorted partial wrappers and fold those of each key, anew when one is full."""
 
-    def summed(parts: Iterator[dict]) -> Node:
-        wrapper = Node.unpack(next(parts)["wrapper"])
+    def summed(parts: Iterator[dict]) -> _Folded:
+        first = next(parts)
+        wrapper = Node.unpack(first["wrapper"])
         for part in parts:
             generalise(wrapper, Node.unpack(part["wrapper"]))
-        return wrapper
-
-    def widened(wrapper: Node | None, shape: Node) -> Node | None:
-        if wrapper and len(wrapper.walk()) + len(shape.walk()) <= max_nodes:
-            return generalise(wrapper, shape)
-        trial = generalise(Node.unpack(wrapper.pack()), shape) if wrapper else shape
-        return trial if len(trial.walk()) <= max_nodes else wrapper
+        return _Folded(wrapper, first["shapes"])
+
+    def filled(parts: Iterator[dict]) -> Iterator[tuple[_Folded, bool]]:
+        shapes = (summed(alike) for _, alike in groupby(parts, lambda row: row["order"]))
+        full, growing = None, next(shapes)
+        for shape in shapes:
+            if growing.has_room(shape, max_nodes):
+                growing.add(shape)
+                continue
+            if full:
+                yield full, True
+            full, growing = growing, shape
+        if full and growing.wrapper.pages < _MIN_TEMPLATE_PAGES:
+            full.add(growing)
+        else:
+            yield growing, False
+        if full:
+            yield full, True
 
     def results() -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (host, *split), parts in groupby(rows, lambda row: [row[key] for key in keys]):
-            wrapper = None
-            for _, alike in groupby(parts, lambda row: row["order"]):
-                wrapper = widened(wrapper, summed(alike))
-            if wrapper:
+        for (host, layout, *split), parts in groupby(rows, lambda row: [row[key] for key in keys]):
+            for done, is_full in filled(parts):
                 yield {
                     "host": host,
+                    "layout": layout,
                     "order": sum(split),
-                    "n_pages": wrapper.pages,
-                    "expression": wrapper.expression(),
-                    "wrapper": wrapper.pack(),
+                    "n_pages": done.wrapper.pages,
+                    "expression": done.wrapper.expression(),
+                    "wrapper": done.wrapper.pack(),
+                    "shapes": done.shapes,
+                    "is_full": is_full,
                 }
 
     folded = results()
     while some := list(islice(folded, _HOSTS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.RecordBatch.from_pylist(some, _FOLDED_ARROW)

@@ -128,6 +128,24 @@ def test_pages_beyond_the_wrapper_bound_are_still_extracted(spark):
     assert extract_main_text(pages.limit(0), infer_wrappers(pages.limit(0))).isEmpty()
 
 
+def test_every_page_of_a_host_with_varied_markup_counts_in_a_wrapper(spark):
+    def row(host, number, theme, tags=""):
+        page, article = page_of("plain divs", number)
+        return f"http://{host}/{number}", page.replace("=box", f"={theme}") + tags, article
+
+    def own_names(i):
+        return "".join(f"<div class=t{i}-{k}><a href=/t>tag</a></div>" for k in range(4))
+
+    rows = [row("themes.test", i, f"box{i % 12}") for i in range(1, 61)]
+    rows += [row("names.test", i, "box", own_names(i)) for i in range(1, 61)]
+    rows += [row("plain.test", i, "box") for i in range(1, 7)]
+    pages = small_table(spark, [row[:2] for row in rows], PAGES)
+    pages = with_clashes(pages, "host", "row", "shape", "wrapper")
+    wrappers = infer_wrappers(pages, max_nodes=60, host_splits=4)
+    assert sum(n_pages for (n_pages,) in records(wrappers, "n_pages")) == len(rows)
+    assert records(extract_main_text(pages, wrappers), "url", "html", "text") == in_order(rows)
+
+
 def test_the_query_returns_what_the_article_elements_hold(spark, small):
     def article(page):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
