@@ -2,7 +2,8 @@
 
 Sites keep like pages under like paths, so labels on a few pages speak for many. For each host:
 
-1. Segments that look like ids, or that too few URLs share, become the wildcard ``*``.
+1. Segments that look like ids, or that too few URLs share, become the wildcard ``*``. A rare one
+   stays literal if its labels differ significantly from those of the wildcard.
 2. Sibling branches whose labels do not differ significantly are merged, as in ``/{de..fr}/*``.
 3. A template is rejected if its smoothed share of bad labels reaches a threshold.
 
@@ -27,6 +28,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Numbers and dates, hashes and UUIDs, or anything with a long number; a file ending may follow.
 _VARIABLE_SEGMENT = r"^(?:[0-9][0-9_.-]*|(?=.*[0-9])[0-9a-fA-F-]{16,})(?:\.\w+)?$|[0-9]{5}"
 _LABEL_COUNTS = ("n_labelled", "n_bad")
+_PURITY_BINS = 100
 
 
 class Rule(NamedTuple):
@@ -42,7 +44,8 @@ class TemplateParams:
     """How templates are formed and judged.
 
     A segment stays literal if at its depth it has ``min_urls`` and ``min_share`` of the host's
-    URLs, which also bounds a node's children. Siblings stay apart from ``max_z`` standard errors.
+    URLs, or, whatever its share, if it has ``min_urls`` labels and they set it apart from the rest
+    of its wildcard. Labels differ, there and between siblings, from ``max_z`` standard errors.
     Purity is the share of bad labels after adding ``prior_weight`` labels at ``prior_bad``.
     """
 
@@ -107,7 +110,8 @@ def learn_templates(
     )
     named = {"shape_id": F.xxhash64("shape"), "segments": F.split("shape", "/")}
     shapes = materialize(shapes.withColumns(named).drop("shape"))
-    shapes = _with_similar_branches_merged(_with_rare_segments_wild(shapes, params), params)
+    wild = _with_rare_segments_wild(shapes, params)
+    shapes = _with_similar_branches_merged(_with_telling_segments(wild, shapes, params), params)
     shapes = shapes.withColumn("template", F.array_join("segments", "/"))
 
     totals = materialize(_label_sums(shapes, "host", "template"))
@@ -171,30 +175,74 @@ def _with_rare_segments_wild(shapes: DataFrame, params: TemplateParams) -> DataF
     return _reassembled(steps, F.when(stays, F.col("segment")).otherwise(WILDCARD))
 
 
+def _differ(bad: Column, n: Column, other_bad: Column, other_n: Column, max_z: float) -> Column:
+    """Whether a two-proportion test tells two shares of bad labels apart."""
+    pooled = (bad + other_bad) / (n + other_n)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / n + F.try_divide(F.lit(1), other_n)))
+    return F.abs(bad / n - F.try_divide(other_bad, other_n)) > max_z * error
+
+
+def _with_telling_segments(wild: DataFrame, shapes: DataFrame, params: TemplateParams) -> DataFrame:
+    """Put back each segment of ``shapes`` whose labels differ from the rest of its wildcard's.
+
+    A pass restores only the topmost such segment of a shape, because those below it then fall
+    under another wildcard. The rest is smoothed, so without labels it stands for the prior.
+    """
+    key, pool, place = ["host", "shape_id"], ["host", "parent"], ["host", "parent", "literal"]
+    literals = shapes.select(*key, F.col("segments").alias("literal"))
+    n, bad, is_wild = F.col("n_labelled"), F.col("n_bad"), F.col("segment") == WILDCARD
+    rest_n = F.col("pool_n") - n + params.prior_weight
+    rest_bad = F.col("pool_bad") - bad + params.prior_weight * params.prior_bad
+    while True:
+        steps = _steps(wild.join(literals, key))
+        steps = steps.withColumn("literal", F.get("literal", F.col("depth")))
+        hidden = materialize(_label_sums(steps.where(is_wild & (n > 0)), *place))
+        tested = hidden.where((F.col("literal") != WILDCARD) & (n >= params.min_urls))
+        if tested.isEmpty():
+            return wild
+        pools = materialize(_label_sums(hidden, *pool).toDF(*pool, "pool_n", "pool_bad"))
+        telling = tested.join(pools, pool).where(_differ(bad, n, rest_bad, rest_n, params.max_z))
+        telling = materialize(telling.select(*place, F.lit(True).alias("tells")))
+        if telling.isEmpty():
+            return wild
+        topmost = F.min(F.when(F.col("tells"), F.col("depth"))).over(Window.partitionBy(*key))
+        segment = F.when(F.col("depth") == topmost, F.col("literal")).otherwise(F.col("segment"))
+        steps = steps.join(telling, place, "left").withColumn("segment", segment)
+        wild = _reassembled(steps, F.col("segment"))
+
+
 def _with_similar_branches_merged(shapes: DataFrame, params: TemplateParams) -> DataFrame:
-    """Order labelled siblings by their share of bad labels, and cut where neighbours differ.
+    """Sum labelled siblings in bins by their share of bad labels, and cut where neighbours differ.
 
-    They differ if a two-proportion test says so, or if only one of them is mostly bad. A branch
-    without labels is like no other and stays as it is.
+    Bins differ if a two-proportion test says so, or if only one of them is mostly bad. Only the
+    bins of a node meet in one task, however many children it has. A branch without labels is like
+    no other and stays as it is.
     """
     place, steps = ["host", "parent", "segment"], _steps(shapes)
-    nodes = _label_sums(steps, *place).where("n_labelled > 0")
-    n, bad = F.col("n_labelled"), F.col("n_bad")
-    siblings = Window.partitionBy("host", "parent").orderBy(bad / n, "segment")
+    n, bad, segment = F.col("n_labelled"), F.col("n_bad"), F.col("segment")
+    nodes = _label_sums(steps, *place).where(n > 0)
+    nodes = materialize(nodes.withColumn("bin", F.ceil(_PURITY_BINS * bad / n)))
+    in_bin = ["host", "parent", "bin"]
+    bins = nodes.groupBy(*in_bin).agg(
+        *(F.sum(name).alias(name) for name in _LABEL_COUNTS),
+        F.min(segment).alias("first"),
+        F.max(segment).alias("last"),
+        F.max(segment == WILDCARD).alias("has_wildcard"),
+    )
+    siblings = Window.partitionBy("host", "parent").orderBy("bin")
     n_before, bad_before = F.lag(n).over(siblings), F.lag(bad).over(siblings)
-    pooled = (bad + bad_before) / (n + n_before)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n + 1 / n_before))
-    significant = bad / n - bad_before / n_before > params.max_z * error
+    significant = _differ(bad, n, bad_before, n_before, params.max_z)
     turns_bad = (2 * bad > n) & (2 * bad_before <= n_before)
-    nodes = nodes.withColumn("differs", significant | turns_bad)
-    nodes = nodes.withColumn("branch", F.count_if("differs").over(siblings))
+    bins = bins.withColumn("differs", significant | turns_bad)
+    bins = bins.withColumn("branch", F.count_if("differs").over(siblings))
 
-    branch, segment = Window.partitionBy("host", "parent", "branch"), F.col("segment")
-    first, last = F.min(segment).over(branch), F.max(segment).over(branch)
+    branch = Window.partitionBy("host", "parent", "branch")
+    first, last = F.min("first").over(branch), F.max("last").over(branch)
     merged = (
-        F.when(F.max(segment == WILDCARD).over(branch), WILDCARD)
+        F.when(F.max("has_wildcard").over(branch), WILDCARD)
         .when(first == last, first)
         .otherwise(F.format_string("{%s..%s}", first, last))
     )
-    steps = steps.join(nodes.select(*place, merged.alias("merged")), place, "left")
+    bins = materialize(bins.select(*in_bin, merged.alias("merged")))
+    steps = steps.join(nodes.join(bins, in_bin).select(*place, "merged"), place, "left")
     return _reassembled(steps, F.coalesce("merged", "segment"))

@@ -60,6 +60,22 @@ def test_templates_pool_like_branches_and_block_the_impure(spark):
     ]
 
 
+def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
+    def section(path, n_urls, bad):
+        url = f"concat('http://a.test/', {path}, '/', id) AS url"
+        return spark.range(n_urls).selectExpr(url, f"boolean({bad}) AS bad")
+
+    labelled = section("'casino/game', id % 5", 20, True)
+    labelled = labelled.union(section("'topic', id % 1500, '/game', id % 1500", 6_000, False))
+    expected = [
+        ("http://a.test/casino/unseen/7", "/casino/*/*", "block"),
+        ("http://a.test/topic7/unseen/7", "/*/*/*", "allow"),
+    ]
+    pages = small_table(spark, [(row[0], None) for row in expected], URLS)
+    judged = filter_urls(pages.union(section("'news'", 30_000, "NULL")), labelled)
+    assert records(judged.where("url LIKE '%unseen%'"), "url", "template", "verdict") == expected
+
+
 def test_no_pages_give_no_verdicts(spark):
     nothing = small_table(spark, [], URLS)
     assert filter_urls(nothing, nothing).isEmpty()
