@@ -3,7 +3,7 @@
 A working credential has parts: who (an *identifier*), the proof (a *secret*) and where (an
 *endpoint*). Strong patterns are reported wherever they match. Weak ones, such as a user name, a
 URL or a random-looking word, are everyday text alone, and are reported only when a complementary
-part lies within reach in the same scope. A scope ends at a blank line or a ``[section]`` line.
+part lies in the same scope. A scope ends at a blank line or a ``[section]`` line.
 
 No scope crosses a document, so the interval join of weak candidates with their partners runs
 inside the row, by binary search in sorted arrays. Nothing is shuffled, no pairs are formed, and a
@@ -105,21 +105,26 @@ COMPLEMENTS = {
 SCOPE_END = r"\n[ \t\r]*(?:\n|(?=\[[\w .-]+\][ \t\r]*\n))"
 
 _SPANS = "array<struct<start: int, end: int>>"
+_LAST_OFFSET = 2**31 - 1
 
 
-def scan_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``strong`` of each part in ``text``.
 
     Offsets count code points from 0, the end is exclusive, and the span of an assignment is its
-    value. Spans are ordered by start, ties as in ``DETECTORS``. Two parts are linked if at most
-    ``reach`` characters lie between them. Each row is scanned alone and whole, so repeated rows
-    get equal results and other columns may hold anything. A null or empty text has no spans.
+    value. Spans are ordered by start, ties as in ``DETECTORS``. Parts are linked across their
+    whole scope, or, if ``reach`` is given, across at most so many characters of it. Each row is
+    scanned alone and whole, so repeated rows get equal results and other columns may hold anything.
+    A null or empty text has no spans.
     """
     return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), reach))
 
 
 def redact_secrets(
-    docs: DataFrame, mask: str = "[REDACTED]", reach: int = 300, length_column: str | None = None
+    docs: DataFrame,
+    mask: str = "[REDACTED]",
+    reach: int | None = None,
+    length_column: str | None = None,
 ) -> DataFrame:
     """Replace in ``text`` what ``scan_secrets`` finds, with one mask for spans that overlap.
 
@@ -138,7 +143,7 @@ def redact_secrets(
     return docs.withColumn(name, masked).withColumns(changes).drop(name)
 
 
-def _secrets(text: Column, reach: int) -> Column:
+def _secrets(text: Column, reach: int | None) -> Column:
     def linked(parts: Column) -> Column:
         joined = bind(
             _positions(text, parts),
@@ -206,11 +211,13 @@ def _positions(text: Column, parts: Column) -> Column:
     )
 
 
-def _has_partner(part: Column, positions: Column, reach: int) -> Column:
-    """Whether a complementary part ends just before ``part`` or starts just after it."""
+def _has_partner(part: Column, positions: Column, reach: int | None) -> Column:
+    """Whether a complementary part of its scope ends before ``part`` or starts after it."""
     scope = count_at_most(positions.scope_ends, part.start)
-    first = F.greatest(part.start - reach, F.get(positions.scope_ends, scope - 1) + 1)
-    last = F.least(part.end + reach, F.get(positions.scope_ends, scope))
+    first = F.coalesce(F.get(positions.scope_ends, scope - 1) + 1, F.lit(0))
+    last = F.coalesce(F.get(positions.scope_ends, scope), F.lit(_LAST_OFFSET))
+    if reach is not None:
+        first, last = F.greatest(first, part.start - reach), F.least(last, part.end + reach)
     others = F.coalesce(*(F.when(part.role == r, positions.partners[r]) for r in COMPLEMENTS))
     before = count_at_most(others.ends, part.start) > count_at_most(others.ends, first - 1)
     after = count_at_most(others.starts, last) > count_at_most(others.starts, part.end - 1)

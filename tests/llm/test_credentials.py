@@ -91,6 +91,19 @@ def test_weak_parts_are_masked_only_beside_a_complementary_part(spark):
     assert redact_secrets(docs.limit(0)).isEmpty()
 
 
+def test_parts_are_linked_across_their_whole_scope(spark):
+    # The configuration block and its credentials are made up for this test.
+    options = "retries=5\n" * 100
+    cases = {
+        f"user=ann\n{options}pwd=x1y2": f"user=#\n{options}pwd=#",
+        f"user=ann\n{options}\npwd=x1y2": f"user=ann\n{options}\npwd=x1y2",
+    }
+    docs = documents(spark, enumerate(cases))
+    assert records(redact_secrets(docs, "#"), "doc_id", "text") == list(enumerate(cases.values()))
+    expected = [(i, linked_by_all_pairs(text, len(text))) for i, text in enumerate(cases)]
+    assert records(scan_secrets(docs), "doc_id", "secrets") == expected
+
+
 def test_the_query_counts_and_digests_the_strong_spans(spark, small):
     texts = dict(records(read_table(spark, small, "documents"), "doc_id", "text"))
     found = records(queries.linked_secrets(spark, small))
