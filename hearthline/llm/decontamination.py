@@ -5,7 +5,8 @@ benchmark, in a latent space fitted on both. Around each close passage the item
 word by word: by its longest common subsequence (LCS) with the text, and by its answer.
 
 The cosine alone misses copies, the more the shorter the items and the more of them share the space.
-Exact indexes therefore add every passage that holds enough of an item's words, or its answer.
+Exact indexes therefore add every passage that holds enough of an item's words, a long run of them,
+or its answer.
 """
 
 from collections.abc import Iterator
@@ -60,7 +61,7 @@ class LeakRules:
     The *LCS share* is the part of the item's words found in order within twice its length. It makes
     a leak from ``copy_share``, or from ``paraphrase_share`` if the answer stands nearby word for
     word. An item without an answer is taken as a cloze: its last ``cloze_words`` words are the
-    answer.
+    answer. A run of ``run_words`` of an item's words, word for word, is a leak at any share.
     """
 
     min_cosine: float = 0.65
@@ -69,6 +70,7 @@ class LeakRules:
     cloze_words: int = 4
     latent: LatentParams = LatentParams()
     block_bytes: int = 2 << 20
+    run_words: int = 13
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -116,6 +118,15 @@ class _Pattern:
             unmatched = (unmatched + matched) | (unmatched - matched)
         return self.size - (unmatched & every).bit_count()
 
+    def shares_run(self, text: list, length: int) -> bool:
+        """Whether ``length`` adjoining members of the pattern adjoin in ``text`` too."""
+        starts, covered = [self.places.get(word, 0) for word in text], 1
+        while covered < length and any(starts):
+            step = min(covered, length - covered)
+            starts = [here & (later >> step) for here, later in zip(starts, starts[step:])]
+            covered += step
+        return any(starts)
+
 
 class _Searcher:
     """One block of the benchmark, ready to be searched for."""
@@ -143,6 +154,7 @@ class _Searcher:
         self.by_answer = RunIndex(
             [np.array(answer[:_ANSWER_RUN], np.uint64) for answer in self.answers], _ANSWER_RUN
         )
+        self.by_run = RunIndex(np.split(words.hashes, words.bounds[1:-1]), rules.run_words)
         self.by_terms = RareTermIndex(
             np.split(self._terms(words), words.bounds[1:-1]),
             np.ceil(shares * words.counts).astype(np.int64),
@@ -173,6 +185,7 @@ class _Searcher:
         for places, items in chain(
             self.by_terms.matches(self._terms(words)),
             self.by_answer.matches(words.hashes),
+            self.by_run.matches(words.hashes),
         ):
             passages = bounds.searchsorted(places, "right") - 1
             pairs.append(np.unique(passages * n_queries + self.item_of.searchsorted(items)))
@@ -215,7 +228,8 @@ class _Searcher:
         """The LCS share and whether the answer is there, if together they make a leak."""
         pattern, answer, rules = self.patterns[item], self.answers[item], self.rules
         most = pattern.lcs_length(around)
-        if most < min(rules.paraphrase_share, rules.copy_share) * pattern.size:
+        quoted = most >= rules.run_words and pattern.shares_run(around, rules.run_words)
+        if not quoted and most < min(rules.paraphrase_share, rules.copy_share) * pattern.size:
             return None
         best = 0
         for start in range(0, len(around), pattern.size // 4 + 1):
@@ -224,7 +238,7 @@ class _Searcher:
                 break
         answered = any(around[at : at + len(answer)] == answer for at in range(len(around)))
         needed = rules.paraphrase_share if answered else rules.copy_share
-        return (best / pattern.size, answered) if best >= needed * pattern.size else None
+        return (best / pattern.size, answered) if quoted or best >= needed * pattern.size else None
 
 
 def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:

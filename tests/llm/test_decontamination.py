@@ -114,6 +114,15 @@ def test_no_short_copy_is_lost_among_a_full_block_of_items(spark):
     assert records(found.select("doc_id", "leaks.item_id")) == [(i, [i]) for i in range(600)]
 
 
+def test_a_long_run_of_an_item_is_a_leak_without_its_answer(spark):
+    items = [(0, prose(6_000, 59), None), (1, prose(6_001, 300), None)]
+    short, long = (text.split() for _, text, _ in items)
+    runs = [short[:44], long[100:113], long[100:112]]
+    texts = [f"{prose(i)} before {' '.join(run)} after {prose(9)}" for i, run in enumerate(runs)]
+    found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items, ITEMS))
+    assert records(found.select("doc_id", "leaks.item_id")) == [(0, [0]), (1, [1]), (2, [])]
+
+
 def test_empty_tables_on_either_side(spark):
     docs, benchmark = documents(spark, ODD_ROWS, "leaks"), small_table(spark, BENCHMARK, ITEMS)
     kept = drop_contaminated(docs, benchmark.limit(0))
