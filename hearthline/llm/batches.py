@@ -1,5 +1,6 @@
 """Running NumPy code on Arrow batches, in pieces of bounded size."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,7 +18,7 @@ T = TypeVar("T")
 
 PIECE_BYTES = 1 << 20
 _SUM_BLOCK = 4096
-_BYTES_PER_ADDER = 32 << 20
+_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -120,8 +121,9 @@ def sum_over_rows(
 ) -> np.ndarray:
     """An array of fixed ``shape`` to which ``add_batch`` has added every batch of ``frame``.
 
-    Each task fills its own array. These are summed block by block across the cluster, so the
-    caller receives a single array however many tasks there are.
+    Each task fills its own array. These are summed block by block in two levels, first within
+    groups of tasks and then across the groups, so that no adder hears from more than about the
+    square root of the tasks, and the caller receives a single array.
     """
     schema = "block int, values binary"
 
@@ -144,15 +146,16 @@ def sum_over_rows(
                 sums[number] = sums.get(number, 0) + block
         return sums
 
+    def added(blocks: DataFrame, n_groups: int) -> DataFrame:
+        grouped = blocks.withColumn("group", F.spark_partition_id() % n_groups)
+        adders = grouped.repartition("block", "group").coalesce(min(n_tasks, n_blocks * n_groups))
+        return adders.mapInArrow(lambda batches: iter([as_batch(block_sums(batches))]), schema)
+
     result = np.zeros(shape)
+    n_blocks = -(-result.size // _SUM_BLOCK)
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_adders = min(-(-result.size // _SUM_BLOCK), cores + scanned_bytes(frame) // _BYTES_PER_ADDER)
-    summed = (
-        frame.mapInArrow(task_sum, schema)
-        .repartition("block")
-        .coalesce(n_adders)
-        .mapInArrow(lambda batches: iter([as_batch(block_sums(batches))]), schema)
-    )
+    n_tasks = cores + scanned_bytes(frame) // _BYTES_PER_TASK
+    summed = added(added(frame.mapInArrow(task_sum, schema), 4 * math.isqrt(n_tasks)), 1)
     for number, block in block_sums(summed.toArrow().to_batches()).items():
         result.ravel()[number * _SUM_BLOCK :][: len(block)] = block
     return result
