@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.sql import literal
 from hearthline.llm import (
     credentials,
     decontamination,
     extraction,
     mixing,
+    neighbours,
     quality,
     repeats,
     simhash,
     toxicity,
     urls,
+    whitening,
 )
+from hearthline.llm.vectors import quantized
+from hearthline.session import materialize
 from hearthline.sources.tables import read_table
 
 URL_RULES = (
@@ -114,3 +119,55 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of highest inner product, in steps of 1/64."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", quantized(F.col("embedding"), 64).alias("embedding"))
+    forest = neighbours.build_forest(vectors)
+    return neighbours.search_forest(forest, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, in steps of 1/1024 about 100,000, on its eight leading whitened components.
+
+    ``deviation`` is n squared times the row's squared distance from the mean. It outgrows a long,
+    and is then null, from a few million rows on; ``wide_deviation`` holds it exactly beyond that.
+    """
+    levels = quantized(F.col("embedding"), 1024, 100_000).alias("embedding")
+    vectors = materialize(read_table(spark, data_dir, "embeddings").select("vec_id", levels))
+    fit = whitening.fit_whitening(vectors)
+    whitened = whitening.whiten(vectors.where(fit.takes(F.col("embedding"))), fit, n_components=8)
+    rows = materialize(whitened.selectExpr("vec_id", "whitened", f"{_deviation(fit)} AS wide"))
+    explained = f"CAST({literal(fit.explained[:8].tolist())} AS array<double>)"
+    return rows.selectExpr("vec_id", "wide", "posexplode(whitened)").selectExpr(
+        "vec_id",
+        "pos + 1 AS component",
+        f"{fit.n_rows}L AS n",
+        "try_cast(wide AS long) AS deviation",
+        "col AS whitened",
+        f"{explained}[pos] AS explained",
+        f"{literal(whitening.identity_error(rows))} AS identity_error",
+        "string(wide) AS wide_deviation",
+    )
+
+
+def _deviation(fit: whitening.Whitening) -> str:
+    """The sum of (n x - S) squared as a decimal; null if even that cannot hold it.
+
+    With S = n q + r and y = x - q it is n n sum(y y) - 2 n sum(y r) + sum(r r), whose sums stay
+    small enough for longs.
+    """
+    n = fit.n_rows
+    wholes = f"CAST({literal([total // n for total in fit.sums])} AS array<long>)"
+    rests = f"CAST({literal([total % n for total in fit.sums])} AS array<long>)"
+    offsets = f"zip_with(embedding, {wholes}, (x, q) -> try_subtract(x, q))"
+
+    def total(terms: str) -> str:
+        return f"CAST(aggregate({terms}, 0L, (a, b) -> try_add(a, b)) AS decimal(19, 0))"
+
+    squares = total(f"transform({offsets}, y -> try_multiply(y, y))")
+    products = total(f"zip_with({offsets}, {rests}, (y, r) -> try_multiply(y, r))")
+    constant = sum((total % n) ** 2 for total in fit.sums)
+    return f"try_add(try_multiply({n * n}BD, {squares}), {constant}BD - {2 * n}BD * {products})"
