@@ -3,7 +3,7 @@
 import argparse
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
@@ -15,8 +15,10 @@ from hearthline.operators.splitting import SEED
 from hearthline.operators.what_if import OUTCOME
 from hearthline.plans import evaluate, experiment, explain, prepare, recommend, train
 from hearthline.session import scratch_scope, tuned
-from hearthline.sources.csv_files import normalize_columns, read_csv
-from hearthline.sources.splits import SplitFolders, SplitLocations, with_row_ids
+from hearthline.sources import files
+from hearthline.sources.csv_files import normalize_columns
+from hearthline.sources.plant_files import Feed, read_inspection_files, read_sensor_files
+from hearthline.sources.splits import SplitFolders, SplitLocations
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 _MODEL_JOBS = {
@@ -37,7 +39,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     with scratch_scope(spark):
         if args.job == "prepare":
             splits = SplitFolders(spark, args.lots, args.format)
-            log, inspections = _read(spark, args.readings), _read(spark, args.inspections)
+            log = _read(spark, args.readings, read_sensor_files)
+            inspections = _read(spark, args.inspections, read_inspection_files)
             print(json.dumps(prepare.build_lot_dataset(log, inspections, splits, args.seed)))
         else:
             _run_model_job(spark, args)
@@ -75,8 +78,8 @@ def _lots(
     locations = SplitLocations(spark, paths, args.format, config.layout)
     alone = {"explain": args.split or config.explain_split, "evaluate": config.evaluate_split}
     if args.job in alone:
-        return with_row_ids(locations.read_splits([alone[args.job]]))
-    return with_row_ids(locations.read_all())
+        return locations.read_splits([alone[args.job]], row_ids=True)
+    return locations.read_all(row_ids=True)
 
 
 def _config(args: argparse.Namespace) -> experiment.ExperimentConfig:
@@ -89,9 +92,9 @@ def _config(args: argparse.Namespace) -> experiment.ExperimentConfig:
     return replace(config, search=search, evaluate_split=args.split or config.evaluate_split)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    if path.lower().endswith(".csv"):
-        return read_csv(spark, path)
+def _read(spark: SparkSession, path: str, read_feed: Callable[..., Feed]) -> DataFrame:
+    if path.lower().endswith(".csv") or files.exists(spark, f"{path}/*.{{csv,CSV}}"):
+        return read_feed(spark, path).whole()
     return normalize_columns(spark.read.parquet(path))
 
 
@@ -107,8 +110,8 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     job = add_job("prepare", "build the split lot tables from a sensor log and inspections")
-    job.add_argument("--readings", required=True, help="the sensor log, as Parquet or *.csv")
-    job.add_argument("--inspections", required=True, help="the piece counts, as Parquet or *.csv")
+    job.add_argument("--readings", required=True, help="the sensor log: Parquet or CSV files")
+    job.add_argument("--inspections", required=True, help="the piece counts: Parquet or CSV files")
     job.add_argument("--seed", type=int, default=SEED)
 
     for name, purpose in _MODEL_JOBS.items():

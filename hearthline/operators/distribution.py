@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthline.functions.sql import quoted
+from hearthline.session import materialize
 
 # A table is collected or broadcast only if it is found to be within these sizes.
 SMALL_ROWS = 100_000
@@ -17,7 +18,7 @@ SMALL_BYTES = 8 * 1024**2
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
-_ROW_KEYS = ("row_id", "trial_id", "request_id")
+_ROW_KEYS = ("row_id", "row_no", "trial_id", "request_id")
 _MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024**2
 
@@ -123,3 +124,22 @@ def join_small(
         return join_salted(facts, lookup, keys, how)
     whole = facts.sparkSession.createDataFrame(head, lookup.schema)
     return facts.join(F.broadcast(whole), list(keys), how)
+
+
+def tiles(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int) -> PandasCogroupedOps:
+    """Let every row of one table meet every row of another, a block of each at a time.
+
+    Both tables are dealt to blocks of about the given sizes, and a block is sent once to each block
+    of the other side, so the pairs themselves are never shuffled. Rows gain a unique ``serial``.
+    """
+    serial = "monotonically_increasing_id() AS serial"
+    left, right = (materialize(side.selectExpr("*", serial)) for side in (left, right))
+    n_left, n_right = 1 + left.count() // left_rows, 1 + right.count() // right_rows
+
+    def placed(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
+        own_block = f"int(pmod(xxhash64(serial), {n_own})) AS {own}"
+        every_other = f"explode(sequence(0, {n_other - 1})) AS {other}"
+        return side.selectExpr("*", own_block, every_other).groupBy("_left", "_right")
+
+    lefts = placed(left, "_left", n_left, "_right", n_right)
+    return lefts.cogroup(placed(right, "_right", n_right, "_left", n_left))

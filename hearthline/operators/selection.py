@@ -33,6 +33,25 @@ def ordered_base_rows(lots: DataFrame) -> DataFrame:
     return with_position(firsts, ["split_name"], ["row_id"])
 
 
+def with_lot_order(scored: DataFrame, order: str = "row_id") -> DataFrame:
+    """Tell every scored row about its lot, within its split if the table names splits.
+
+    Adds ``lot_position`` by first appearance, whether the row ``is_base``, and the base row's
+    prediction as ``baseline_prediction``. Rows without a lot number are one lot.
+    """
+    split = "split_name" if "split_name" in scored.columns else "'all' AS split_name"
+    # Inside a struct, a null is a join key like any other.
+    keyed = scored.selectExpr("*", f"struct({split}) AS _split", "struct(lot_no) AS _lot")
+    base = (f"min({order}) AS _base", f"min_by(predicted_defect_rate, {order}) AS _baseline")
+    firsts = keyed.groupBy("_split", "_lot").agg(*exprs(*base))
+    placed = with_position(firsts, ["_split"], ["_base"], "lot_position")
+    return join_salted(keyed, placed, ["_split", "_lot"]).selectExpr(
+        "* EXCEPT (_split, _lot, _base, _baseline)",
+        f"{order} = _base AS is_base",
+        "_baseline AS baseline_prediction",
+    )
+
+
 def choose_lots(
     rows: DataFrame, lot_nos: Sequence[str] | None = None, max_lots: int | None = None
 ) -> DataFrame:
@@ -55,7 +74,7 @@ def resolve_requests(requests: DataFrame, stored_models: DataFrame) -> DataFrame
     No experiment id asks for the current model and no split name for validation. The status is
     ``no_model``, ``bad_split`` or ``ok``.
     """
-    latest_first = "held_back, finished_at DESC, experiment_id DESC"
+    latest_first = "is_latest DESC, held_back, finished_at DESC, experiment_id DESC"
     recency = f"row_number() OVER (ORDER BY {latest_first}) AS recency"
     answers_to = "explode(if(recency = 1, array(experiment_id, NULL), array(experiment_id))) AS id"
     models = (

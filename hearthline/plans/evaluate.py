@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.columns import split_named
+from hearthline.columns import LotLayout, require_columns, split_named
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import literal
-from hearthline.operators import attribution, scoring
+from hearthline.operators import attribution, scoring, selection
 from hearthline.operators.lots import lots_from_log
 from hearthline.operators.splitting import rows_of
 from hearthline.session import materialize
+from hearthline.sources.file_order import ORIGIN, file_name, numbered
 from hearthline.sources.registry import ModelRegistry
-from hearthline.sources.splits import SplitLocations, with_row_ids
+from hearthline.sources.splits import SplitLocations, read_lot_files
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
 TOP_DRIVERS = 5
@@ -50,7 +51,7 @@ def evaluate_stored_split(
     split: str = "test",
 ) -> DataFrame:
     """``evaluate`` a split from its own file or folder. No other split needs to exist."""
-    lots = with_row_ids(locations.read_splits([split]))
+    lots = locations.read_splits([split], row_ids=True)
     return evaluate(lots, registry, store, experiment_id, split=split)
 
 
@@ -85,3 +86,26 @@ def score_new_lots(
         attribution.with_top_driver(attributed, model), [model], ("lot_no", *drivers)
     ).select("lot_no", "actual_defect_rate", "predicted_defect_rate", "absolute_error", *drivers)
     return store.write_reports(model, "new", {"scored_lots": scored})["scored_lots"]
+
+
+def score_lot_files(
+    spark: SparkSession,
+    path: str,
+    registry: ModelRegistry,
+    experiment_id: str | None = None,
+    file_format: str = "csv",
+    layout: LotLayout = LotLayout(),
+) -> DataFrame:
+    """Score a file or folder of lot tables whose only order is that of the files themselves.
+
+    Returns every record without its features: its ``row_no`` by file name and then by place in the
+    file, its ``file_name``, its prediction, and what ``selection.with_lot_order`` adds.
+    """
+    model = registry.load(experiment_id)
+    lots = read_lot_files(spark, path, file_format, layout).drop("row_no", "file_name")
+    require_columns(lots, (name for name in model.features if name not in model.formulas), path)
+    scored = scoring.score_lots(lots, model).drop("scaled_score", *model.features)
+    records = numbered(scored, "row_no").selectExpr(
+        "row_no", f"{file_name(f'{ORIGIN}.file')} AS file_name", f"* EXCEPT (row_no, {ORIGIN})"
+    )
+    return selection.with_lot_order(records, "row_no")

@@ -1,14 +1,18 @@
-"""Headed CSV files of one layout: sensor logs, inspections and lot tables."""
+"""The column names and types of headed CSV files, and the reader of lot tables."""
 
 from collections import Counter
-from collections.abc import Container, Mapping
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.columns import COUNTS, LotLayout
 from hearthline.functions.parsing import clean_name, date_of, time_of, whole_number_of
-from hearthline.functions.sql import present, quoted
+from hearthline.functions.sql import quoted
+from hearthline.operators.distribution import collect_small, small_table
 from hearthline.operators.inspections import BATH_RUN
+from hearthline.sources.csv_scan import CsvScan
+from hearthline.sources.file_order import ORIGIN
 
 # Options under which any text survives a write and a read: outer spaces, quotes, line breaks,
 # and the empty text, which the reader would take for null unless told to expect another marker.
@@ -32,6 +36,7 @@ PLANT_NAMES = {
     "불량수량": "defect_qty",
     "총수량": "total_qty",
     "불량률": "defect_rate",
+    "비고": "remark",
     "건조로_온도_1_Zone": "dryer_temp_1",
     "건조로_온도_2_Zone": "dryer_temp_2",
     "소입로_온도_1_Zone": "quench_temp_1",
@@ -63,10 +68,10 @@ _READERS = {
 }
 
 
-def normalize_columns(
-    frame: DataFrame, aliases: Mapping[str, str] = PLANT_NAMES, keep: Container[str] = ()
-) -> DataFrame:
-    """Clean the column names and translate known ones, also in front of a ``_<statistic>``.
+def normalized_names(
+    raw_names: Sequence[str], aliases: Mapping[str, str] = PLANT_NAMES, keep: Container[str] = ()
+) -> list[str]:
+    """Clean column names and translate known ones, also in front of a ``_<statistic>``.
 
     The names in ``keep`` stay as they are.
     """
@@ -78,32 +83,53 @@ def normalize_columns(
         stem, _, statistic = name.rpartition("_")
         return aliases.get(name) or (f"{aliases[stem]}_{statistic}" if stem in aliases else name)
 
-    names = [renamed(raw) for raw in frame.columns]
+    names = [renamed(raw or f"_c{slot}") for slot, raw in enumerate(raw_names)]
     clashes = [name for name, count in Counter(names).items() if count > 1]
     if clashes:
         raise ValueError(f"several columns would be named {', '.join(clashes)}")
-    return frame.toDF(*names)
+    return names
+
+
+def normalize_columns(frame: DataFrame, aliases: Mapping[str, str] = PLANT_NAMES) -> DataFrame:
+    """A table under its ``normalized_names``."""
+    return frame.toDF(*normalized_names(frame.columns, aliases))
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: LotLayout = LotLayout(), **options: object
+    spark: SparkSession,
+    path: str,
+    layout: LotLayout = LotLayout(),
+    origins: bool = False,
+    block_bytes: int | None = None,
 ) -> DataFrame:
-    """A headed CSV file, or a folder of files with one header, under clean names and typed.
+    """A headed CSV file, or a folder of them, under clean names and typed.
 
-    Columns that ``layout`` names keep their names, and its lot and excluded columns are text
-    unless the library knows them. Files are split among tasks, so this is the reader for one long
-    sensor log. A file whose header differs from the others fails the read; ``exports`` handles
-    such collections.
+    A long file is read by many tasks, even if its quoted fields hold line breaks. The files must
+    have the same columns, which come in the order of the first file. Columns that ``layout`` names
+    keep their names, and its lot and excluded columns are text unless the library knows them. With
+    ``origins``, each row also gets its ``file_order.ORIGIN``.
     """
+    scan, keep = CsvScan(spark, path, block_bytes), {layout.label, layout.lot, *layout.excluded}
+    layouts = scan.headers.groupBy("raw_names", "torn").agg(F.min("file").alias("file"))
+    headers = sorted(collect_small(layouts, "the list of headers"), key=lambda row: row["file"])
+    names = normalized_names(headers[0]["raw_names"], keep=keep) if headers else []
+
+    def slots_in(header: dict) -> list[int]:
+        own = normalized_names(header["raw_names"], keep=keep)
+        if header["torn"]:
+            raise ValueError(f"{header['file']} ends inside a quoted field")
+        if differing := ", ".join(sorted({*own} ^ {*names})):
+            raise ValueError(f"{header['file']} and {headers[0]['file']} differ in {differing}")
+        return [own.index(name) for name in names]
+
+    placed = [(header["raw_names"], slots_in(header)) for header in headers]
+    slots = small_table(spark, placed, "raw_names array<string>, slots array<int>")
+    texts = scan.columns(scan.headers.join(slots, "raw_names").select("file", "slots"), names)
     readers = dict.fromkeys(layout.excluded, str) | _READERS | {layout.lot: str}
     readers.pop(layout.label, None)
-    reader = spark.read.options(**{"header": True, "enforceSchema": False, **options})
-    header = reader.csv(path)
-    names = normalize_columns(header, keep={layout.label, layout.lot, *layout.excluded}).columns
-    schema = ", ".join(
-        f"{quoted(raw)} {'string' if name in readers else 'double'}"
-        for raw, name in zip(header.columns, names)
-    )
-    typed = (readers[name](quoted(name)) if name in readers else present(name) for name in names)
-    rows = reader.schema(schema).csv(path).toDF(*names)
-    return rows.selectExpr(*(f"{value} AS {quoted(name)}" for value, name in zip(typed, names)))
+    typed = [f"{readers.get(name, _any_number)(quoted(name))} AS {quoted(name)}" for name in names]
+    return texts.selectExpr(*typed, *[ORIGIN] * origins)
+
+
+def _any_number(text: str) -> str:
+    return f"nanvl(try_cast({text} AS double), NULL)"

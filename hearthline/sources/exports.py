@@ -3,13 +3,13 @@
 An export is a row of ``file_id``, ``kind`` and ``content``. Spark's CSV reader applies one header
 to all files, whereas these differ in the order, spelling and choice of their columns. So each
 file's header is resolved to field positions once, and its lines are typed by those positions.
-Fields are never quoted.
+Fields are never quoted here; ``plant_files`` reads exports that lie in folders, quoted or not.
 """
 
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.columns import COUNTS, LINE
@@ -47,20 +47,6 @@ class TypedExports(NamedTuple):
     ledger: DataFrame
 
 
-def read_export_folder(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """The UTF-8 files under ``path`` as exports of one kind, each identified by its path's hash."""
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            f"{literal(kind)} AS kind",
-            "path AS file_name",
-            "string(content) AS content",
-        )
-    )
-
-
 def header_spellings(files: DataFrame) -> DataFrame:
     """Per kind and header field as written: its clean name, its files, and those it clashes in."""
     return (
@@ -74,7 +60,18 @@ def header_spellings(files: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame) -> DataFrame:
-    """The sensor and inspection files with their clean ``names`` and a verdict on them.
+    """The sensor and inspection files with their clean ``names`` and ``with_verdicts`` on them."""
+    # Behind a generator the names are cleaned once, not again in every filter on the status.
+    cleaned_once = f"explode(array(transform(raw_names, name -> {clean_name_of('name')})))"
+    return with_verdicts(
+        files.where("kind IN ('sensor', 'inspection')")
+        .selectExpr("*", _RAW_NAMES)
+        .selectExpr("* EXCEPT (raw_names)", f"{cleaned_once} AS names")
+    )
+
+
+def with_verdicts(headers: DataFrame) -> DataFrame:
+    """Judge files by their ``kind`` and the clean ``names`` in their header.
 
     Adds ``status`` (empty, clash, missing_columns or ok), ``missing_names``, ``n_optional`` and
     ``key_name``, the column that names the run.
@@ -91,20 +88,17 @@ def check_headers(files: DataFrame) -> DataFrame:
         WHEN missing_names != '' THEN 'missing_columns'
         ELSE 'ok'
     END AS status"""
-    # Behind a generator the names are cleaned once, not again in every filter on the status.
-    cleaned_once = f"explode(array(transform(raw_names, name -> {clean_name_of('name')})))"
-    return (
-        files.where("kind IN ('sensor', 'inspection')")
-        .selectExpr("*", _RAW_NAMES)
-        .selectExpr("* EXCEPT (raw_names)", f"{cleaned_once} AS names")
-        .selectExpr(
-            "*",
-            f"array_join(sort_array(array_except({needed}, names)), ',') AS missing_names",
-            f"size(array_intersect(names, {literal(LINE.optional)})) AS n_optional",
-            f"{key_name} AS key_name",
-        )
-        .selectExpr("*", status)
-    )
+    return headers.selectExpr(
+        "*",
+        f"array_join(sort_array(array_except({needed}, names)), ',') AS missing_names",
+        f"size(array_intersect(names, {literal(LINE.optional)})) AS n_optional",
+        f"{key_name} AS key_name",
+    ).selectExpr("*", status)
+
+
+def slots_of(header_names: Mapping[str, str]) -> str:
+    """Where each wanted column stands among a file's ``names``, from 0; -1 if it does not."""
+    return array_of(f"int(array_position(names, {name})) - 1" for name in header_names.values())
 
 
 def refused_files(checked: DataFrame) -> DataFrame:
@@ -182,7 +176,7 @@ def load_exports(files: DataFrame) -> TypedExports:
 
 def _fields(checked: DataFrame, kind: str, header_names: Mapping[str, str]) -> DataFrame:
     """The non-empty data lines of one kind of file, with a text column per wanted header name."""
-    slots = array_of(f"int(array_position(names, {name})) - 1" for name in header_names.values())
+    slots = slots_of(header_names)
     loadable = checked.where(f"kind = '{kind}' AND status = 'ok'")
 
     def lines_of(files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listings, marker files and scratch removal on any Hadoop file system (HDFS, S3, local, ...)."""
+"""Listings, markers, renames and scratch removal on any Hadoop file system."""
 
 import re
 
@@ -51,8 +51,15 @@ def read_marker(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder, making the target's parents, and return whether that worked."""
+    system, path = _resolve(spark, target)
+    system.mkdirs(path.getParent())
+    return system.rename(_resolve(spark, source)[1], path)
+
+
 def remove(spark: SparkSession, location: str) -> None:
-    """Delete a folder. Only ever called on scratch tables that this run wrote itself."""
+    """Delete a folder. Only ever called on scratch and staging folders that this run made."""
     system, path = _resolve(spark, location)
     system.delete(path, True)
 

@@ -1,7 +1,8 @@
 """Finding and loading stored models.
 
 A stored model is an experiment that has finished and has at least one tree. The current model is
-the stored model that finished last, not counting candidates that were held back.
+the one that has claimed to be the latest. Where none has, it is the stored model that finished
+last, not counting candidates that were held back.
 """
 
 from collections import defaultdict
@@ -38,10 +39,11 @@ class NoModelError(LookupError):
 
 @dataclass(frozen=True)
 class ModelRegistry:
-    """A table of experiments and a flat table of the nodes of their trees."""
+    """A table of experiments, a flat table of their trees' nodes, and the claimed latest model."""
 
     experiments: DataFrame
     nodes: DataFrame
+    latest: tuple[str, str] | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> "ModelRegistry":
@@ -80,7 +82,7 @@ class ModelRegistry:
         """The registry of just the models whose experiment id and name occur in ``wanted``."""
         keys = ["experiment_id", "model_name"]
         named = self.experiments.join(wanted.select(*keys).distinct(), keys, "semi")
-        return ModelRegistry(named, self.nodes)
+        return ModelRegistry(named, self.nodes, self.latest)
 
     def load_groups(self) -> Iterator[list[Model]]:
         """All stored models, the current one last, loaded about ``GROUP_NODES`` nodes at a time."""
@@ -115,12 +117,13 @@ class ModelRegistry:
         named = self._finished().where(_named(experiment_id=experiment_id, model_name=model_name))
         finished = collect_small(named, "the experiment table")
         in_order = sorted(finished, key=itemgetter("finished_at", "experiment_id"))
-        return sorted(in_order, key=lambda row: not row["held_back"])
+        return sorted(in_order, key=lambda row: (row["is_latest"], not row["held_back"]))
 
     def _finished(self) -> DataFrame:
         held_back = "held_back <=> true" if "held_back" in self.experiments.columns else "false"
-        finished = self.experiments.where("finished_at IS NOT NULL")
-        return finished.withColumn("held_back", F.expr(held_back))
+        is_latest = F.expr(f"array(experiment_id, model_name) <=> {literal(self.latest)}")
+        marks = {"is_latest": is_latest, "held_back": F.expr(held_back) & ~is_latest}
+        return self.experiments.where("finished_at IS NOT NULL").withColumns(marks)
 
     def _keys(self) -> list[str]:
         return [key for key in ("experiment_id", "model_name") if key in self.nodes.columns]

@@ -7,9 +7,10 @@ import pytest
 from hearthline.columns import LINE, MissingColumnsError
 from hearthline.operators import distribution
 from hearthline.operators.distribution import small_table
+from hearthline.operators.readings import usable_readings
 from hearthline.plans import prepare
-from hearthline.sources import csv_files, exports
-from hearthline.sources.splits import SplitFolders, with_row_ids
+from hearthline.sources import csv_files, exports, plant_files
+from hearthline.sources.splits import SplitFolders
 from tests.support import assert_same_rows, records
 from tests.toy import LOTS, NAN, corner_lots
 
@@ -103,8 +104,8 @@ def test_the_ledger_accounts_for_every_line(files):
 def test_a_folder_of_files_reads_as_exports(spark, tmp_path):
     for file_id in (1, 2):
         (tmp_path / f"{file_id}.csv").write_bytes(CONTENTS[file_id][1].encode())
-    loaded = exports.load_exports(exports.read_export_folder(spark, str(tmp_path), "sensor"))
-    assert records(loaded.readings, "run_id") == [(7,), (8,)]
+    log = plant_files.read_sensor_files(spark, str(tmp_path)).whole()
+    assert records(usable_readings(log), "run_id") == [(7,), (8,)]
 
 
 def test_plant_files_are_read_under_the_library_names(spark, tmp_path):
@@ -154,7 +155,7 @@ def test_splits_are_checked_when_they_are_read(spark, tmp_path):
     folders = SplitFolders(spark, str(tmp_path))
     unnumbered = spark.range(3).selectExpr("'A' AS lot_no", "0D AS defect_rate")
     unnumbered.write.parquet(f"{tmp_path}/train")
-    assert with_row_ids(folders.read_all()).select("row_id").distinct().count() == 3
+    assert records(folders.read_all(row_ids=True), "row_id") == [(1,), (2,), (3,)]
     with pytest.raises(ValueError, match="unknown split"):
         folders.read("holdout")
     with pytest.raises(FileNotFoundError):
