@@ -89,6 +89,7 @@ def run_experiment(
     store.pin_arguments(*names, "train", fitting)
     if store.registry().find(*names) is None:
         train(lots, store, *names, *fitting)
+    store.finish_publishing(*names)
     return finish_experiment(lots, store.registry(), store, *names, config, stages)
 
 

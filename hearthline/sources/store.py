@@ -4,10 +4,12 @@ Every table is partitioned by experiment and model, and reports by split as well
 
     <root>/experiments/experiment_id=.../model_name=...                 one row, written last
     <root>/model_nodes/experiment_id=.../model_name=...                 the trees, flat
-    <root>/reports/<report>/experiment_id=.../model_name=.../split_name=...
+    <root>/reports/<report>/experiment_id=.../model_name=.../split_name=.../version=...
     <root>/stages/experiment_id=.../model_name=.../<stage>              markers of finished stages
+    <root>/latest                                                       see ``claims``
 
-A write replaces its own partitions and touches no others.
+A write replaces its own partitions and touches no others. A report is replaced as a new version, so
+a rewrite that fails leaves the old report whole, and any number of writers may share a store.
 """
 
 import json
@@ -23,7 +25,8 @@ from hearthline.functions.ensemble import Model
 from hearthline.operators.distribution import small_table
 from hearthline.operators.trees import NODE_TABLE, node_table
 from hearthline.session import run_together
-from hearthline.sources import csv_files, files
+from hearthline.sources import csv_files, files, versions
+from hearthline.sources.claims import Claims
 from hearthline.sources.registry import EXPERIMENT_FIELDS, ModelRegistry
 
 MODEL_KEYS = ("experiment_id", "model_name")
@@ -80,29 +83,55 @@ class ExperimentStore:
     root: str
     csv_reports: bool = False
 
+    @property
+    def claims(self) -> Claims:
+        """The record of which model is the latest."""
+        return Claims(self.spark, f"{self.root}/latest")
+
     def registry(self) -> ModelRegistry:
         """The models published here so far."""
+        # Read before the tables are listed, so that they hold the model which it names.
+        latest = self.claims.latest()
         return ModelRegistry(
             self._read_table("experiments", _EXPERIMENTS),
             self._read_table("model_nodes", NODE_TABLE),
+            latest.names if latest.seat else None,
         )
 
     def publish(self, model: Model, started_at: datetime, held_back: bool = False) -> None:
         """Save a model and make it the current one; if ``held_back``, only its id finds it.
 
-        The experiment row goes last, so a model whose saving was cut short is never found.
+        The experiment row follows the trees, and the claim to be the latest follows both, so a
+        model whose saving was cut short is never found. A model is published only once.
         """
-        self._write_partitions(node_table(self.spark, model), "model_nodes")
         names = (model.experiment_id, model.model_name)
         scaling, inputs = (model.scale_factor, model.base_score), (model.features, model.formulas)
-        row = (*names, started_at, utc_now(), *scaling, *inputs, model.label, held_back)
-        self._write_partitions(small_table(self.spark, [row], _EXPERIMENTS), "experiments")
+
+        def save_and_claim() -> None:
+            self._write_partitions(node_table(self.spark, model), "model_nodes")
+            row = (*names, started_at, utc_now(), *scaling, *inputs, model.label, held_back)
+            self._write_partitions(small_table(self.spark, [row], _EXPERIMENTS), "experiments")
+            if not held_back:
+                self.claims.take_over(*names)
+
+        self.run_once(*names, "hold_back" if held_back else "publish", save_and_claim)
+
+    def finish_publishing(self, experiment_id: str, model_name: str) -> None:
+        """Make the claim for a stored model whose writer was stopped just before making it."""
+        names = (experiment_id, model_name)
+        if files.read_marker(self.spark, self._marker(*names, "publish")) is not None:
+            self.run_once(*names, "publish", partial(self.claims.take_over, *names))
 
     def import_models(self, source: ModelRegistry) -> None:
-        """Copy every stored model of another registry, keeping its ids and finishing time."""
+        """Copy every stored model of another registry, keeping its ids and finishing time.
+
+        A store that has no latest model yet takes the source's.
+        """
         node_columns = dict.fromkeys([*MODEL_KEYS, *source.nodes.columns])
         self._write_partitions(source.stored_nodes().select(*node_columns), "model_nodes")
-        self._write_partitions(source.stored(), "experiments")
+        self._write_partitions(source.stored().drop("is_latest"), "experiments")
+        if source.latest and not (seen := self.claims.latest()).seat:
+            self.claims.claim(*source.latest, seen)
 
     def write_reports(
         self, model: Model, split: str, reports: Mapping[str, DataFrame]
@@ -113,19 +142,30 @@ class ExperimentStore:
         """
 
         def write(name: str, report: DataFrame) -> DataFrame:
-            path = self._report_path(name, model.experiment_id, model.model_name, split)
+            folder = self._report_path(name, model.experiment_id, model.model_name, split)
             rows, file_format = report.drop(*REPORT_KEYS), self._format_of(name)
-            rows.write.save(path, file_format, "overwrite", **_WRITE_OPTIONS.get(file_format, {}))
-            if file_format == "csv":
-                files.write_marker(self.spark, f"{path}/{_CSV_COLUMNS}", rows.schema.toDDL())
-            return self._read_reports(name, path, rows.schema.toDDL())
+            with versions.staging(self.spark, self.root) as staged:
+                rows.write.save(staged, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+                if file_format == "csv":
+                    files.write_marker(self.spark, f"{staged}/{_CSV_COLUMNS}", rows.schema.toDDL())
+                path = versions.commit(self.spark, staged, folder)
+            return self._load_reports(name, [path], rows.schema.toDDL())
 
         writes = (partial(write, name, report) for name, report in reports.items())
         return dict(zip(reports, run_together(self.spark, writes)))
 
     def write_keyed_report(self, name: str, report: DataFrame) -> None:
-        """Store a report whose rows name their own experiment, model and split, in one pass."""
-        self._write_partitions(report, f"reports/{name}", REPORT_KEYS, self._format_of(name))
+        """Store a report whose rows name their own experiment, model and split, in one pass.
+
+        No stored report is replaced until all the new ones have been written.
+        """
+        file_format, any_keys = self._format_of(name), dict.fromkeys(REPORT_KEYS)
+        writer = report.write.partitionBy(*REPORT_KEYS)
+        with versions.staging(self.spark, self.root) as staged:
+            writer.save(staged, file_format, **_WRITE_OPTIONS.get(file_format, {}))
+            for part in files.matching(self.spark, files.partition_path(staged, **any_keys)):
+                keys = "/".join(part.split("/")[-len(REPORT_KEYS) :])
+                versions.commit(self.spark, part, f"{self.root}/reports/{name}/{keys}")
 
     def add_new_rows(
         self, table: str, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ()
@@ -200,30 +240,32 @@ class ExperimentStore:
     def _report_path(self, name: str, *keys: str | None) -> str:
         return files.partition_path(f"{self.root}/reports/{name}", **dict(zip(REPORT_KEYS, keys)))
 
-    def _read_reports(self, name: str, pattern: str, fields: str | None = None) -> DataFrame:
-        if not files.exists(self.spark, pattern):
+    def _read_reports(self, name: str, pattern: str) -> DataFrame:
+        paths = versions.newest(self.spark, pattern)
+        if not paths:
             raise LookupError(f"no report at {pattern}")
+        return self._load_reports(name, paths)
+
+    def _load_reports(self, name: str, paths: list[str], fields: str | None = None) -> DataFrame:
         file_format, fields = _TEXT_REPORTS.get(name, ("parquet", fields))
         if name in _CSV_ON_REQUEST:
-            for marker in files.matching(self.spark, f"{pattern}/{_CSV_COLUMNS}")[:1]:
-                file_format, fields = "csv", files.read_marker(self.spark, marker)
+            if columns := files.read_marker(self.spark, f"{paths[0]}/{_CSV_COLUMNS}"):
+                file_format, fields = "csv", columns
         options = csv_files.READ_OPTIONS if file_format == "csv" else {}
         reader = self.spark.read.format(file_format).options(
             basePath=f"{self.root}/reports/{name}", **options
         )
         if fields is None:
-            fields = reader.load(pattern).drop(*REPORT_KEYS).schema.toDDL()
+            fields = reader.load(paths).drop(*REPORT_KEYS, versions.VERSION).schema.toDDL()
         # Declaring the keys stops Spark from taking an id such as '0042' for a number.
         keys = ", ".join(f"{key} string" for key in REPORT_KEYS)
-        return reader.schema(f"{fields}, {keys}").load(pattern)
+        return reader.schema(f"{fields}, {keys}").load(paths).drop(versions.VERSION)
 
     def _read_table(self, name: str, schema: str) -> DataFrame:
         if not files.exists(self.spark, f"{self.root}/{name}"):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
 
-    def _write_partitions(
-        self, rows: DataFrame, name: str, keys: tuple = MODEL_KEYS, file_format: str = "parquet"
-    ) -> None:
-        options = {"partitionOverwriteMode": "dynamic", **_WRITE_OPTIONS.get(file_format, {})}
-        rows.write.save(f"{self.root}/{name}", file_format, "overwrite", list(keys), **options)
+    def _write_partitions(self, rows: DataFrame, name: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.root}/{name}", "overwrite", list(MODEL_KEYS))
