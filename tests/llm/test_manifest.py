@@ -15,7 +15,7 @@ DOCS = "doc_id long, source string, lang string, n_chars long, text string"
 
 # A hot source, sources that just fill or just exceed a level, and enough for two levels above them.
 SIZES = {"hot": 600, "full": 256, "over": 257, "run": 16, "seventeen": 17, None: 3, "": 2}
-SIZES |= dict.fromkeys(["￿", "😀", "é", "Z", *"abcdefgh"], 1)
+SIZES |= dict.fromkeys(["\uffff", "😀", "é", "Z", *"abcdefgh"], 1)
 ROWS = [
     (7 * number - 40, source, "en", 5, f"Text {number}")
     for source, size in SIZES.items()
