@@ -4,11 +4,9 @@ The extremes stay as many standard deviations from the mean as they were in the
 least one, since no readings could produce less, and at most six, since more is a fault spike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-
-from hearthline.functions.ensemble import Batch
+from hearthline.functions.sql import present
 
 _STATISTICS = ("min", "max", "range")
 _LEAST_REACH, _USUAL_REACH, _MOST_REACH = 1.0, 3.0, 6.0
@@ -27,18 +25,17 @@ def followers_of(settings: Sequence[str], features: Sequence[str]) -> list[str]:
     ]
 
 
-def following(followers: Sequence[str], own: Batch, tried: Batch) -> Batch:
-    """The value of each follower when the lots' ``own`` means and stds become the ``tried``."""
+def following(follower: str, features: Sequence[str], tried: Mapping[str, str]) -> str:
+    """A follower's value when the row's own mean and std become the ``tried`` expressions."""
+    channel, _, statistic = follower.rpartition("_")
+    mean, std = f"{channel}_mean", f"{channel}_std"
 
-    def moved(channel: str, statistic: str, sign: int) -> np.ndarray:
-        mean, std = f"{channel}_mean", f"{channel}_std"
-        with np.errstate(divide="ignore", invalid="ignore"):
-            reach = sign * (own.get(f"{channel}_{statistic}", np.nan) - own[mean]) / own[std]
-        reach = np.nan_to_num(reach, nan=_USUAL_REACH).clip(_LEAST_REACH, _MOST_REACH)
-        return tried[mean] + sign * reach * tried[std]
+    def moved(extreme: str, sign: int) -> str:
+        own = present(extreme) if extreme in features else "NULL"
+        distance = f"{sign} * ({own} - {present(mean)})"
+        reach = f"coalesce(try_divide({distance}, {present(std)}), {_USUAL_REACH})"
+        reach = f"least(greatest({reach}, {_LEAST_REACH}), {_MOST_REACH})"
+        return f"({tried[mean]} + {sign} * {reach} * {tried[std]})"
 
-    values = {}
-    for channel in {name.rpartition("_")[0] for name in followers}:
-        low, high = moved(channel, "min", -1), moved(channel, "max", 1)
-        values |= {f"{channel}_{s}": v for s, v in zip(_STATISTICS, (low, high, high - low))}
-    return {name: values[name] for name in followers}
+    low, high = moved(f"{channel}_min", -1), moved(f"{channel}_max", 1)
+    return {"min": low, "max": high, "range": f"{high} - {low}"}[statistic]

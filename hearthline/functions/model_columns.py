@@ -8,24 +8,32 @@ size limit: they take seconds to compile and run no faster.
 Functions that take several models send the features over once and join the models' arrays.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions import extremes, parzen, shapley
+from hearthline.functions import shapley
+from hearthline.functions.arrow import (
+    BLOCK_VALUES,
+    blocks,
+    evaluated_once,
+    lists_of,
+    matrix_of,
+    struct_column,
+    structs_of,
+    task_sums,
+)
 from hearthline.functions.ensemble import Batch, Model
 from hearthline.functions.sql import array_of, present
 
 # Setting name to its (lowest, highest) allowed value.
 Bounds = Mapping[str, tuple[float, float]]
 
-# Arrow batches are cut so that no result block holds more numbers than this (32 MB).
-_BLOCK_VALUES = 4_000_000
-
-_TRIAL = "struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>"
+_VARIANT_VALUES = 80_000
+_CANDIDATE_LOTS = 4_096
 
 
 def feature_value(model: Model, name: str) -> str:
@@ -40,7 +48,7 @@ def feature_values(model: Model, features: Sequence[str]) -> str:
 
 def batch_of(model: Model, vectors: pa.Array) -> Batch:
     """The ``feature_values`` of all a model's features as one NumPy array per feature."""
-    return dict(zip(model.features, np.ascontiguousarray(_matrix(vectors).T)))
+    return dict(zip(model.features, np.ascontiguousarray(matrix_of(vectors).T)))
 
 
 def scaled_score(model: Model) -> Column:
@@ -58,21 +66,44 @@ def prediction(model: Model) -> Column:
     return _array_column([model], Model.predict, lambda _: 1, exploded=False)[0]
 
 
+def predict_variants(model: Model, batch: Batch, changes: np.ndarray) -> np.ndarray:
+    """The predictions (variants x rows) with each row of ``changes`` put in, but for its NaNs."""
+    # Each changed feature is as large as the result, so variants are taken in cache-sized steps.
+    n_rows = len(batch[model.features[0]])
+    predicted, step = np.empty((len(changes), n_rows)), max(_VARIANT_VALUES // n_rows, 1)
+    for start in range(0, len(changes), step):
+        varied = dict(batch)
+        for name, values in zip(model.features, changes[start : start + step].T[..., None]):
+            if not (kept := np.isnan(values)).all():
+                varied[name] = np.where(kept, batch[name], values) if kept.any() else values
+        predicted[start : start + step] = model.predict(varied)
+    return predicted
+
+
 def variant_predictions(model: Model, variants: Sequence[Mapping[str, float]]) -> Column:
     """The row's own prediction, then one per variant: the row with some features overridden."""
-    changed = {name for variant in variants for name in variant} & set(model.features)
-    overrides = {name: np.array([[v.get(name, np.nan)] for v in variants]) for name in changed}
-    count = len(variants)
+    changes = np.array([[own.get(name, np.nan) for name in model.features] for own in variants])
 
     def predict(model: Model, batch: Batch) -> np.ndarray:
-        varied, own = dict(batch), model.predict(batch)
-        for name, values in overrides.items():
-            kept = np.isnan(values)
-            varied[name] = np.where(kept, batch[name], values) if kept.any() else values
-        return np.vstack([own, np.broadcast_to(model.predict(varied), (count, len(own)))])
+        return np.vstack([model.predict(batch), predict_variants(model, batch, changes)])
+
+    return _array_column([model], predict, lambda _: 1 + len(variants), _VARIANT_VALUES)
+
 
-    # Each overridden feature is as large as the result here, so blocks are kept to cache size.
-    return _array_column([model], predict, lambda _: 1 + count, _BLOCK_VALUES // 50)
+def candidate_predictions(model: Model, names: Sequence[str], candidates: str) -> Column:
+    """One prediction for each of the row's own ``candidates``, which are values for ``names``."""
+
+    def predict(vectors: pa.Array, tried: pa.Array) -> pa.Array:
+        counts, scores = tried.value_lengths().to_numpy(), np.empty(0)
+        if counts.any():
+            batch = {name: own.repeat(counts) for name, own in batch_of(model, vectors).items()}
+            changes = np.ascontiguousarray(matrix_of(tried.flatten()).T)
+            scores = model.predict(batch | dict(zip(names, changes)))
+        offsets = np.r_[0, counts.cumsum()].astype(np.int32)
+        return structs_of(scores=pa.ListArray.from_arrays(offsets, scores))
+
+    inputs = [feature_values(model, model.features), candidates]
+    return struct_column(predict, inputs, "scores array<double>", _CANDIDATE_LOTS).scores
 
 
 def leaves_reached(model: Model) -> Column:
@@ -111,7 +142,7 @@ def pair_magnitude_sums(rows: DataFrame, model: Model, pairs: Sequence[shapley.P
         return np.full(len(pairs), len(vectors)), totals
 
     inputs = [feature_values(model, model.features)]
-    return _task_sums(rows, inputs, sums_of, len(slots), n_rows="bigint", total="double")
+    return task_sums(rows, inputs, sums_of, len(slots), n_rows="bigint", total="double")
 
 
 def pair_side_sums(
@@ -131,7 +162,7 @@ def pair_side_sums(
     first, second = (np.array([names.index(pair[at]) for pair in pairs], int) for at in (0, 1))
 
     def sums_of(vectors: pa.Array, settings: pa.Array, labels: pa.Array) -> tuple[np.ndarray, ...]:
-        values, rates = _matrix(settings), labels.to_numpy(zero_copy_only=False)
+        values, rates = matrix_of(settings), labels.to_numpy(zero_copy_only=False)
         sides = np.stack([(values <= limits).T, (values > limits).T], axis=1).astype(float)
 
         def weighed(weights: np.ndarray | float) -> np.ndarray:
@@ -145,7 +176,7 @@ def pair_side_sums(
 
     inputs = [feature_values(model, model.features), feature_values(model, names), present(label)]
     columns = {"n_rows": "bigint", "n_labels": "bigint", "total": "double", "label_total": "double"}
-    return _task_sums(rows, inputs, sums_of, 4 * (len(slots) + len(names)), **columns)
+    return task_sums(rows, inputs, sums_of, 4 * (len(slots) + len(names)), **columns)
 
 
 def round_error_sums(
@@ -166,7 +197,7 @@ def round_error_sums(
             yield from (np.full(len(squared), chosen.sum()), squared[:, chosen].sum(axis=1))
 
     width = sum(len(model.round_numbers()) for model in models)
-    return _task_sums(
+    return task_sums(
         rows.where(f"{present(label)} IS NOT NULL AND {width} > 0"),
         [inputs, present(label), fitted],
         sums_of,
@@ -178,74 +209,11 @@ def round_error_sums(
     )
 
 
-def searched_trials(
-    model: Model,
-    bounds: Bounds,
-    n_trials: int,
-    seed: str,
-    history: Sequence[str] = (),
-    followers: Sequence[str] = (),
-) -> Column:
-    """The row's ``baseline_prediction`` and the ``trials`` of a Bayesian search, in their order.
-
-    ``seed`` is a bigint expression. ``history`` continues an earlier search: it names the trial
-    numbers still to run, padded with zeros to ``n_trials``, and the flat cell counts and the flat
-    (prediction, settings...) elite rows of a ``parzen.History``. ``followers`` are extremes that
-    move with their channel's mean and spread; a trial lists them after its settings.
-    """
-    lows, highs = np.array(list(bounds.values())).T
-    spans = highs - lows
-
-    def settings_at(points: np.ndarray) -> np.ndarray:
-        return (lows + points * spans).clip(lows, highs)
-
-    def recalled(counts: pa.Array, elite: pa.Array) -> parzen.History:
-        best = _matrix(elite).reshape(len(elite), parzen.ELITE_TRIALS, -1)
-        points = (best[:, :, 1:] - lows) / np.where(spans > 0, spans, 1.0)
-        cells = _matrix(counts).reshape(len(counts), -1, parzen.CELLS)
-        return parzen.History(cells, best[:, :, 0], points)
-
-    def search_block(vectors: pa.Array, seeds: pa.Array, *earlier: pa.Array) -> pa.Array:
-        base = batch_of(model, vectors)
-
-        def changes(points: np.ndarray, own: Batch) -> Batch:
-            tried = dict(zip(bounds, np.ascontiguousarray(settings_at(points).T)))
-            return tried | extremes.following(followers, own, tried)
-
-        def predict(points: np.ndarray, lots: np.ndarray | slice) -> np.ndarray:
-            own = {name: values[lots] for name, values in base.items()}
-            return model.predict(own | changes(points, own)).T
-
-        if earlier:
-            numbers, start = _matrix(earlier[0]), recalled(*earlier[1:])
-        else:
-            numbers = np.tile(np.arange(1, n_trials + 1, dtype=np.int32), (len(seeds), 1))
-            start = parzen.History.empty(len(seeds), len(bounds))
-        points, scores = parzen.run_trials(predict, start, seeds.to_numpy(), numbers)
-        ran = numbers > 0
-        settings = np.stack(list(changes(points, base).values())).T[ran]
-        trials = _structs(
-            predicted_defect_rate=scores[ran],
-            trial_no=numbers[ran],
-            settings=_lists(pa.array(settings.ravel()), len(settings)),
-        )
-        by_lot = pa.ListArray.from_arrays(np.int32(np.r_[0, ran.sum(axis=1).cumsum()]), trials)
-        return _structs(baseline_prediction=model.predict(base), trials=by_lot)
-
-    @F.arrow_udf(f"struct<baseline_prediction: double, trials: array<{_TRIAL}>>")
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for block in _blocks(batches, _BLOCK_VALUES // (2 * n_trials * len(bounds))):
-            yield search_block(*block.flatten())
-
-    inputs = ", ".join([feature_values(model, model.features), seed, *history])
-    return _evaluated_once(search)(F.expr(f"struct({inputs})"))
-
-
 def _array_column(
     models: Sequence[Model],
     compute: Callable[[Model, Batch], np.ndarray],
     width_of: Callable[[Model], int],
-    block_values: int = _BLOCK_VALUES,
+    block_values: int = BLOCK_VALUES,
     exploded: bool = True,
 ) -> Column:
     """A column of arrays, from a function that gives a model's width x rows matrix for a batch."""
@@ -254,14 +222,14 @@ def _array_column(
 
     @F.arrow_udf("array<double>")
     def apply_models(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for vectors in _blocks(batches, block_values // max(sum(widths), 1)):
+        for vectors in blocks(batches, block_values // max(sum(widths), 1)):
             values = np.empty((len(vectors), sum(widths)))
             parts = np.split(values.T, np.cumsum(widths))
             for model, batch, part in zip(models, batches_of(vectors), parts):
                 part[:] = compute(model, batch)
-            yield _lists(pa.array(values.ravel()), len(vectors))
+            yield lists_of(values)
 
-    return (_evaluated_once(apply_models) if exploded else apply_models)(F.expr(inputs))
+    return (evaluated_once(apply_models) if exploded else apply_models)(F.expr(inputs))
 
 
 def _joint_inputs(models: Sequence[Model]) -> tuple[str, Callable[[pa.Array], list[Batch]]]:
@@ -270,7 +238,7 @@ def _joint_inputs(models: Sequence[Model]) -> tuple[str, Callable[[pa.Array], li
     slots = [{name: inputs.index(feature_value(m, name)) for name in m.features} for m in models]
 
     def batches_of(vectors: pa.Array) -> list[Batch]:
-        columns = np.ascontiguousarray(_matrix(vectors).T)
+        columns = np.ascontiguousarray(matrix_of(vectors).T)
         return [{name: columns[slot] for name, slot in own.items()} for own in slots]
 
     return array_of(inputs), batches_of
@@ -283,57 +251,3 @@ def _sharing_a_path(
     sharing = set(shapley.path_pairs(model))
     slots = [slot for slot, pair in enumerate(pairs) if pair in sharing]
     return slots, [pairs[slot] for slot in slots]
-
-
-def _task_sums(
-    rows: DataFrame,
-    inputs: Sequence[str],
-    sums_of: Callable[..., Iterable[np.ndarray]],
-    values_per_row: int,
-    **columns: str,
-) -> DataFrame:
-    """Per task and ``slot``: the arrays that ``sums_of(*inputs)`` gives for its blocks, added up.
-
-    ``columns`` has the name and type of each array. A task without rows gives no rows.
-    """
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for block in _blocks(batches, _BLOCK_VALUES // (values_per_row + 1)):
-            for name, sums in zip(columns, sums_of(*block.columns), strict=True):
-                totals.setdefault("slot", np.arange(len(sums), dtype=np.int32))
-                totals[name] = totals.get(name, 0) + sums
-        if totals:
-            yield pa.record_batch(totals)
-
-    schema = ", ".join(["slot int", *(f"{name} {kind}" for name, kind in columns.items())])
-    named = (f"{value} AS input_{place}" for place, value in enumerate(inputs))
-    return rows.selectExpr(*named).mapInArrow(add_up, schema)
-
-
-def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
-    """Keep the optimizer from copying a costly UDF into the filter that it infers for an explode.
-
-    This also holds back the caller's own filters, so results that stay whole do without it.
-    """
-    return udf.asNondeterministic()
-
-
-def _blocks(batches: Iterator[pa.Array], max_rows: int) -> Iterator[pa.Array]:
-    rows = max(max_rows, 1)
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
-
-
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def _lists(values: pa.Array, count: int) -> pa.Array:
-    offsets = np.arange(count + 1, dtype=np.int32) * (len(values) // count)
-    return pa.ListArray.from_arrays(offsets, values)
-
-
-def _structs(**fields: pa.Array | np.ndarray) -> pa.Array:
-    return pa.StructArray.from_arrays(fields.values(), list(fields))

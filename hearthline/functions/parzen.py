@@ -1,100 +1,86 @@
-"""Bayesian proposals for the setting search, for a whole batch of lots at once.
+"""Bayesian proposals for the setting search, as SQL expressions on a lot's row.
 
 This is the tree-structured Parzen estimator of Bergstra et al., "Algorithms for Hyper-Parameter
 Optimization" (2011), on binned densities. Each setting's range is cut into cells, and new trials
 favour the cells where a lot's best trials lie denser than its others. However long a lot's
-history is, a count per cell and its few best trials are all the search needs of it.
+history is, its size, a density per setting and its few best trials are all the search needs of it.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+import math
+from collections.abc import Mapping
 
-import numpy as np
+from hearthline.functions.sql import literal
 
 CELLS = 16
 ELITE_TRIALS = 6
+UNIFORM_TRIALS = 10
 _ELITE_SHARE = 0.2
-_UNIFORM_TRIALS = 10
-_WAVE_TRIALS = 5
 _BANDWIDTH_CELLS = 2.0
 
-# Row c spreads one trial in cell c over the neighbouring cells.
-_KERNEL = np.exp(-0.5 * (np.subtract.outer(range(CELLS), range(CELLS)) / _BANDWIDTH_CELLS) ** 2)
-_KERNEL /= _KERNEL.sum(axis=1, keepdims=True)
-
-
-class History(NamedTuple):
-    """What earlier trials have shown. Points are settings scaled from their range to [0, 1]."""
-
-    counts: np.ndarray  # lots x settings x cells
-    elite_scores: np.ndarray  # lots x elite, ascending, infinite where there is no trial yet
-    elite_points: np.ndarray  # lots x elite x settings, NaN where unknown
-
-    @classmethod
-    def empty(cls, n_lots: int, n_settings: int) -> "History":
-        """The history of lots that were never searched."""
-        return cls(
-            np.zeros((n_lots, n_settings, CELLS)),
-            np.full((n_lots, ELITE_TRIALS), np.inf),
-            np.full((n_lots, ELITE_TRIALS, n_settings), np.nan),
-        )
-
-    def after(self, points: np.ndarray, scores: np.ndarray) -> "History":
-        """The history once further trials are scored."""
-        all_scores = np.concatenate([self.elite_scores, scores], axis=1)
-        all_points = np.concatenate([self.elite_points, points], axis=1)
-        lots = np.arange(len(scores))[:, None]
-        best = np.argsort(all_scores, axis=1, kind="stable")[:, :ELITE_TRIALS]
-        return History(self.counts + _tally(points), all_scores[lots, best], all_points[lots, best])
-
-    def cell_weights(self) -> np.ndarray:
-        """How strongly to favour each cell; all alike until a lot has had its uniform trials."""
-        n_trials = self.counts.sum(axis=2).max(axis=1)[:, None, None]
-        is_good = np.arange(ELITE_TRIALS)[:, None] < _ELITE_SHARE * n_trials
-        good = _tally(np.where(is_good, self.elite_points, np.nan))
-        good_density = good @ _KERNEL + 1 / CELLS
-        other_density = (self.counts - good).clip(0) @ _KERNEL + 1 / CELLS
-        favour = good_density * (good_density / other_density) ** 2
-        return np.where(n_trials < _UNIFORM_TRIALS, 1.0, favour)
-
-
-def run_trials(
-    score: Callable[[np.ndarray, np.ndarray | slice], np.ndarray],
-    history: History,
-    seeds: np.ndarray,
-    numbers: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Points (lots x trials x settings) and their scores, proposed and scored in small waves.
-
-    ``numbers`` lists the trials to run for each lot, padded with zeros, which are not scored. A
-    trial's draws depend on its number, so a search that is resumed repeats none of them.
-    ``score`` takes points and the lots that they belong to.
-    """
-    streams = _uniforms(seeds, (numbers.max(), history.counts.shape[1], 2))
-    draws = streams[np.arange(len(seeds))[:, None], numbers - 1]
-    points, scores = np.zeros(draws.shape[:3]), np.full(numbers.shape, np.inf)
-    for start in range(0, np.count_nonzero(numbers, axis=1).max(), _WAVE_TRIALS):
-        wave = np.s_[:, start : start + _WAVE_TRIALS]
-        edges = history.cell_weights().cumsum(axis=2)[:, None]
-        cells = (edges[..., :-1] <= draws[wave][..., :1] * edges[..., -1:]).sum(axis=3)
-        points[wave] = (cells + draws[wave][..., 1]) / CELLS
-        if (wanted := numbers[wave] > 0).all():
-            scores[wave] = score(points[wave], slice(None))
-        else:
-            scores[wave][wanted] = score(points[wave][wanted][:, None], wanted.nonzero()[0])[:, 0]
-        history = history.after(points[wave], scores[wave])
-    return points, scores
-
-
-def _tally(points: np.ndarray) -> np.ndarray:
-    """Count points per lot, setting and cell. Points beyond the range count at its ends."""
-    n_lots, _, n_settings = points.shape
-    first_cell = np.arange(n_lots * n_settings).reshape(n_lots, 1, n_settings) * CELLS
-    slots = first_cell + np.floor(points * CELLS).clip(0, CELLS - 1)
-    known = slots[~np.isnan(slots)].astype(np.intp)
-    return np.bincount(known, minlength=first_cell.size * CELLS).reshape(n_lots, n_settings, CELLS)
-
-
-def _uniforms(seeds: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
-    """Uniform draws from one stream per lot, so that a lot's batch mates never matter."""
-    return np.stack([np.random.default_rng(seed).random(shape) for seed in seeds.view(np.uint64)])
+NO_DENSITY = f"array_repeat(0D, {CELLS})"
+
+
+def _bell(centre: int) -> list[float]:
+    heights = [math.exp(-(((cell - centre) / _BANDWIDTH_CELLS) ** 2) / 2) for cell in range(CELLS)]
+    return [height / sum(heights) for height in heights]
+
+
+# Entry c spreads one trial in cell c over the neighbouring cells. It is written as JSON, which
+# Spark reads much faster than as many single constants.
+_KERNEL = f"from_json('{[_bell(cell) for cell in range(CELLS)]}', 'array<array<double>>')"
+
+
+class Space:
+    """The ranges of the settings. Its expressions name a setting by its ``slot`` among them."""
+
+    def __init__(self, bounds: Mapping[str, tuple[float, float]]):
+        lows, highs = ([float(end) for end in ends] for ends in zip(*bounds.values()))
+        self._low, self._high = f"{literal(lows)}[slot]", f"{literal(highs)}[slot]"
+        self._span = f"{literal([high - low or 1.0 for low, high in zip(lows, highs)])}[slot]"
+
+    def bump(self, value: str) -> str:
+        """What one value adds to each cell: nothing if missing, and as at its end if beyond."""
+        cell = f"floor(({value} - {self._low}) / {self._span} * {CELLS})"
+        within = f"least(greatest({cell}, 0), {CELLS - 1})"
+        return f"if({value} IS NULL, {NO_DENSITY}, {_KERNEL}[{within}])"
+
+    def density(self, trials: str, start: str = NO_DENSITY) -> str:
+        """The density of a setting over an array of trials, added to ``start``."""
+        bump = self.bump("trial.settings[slot]")
+        add = f"(total, trial) -> zip_with(total, {bump}, (x, y) -> x + y)"
+        return f"aggregate({trials}, CAST({start} AS array<double>), {add})"
+
+    def cell_edges(self, densities: str, trials: str, n_trials: str) -> str:
+        """Per setting, the running sums of how strongly each cell is favoured, from 0 on.
+
+        ``trials`` holds at least the best of the ``n_trials`` behind the ``densities``. All cells
+        are alike until a lot has had its uniform trials.
+        """
+        n_good = f"int(least(ceil({_ELITE_SHARE} * {n_trials}), {ELITE_TRIALS}))"
+        good, other = f"(good + {1 / CELLS}D)", f"(greatest(every - good, 0) + {1 / CELLS}D)"
+        favour = f"if({n_trials} < {UNIFORM_TRIALS}, 1D, {good} * pow({good} / {other}, 2))"
+        favours = f"zip_with({self.density('best')}, density, (good, every) -> {favour})"
+        add = "(edges, weight) -> array_append(edges, element_at(edges, -1) + weight)"
+        edges = f"aggregate({favours}, CAST(array(0) AS array<double>), {add})"
+        per_setting = f"best -> transform({densities}, (density, slot) -> {edges})"
+        return _bound_once(f"slice(sort_array({trials}), 1, {n_good})", per_setting)
+
+    def proposal(self, cell_edges: str, seed: str, trial_no: str) -> str:
+        """A trial's settings: a cell by its favour, then a place in it, both drawn by a hash.
+
+        The draws depend on the trial's number, so a search that is resumed repeats none of them.
+        """
+
+        def uniform(purpose: int) -> str:
+            hashed = f"xxhash64({seed}, {trial_no}, slot, {purpose})"
+            return f"(shiftrightunsigned({hashed}, 11) / {2**53}D)"
+
+        passed = "mark -> size(filter(edges, edge -> edge <= mark)) - 1"
+        cell = _bound_once(f"{uniform(0)} * edges[{CELLS}]", passed)
+        value = f"{self._low} + ({cell} + {uniform(1)}) / {CELLS} * {self._span}"
+        return f"transform({cell_edges}, (edges, slot) -> least({value}, {self._high}))"
+
+
+def _bound_once(value: str, function: str) -> str:
+    """A function of a value that is computed once, however often the function reads it."""
+    return f"transform(array({value}), {function})[0]"

@@ -1,26 +1,37 @@
 """The Bayesian search for the settings that give a lot its lowest predicted defect rate.
 
-Lots are searched independently and each has a fixed budget of trials, so the search runs where
-the lot's base row lies, for all lots at once. Its draws depend on the seed and the lot alone.
+All lots advance together, in waves of ten trials. A wave proposes candidates from what each lot's
+earlier trials have shown, scores them, and stores the lots with their new trials, so a lost
+executor costs one wave at most. A lot's budget of trials is fixed, so its state fits into its own
+row and no wave needs a shuffle. Its draws depend on the seed and the lot alone.
+
 Results are what-ifs of the model: a mean or std moves while the lot's extremes stay as they were,
 unless they are named as followers.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions import model_columns
+from hearthline.functions import extremes, model_columns, parzen
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import literal, quoted, unpacked
-from hearthline.operators.distribution import join_salted, spread
+from hearthline.functions.sql import array_of, exprs, literal, quoted, unpacked
+from hearthline.operators.distribution import join_salted, semi_join, spread
+from hearthline.operators.ranking import top_per_group
 from hearthline.operators.what_if import IMPROVEMENT, OUTCOME
-from hearthline.session import materialize
+from hearthline.session import materialize, run_together
 
 N_TRIALS = 60
 SEARCH_SEED = 2024
+WAVE_TRIALS = parzen.UNIFORM_TRIALS
+
+# What a search needs of a lot's earlier trials: the numbers still to run, how many were logged,
+# their density per setting and cell, and the best of them.
+HISTORY = ("_open", "_n_logged", "_densities", "_elite")
+
+_TRIAL = "struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>"
 
 
 def search_lots(
@@ -29,19 +40,75 @@ def search_lots(
     bounds: Bounds,
     n_trials: int = N_TRIALS,
     seed: int = SEARCH_SEED,
-    history: Sequence[str] = (),
     followers: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``baseline_prediction`` and the array of ``trials`` to base rows.
+    """Add ``baseline_prediction`` and the array of new ``trials``, in their order, to base rows.
 
-    ``history`` names the columns that summarise earlier trials, for a search that is continued.
-    ``followers`` names the extremes that move with their channel's mean and spread.
+    Rows that have the ``HISTORY`` columns continue an earlier search. ``followers`` names the
+    extremes that move with their channel's mean and spread; a trial lists them after its settings.
     """
     if n_trials < 1:
         raise ValueError("a search needs at least one trial")
-    lot_seed = f"xxhash64({seed}L, lot_no)"
-    search = model_columns.searched_trials(model, bounds, n_trials, lot_seed, history, followers)
-    return spread(bases).withColumn("search", search).selectExpr("* EXCEPT (search)", "search.*")
+    space, no_trials = parzen.Space(bounds), f"CAST(array() AS array<{_TRIAL}>)"
+    if not set(HISTORY) <= set(bases.columns):
+        no_densities = f"array_repeat({parzen.NO_DENSITY}, {len(bounds)})"
+        blank = (f"sequence(1, {n_trials})", "0L", no_densities, no_trials)
+        bases = bases.withColumns(dict(zip(HISTORY, exprs(*blank))))
+    lots = spread(bases).selectExpr("*", f"{no_trials} AS trials")
+
+    edges = space.cell_edges("_densities", "concat(_elite, trials)", "(_n_logged + size(trials))")
+    proposal = space.proposal("_edges", f"xxhash64({seed}L, lot_no)", "number")
+    if followers:
+        tried = {name: f"_tried[{slot}]" for slot, name in enumerate(bounds)}
+        moved = array_of(extremes.following(name, model.features, tried) for name in followers)
+        proposal = f"transform(array({proposal}), _tried -> concat(_tried, {moved}))[0]"
+    candidates = f"transform(slice(_open, 1, {WAVE_TRIALS}), number -> {proposal})"
+    scores = model_columns.candidate_predictions(model, [*bounds, *followers], "_candidates")
+    scored = f"arrays_zip(_scores, slice(_open, 1, {WAVE_TRIALS}), _candidates)"
+    advanced = (
+        "* EXCEPT (_open, _densities, trials, _candidates, _scores, _new)",
+        f"slice(_open, {WAVE_TRIALS + 1}, {n_trials}) AS _open",
+        f"transform(_densities, (density, slot) -> {space.density('_new', 'density')}) _densities",
+        "concat(trials, _new) AS trials",
+    )
+    for _ in range(0, n_trials, WAVE_TRIALS):
+        # Behind a generator a step is computed once per lot, not again wherever it is used.
+        lots = materialize(
+            lots.selectExpr("*", f"explode(array({edges})) AS _edges")
+            .selectExpr("* EXCEPT (_edges)", f"explode(array({candidates})) AS _candidates")
+            .withColumn("_scores", scores)
+            .selectExpr("*", f"explode(array(CAST({scored} AS array<{_TRIAL}>))) AS _new")
+            .selectExpr(*advanced)
+        )
+    return lots.drop(*HISTORY).withColumn("baseline_prediction", model_columns.prediction(model))
+
+
+def summarised_history(logged: DataFrame, bounds: Bounds, n_trials: int = N_TRIALS) -> DataFrame:
+    """The ``HISTORY`` of each lot of some scored trials that lacks a number up to ``n_trials``.
+
+    Every part is an aggregate of fixed size, however many trials one lot has logged.
+    """
+    numbers = f"collect_set(trial_no) FILTER (WHERE trial_no BETWEEN 1 AND {n_trials})"
+    still_open = f"array_except(sequence(1, {n_trials}), {numbers}) AS _open"
+    counted = logged.groupBy("lot_no").agg(*exprs(still_open, "count(*) AS _n_logged"))
+    unfinished = materialize(counted.where("size(_open) > 0"))
+    earlier = materialize(semi_join(logged, unfinished, ["lot_no"]))
+
+    order = "predicted_defect_rate, trial_no, trial_id"
+    best = top_per_group(earlier, ["lot_no"], order, parzen.ELITE_TRIALS).groupBy("lot_no")
+    trial = "struct(predicted_defect_rate, trial_no, settings)"
+    elite = best.agg(*exprs(f"collect_list({trial}) AS _elite"))
+    # Sums of floats are rounded, since their last digits depend on the order of the rows.
+    density = array_of(f"double(float(sum(bump[{cell}])))" for cell in range(parzen.CELLS))
+    densities = (
+        earlier.selectExpr("lot_no", "posexplode(settings) AS (slot, value)")
+        .selectExpr("lot_no", "slot", f"{parzen.Space(bounds).bump('value')} AS bump")
+        .groupBy("lot_no", "slot")
+        .agg(*exprs(f"{density} AS density"))
+        .groupBy("lot_no")
+        .agg(*exprs("sort_array(collect_list(struct(slot, density))).density AS _densities"))
+    )
+    return unfinished.join(densities, "lot_no").join(elite, "lot_no")
 
 
 def recommendations(
@@ -91,5 +158,6 @@ def answer_requests(
 
     numbers = (f"double(NULL) AS {quoted(name)}" for name in (*OUTCOME, *bounds))
     unanswered = bases.limit(0).selectExpr(*keys, *numbers)
-    answers = reduce(DataFrame.union, map(search_with, models), unanswered)
+    searched = run_together(lots.sparkSession, (partial(search_with, model) for model in models))
+    answers = reduce(DataFrame.union, searched, unanswered)
     return join_salted(selected, materialize(answers), keys)

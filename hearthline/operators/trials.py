@@ -8,13 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions import model_columns, parzen
+from hearthline.functions import box_columns, model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import array_of, exprs, literal, present, quoted, unpacked, unpivoted
-from hearthline.operators.distribution import join_salted, join_small, semi_join, small_table
-from hearthline.operators.ranking import top_per_group, with_position
-from hearthline.operators.search import N_TRIALS, search_lots
+from hearthline.functions.sql import (
+    array_of,
+    exprs,
+    literal,
+    present,
+    present_columns,
+    quoted,
+    unpacked,
+    unpivoted,
+)
+from hearthline.operators.distribution import join_salted, join_small, small_table, spread
+from hearthline.operators.ranking import with_position
+from hearthline.operators.search import N_TRIALS, search_lots, summarised_history
 from hearthline.operators.selection import base_rows
 from hearthline.operators.what_if import IMPROVEMENT, TIE
 from hearthline.session import materialize
@@ -83,9 +92,7 @@ class ScoredTrials:
         reached leaves put on the setting.
         """
         winners = materialize(
-            self._winners()
-            .join(self.bases.drop(*self.settings), "lot_no")
-            .selectExpr("*", *unpacked("settings", self.settings))
+            self._best_candidates()
             .withColumn("leaves", model_columns.leaves_reached(self.model))
             .select("lot_no", "predicted_defect_rate", "settings", "leaves")
         )
@@ -107,26 +114,34 @@ class ScoredTrials:
             )
         )
 
+    def guaranteed_ranges(self, limits: Bounds, allowed_rise: float = NEAR_BEST) -> DataFrame:
+        """Per lot and setting: a range [``lo``, ``hi``] around the best trial's ``value``.
+
+        Whatever values the settings take in their ranges, the prediction is at most ``worst_case``,
+        and that is at most ``allowed_rise`` above the best trial's. No end can be moved further
+        within ``limits``, which stretch to include the value. A missing value has no range.
+        """
+        if allowed_rise < 0:
+            raise ValueError("the allowed rise cannot be negative")
+        limits = {name: limits[name] for name in self.settings}
+        ends = {"lo": "box.lows", "hi": "box.highs"}
+        return (
+            spread(self._best_candidates())
+            .withColumn("box", box_columns.widest_box(self.model, limits, allowed_rise))
+            .selectExpr("*", unpivoted(feature=literal(self.settings), value="settings", **ends))
+            .selectExpr(
+                *("lot_no", "feature", "value", *present_columns(ends)),
+                *("predicted_defect_rate AS best_prediction", "box.worst_case"),
+            )
+        )
+
     def continued(self, bounds: Bounds, n_trials: int = N_TRIALS) -> DataFrame:
         """Per lot: its best logged trial and the ``new_trials`` that complete its search.
 
         A lot gets one new trial for each number up to ``n_trials`` that it never logged.
         """
-        logged = f"collect_set(trial_no) FILTER (WHERE trial_no BETWEEN 1 AND {n_trials})"
-        unfinished = materialize(
-            self.trials.groupBy("lot_no")
-            .agg(*exprs(f"array_except(sequence(1, {n_trials}), {logged}) AS open_numbers"))
-            .where("size(open_numbers) > 0")
-        )
-        earlier = materialize(semi_join(self.trials, unfinished, ["lot_no"]))
-        starts = materialize(
-            unfinished.join(self.bases, "lot_no")
-            .join(_elite_trials(earlier, len(bounds)), "lot_no")
-            .join(_cell_counts(earlier, bounds), "lot_no")
-        )
-        padded = f"slice(concat(open_numbers, array_repeat(0, {n_trials})), 1, {n_trials})"
-        history = (padded, "cells", "elite")
-        searched = search_lots(starts, self.model, bounds, n_trials, history=history)
+        starts = summarised_history(self.trials, bounds, n_trials).join(self.bases, "lot_no")
+        searched = search_lots(materialize(starts), self.model, bounds, n_trials)
         new = searched.selectExpr("lot_no", "trials AS new_trials")
         return self._winners().join(new, "lot_no", "left")
 
@@ -147,6 +162,11 @@ class ScoredTrials:
             .select("lot_no", "n_trials", "lowest", "best.*")
         )
 
+    def _best_candidates(self) -> DataFrame:
+        """The winners as whole lot rows, with their settings put in."""
+        others = self._winners().join(self.bases.drop(*self.settings), "lot_no")
+        return others.selectExpr("*", *unpacked("settings", self.settings))
+
     def _path_limits(self) -> DataFrame:
         """Each test on a setting along each leaf's path, as a lower or an upper limit."""
         rows = (
@@ -188,31 +208,3 @@ def new_log_rows(continued: DataFrame, settings: Sequence[str], last_trial_id: i
         *unpacked("settings", settings),
         "localtimestamp() AS loaded_at",
     )
-
-
-def _elite_trials(trials: DataFrame, n_settings: int) -> DataFrame:
-    """Per lot: the flat (prediction, settings...) rows of its best trials, padded to full size."""
-    size = parzen.ELITE_TRIALS
-    row = "concat(array(predicted_defect_rate), settings)"
-    no_trial = literal([float("inf"), *[None] * n_settings])
-    padding = f"array_repeat({no_trial}, {size})"
-    elite = f"flatten(slice(concat(sort_array(collect_list({row})), {padding}), 1, {size}))"
-    best = top_per_group(trials, ["lot_no"], "predicted_defect_rate, trial_no, trial_id", size)
-    return best.groupBy("lot_no").agg(*exprs(f"{elite} AS elite"))
-
-
-def _cell_counts(trials: DataFrame, bounds: Bounds) -> DataFrame:
-    """Per lot: how many of all its trials lie in each cell of each setting's range."""
-    lows = literal([lo for lo, _ in bounds.values()])
-    spans = literal([hi - lo or 1.0 for lo, hi in bounds.values()])
-    cell = f"floor((value - {lows}[slot]) / {spans}[slot] * {parzen.CELLS})"
-    in_range = f"if(value IS NULL, NULL, least(greatest({cell}, 0), {parzen.CELLS - 1}))"
-    tally = array_of(f"double(count_if(cell = {c}))" for c in range(parzen.CELLS))
-    return (
-        trials.selectExpr("lot_no", "posexplode(settings) AS (slot, value)")
-        .selectExpr("lot_no", "slot", f"{in_range} AS cell")
-        .groupBy("lot_no", "slot")
-        .agg(*exprs(f"{tally} AS tally"))
-        .groupBy("lot_no")
-        .agg(*exprs("flatten(sort_array(collect_list(struct(slot, tally))).tally) AS cells"))
-    )

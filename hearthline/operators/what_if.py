@@ -1,4 +1,4 @@
-"""Predictions for lots under changed settings: scenarios, grids and single changes.
+"""Predictions for lots under changed settings: small grids, single changes and surfaces.
 
 The variants are the same for every lot and few, so each lot's row gets one array of predictions
 and the best variant is picked within the row. Nothing is shuffled per variant.
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from hearthline.functions import model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
-from hearthline.functions.sql import literal, unpacked, unpivoted
-from hearthline.operators.distribution import collect_small, spread
+from hearthline.functions.sql import literal, unpacked
+from hearthline.operators.distribution import spread
 from hearthline.operators.features import median_row, observed_bounds
 from hearthline.operators.formulas import with_derived_features
 
@@ -31,37 +31,10 @@ def levels(bounds: tuple[float, float], count: int) -> list[float]:
     return [lo + k * (hi - lo) / (count - 1) for k in range(count)]
 
 
-def scenario_overrides(scenarios: DataFrame, features: Sequence[str]) -> dict[int, dict]:
-    """What each scenario really sets: known features with a value, the last entry winning."""
-    counts = f"array_contains({literal(features)}, entry.feature) AND NOT isnan(entry.value)"
-    effective = f"filter(overrides, entry -> {counts} AND entry.value IS NOT NULL) AS overrides"
-    rows = collect_small(scenarios.selectExpr("scenario_id", effective), "scenarios", MAX_VARIANTS)
-    return {
-        row["scenario_id"]: {entry["feature"]: entry["value"] for entry in row["overrides"] or ()}
-        for row in rows
-    }
-
-
-def apply_scenarios(bases: DataFrame, model: Model, overrides: Mapping[int, Mapping]) -> DataFrame:
-    """Per lot and scenario: the prediction with its overrides, beside the lot's own."""
-    variants = list(overrides.values())
-    rows = unpivoted(
-        scenario_id=f"CAST({literal(list(overrides))} AS array<bigint>)",
-        n_overrides=f"CAST({literal([len(variant) for variant in variants])} AS array<int>)",
-        predicted_defect_rate="predictions",
-    )
-    return (
-        _with_variants(bases, model, variants)
-        .selectExpr("lot_no", "baseline_prediction", rows)
-        .select("lot_no", "scenario_id", "n_overrides", "baseline_prediction", OUTCOME[0])
-        .selectExpr("*", IMPROVEMENT)
-    )
-
-
 def grid_search(bases: DataFrame, model: Model, bounds: Bounds, n_levels: int = 5) -> DataFrame:
     """Each lot's best point on a full grid over ``bounds``; ties go to the lowest values."""
     if n_levels ** len(bounds) > MAX_VARIANTS:
-        raise ValueError(f"a grid may have at most {MAX_VARIANTS:,} points")
+        raise ValueError(f"at most {MAX_VARIANTS:,} points are listed; see operators.branching")
     points = list(product(*(levels(ends, n_levels) for ends in bounds.values())))
     best = _best_variant(bases, model, [dict(zip(bounds, point)) for point in points])
     return best.selectExpr("lot_no", *OUTCOME, f"{literal(points)}[slot] AS point").selectExpr(

@@ -10,7 +10,7 @@ from hearthline.columns import LINE, split_named
 from hearthline.functions import extremes
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import quoted
-from hearthline.operators import search, selection, trials
+from hearthline.operators import branching, search, selection, trials
 from hearthline.operators.features import TUNABLE_KEYWORDS, choose_tunables, search_bounds
 from hearthline.operators.splitting import rows_of
 from hearthline.operators.what_if import OUTCOME
@@ -52,7 +52,7 @@ def recommend(
     split = split_named(options.split)
     model = registry.load(experiment_id, model_name)
     searched, settings = _search(lots, model, options)
-    # Sorting samples its input first, which would run the search twice.
+    # Sorting samples its input first, which would read all the trials twice.
     best = materialize(search.recommendations(searched, settings))
     report = best.orderBy("predicted_defect_rate", "lot_no")
     return store.write_reports(model, split, {"recommendations": report})["recommendations"]
@@ -72,6 +72,44 @@ def record_trials(
     return store.write_reports(model, split, {"trial_history": history})["trial_history"]
 
 
+def search_full_grid(
+    lots: DataFrame,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    experiment_id: str | None = None,
+    model_name: str | None = None,
+    split: str = "validation",
+    settings: Sequence[str] = LINE.settings,
+    n_levels: int = 5,
+    allowed_gap: float = branching.ALLOWED_GAP,
+) -> DataFrame:
+    """Store and return each lot's best grid point with its proven gap, the lowest first."""
+    split, model = split_named(split), registry.load(experiment_id, model_name)
+    bounds = search_bounds(rows_of(lots, "train"), choose_tunables(model.features, settings))
+    bases = selection.base_rows(rows_of(lots, split))
+    best = materialize(branching.best_grid_points(bases, model, bounds, n_levels, allowed_gap))
+    report = best.orderBy("predicted_defect_rate", "lot_no")
+    return store.write_reports(model, split, {"grid_optima": report})["grid_optima"]
+
+
+def guarantee_ranges(
+    trial_log: DataFrame,
+    lots: DataFrame,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    experiment_id: str | None = None,
+    model_name: str | None = None,
+    allowed_rise: float = trials.NEAR_BEST,
+    settings: Sequence[str] = LINE.settings,
+) -> DataFrame:
+    """Store and return the ranges around each lot's best logged trial that hold all together."""
+    model = registry.load(experiment_id, model_name)
+    limits = search_bounds(rows_of(lots, "train"), choose_tunables(model.features, settings))
+    scored = trials.ScoredTrials(trial_log, lots, model, list(limits))
+    report = scored.guaranteed_ranges(limits, allowed_rise)
+    return store.write_reports(model, "all", {"guaranteed_ranges": report})["guaranteed_ranges"]
+
+
 def select_lots(
     requests: DataFrame, lots: DataFrame, registry: ModelRegistry, store: ExperimentStore
 ) -> DataFrame:
@@ -132,7 +170,5 @@ def _search(lots: DataFrame, model: Model, options: SearchOptions) -> tuple[Data
     bases = materialize(selection.choose_lots(rows, options.lot_nos, options.max_lots))
     if bases.isEmpty():
         raise ValueError("no lot is selected")
-    searched = search.search_lots(
-        bases, model, bounds, options.n_trials, options.seed, followers=followers
-    )
+    searched = search.search_lots(bases, model, bounds, options.n_trials, options.seed, followers)
     return searched, [*settings, *followers]

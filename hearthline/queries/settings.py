@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import LINE
-from hearthline.operators import features, recipe, selection, what_if
+from hearthline.operators import features, recipe, scenarios, selection, what_if
 from hearthline.operators.splitting import rows_of
 from hearthline.operators.trials import ScoredTrials
 from hearthline.plans import recommend
@@ -69,8 +69,18 @@ def serve_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each engineer-written scenario would move each validation lot's defect rate."""
     model = current_model(spark, data_dir)
-    overrides = what_if.scenario_overrides(read_table(spark, data_dir, "scenarios"), model.features)
-    return what_if.apply_scenarios(_validation_bases(archive(spark, data_dir)), model, overrides)
+    written = scenarios.from_overrides(read_table(spark, data_dir, "scenarios"), model.features)
+    return scenarios.apply_scenarios(_validation_bases(archive(spark, data_dir)), model, written)
+
+
+def transfer_best_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each lot's best logged settings would serve all validation lots, and which serve best."""
+    scored = _scored_trials(spark, data_dir)
+    recipes = scored.best().selectExpr(
+        "lot_no", "trial_id", "predicted_defect_rate AS own_prediction", *LINE.settings
+    )
+    targets = _validation_bases(archive(spark, data_dir))
+    return scenarios.scenario_means(targets, scored.model, recipes)
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +90,12 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.grid_search(_validation_bases(lots), model, bounds)
 
 
+def full_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each validation lot's best of five levels of all 24 settings, with a proven lower bound."""
+    lots, registry = archive(spark, data_dir), ModelRegistry.from_tables(spark, data_dir)
+    return recommend.search_full_grid(lots, registry, fresh_store(spark)).drop(*REPORT_KEYS)
+
+
 def best_single_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one setting that an operator should change for each validation lot, and to what."""
     lots, model = archive(spark, data_dir), current_model(spark, data_dir)
@@ -104,6 +120,13 @@ def recommended_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_trials(spark, data_dir).ranges()
 
 
+def guaranteed_setting_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widest ranges of a lot's settings in which every combination stays near its best."""
+    log, lots = read_table(spark, data_dir, "search_trials"), archive(spark, data_dir)
+    registry = ModelRegistry.from_tables(spark, data_dir)
+    return recommend.guarantee_ranges(log, lots, registry, fresh_store(spark)).drop(*REPORT_KEYS)
+
+
 def optimal_setting_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows around each lot's best settings within which its prediction cannot change."""
     return _scored_trials(spark, data_dir).windows()

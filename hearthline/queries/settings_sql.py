@@ -140,3 +140,17 @@ SELECT lot_no, feature, value, max(threshold) FILTER (value > threshold) AS abov
     min(threshold) FILTER (value <= threshold) AS up_to, predicted_defect_rate
 FROM winners JOIN cells USING (item) LEFT JOIN passed USING (item, feature)
 WHERE feature IN {SETTING_LIST} GROUP BY ALL"""
+
+_RECIPES = f"""
+    SELECT bases.*, {{'source': best.lot_no, 'trial_id': trial_id,
+            'own_prediction': predicted_defect_rate}} AS variant,
+        map({SETTING_LIST}, [{", ".join(LINE.settings)}]) AS changes
+    FROM bases, best"""
+
+RECIPE_MEANS = f"""WITH best AS MATERIALIZED ({BEST_TRIALS}),
+pairs AS ({_candidates(_VALIDATION, _RECIPES)} FROM outcomes)
+SELECT source AS lot_no, trial_id, own_prediction, count(*) AS n_targets,
+    avg(predicted_defect_rate) AS mean_predicted, avg(baseline_prediction) AS mean_baseline,
+    mean_baseline - mean_predicted AS mean_improvement,
+    mean_predicted <= min(mean_predicted) OVER () + 1e-12 AS is_best
+FROM pairs GROUP BY source, trial_id, own_prediction"""

@@ -58,7 +58,7 @@ def test_models_are_applied_once_on_arrow_batches_and_never_by_cross_join(
     spark, tiny, capsys, query
 ):
     plan = plan_of(query(spark, tiny), capsys)
-    assert count_of("(?:ArrowEvalPython|MapInArrow)", plan) == 1
+    assert count_of("(?:ArrowEvalPython|MapInArrow|FlatMapCoGroupsInArrow)", plan) == 1
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 

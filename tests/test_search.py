@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from hearthline.columns import LINE
-from hearthline.functions import parzen
-from hearthline.operators import recipe, search, selection, what_if
+from hearthline.operators import recipe, search, what_if
 from hearthline.operators.distribution import small_table
 from hearthline.plans.recommend import (
     SearchOptions,
@@ -19,6 +18,7 @@ from hearthline.plans.recommend import (
 )
 from hearthline.queries import settings, settings_sql
 from hearthline.queries.inputs import archive, current_model
+from hearthline.session import materialize
 from hearthline.sources.registry import ModelRegistry
 from hearthline.sources.tables import read_table
 from tests import toy
@@ -29,6 +29,10 @@ REQUESTS = (
     "request_id bigint, experiment_id string, split_name string, "
     "lot_nos array<string>, max_lots int"
 )
+SCORED_TRIALS = (
+    "lot_no string, trial_id bigint, trial_no int, "
+    "predicted_defect_rate double, settings array<double>"
+)
 
 
 def first_rows(lots):
@@ -221,17 +225,38 @@ def test_resuming_the_librarys_own_search_repeats_no_candidate(spark, store, tmp
     assert len(set(records(log, "a", "b"))) == len(set(records(log, "lot_no", "trial_no"))) == 240
 
 
-def test_only_open_trials_are_scored():
-    scored = []
+def test_only_open_trials_are_scored(spark):
+    lots, bounds = toy.corner_lots(spark), {"a": (99.0, 101.0), "b": (859.0, 861.0)}
+    logged = {"test-0": [1, 2, 4, 5, 6, 7, 8], "test-1": [60], "test-2": range(1, 10)}
+    rows = [(lot, n, n, 10.0, [99.0, None]) for lot, numbers in logged.items() for n in numbers]
+    history = search.summarised_history(small_table(spark, rows, SCORED_TRIALS), bounds, 9)
+
+    def trials(bases):
+        searched = search.search_lots(bases, toy.TWO_BY_TWO, bounds, 9)
+        return records(search.trial_history(searched, "ab").drop("best_so_far"))
+
+    resumed = trials(lots.join(history, "lot_no"))
+    still_open = [("test-0", 3), ("test-0", 9), *(("test-1", n) for n in range(1, 10))]
+    assert [row[:2] for row in resumed] == still_open and set(resumed) < set(trials(lots))
+
 
-    def score(points, lots):
-        scored.append(points[..., 0].size)
-        return points.sum(axis=2)
+def test_a_resumed_search_is_guided_by_the_logged_scores(spark):
+    rows = [("test-3", n, n, abs(n - 130.0), [99 + (n - 100) / 20]) for n in range(100, 140)]
+    logged, bounds = small_table(spark, rows, SCORED_TRIALS), {"a": (99, 101)}
+    starts = toy.corner_lots(spark).join(search.summarised_history(logged, bounds, 10), "lot_no")
+    (searched,) = search.search_lots(starts, toy.TWO_BY_TWO, bounds, 10).collect()
+    assert np.mean([abs(trial.settings[0] - 100.5) for trial in searched.trials]) < 0.25
 
-    numbers = np.array([[3, 9, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 6, 60]])
-    _, scores = parzen.run_trials(score, parzen.History.empty(2, 2), np.array([5, 5]), numbers)
-    assert sum(scored) == 9 and (np.isfinite(scores) == (numbers > 0)).all()
-    assert scores[0, 0] == scores[1, 2]
+
+def test_a_wave_shuffles_nothing_and_uses_python_only_to_score(spark, monkeypatch, capsys):
+    def explained(wave):
+        wave.explain()
+        return materialize(wave)
+
+    monkeypatch.setattr(search, "materialize", explained)
+    search.search_lots(toy.corner_lots(spark), toy.TWO_BY_TWO, {"a": (99.0, 101.0)}, 20)
+    _, _, second_wave = capsys.readouterr().out.split("== Physical Plan ==")
+    assert second_wave.count("EvalPython") == 1 and "Exchange" not in second_wave
 
 
 def test_a_store_keeps_the_answers_of_all_queues_once(spark, tmp_path, monkeypatch):
@@ -291,8 +316,3 @@ def test_an_oversized_grid_is_refused(spark):
     bounds = dict.fromkeys("abc", (0, 1))
     with pytest.raises(ValueError, match="at most"):
         what_if.grid_search(toy.corner_lots(spark), toy.TWO_BY_TWO, bounds, n_levels=99)
-
-
-def test_no_scenarios_give_no_rows(spark):
-    bases = selection.base_rows(toy.corner_lots(spark))
-    assert what_if.apply_scenarios(bases, toy.TWO_BY_TWO, {}).isEmpty()
