@@ -1,39 +1,39 @@
 """Finding benchmark items in training text, copied or paraphrased, by latent semantic retrieval.
 
-Half-overlapping passages of every document are compared by cosine with the passages of the
-benchmark, in a latent space fitted on both. Around each close passage the item is then checked
-word by word: by its longest common subsequence (LCS) with the text, and by its answer.
+One latent space is fitted on all passages of the corpus. Short passages of every document are then
+searched by cosine among those of the benchmark, and these hits are the only candidates. A hit must
+share half its words, in order, with its partner. Around it the whole item is then checked word by
+word: by its longest common subsequence (LCS) with the text, and by its answer.
 
-The cosine alone misses copies, the more the shorter the items and the more of them share the space.
-Exact indexes therefore add every passage that holds enough of an item's words, a long run of them,
-or its answer.
+The corpus is scanned twice for the space and once for the search. A benchmark too large to send to
+every task meets the corpus's passages in a join on their clusters instead, at one more scan.
 """
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
-from math import ceil
+from functools import cached_property
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.batches import Texts, bounds_of, share, text_function
+from hearthline.llm.batches import PIECE_BYTES, Texts, share, slices_by_weight, text_function
 from hearthline.llm.expressions import spare_name
-from hearthline.llm.latent import (
-    TERM_BITS,
-    LatentParams,
-    LatentSpace,
-    count_terms,
-    cut_evenly,
-    fit_latent_space,
-    unit_rows,
+from hearthline.llm.latent import NO_TERM, LatentParams, fit_latent_space
+from hearthline.llm.passage_index import (
+    PASSAGE,
+    Clusters,
+    close_pairs,
+    item_passages,
+    item_widths,
+    text_passages,
 )
-from hearthline.llm.overlaps import RareTermIndex, RunIndex
-from hearthline.llm.words import Words, bucket
-from hearthline.operators.distribution import join_salted
+from hearthline.llm.words import Words
+from hearthline.operators.distribution import join_salted, scanned_bytes
 from hearthline.session import materialize
 
 _LEAKS = "array<struct<item_id: long, cosine: double, lcs_share: double, answer_found: boolean>>"
@@ -45,18 +45,21 @@ _LEAK = pa.struct(
         "answer_found": pa.bool_(),
     }
 )
-_PASSAGES_AT_ONCE = 4096
-_QUERIES_AT_ONCE = 512
-_ANSWER_RUN = 4
+_DEALT = "cluster int, passages binary"
+_HITS = "text_key long, place int, item_key long, cosine float"
+_BYTES_PER_WORD = 6
+_MAX_CLUSTERS = 4_096
+_PASSAGES_AT_ONCE = 32_768
+_BYTES_PER_GROUP = 8 << 20
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """When an item counts as leaked.
+    """When an item counts as leaked, and how it is searched for.
 
-    A passage is a candidate from ``min_cosine``, which is lowered for items shorter than a passage
-    by as much as the text around them dilutes it; common words count for less than a word there.
-    A passage with enough of an item's words for a leak is a candidate whatever its cosine.
+    A passage is a candidate for an item from ``min_cosine`` with one of the item's passages in its
+    ``probes`` nearest clusters. The clusters are fitted on about ``sample_bytes`` of the benchmark,
+    and all of it is indexed. ``broadcast_bytes`` decides the plan alone, not the result.
 
     The *LCS share* is the part of the item's words found in order within twice its length. It makes
     a leak from ``copy_share``, or from ``paraphrase_share`` if the answer stands nearby word for
@@ -64,26 +67,27 @@ class LeakRules:
     answer. A run of ``run_words`` of an item's words, word for word, is a leak at any share.
     """
 
-    min_cosine: float = 0.65
+    min_cosine: float = 0.6
+    probes: int = 2
     copy_share: float = 0.75
     paraphrase_share: float = 0.5
     cloze_words: int = 4
-    latent: LatentParams = LatentParams()
-    block_bytes: int = 2 << 20
     run_words: int = 13
+    latent: LatentParams = LatentParams()
+    sample_bytes: int = 2 << 20
+    broadcast_bytes: int = 2 << 20
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each item found in ``text``, with the evidence for it.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``. Up to
-    ``rules.block_bytes`` it is broadcast whole, and nothing is shuffled. A larger one is cut into
-    blocks of about that size, each with a space and a pass of its own, so no task holds more than
-    one; their findings are stored and joined back to the documents.
+    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``. A copy or a run of
+    eleven words is always a candidate; an edited item nearly always.
 
     Documents are searched whole and row by row, so repeated rows get equal results and other
     columns may hold anything. A null or wordless text matches nothing, on either side; neither
-    does an empty benchmark. Repeated items count once, and items that tie are all reported.
+    does an empty benchmark, and an empty table gives no rows. Repeated items count once, and items
+    that tie are all reported.
     """
     name = spare_name(docs, "found")
     found = _with_leaks(docs, name, benchmark, rules)
@@ -128,105 +132,27 @@ class _Pattern:
         return any(starts)
 
 
-class _Searcher:
-    """One block of the benchmark, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, words: Words, space: LatentSpace, rules: LeakRules):
-        self.space, self.rules, self.ids = space, rules, items["item_id"].to_pylist()
-        answers = Words.of_strings(items["answer"].to_pylist())
-        texts = [words.of_text(item).tolist() for item in range(len(items))]
-        self.patterns = [_Pattern(text) for text in texts]
-        self.answers = [
-            answers.of_text(item).tolist() or text[-rules.cloze_words :]
-            for item, text in enumerate(texts)
-        ]
-        width = rules.latent.passage_words
-        self.item_of, sizes = cut_evenly(words.counts, 2 * width)
-        terms = space.vocabulary.tf_idf(words.hashes, sizes)
-        self.queries = unit_rows(terms @ space.basis)
-        weights = np.bincount(terms.rows, terms.values**2)
-        worth = np.minimum(sizes, weights * sizes.sum() / weights.sum())
-        self.min_cosines = np.float32(rules.min_cosine * np.sqrt(np.minimum(2 * worth / width, 1)))
-
-        # A short answer is too common to look for, so its item is looked for by the lower share.
-        is_short = np.array([len(answer) < _ANSWER_RUN for answer in self.answers])
-        shares = np.where(is_short, min(rules.paraphrase_share, rules.copy_share), rules.copy_share)
-        self.by_answer = RunIndex(
-            [np.array(answer[:_ANSWER_RUN], np.uint64) for answer in self.answers], _ANSWER_RUN
-        )
-        self.by_run = RunIndex(np.split(words.hashes, words.bounds[1:-1]), rules.run_words)
-        self.by_terms = RareTermIndex(
-            np.split(self._terms(words), words.bounds[1:-1]),
-            np.ceil(shares * words.counts).astype(np.int64),
-            space.vocabulary.idf,
-        )
+class _Item:
+    """A benchmark item, ready to be checked against the words around its hits."""
 
-    def leaks(self, texts: Texts) -> pa.Array:
-        words, found = Words.of(texts), [{} for _ in range(len(texts))]
-        bounds = words.bounds.tolist()
-        for text, start, end, item, cosine in self._candidates(words):
-            size = self.patterns[item].size
-            reach = 2 * size + len(self.answers[item])
-            around = slice(max(start - reach, bounds[text]), min(end + reach, bounds[text + 1]))
-            if evidence := self._verified(item, words.hashes[around].tolist()):
-                found[text][item] = max((*evidence, cosine), found[text].get(item, ()))
-        rows = [
-            [(self.ids[i], round(cos, 3), lcs, answer) for i, (lcs, answer, cos) in leaks.items()]
-            for leaks in found
-        ]
-        return pa.array(rows, pa.list_(_LEAK))
-
-    def _terms(self, words: Words) -> np.ndarray:
-        return self.space.vocabulary.column_of[bucket(words.hashes, TERM_BITS)]
-
-    def _overlaps(self, words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In order, (passage, first query of the item) for each place that an exact index names."""
-        pairs, n_queries = [np.empty(0, np.int64)], len(self.queries)
-        for places, items in chain(
-            self.by_terms.matches(self._terms(words)),
-            self.by_answer.matches(words.hashes),
-            self.by_run.matches(words.hashes),
-        ):
-            passages = bounds.searchsorted(places, "right") - 1
-            pairs.append(np.unique(passages * n_queries + self.item_of.searchsorted(items)))
-        return np.divmod(np.sort(np.concatenate(pairs)), n_queries)
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """(text, first word, end, item, cosine) of each passage that may hold an item."""
-        text, sizes = cut_evenly(words.counts, self.rules.latent.passage_words // 2)
-        bounds = bounds_of(sizes)
-        # A passage is a half and the next half of the same text, if there is one.
-        continued = np.r_[text[1:] == text[:-1], False]
-        overlapping, queries = self._overlaps(words, bounds)
-        for at in range(0, len(sizes), _PASSAGES_AT_ONCE):
-            stop = min(at + _PASSAGES_AT_ONCE + 1, len(sizes))
-            halves = self.space.embed(words.hashes[bounds[at] : bounds[stop]], sizes[at:stop])
-            halves[:-1] += halves[1:] * continued[at : stop - 1, None].astype(np.float32)
-            passages = unit_rows(halves[:_PASSAGES_AT_ONCE])
-            here = slice(*overlapping.searchsorted([at, at + _PASSAGES_AT_ONCE]))
-            pairs = self._close_pairs(passages, overlapping[here] - at, queries[here])
-            for passage, query, cosine in pairs:
-                half = at + passage
-                end = bounds[half + 1 + continued[half]]
-                fields = (text[half], bounds[half], end, self.item_of[query], cosine)
-                yield from zip(*(field.tolist() for field in fields))
-
-    def _close_pairs(
-        self, passages: np.ndarray, overlapping: np.ndarray, queries: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, ...]]:
-        for at in range(0, len(self.queries), _QUERIES_AT_ONCE):
-            some = slice(at, at + _QUERIES_AT_ONCE)
-            cosines = passages @ self.queries[some].T
-            is_close = cosines >= self.min_cosines[some]
-            here = (at <= queries) & (queries < some.stop)
-            is_close[overlapping[here], queries[here] - at] = True
-            close = np.flatnonzero(is_close)
-            passage, query = np.divmod(close, cosines.shape[1])
-            yield passage, at + query, cosines.take(close)
-
-    def _verified(self, item: int, around: list[int]) -> tuple[float, bool] | None:
+    def __init__(self, item_id: int | None, text: str | None, answer: str | None, rules: LeakRules):
+        words = Words.of_strings([text, answer])
+        question, answer = (words.of_text(part).tolist() for part in (0, 1))
+        self.item_id, self.pattern, self.rules = item_id, _Pattern(question), rules
+        self.answer = answer or question[-rules.cloze_words :]
+
+    def leaks(self, words: np.ndarray, places: Iterable[int], cosine: float) -> list[tuple]:
+        """The item's best evidence in the stretches around some places of a text, if it leaks."""
+        reach = 2 * self.pattern.size + len(self.answer)
+        places = np.unique(list(places))
+        stretches = np.split(places, np.flatnonzero(np.diff(places) > reach) + 1)
+        around = (words[max(own[0] - reach, 0) : own[-1] + reach].tolist() for own in stretches)
+        best = max(filter(None, map(self._verified, around)), default=None)
+        return [(self.item_id, round(cosine, 3), *best)] if best else []
+
+    def _verified(self, around: list[int]) -> tuple[float, bool] | None:
         """The LCS share and whether the answer is there, if together they make a leak."""
-        pattern, answer, rules = self.patterns[item], self.answers[item], self.rules
+        pattern, answer, rules = self.pattern, self.answer, self.rules
         most = pattern.lcs_length(around)
         quoted = most >= rules.run_words and pattern.shares_run(around, rules.run_words)
         if not quoted and most < min(rules.paraphrase_share, rules.copy_share) * pattern.size:
@@ -241,50 +167,169 @@ class _Searcher:
         return (best / pattern.size, answered) if quoted or best >= needed * pattern.size else None
 
 
-def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """``docs`` with the sorted leaks of each row in the new column ``name``."""
-    texts, blocks = docs.select("text"), _blocks(benchmark, rules.block_bytes)
-    searches, none = _searches(texts, blocks, rules), F.array().cast(_LEAKS)
-    if len(blocks) <= 1:
-        return docs.withColumn(name, F.sort_array(next(searches, none)))
+@dataclass
+class _Searcher:
+    """A small benchmark with its index, which each task builds for itself."""
 
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    rows: list[tuple]
+    clusters: Clusters
+    rules: LeakRules
 
-    def stored_hits(search: Column) -> DataFrame:
-        # Spark would repeat the search inside a filter, but cannot push one through a generator.
-        found = texts.select(digest, F.explode(F.array(search)).alias("leaks"))
-        return materialize(found.where(F.size("leaks") > 0).dropDuplicates(["digest"]))
+    @cached_property
+    def _prepared(self) -> tuple[dict[int, list[np.ndarray]], set[int], dict[int, _Item]]:
+        words = Words.of_strings([text for _, text, _ in self.rows])
+        index = {cluster: own for cluster, *own in self.clusters.deal(item_passages(words), 1)}
+        return index, set(item_widths(words).tolist()), {}
 
-    # A digest has at most one row per block.
-    hits = reduce(DataFrame.union, map(stored_hits, searches)).groupBy("digest")
-    hits = materialize(hits.agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
-    joined = join_salted(docs.select(F.struct("*").alias("row"), digest), hits, ["digest"], "left")
-    return joined.select("row.*", F.coalesce("leaks", none).alias(name))
+    def leaks(self, texts: Texts) -> pa.Array:
+        (index, widths, items), words = self._prepared, Words.of(texts)
+        hits = defaultdict(dict)
+        for cluster, *own in _probes(words, widths, self.clusters, self.rules):
+            for found in _hits(*own, *index[cluster], self.rules) if cluster in index else ():
+                for text, place, item, cosine in zip(*(column.tolist() for column in found)):
+                    hits[text, item][place] = max(cosine, hits[text, item].get(place, 0))
+        leaks = [[] for _ in range(len(texts))]
+        for (text, item), cosines in hits.items():
+            items[item] = items.get(item) or _Item(*self.rows[item], self.rules)
+            leaks[text] += items[item].leaks(words.of_text(text), cosines, max(cosines.values()))
+        return pa.array(leaks, pa.list_(_LEAK))
+
+
+def _probes(
+    words: Words, widths: set[int], clusters: Clusters, rules: LeakRules
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts' passages at every width that an item has, dealt to their nearest clusters."""
+    for width in widths - {0}:
+        passages = text_passages(words, width)
+        for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+            yield from clusters.deal(passages[start : start + _PASSAGES_AT_ONCE], rules.probes)
+
+
+def _hits(
+    passages: np.ndarray,
+    vectors: np.ndarray,
+    indexed: np.ndarray,
+    indexed_vectors: np.ndarray,
+    rules: LeakRules,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """(text, place, item, cosine) for the close pairs whose LCS is half the item's passage."""
+    for rows, partners, cosines in close_pairs(vectors, indexed_vectors, rules.min_cosine):
+        ours, theirs = passages.take(rows), indexed.take(partners)
+        is_word, unmatched = theirs["terms"] != NO_TERM, np.full(len(rows), 0xFF, np.uint8)
+        equal = (ours["terms"][:, :, None] == theirs["terms"][:, None]) & is_word[:, None]
+        for places in np.packbits(equal, bitorder="little").reshape(len(rows), -1).T:
+            unmatched = (unmatched + (unmatched & places)) | (unmatched & ~places)
+        alike = 2 * np.bitwise_count(~unmatched) >= is_word.sum(axis=1)
+        yield ours["owner"][alike], ours["place"][alike], theirs["owner"][alike], cosines[alike]
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    """The distinct items, dealt by hash into blocks of about ``block_bytes``."""
+def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """``docs`` with the sorted leaks of each row in the new column ``name``."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct()
     (size,) = items.agg(F.sum(F.octet_length(F.concat_ws(" ", *items.columns)))).first()
-    n_blocks = ceil((size or 0) / block_bytes)
-    number = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
-    return [items.where(number == block) for block in range(n_blocks)]
-
-
-def _searches(texts: DataFrame, blocks: list[DataFrame], rules: LeakRules) -> Iterator[Column]:
-    """Per block, its leaks in ``text``. A block is fetched and fitted when its turn comes."""
-    counts = count_terms(texts, rules.latent.passage_words) if blocks else None
-    for block in blocks:
-        table = block.toArrow().sort_by([(name, "ascending") for name in block.columns])
-        words = Words.of_strings(table["text"].to_pylist())
-        if len(words.hashes):
-            space = fit_latent_space(texts, words, rules.latent, counts)
-            yield _search(texts, _Searcher(table, words, space, rules))
-        else:
-            yield F.array().cast(_LEAKS)
-
-
-def _search(docs: DataFrame, searcher: _Searcher) -> Column:
-    shared = share(docs.sparkSession, searcher)
-    return text_function(lambda texts: shared().leaks(texts), _LEAKS)("text")
+    if not size:
+        return docs.withColumn(name, F.array().cast(_LEAKS))
+
+    one_in = math.ceil(size / rules.sample_bytes)
+    sample = items.where(F.pmod(F.xxhash64(*items.columns), one_in) == 0).select("text").toArrow()
+    passages = item_passages(Words.of_strings(sample.sort_by("text")["text"].to_pylist()))
+    n_clusters = min(1 + math.isqrt(size // _BYTES_PER_WORD), _MAX_CLUSTERS)
+    space = fit_latent_space(docs.select("text"), rules.latent)
+    clusters = Clusters.fit(space, passages, n_clusters)
+    if size > rules.broadcast_bytes:
+        return _with_joined_leaks(docs, name, items, clusters, rules)
+    searcher = share(docs.sparkSession, _Searcher([*map(tuple, items.collect())], clusters, rules))
+    search = text_function(lambda texts: searcher().leaks(texts), _LEAKS)
+    return docs.withColumn(name, F.sort_array(search("text")))
+
+
+def _with_joined_leaks(
+    docs: DataFrame, name: str, items: DataFrame, clusters: Clusters, rules: LeakRules
+) -> DataFrame:
+    """The same search without a broadcast: each row is joined to its candidates and checks them.
+
+    Rows are keyed by a hash of their text. Two texts with one hash only share their candidates.
+    """
+
+    @F.arrow_udf(_LEAKS)
+    def verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
+        leaks = [[] for _ in range(len(texts))]
+        for row in np.flatnonzero(candidates.is_valid()):
+            words = Words.of(Texts.of(texts.slice(row, 1))).hashes
+            for found in candidates[row].as_py():
+                item = _Item(**found["item"], rules=rules)
+                leaks[row] += item.leaks(words, found["places"], found["cosine"])
+        return pa.array(leaks, pa.list_(_LEAK))
+
+    items = materialize(items.selectExpr("xxhash64(text) AS item_key", "struct(*) AS item"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    texts = rows.select("text_key", "row.text"), items.select("item_key", "item.text")
+    evidence = F.collect_set("place").alias("places"), F.max("cosine").alias("cosine")
+    pairs = _joined_hits(*texts, clusters, rules).groupBy("text_key", "item_key").agg(*evidence)
+    candidates = join_salted(materialize(pairs), items, ["item_key"]).groupBy("text_key")
+    candidates = candidates.agg(F.expr("collect_list(struct(item, places, cosine)) AS candidates"))
+    leaks = F.sort_array(verified("row.text", "candidates")).alias(name)
+    return join_salted(rows, materialize(candidates), ["text_key"], "left").select("row.*", leaks)
+
+
+def _joined_hits(
+    texts: DataFrame, items: DataFrame, clusters: Clusters, rules: LeakRules
+) -> DataFrame:
+    """The ``_hits`` between two tables of (key, text), whose passages meet cluster by cluster.
+
+    Passages travel as their hashed terms, many to a row. The corpus's side of a cluster is dealt
+    over salts by the task that read it, and streams past the items' side, which comes first.
+    """
+    shared = share(texts.sparkSession, clusters)
+
+    def dealt(frame: DataFrame, deal: Callable[[Words], Iterator[tuple]]) -> DataFrame:
+        def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for some in slices_by_weight(Texts.of(batch[1]).sizes + 1, PIECE_BYTES):
+                    keys, numbers, packed = batch[0][some].to_numpy(), [], []
+                    for cluster, passages, _ in deal(Words.of(Texts.of(batch[1][some]))):
+                        passages["owner"] = keys[passages["owner"]]
+                        numbers.append(cluster)
+                        packed.append(passages.tobytes())
+                    columns = pa.array(numbers, pa.int32()), pa.array(packed, pa.binary())
+                    yield pa.record_batch(list(columns), ["cluster", "passages"])
+
+        return frame.mapInArrow(on_batches, _DEALT)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(batches), lambda run: run[0]):
+            indexed = []
+            for _, is_text, passages in runs:
+                side = passages, shared().space.embed(passages["terms"])
+                if not is_text:
+                    indexed.append(side)
+                    continue
+                for found in chain.from_iterable(_hits(*side, *part, rules) for part in indexed):
+                    yield pa.record_batch(list(found), ["text_key", "place", "item_key", "cosine"])
+
+    width_of = text_function(lambda some: pa.array(item_widths(Words.of(some))), "long")
+    widths = {width for (width,) in items.select(width_of("text")).distinct().collect()}
+    n_salts = 1 + scanned_bytes(texts) // (len(clusters.centres) * _BYTES_PER_GROUP)
+    indexed = dealt(items, lambda words: shared().deal(item_passages(words), 1))
+    probing = dealt(texts, lambda words: _probes(words, widths, shared(), rules))
+    return (
+        indexed.selectExpr("*", f"explode(sequence(0, {n_salts - 1})) AS salt", "0 AS is_text")
+        .union(probing.selectExpr("*", f"spark_partition_id() % {n_salts}", "1"))
+        .repartition("cluster", "salt")
+        .sortWithinPartitions("cluster", "salt", "is_text")
+        .mapInArrow(compared, _HITS)
+    )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], int, np.ndarray]]:
+    """([cluster, salt], is_text, passages) for the sorted rows, in pieces of bounded size."""
+    for batch in filter(len, batches):
+        keys = np.stack([batch[name].to_numpy() for name in ("cluster", "salt", "is_text")], axis=1)
+        packed = Texts.of(batch["passages"])
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for first, end in pairwise([0, *changes, len(batch)]):
+            *group, is_text = keys[first].tolist()
+            passages = packed.data[packed.bounds[first] : packed.bounds[end]].view(PASSAGE)
+            for start in range(0, len(passages), _PASSAGES_AT_ONCE):
+                yield group, is_text, passages[start : start + _PASSAGES_AT_ONCE]

@@ -3,7 +3,8 @@
 The passage-by-term matrix A is never stored. Each task multiplies its own passages by a thin
 matrix Q and back again, and Spark adds the products up to A'AQ. The leading right singular vectors
 follow from that sketch (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011,
-sections 4.5 and 5.4).
+sections 4.5 and 5.4). Words are hashed into a fixed number of signed columns, so every word of
+the corpus takes part, and the space has one size whatever is later searched in it.
 """
 
 from dataclasses import dataclass
@@ -15,24 +16,21 @@ from pyspark.sql import DataFrame
 from hearthline.llm.batches import Texts, bounds_of, expand, share, sum_over_rows
 from hearthline.llm.words import Words, bucket
 
-TERM_BITS = 20
+TERM_BITS = 16
+# Pads a short passage, and weighs nothing.
+NO_TERM = 0
+
 _OVERSAMPLING = 8
 _ENTRIES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class LatentParams:
-    """The size of the space and the effort spent on it.
-
-    Its terms are those of the queries and the ``corpus_terms`` most widespread of the corpus.
-    The queries are rows of the matrix too, together ``query_weight`` times as heavy as the corpus,
-    so that the few dimensions are spent on what is searched for. Each pass is a power iteration.
-    """
+    """The size of the space and the effort spent on it. Each pass is a power iteration."""
 
     passage_words: int = 32
     dimensions: int = 128
-    corpus_terms: int = 4096
-    query_weight: float = 1.0
+    columns: int = 8192
     passes: int = 1
     seed: int = 42
 
@@ -65,49 +63,55 @@ class Sparse:
         return product
 
 
-@dataclass(frozen=True)
-class TermCounts:
-    """How many passages of a corpus hold each hashed term, and how many there are in all."""
-
-    passages_with: np.ndarray
-    n_passages: int
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """The matrix column of each hashed term (-1: it has none) and each column's IDF."""
+    """Each term's IDF, with a random sign so that the terms which share a column do not add up."""
 
-    column_of: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
+    n_columns: int
 
-    def tf_idf(self, hashes: np.ndarray, sizes: np.ndarray) -> Sparse:
-        """One row for each run of ``sizes`` words."""
-        columns = self.column_of[bucket(hashes, TERM_BITS)]
-        known = np.flatnonzero(columns >= 0)
-        rows, columns = np.repeat(np.arange(len(sizes)), sizes)[known], columns[known]
-        return Sparse(rows, columns, self.idf[columns], (len(sizes), len(self.idf)))
+    def tf_idf(self, terms: np.ndarray, sizes: np.ndarray) -> Sparse:
+        """One row for each run of ``sizes`` terms."""
+        rows, columns = np.repeat(np.arange(len(sizes)), sizes), terms % np.int32(self.n_columns)
+        return Sparse(rows, columns, self.weights[terms], (len(sizes), self.n_columns))
 
     def gram_times(self, words: Words, passage_words: int, thin: np.ndarray) -> np.ndarray:
         """A'A times ``thin``, where A holds these words' passages at unit length."""
-        raw = self.tf_idf(words.hashes, cut_evenly(words.counts, passage_words)[1])
-        cells, counts = np.unique(raw.rows << TERM_BITS | raw.columns, return_counts=True)
-        rows, columns = cells >> TERM_BITS, cells & ((1 << TERM_BITS) - 1)
-        values = counts * self.idf[columns]
-        values /= np.sqrt(np.bincount(rows, values * values))[rows]
+        raw = self.tf_idf(terms_of(words), cut_evenly(words.counts, passage_words)[1])
+        cells, cell_of = np.unique(raw.rows * self.n_columns + raw.columns, return_inverse=True)
+        rows, columns = np.divmod(cells, self.n_columns)
+        values = np.bincount(cell_of, raw.values)
+        values = values / np.sqrt(np.bincount(rows, values * values) + 1e-20)[rows]
         passages = Sparse(rows, columns, values.astype(np.float32), raw.shape)
         return passages.transposed() @ (passages @ thin)
 
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The leading right singular vectors of the passage matrix, as the columns of ``basis``."""
+    """The unit vector of each column of the passage matrix, in the rows of ``directions``."""
 
     vocabulary: Vocabulary
-    basis: np.ndarray
+    directions: np.ndarray
+
+    @classmethod
+    def spanned_by(cls, vocabulary: Vocabulary, basis: np.ndarray) -> "LatentSpace":
+        """The space of some singular vectors, in which every term weighs just its IDF.
+
+        The leading vectors all but ignore rare terms, which tell most about a passage. So each
+        column is stretched to unit length, and the axes are then made equally long again.
+        """
+        directions = unit_rows(np.linalg.qr(unit_rows(basis.copy())).Q)
+        return cls(vocabulary, directions.astype(np.float32, order="C"))
 
-    def embed(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A vector for each run of ``sizes`` words. Vectors of adjoining runs add up."""
-        return self.vocabulary.tf_idf(hashes, sizes) @ self.basis
+    def embed(self, terms: np.ndarray) -> np.ndarray:
+        """A unit vector for each row of terms."""
+        rows = self.vocabulary.tf_idf(terms.ravel(), np.full(len(terms), terms.shape[1]))
+        return unit_rows(rows @ self.directions)
+
+
+def terms_of(words: Words) -> np.ndarray:
+    """The hashed term of each word, which is never ``NO_TERM``."""
+    return np.maximum(bucket(words.hashes, TERM_BITS), NO_TERM + 1).astype(np.uint16)
 
 
 def cut_evenly(counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,69 +127,55 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return vectors
 
 
-def count_terms(texts: DataFrame, passage_words: int) -> TermCounts:
-    """The counts over all passages of the one-column table ``texts``."""
-    n_buckets = 1 << TERM_BITS
+def fit_vocabulary(texts: DataFrame, params: LatentParams) -> Vocabulary:
+    """Count the passages that hold each term, over all of the one-column table ``texts``."""
+    width = params.passage_words
 
     def add_passage_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for words in map(Words.of, Texts.of(batch[0]).pieces()):
-            _, sizes = cut_evenly(words.counts, passage_words)
-            grid = np.full((len(sizes), passage_words + 1), n_buckets, np.int32)
-            grid[np.arange(passage_words + 1) < sizes[:, None]] = bucket(words.hashes, TERM_BITS)
+            _, sizes = cut_evenly(words.counts, width)
+            grid = np.full((len(sizes), width + 1), NO_TERM, np.int32)
+            grid[np.arange(width + 1) < sizes[:, None]] = terms_of(words)
             grid.sort(axis=1)
-            # The filler is in every passage, so its count is the number of passages.
-            np.add.at(total, grid[np.diff(grid, axis=1, prepend=np.int32(-1)) > 0], 1)
+            distinct = grid[np.diff(grid, axis=1, prepend=np.int32(-1)) > 0]
+            total += np.bincount(distinct, minlength=len(total))
 
-    counts = sum_over_rows(texts, add_passage_counts, (n_buckets + 1,), np.int64)
-    return TermCounts(counts[:-1], int(counts[-1]))
+    counts = sum_over_rows(texts, add_passage_counts, (1 << TERM_BITS,), np.int64)
+    # The padding is in every passage, so its count is the number of passages. Below one passage in
+    # ten thousand, terms count as equally rare, whatever the corpus size.
+    n_passages = counts[NO_TERM]
+    idf = np.log((n_passages + 2) / (counts + 1 + 1e-4 * n_passages)).clip(0.1)
+    idf[NO_TERM] = 0
+    signs = np.random.default_rng(params.seed).choice([-1, 1], len(idf))
+    return Vocabulary((signs * idf).astype(np.float32), params.columns)
 
 
-def fit_latent_space(
-    texts: DataFrame, queries: Words, params: LatentParams, counts: TermCounts | None = None
-) -> LatentSpace:
-    """The space of all passages of the one-column table ``texts`` and of the ``queries``.
+def singular_vectors(texts: DataFrame, vocabulary: Vocabulary, params: LatentParams) -> np.ndarray:
+    """The leading right singular vectors of the matrix of all passages, as columns."""
 
-    Several fits on the same texts can share their ``counts``, which saves each a pass.
-    """
-    width = params.passage_words
-    counts = counts or count_terms(texts, width)
-    vocabulary = _choose_vocabulary(counts, queries, params)
-    query_weight = params.query_weight / len(cut_evenly(queries.counts, width)[0])
-
-    def corpus_gram_times(thin: np.ndarray) -> np.ndarray:
+    def gram_times(thin: np.ndarray) -> np.ndarray:
         shared = share(texts.sparkSession, (vocabulary, thin))
 
         def add_product(total: np.ndarray, batch: pa.RecordBatch) -> None:
             terms, factor = shared()
             for piece in Texts.of(batch[0]).pieces():
-                total += terms.gram_times(Words.of(piece), width, factor)
+                total += terms.gram_times(Words.of(piece), params.passage_words, factor)
 
         return sum_over_rows(texts, add_product, thin.shape, np.float32)
 
-    n_terms = len(vocabulary.idf)
-    shape = (n_terms, min(n_terms, params.dimensions + _OVERSAMPLING))
+    shape = (params.columns, min(params.columns, params.dimensions + _OVERSAMPLING))
     sketch = np.random.default_rng(params.seed).standard_normal(shape, np.float32)
-    # A first iteration that costs no pass: it takes the corpus as spread evenly over the terms.
-    sketch = sketch / n_terms + query_weight * vocabulary.gram_times(queries, width, sketch)
     for _ in range(params.passes):
         thin = np.linalg.qr(sketch).Q.astype(np.float32, order="C")
-        sketch = corpus_gram_times(thin) / max(counts.n_passages, 1)
-        sketch += query_weight * vocabulary.gram_times(queries, width, thin)
+        # Adding the identity to A'A keeps its eigenvectors, and gives unused columns a direction.
+        sketch = gram_times(thin) + thin
 
     eigenvalues, eigenvectors = np.linalg.eigh(thin.T @ sketch)
-    sound = eigenvalues > 1e-5 * eigenvalues[-1]
-    root = sketch @ (eigenvectors[:, sound] / np.sqrt(eigenvalues[sound]))
-    basis = np.linalg.svd(root, full_matrices=False).U[:, : params.dimensions]
-    return LatentSpace(vocabulary, basis.astype(np.float32, order="C"))
-
-
-def _choose_vocabulary(corpus: TermCounts, queries: Words, params: LatentParams) -> Vocabulary:
-    """The terms of the queries and the most widespread of the corpus, with their IDF there."""
-    counts, n_passages = corpus.passages_with, corpus.n_passages
-    widespread = np.argsort(-counts, kind="stable")[: params.corpus_terms]
-    terms = np.union1d(widespread[counts[widespread] > 0], bucket(queries.hashes, TERM_BITS))
-    column_of = np.full(len(counts), -1, np.min_scalar_type(-len(terms)))
-    column_of[terms] = np.arange(len(terms))
-    # Below one passage in ten thousand, terms count as equally rare, whatever the corpus size.
-    idf = np.log((n_passages + 2) / (counts[terms] + 1 + 1e-4 * n_passages)).clip(0.1)
-    return Vocabulary(column_of, idf.astype(np.float32))
+    root = sketch @ (eigenvectors / np.sqrt(eigenvalues.clip(1e-6 * eigenvalues[-1])))
+    return np.linalg.svd(root, full_matrices=False).U[:, : params.dimensions]
+
+
+def fit_latent_space(texts: DataFrame, params: LatentParams = LatentParams()) -> LatentSpace:
+    """The space of all passages of the one-column table ``texts``, in ``1 + passes`` scans."""
+    vocabulary = fit_vocabulary(texts, params)
+    return LatentSpace.spanned_by(vocabulary, singular_vectors(texts, vocabulary, params))

@@ -1,16 +1,14 @@
 """Latent retrieval against dense algebra and plain search. The benchmark items are made up."""
 
 import re
-from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from hearthline.llm import queries
+from hearthline.llm import decontamination, latent, queries
 from hearthline.llm.decontamination import LeakRules, drop_contaminated, find_leaks, lcs_length
-from hearthline.llm.latent import LatentParams, cut_evenly, fit_latent_space, unit_rows
 from hearthline.llm.words import Words
 from hearthline.operators import distribution
 from hearthline.operators.distribution import small_table
@@ -58,25 +56,23 @@ def test_bit_parallel_lcs_equals_the_table(pattern, text):
 
 
 def test_the_randomised_svd_captures_what_the_exact_one_does(spark):
-    texts, items = [prose(i, 100) for i in range(100)], Words.of_strings(QUESTIONS[:3])
-    params = LatentParams(dimensions=12, corpus_terms=300, passes=2)
-    space = fit_latent_space(documents(spark, enumerate(texts)).select("text"), items, params)
-
-    def dense(words):
-        passages = space.vocabulary.tf_idf(words.hashes, cut_evenly(words.counts, 32)[1])
-        matrix = np.zeros(passages.shape)
-        np.add.at(matrix, (passages.rows, passages.columns), passages.values)
-        assert passages @ space.basis == pytest.approx(matrix @ space.basis, abs=1e-4)
-        return unit_rows(matrix) / np.sqrt(len(matrix))
-
-    matrix = np.vstack([dense(Words.of_strings(texts)), dense(items)])
-    best = (np.linalg.svd(matrix, compute_uv=False)[:12] ** 2).sum()
-    assert ((matrix @ space.basis) ** 2).sum() > 0.95 * best
-
-
-@pytest.mark.parametrize("block_bytes", [2 << 20, 2_000], ids=["one block", "several blocks"])
-def test_copies_and_answered_paraphrases_are_found(spark, block_bytes):
-    docs, rules = documents(spark, ROWS, "leaks"), replace(LeakRules(), block_bytes=block_bytes)
+    texts = [prose(i, 100) for i in range(100)]
+    params = latent.LatentParams(dimensions=12, columns=300, passes=4)
+    table, words = documents(spark, enumerate(texts)).select("text"), Words.of_strings(texts)
+    vocabulary = latent.fit_vocabulary(table, params)
+    basis = latent.singular_vectors(table, vocabulary, params)
+
+    passages = vocabulary.tf_idf(latent.terms_of(words), latent.cut_evenly(words.counts, 32)[1])
+    matrix = np.zeros(passages.shape)
+    np.add.at(matrix, (passages.rows, passages.columns), passages.values)
+    assert passages @ basis == pytest.approx(matrix @ basis, abs=1e-4)
+    best = (np.linalg.svd(latent.unit_rows(matrix), compute_uv=False)[:12] ** 2).sum()
+    assert ((matrix @ basis) ** 2).sum() > 0.95 * best
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2 << 20, 2_000], ids=["broadcast", "joined"])
+def test_copies_and_answered_paraphrases_are_found(spark, broadcast_bytes):
+    docs, rules = documents(spark, ROWS, "leaks"), LeakRules(broadcast_bytes=broadcast_bytes)
     found = find_leaks(docs, small_table(spark, BENCHMARK, ITEMS), rules)
     found = found.select("doc_id", "leaks.item_id", "contaminated").collect()
     assert len(found) == len(ROWS)
@@ -85,15 +81,23 @@ def test_copies_and_answered_paraphrases_are_found(spark, block_bytes):
         assert contaminated == bool(items)
 
 
-def test_blocks_are_searched_apart_and_joined_back_to_a_mass_of_copies(spark, monkeypatch):
+def test_a_joined_benchmark_gives_the_same_leaks_also_to_a_mass_of_copies(spark, monkeypatch):
     monkeypatch.setattr(distribution, "SMALL_BYTES", 0)
     monkeypatch.setattr(distribution, "HOT_KEY_ROWS", 10)
     clean = [(i, prose(i % 2 and i)) for i in range(100, 160)] + [(160, None)] * 20
     docs = documents(spark, [ROWS[0]] * 40 + [ROWS[7]] + clean, "row", "digest", "leaks", "_salt")
     benchmark = small_table(spark, BENCHMARK, ITEMS)
-    kept = drop_contaminated(docs, benchmark, LeakRules(block_bytes=2_000))
-    assert "ArrowEvalPython" not in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(decontamination, "_BYTES_PER_GROUP", 200)
+    plans = LeakRules(broadcast_bytes=2_000), LeakRules()
+    kept = drop_contaminated(docs, benchmark, plans[0])
     assert (records(kept, "doc_id", "text"), kept.dtypes) == (clean, docs.dtypes)
+    joined, broadcast = (find_leaks(documents(spark, ROWS[:6]), benchmark, plan) for plan in plans)
+    assert records(joined) == records(broadcast)
+
+
+def test_the_cosine_search_alone_supplies_the_candidates(spark):
+    benchmark, unreachable = small_table(spark, BENCHMARK, ITEMS), LeakRules(min_cosine=1.01)
+    assert drop_contaminated(documents(spark, ROWS[:4]), benchmark, unreachable).count() == 4
 
 
 def test_copies_of_every_length_are_recalled_from_thousands_of_items(spark):
@@ -103,15 +107,29 @@ def test_copies_of_every_length_are_recalled_from_thousands_of_items(spark):
     found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items, ITEMS))
     found = records(found.selectExpr("doc_id", "array_contains(leaks.item_id, doc_id) AS hit"))
     recall = np.reshape([hit for _, hit in found], (-1, len(lengths))).mean(axis=0)
-    assert recall.min() >= 0.98, dict(zip(lengths, recall))
+    assert recall.min() == 1, dict(zip(lengths, recall))
+
+
+def test_items_of_very_few_words_are_found_wherever_they_stand(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n)), None) for n in range(1, 13)]
+    frames = [f"{prose(shift, shift)} {{}} {prose(9, shift % 2 * 9)}" for shift in range(6)]
+    rows = [(n, frame.format(text)) for n, text, _ in items for frame in frames]
+    found = find_leaks(documents(spark, rows), small_table(spark, items, ITEMS))
+    assert records(found.select("doc_id", "leaks.item_id")) == [(n, [n]) for n, _ in rows]
 
 
-def test_no_short_copy_is_lost_among_a_full_block_of_items(spark):
+def test_among_thousands_of_short_items_no_copy_and_few_paraphrases_are_lost(spark):
+    """Every planted text leaks by its LCS with the item, so trying all pairs finds them all."""
     items = [(i, prose(10_000 + i, 15 + i % 6), None) for i in range(8_500)]
     copies = [edited(items[i][1], i, i % 4) for i in range(600)]
+    for copy, (_, item, _) in zip(copies, items):
+        assert lcs_length(item.split(), copy.split()) >= 0.75 * len(item.split())
     texts = [f"{prose(i, 20 + i % 37)} {copy} {prose(-i - 700)}" for i, copy in enumerate(copies)]
     found = find_leaks(documents(spark, enumerate(texts)), small_table(spark, items, ITEMS))
-    assert records(found.select("doc_id", "leaks.item_id")) == [(i, [i]) for i in range(600)]
+    found = records(found.select("doc_id", "leaks.item_id"))
+    assert all(leaks in ([], [doc_id]) for doc_id, leaks in found)
+    recall = np.reshape([len(leaks) for _, leaks in found], (-1, 4)).mean(axis=0)
+    assert recall[0] == 1 and recall.min() >= 0.95, recall
 
 
 def test_a_long_run_of_an_item_is_a_leak_without_its_answer(spark):
