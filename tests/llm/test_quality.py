@@ -65,6 +65,30 @@ def test_each_kind_of_junk_is_rejected_for_its_own_reason(spark):
     assert (found[1][3], found[3][3]) == (pytest.approx(size / len(data)), None)
 
 
+def test_every_verdict_is_that_of_compressing_by_hand(spark, small):
+    docs = read_table(spark, small, "documents")
+    rules = fit_bands(docs, read_table(spark, small, "labels"))
+    compress = zstandard.ZstdCompressor(3, write_content_size=False).compress
+
+    def side(data):
+        low, high = rules.limits(len(data))
+        return int(len(compress(data)) > high * len(data)) - (len(compress(data)) < low * len(data))
+
+    columns = ("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks", "kept")
+    for text, *found in records(judge_quality(docs, rules), "text", *columns):
+        data, (n_words, *_, n_repeats) = text.encode(), plain_counts(text)
+        ends = range(1024, len(data) + 1024, 1024) if len(data) >= 1024 else ()
+        sides = [side(data[:end][-1024:]) for end in ends]
+        within_bands = side(data) == 0 and sum(map(abs, sides)) <= 0.3 * len(sides)
+        kept = n_words >= 50 and 2 * n_repeats <= n_words and within_bands
+        assert found == [len(sides), sides.count(-1), sides.count(1), kept]
+
+
+def test_symbols_are_marked_but_only_the_bands_decide(spark):
+    judged = judge_quality(documents(spark, [(1, prose(1, 100).replace(" ", " # ", 15))]))
+    assert records(judged, "symbol_heavy", "kept") == [(True, True)]
+
+
 def test_limits_fall_with_the_length():
     (low_short, high_short), (low_long, high_long) = map(QualityRules().limits, (300, 30_000))
     assert low_long < low_short and high_long < high_short
@@ -86,10 +110,13 @@ def test_the_query_matches_its_sql_and_keeps_good_documents(spark, small):
     assert good.where("NOT base_failed AND NOT kept").isEmpty()
 
 
-def test_labelled_junk_goes_and_clean_long_texts_stay(spark, medium):
-    found = queries.compression_quality(spark, medium)
-    rows = found.where("NOT base_failed").join(read_table(spark, medium, "labels"), "doc_id")
-    rows = records(rows, "quality", "n_chunks", "kept")
+def test_held_out_junk_goes_and_clean_long_texts_stay(spark, medium):
+    docs, labels = (read_table(spark, medium, name) for name in ("documents", "labels"))
+    rows = []
+    for half in (0, 1):
+        judged = judge_quality(docs, fit_bands(docs, labels.where(f"doc_id % 2 != {half}")))
+        held_out = judged.where(f"doc_id % 2 = {half} AND NOT base_failed").join(labels, "doc_id")
+        rows += records(held_out, "quality", "n_chunks", "kept")
 
     def kept_share(label, min_chunks=0):
         verdicts = [kept for quality, n, kept in rows if quality == label and n >= min_chunks]
@@ -97,7 +124,8 @@ def test_labelled_junk_goes_and_clean_long_texts_stay(spark, medium):
 
     assert kept_share(0) < 0.25 and kept_share(0, min_chunks=4) == 0
     assert kept_share(1) > 0.99 and kept_share(1, min_chunks=4) > 0.99
-    staged = corpus_pipeline.keep_quality(spark, read_table(spark, medium, "documents"), medium)
+    staged = corpus_pipeline.keep_quality(spark, docs, medium)
+    found = queries.compression_quality(spark, medium)
     assert records(staged, "doc_id") == records(found.where("kept"), "doc_id")
 
 
@@ -108,3 +136,4 @@ def test_bands_follow_the_corpus_and_copies_count_once(spark):
     assert rules.limits(1_700)[0] > QualityRules().limits(1_700)[0]
     assert drop_low_quality(docs, rules).count() == 61
     assert fit_bands(documents(spark, enumerate([prose(1)] * 40)), labels) == QualityRules()
+    assert fit_bands(docs, labels, max_labels=19) == fit_bands(docs.limit(0), labels) != rules
