@@ -1,5 +1,6 @@
 """Column helpers that use built-in Spark functions only."""
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_sums(values: Column) -> Column:
+def running_sums(values: Column, add: Callable[[Column, Column], Column] = operator.add) -> Column:
     """The running sums of an array of numbers, in log2(n) doubling passes."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
-        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - step), F.lit(0)))
+        return F.transform(sums, lambda own, i: add(own, F.nvl(F.get(sums, i - step), F.lit(0))))
 
     return bind(values, lambda array: F.aggregate(_powers_of_two(array), array, add_earlier))
 

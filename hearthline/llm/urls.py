@@ -4,7 +4,8 @@ Sites keep like pages under like paths, so labels on a few pages speak for many.
 
 1. Segments that look like ids, or that too few URLs share, become the wildcard ``*``. A rare one
    stays literal if its labels differ significantly from those of the wildcard.
-2. Sibling branches whose labels do not differ significantly are merged, as in ``/{de..fr}/*``.
+2. Sibling branches are merged, as in ``/{de..fr}/*``, as long as the labels of none of them differ
+   significantly from those of the others together.
 3. A template is rejected if its smoothed share of bad labels reaches a threshold.
 
 URLs are reduced to counts per path shape first. Later steps aggregate, or join stored tables, which
@@ -19,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.expressions import spare_name
+from hearthline.llm.expressions import bind, running_sums, spare_name
 from hearthline.session import materialize
 
 WILDCARD = "*"
@@ -80,6 +81,7 @@ def filter_urls(
     of two equal ones ``block``; without one the template does. Every row stays, and repeated rows
     and labels each count. A null label is no label, and without labels a template has the prior's
     purity. A null URL, or one without ``://``, has an empty host and path. Paths are never cut.
+    Columns with the name of a result are replaced, and an empty table gives no rows.
     """
     url, name = F.col("url"), spare_name(pages, "found")
     found, host, path = F.col(name), url_host(url), url_path(url)
@@ -147,11 +149,17 @@ def _label_sums(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _LABEL_COUNTS))
 
 
-def _steps(shapes: DataFrame) -> DataFrame:
-    """One row per segment of each shape, with a hash of the segments above as its ``parent``."""
-    steps = shapes.select("*", F.posexplode("segments").alias("depth", "segment"))
-    above = F.xxhash64("depth", F.slice("segments", 1, F.col("depth")))
-    return steps.withColumn("parent", above).drop("segments")
+def _steps(shapes: DataFrame, *arrays: str) -> DataFrame:
+    """One row per segment of each shape, with a hash of the segments above as its ``parent``.
+
+    Other ``arrays`` are read in step. No row copies a whole path, so long paths stay cheap.
+    """
+    own = F.transform("segments", lambda segment, depth: F.xxhash64(depth, segment))
+    down_to = running_sums(own, lambda left, right: left.bitwiseXOR(right)).alias("down_to")
+    step = F.posexplode(F.arrays_zip(F.col("segments").alias("segment"), down_to, *arrays))
+    others = [name for name in shapes.columns if name not in ("segments", *arrays)]
+    steps = shapes.select(*others, step.alias("depth", "step")).select(*others, "depth", "step.*")
+    return steps.withColumn("parent", F.col("down_to").bitwiseXOR(F.xxhash64("depth", "segment")))
 
 
 def _reassembled(steps: DataFrame, segment: Column) -> DataFrame:
@@ -194,8 +202,7 @@ def _with_telling_segments(wild: DataFrame, shapes: DataFrame, params: TemplateP
     rest_n = F.col("pool_n") - n + params.prior_weight
     rest_bad = F.col("pool_bad") - bad + params.prior_weight * params.prior_bad
     while True:
-        steps = _steps(wild.join(literals, key))
-        steps = steps.withColumn("literal", F.get("literal", F.col("depth")))
+        steps = _steps(wild.join(literals, key), "literal")
         hidden = materialize(_label_sums(steps.where(is_wild & (n > 0)), *place))
         tested = hidden.where((F.col("literal") != WILDCARD) & (n >= params.min_urls))
         if tested.isEmpty():
@@ -212,11 +219,10 @@ def _with_telling_segments(wild: DataFrame, shapes: DataFrame, params: TemplateP
 
 
 def _with_similar_branches_merged(shapes: DataFrame, params: TemplateParams) -> DataFrame:
-    """Sum labelled siblings in bins by their share of bad labels, and cut where neighbours differ.
+    """Sum labelled siblings in bins by their share of bad labels, and merge runs of like bins.
 
-    Bins differ if a two-proportion test says so, or if only one of them is mostly bad. Only the
-    bins of a node meet in one task, however many children it has. A branch without labels is like
-    no other and stays as it is.
+    Only the bins of a node meet in one row, however many children it has. A branch without labels
+    is like no other and stays as it is.
     """
     place, steps = ["host", "parent", "segment"], _steps(shapes)
     n, bad, segment = F.col("n_labelled"), F.col("n_bad"), F.col("segment")
@@ -229,20 +235,49 @@ def _with_similar_branches_merged(shapes: DataFrame, params: TemplateParams) ->
         F.max(segment).alias("last"),
         F.max(segment == WILDCARD).alias("has_wildcard"),
     )
-    siblings = Window.partitionBy("host", "parent").orderBy("bin")
-    n_before, bad_before = F.lag(n).over(siblings), F.lag(bad).over(siblings)
-    significant = _differ(bad, n, bad_before, n_before, params.max_z)
-    turns_bad = (2 * bad > n) & (2 * bad_before <= n_before)
-    bins = bins.withColumn("differs", significant | turns_bad)
-    bins = bins.withColumn("branch", F.count_if("differs").over(siblings))
-
-    branch = Window.partitionBy("host", "parent", "branch")
-    first, last = F.min("first").over(branch), F.max("last").over(branch)
+    siblings = F.sort_array(F.collect_list(F.struct("bin", *bins.columns[len(in_bin) :])))
+    branch = F.col("branch")
+    first, last = F.array_min(branch["first"]), F.array_max(branch["last"])
     merged = (
-        F.when(F.max("has_wildcard").over(branch), WILDCARD)
+        F.when(F.array_max(branch.has_wildcard), WILDCARD)
         .when(first == last, first)
         .otherwise(F.format_string("{%s..%s}", first, last))
     )
-    bins = materialize(bins.select(*in_bin, merged.alias("merged")))
+    bins = materialize(
+        bins.groupBy("host", "parent")
+        .agg(siblings.alias("siblings"))
+        .withColumn("branch", F.explode(_branches(F.col("siblings"), params.max_z)))
+        .select("host", "parent", F.explode(branch["bin"]).alias("bin"), merged.alias("merged"))
+    )
     steps = steps.join(nodes.join(bins, in_bin).select(*place, "merged"), place, "left")
     return _reassembled(steps, F.coalesce("merged", "segment"))
+
+
+def _branches(bins: Column, max_z: float) -> Column:
+    """Cut sorted bins into runs. A run takes the next bin only if all its members then agree.
+
+    They agree if none differs from the rest of the run, and all or none are mostly bad. Comparing
+    neighbours alone would let a chain of small branches tie a clean one to a wholly bad one.
+    """
+
+    def agrees(run: Column) -> Column:
+        n, bad = (F.aggregate(run[name], F.lit(0).cast("long"), add) for name in _LABEL_COUNTS)
+
+        def stands_out(own: Column) -> Column:
+            apart = _differ(own.n_bad, own.n_labelled, bad - own.n_bad, n - own.n_labelled, max_z)
+            return apart | ((2 * own.n_bad > own.n_labelled) != (2 * bad > n))
+
+        return ~F.exists(run, stands_out)
+
+    def add(total: Column, count: Column) -> Column:
+        return total + count
+
+    def extended(runs: Column, following: Column) -> Column:
+        def placed(longer: Column) -> Column:
+            joined = F.array_prepend(F.slice(runs, 2, F.size(runs)), longer)
+            apart = F.array_prepend(runs, F.array(following))
+            return F.when(agrees(longer), joined).otherwise(apart)
+
+        return bind(F.array_append(runs[0], following), placed)
+
+    return F.aggregate(F.slice(bins, 2, F.size(bins)), F.array(F.slice(bins, 1, 1)), extended)

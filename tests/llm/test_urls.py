@@ -1,9 +1,13 @@
 """URL rules and path templates. All hosts and labels are made up."""
 
+import math
+import random
+from itertools import groupby
+
 import pytest
 
 from hearthline.llm import queries, queries_sql
-from hearthline.llm.urls import filter_urls
+from hearthline.llm.urls import Rule, filter_urls
 from hearthline.operators.distribution import small_table
 from tests.llm.corpus import in_order, with_clashes
 from tests.support import assert_same_rows, duck, records
@@ -12,7 +16,7 @@ URLS = "url string, bad boolean"
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    deep = "/a" * 2_000
+    deep = "/a" * 50_000
     cases = [
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
@@ -76,6 +80,62 @@ def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
     assert records(judged.where("url LIKE '%unseen%'"), "url", "template", "verdict") == expected
 
 
+def plain_purities(sections):
+    """The smoothed purity of each of some sibling sections, given as (name, bad, labels)."""
+
+    def totals(members):
+        return sum(bad for _, bad, _ in members), sum(n for _, _, n in members)
+
+    def agree(bins):
+        bad, n = totals(sum(bins, []))
+        for own_bad, own_n in map(totals, bins):
+            error = math.sqrt(bad / n * (1 - bad / n) * (1 / own_n + 1 / (n - own_n)))
+            gap = abs(own_bad / own_n - (bad - own_bad) / (n - own_n))
+            if gap > 1.96 * error or (2 * own_bad > own_n) != (2 * bad > n):
+                return False
+        return True
+
+    def bin_of(section):
+        return math.ceil(100 * section[1] / section[2])
+
+    branches = []
+    for members in (list(own) for _, own in groupby(sorted(sections, key=bin_of), bin_of)):
+        if not branches or not agree([*branches[-1], members]):
+            branches.append([])
+        branches[-1].append(members)
+    pooled = [(members, *totals(members)) for members in (sum(bins, []) for bins in branches)]
+    return {name: (bad + 0.8) / (n + 4) for members, bad, n in pooled for name, _, _ in members}
+
+
+def test_small_sections_never_chain_a_bad_one_to_a_mixed_one(spark):
+    rng, steps = random.Random(0), [(f"step{bad}", bad, 10) for bad in (6, 7, 8, 9)]
+    hosts = {"chain": [("casino", 30, 30), ("forum", 550, 1000), *steps]}
+    for host in "abcdefghijklmnop":
+        sizes = enumerate(rng.choices([4, 10, 60], k=12))
+        hosts[host] = [(f"s{i}", rng.randint(0, n), n) for i, n in sizes]
+    labelled = [
+        (f"http://{host}.test/{name}/{page}", page < bad)
+        for host, sections in hosts.items()
+        for name, bad, n in sections
+        for page in range(n)
+    ]
+    expected = sorted(
+        (f"http://{host}.test/{name}/0", pytest.approx(purity), ("allow", "block")[purity >= 0.7])
+        for host, sections in hosts.items()
+        for name, purity in plain_purities(sections).items()
+    )
+    pages = small_table(spark, [(row[0], None) for row in expected], URLS)
+    judged = filter_urls(pages, small_table(spark, labelled, URLS))
+    assert records(judged, "url", "purity", "verdict") == expected
+    assert records(judged.where("path = '/casino/0'"), "verdict") == [("block",)]
+
+
+def test_of_two_equally_long_rules_the_blocking_one_decides(spark):
+    pages = small_table(spark, [("http://a.test/xy", None)], URLS)
+    rules = [Rule("allow", "a.test"), Rule("block", "test", "/xy")]
+    assert records(filter_urls(pages, pages, rules), "rule", "verdict") == [("test/xy", "block")]
+
+
 def test_no_pages_give_no_verdicts(spark):
     nothing = small_table(spark, [], URLS)
     assert filter_urls(nothing, nothing).isEmpty()
