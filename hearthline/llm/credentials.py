@@ -26,6 +26,7 @@ class Detector:
     """A Java pattern for one part of a credential. The part is ``group``, which ends the match.
 
     Every match holds one of the ``needles``, which are much cheaper to look for than the pattern.
+    A weak part is reported only with a partner, unless its pattern says enough ``alone``.
     """
 
     kind: str
@@ -35,16 +36,21 @@ class Detector:
     group: int = 0
     min_length: int = 1
     needles: tuple[str, ...] = (":", "=")
+    alone: bool = False
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_SECRET_NAME = "(?i)(password|passwd|secret|token|api_?key)"
+_VALUE_CHARACTER = "[A-Za-z0-9+/_.=-]"
+_VALUE_REST = r"""[!@#$%^&*?~][^\s"',;<>]*"""
+_URL_USER, _URL_PASSWORD = r"[^\s:/@]*+", r"[^\s/@]++"
 
 DETECTORS = (
     Detector(
         "assign",
         "secret",
         strong=True,
-        pattern=rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
+        pattern=f"{_SECRET_NAME}{_ASSIGNED}({_VALUE_CHARACTER}+)",
         group=2,
         min_length=6,
     ),
@@ -93,6 +99,24 @@ DETECTORS = (
         group=1,
         min_length=4,
     ),
+    # What is left of an assigned value after a sign that the strong pattern stops at.
+    Detector(
+        "value_rest",
+        "secret",
+        strong=False,
+        pattern=f"{_SECRET_NAME}{_ASSIGNED}{_VALUE_CHARACTER}{{6,}}+({_VALUE_REST})",
+        group=2,
+        alone=True,
+    ),
+    # The three parts of scheme://user:password@host.
+    *(
+        Detector(kind, role, strong=False, pattern=f"://{pattern}", group=1, needles=("://",))
+        for kind, role, pattern in (
+            ("url_user", "identifier", f"({_URL_USER})(?=:{_URL_PASSWORD}@)"),
+            ("url_password", "secret", f"{_URL_USER}:({_URL_PASSWORD})(?=@)"),
+            ("url_host", "endpoint", rf"""{_URL_USER}:{_URL_PASSWORD}@([^\s"'<>,;/]+)"""),
+        )
+    ),
 )
 
 # The roles whose presence makes a weak candidate of a role worth reporting.
@@ -115,7 +139,7 @@ def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     value. Spans are ordered by start, ties as in ``DETECTORS``. Parts are linked across their
     whole scope, or, if ``reach`` is given, across at most so many characters of it. Each row is
     scanned alone and whole, so repeated rows get equal results and other columns may hold anything.
-    A null or empty text has no spans.
+    A null or empty text has no spans, and an empty table gives no rows.
     """
     return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), reach))
 
@@ -126,7 +150,7 @@ def redact_secrets(
     reach: int | None = None,
     length_column: str | None = None,
 ) -> DataFrame:
-    """Replace in ``text`` what ``scan_secrets`` finds, with one mask for spans that overlap.
+    """Replace in ``text`` what ``scan_secrets`` finds, with one mask for spans that touch.
 
     Every row stays. A text without findings, a null one included, is unchanged. Where a text
     changes, ``length_column`` is set to its new number of characters.
@@ -147,9 +171,9 @@ def _secrets(text: Column, reach: int | None) -> Column:
     def linked(parts: Column) -> Column:
         joined = bind(
             _positions(text, parts),
-            lambda at: F.filter(parts, lambda part: part.strong | _has_partner(part, at, reach)),
+            lambda at: F.filter(parts, lambda part: part.alone | _has_partner(part, at, reach)),
         )
-        return F.when(F.forall(parts, lambda part: part.strong), parts).otherwise(joined)
+        return F.when(F.forall(parts, lambda part: part.alone), parts).otherwise(joined)
 
     def reported(part: Column) -> Column:
         return F.struct(*(part[name].alias(name) for name in ("kind", "start", "end", "strong")))
@@ -167,6 +191,7 @@ def _parts(text: Column, detector: Detector) -> Column:
             F.lit(detector.kind).alias("kind"),
             F.lit(detector.role).alias("role"),
             F.lit(detector.strong).alias("strong"),
+            F.lit(detector.strong or detector.alone).alias("alone"),
         )
 
     may_match = reduce(or_, map(text.contains, detector.needles))
@@ -236,7 +261,7 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
 
     def kept(wide: Column) -> Column:
         return F.transform(
-            F.filter(gaps, lambda gap: gap.start <= gap.end),
+            F.filter(gaps, lambda gap, i: (gap.start < gap.end) | (i == 0) | (i == F.size(spans))),
             lambda gap: F.decode(
                 F.concat(
                     F.encode(F.lit("\N{BYTE ORDER MARK}"), "UTF-32"),

@@ -48,13 +48,14 @@ def linked_by_all_pairs(text, reach):
             if other.role in credentials.COMPLEMENTS[detector.role]
         )
 
-    found = [(d.kind, a, b, d.strong) for d, a, b in parts if d.strong or has_partner(d, a, b)]
-    return sorted(found, key=lambda span: span[1])
+    found = [(d, a, b) for d, a, b in parts if d.strong or d.alone or has_partner(d, a, b)]
+    return sorted(((d.kind, a, b, d.strong) for d, a, b in found), key=lambda span: span[1])
 
 
 def test_the_interval_join_equals_trying_all_pairs(spark):
     pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:23], RANDOM, "TOKEN: ", "token", 'api_key"="']
     pieces += ["pwd=1234", "user: ann", "https://db.test/x", "host=db.test"]
+    pieces += ["ftp://bo:madeUp@db.test", "!more"]
     pieces += ["😀é", "\n\n", "\n[next]\n", "." * 20]
     rng = random.Random(1)
     rows = [(i, rng.choice(["", " "]).join(rng.choices(pieces, k=i % 25))) for i in range(300)]
@@ -75,6 +76,9 @@ def test_weak_parts_are_masked_only_beside_a_complementary_part(spark):
         f"😀 {ACCESS} and {RANDOM}.": "😀 # and #.",
         f"{ACCESS}\n\n{RANDOM}": f"#\n\n{RANDOM}",
         "host=db.test user=ann pwd=x1y2": "host=# user=# pwd=#",
+        "see postgres://ann:madeUpPw@db.test/app": "see postgres://#:#@#/app",
+        "redis://:madeUpPw@db.test, mail ann@db.test": "redis://:#@#, mail ann@db.test",
+        "password=abcdefg!hijk, then": "password=#, then",
         "[one]\nuser=ann\n[two]\npwd=x1y2": "[one]\nuser=ann\n[two]\npwd=x1y2",
         f'token = "{HEX}.{HEX}"\ufeffé': 'token = "#"\ufeffé',
         f"{HEX}\ufeff" * 5_000: "#\ufeff" * 5_000,
