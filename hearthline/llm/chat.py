@@ -49,6 +49,8 @@ class ChatTokenizer:
     """A byte-level BPE from a ``tiktoken`` rank file, with the marks as the ids after its own."""
 
     def __init__(self, file: str | None = None):
+        if not file and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("name a tokenizer file, or set TOKENIZER_DIR to the folder of one")
         path = Path(file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         lines = map(bytes.split, path.read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}

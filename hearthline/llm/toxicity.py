@@ -146,7 +146,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, of the most toxic among all windows of ``text``.
 
     Only the text is an input, and each row is scored alone, without a shuffle; so repeated rows
-    score alike and other columns may hold anything. A null or wordless text is one empty window.
+    score alike and other columns may hold anything. A null or wordless text is one empty window,
+    and an empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
     score = text_function(lambda texts: pa.array(shared().scores(texts).round(4)), "double")

@@ -1,13 +1,16 @@
 """The network's gradients, and held-out accuracy. The insults here are made-up words."""
 
 import random
+import shutil
+import zlib
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from hearthline.llm import gru, queries
+from hearthline.llm import gru, queries, toxicity
 from hearthline.llm.toxicity import ToxicityParams, fit_toxicity, score_toxicity
+from hearthline.llm.words import Words
 from hearthline.operators.distribution import small_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
 from tests.support import pandas_of, records
@@ -49,6 +52,46 @@ def test_gradients_equal_finite_differences():
             assert grad[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-6)
 
 
+def test_a_score_is_that_of_a_plain_network_on_the_worst_window(spark, model):
+    weights, width = model.weights, QUICK.hidden_size
+
+    def states(inputs, way):
+        state = np.zeros(width)
+        for vector in inputs:
+            fed = weights["input"][way] @ vector + weights["gate_bias"][way, :, 0]
+            recalled = weights["recurrent"][way] @ state
+            update, reset = np.split(1 / (1 + np.exp(-(fed + recalled)[:-width])), 2)
+            candidate = np.tanh(fed[-width:] + reset * recalled[-width:])
+            yield (state := update * state + (1 - update) * candidate)
+
+    def probability(window):
+        both = np.hstack([list(states(window, 0)), list(states(window[::-1], 1))[::-1]])
+        attention = np.exp(both @ weights["attention"])
+        pooled = attention @ both / attention.sum()
+        return 1 / (1 + np.exp(-(weights["output"] @ pooled + weights["output_bias"][0])))
+
+    def plain_score(text):
+        words = Words.of_strings([text])
+        features = toxicity._Features(words, np.arange(len(words.hashes)), QUICK.bucket_bits)
+        vectors = np.pad(model.embed(features), ((0, 32), (0, 0)))
+        last = max(len(words.hashes) - 32, 0)
+        return max(probability(vectors[at : at + 32]) for at in [*range(0, last, 24), last])
+
+    texts = [*(prose(n, n) for n in (1, 31, 32, 33, 57, 200)), insulting(1), f"{prose(2)} zgrub"]
+    found = records(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in found] == pytest.approx([*map(plain_score, texts)], abs=1e-4)
+
+
+def test_the_query_ignores_the_labels_of_held_out_documents(spark, tiny, tmp_path):
+    labels = pd.read_parquet(f"{tiny}/labels.parquet")
+    held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 3 == 1)
+    labels.loc[held_out, "toxic"] = 1 - labels.toxic
+    labels.to_parquet(tmp_path / "labels.parquet")
+    shutil.copy(f"{tiny}/documents.parquet", tmp_path)
+    given, flipped = (queries.toxicity_scores(spark, str(folder)) for folder in (tiny, tmp_path))
+    assert records(given) == records(flipped)
+
+
 def test_unseen_spellings_are_caught_by_their_characters(spark, model):
     texts = [insulting(i, ["EST", "ers"]) if i % 2 else prose(i, 60) for i in range(1000, 1040)]
     scores = records(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
