@@ -1,15 +1,17 @@
 """The main text of web pages, cut out with a wrapper that is inferred for each host.
 
-Spark groups the pages of a host by their shape, folds the shapes into one wrapper in two steps so
-that a huge host is spread over many tasks, and joins the wrappers back to the pages. What a slot
-holds over the whole host (links, the same words everywhere, or changing prose) decides whether it
-is content, so an article of three words is found as surely as a long one. A host whose markup is
-too varied for one wrapper gets several, by layout, and each page is joined to the one it is in.
+Every page is parsed once, into its texts and its shape. Spark sums the pages of each shape, and
+folds a host's shapes into its wrapper in two steps, so that a huge host is spread over many tasks.
+A host whose markup is too varied for one wrapper gets several, by layout. Each wrapper then meets
+its shapes, not its pages, and tells which of their slots are the article; only these small cuts are
+joined back to the texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,18 +20,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.llm.batches import PIECE_BYTES, Texts, slices_by_weight
 from hearthline.llm.expressions import spare_name
-from hearthline.llm.html_tree import FURNITURE_MARK, tag_of
+from hearthline.llm.regions import MIN_TEMPLATE_PAGES, Cut, Site, slots_of
 from hearthline.llm.urls import url_host
-from hearthline.llm.wrappers import SLOT, Node, checksum, generalise, matched_slots, page_wrapper
+from hearthline.llm.wrappers import Node, generalise, page_wrapper
+from hearthline.operators.distribution import join_salted
 from hearthline.session import materialize
 
-_HOSTS_AT_ONCE = 256
-# A text is template once so many pages, and half of its host's, all have it in one slot.
-_MIN_TEMPLATE_PAGES = 3
-_MIN_CHANGING = 0.1
-_MAIN_TAGS = ("article", "main")
-_MAIN_BONUS = 4
-_PROSE_TAGS = ("p", "blockquote", "pre")
+MAX_NODES = 2_000
+HOST_SPLITS = 256
+
+_ROWS_AT_ONCE = 256
+_SHAPE = ["host", "order"]
+_SHAPE_ARROW = pa.schema({"host": pa.string(), "order": pa.int64(), "wrapper": pa.binary()})
+_PARSED_ARROW = pa.schema(
+    [*_SHAPE_ARROW, ("texts", pa.list_(pa.string())), ("slots", pa.list_(pa.int32()))]
+)
+_CUT = pa.struct(dict.fromkeys(Cut._fields, pa.list_(pa.int64())))
+_CUT_ARROW = pa.schema({"host": pa.string(), "order": pa.int64(), "cut": _CUT})
 _FOLDED_ARROW = pa.schema(
     {
         "host": pa.string(),
@@ -45,20 +52,102 @@ _FOLDED_ARROW = pa.schema(
 _FOLDED = from_arrow_schema(_FOLDED_ARROW)
 
 
-def infer_wrappers(pages: DataFrame, max_nodes: int = 2000, host_splits: int = 32) -> DataFrame:
+def infer_wrappers(
+    pages: DataFrame, max_nodes: int = MAX_NODES, host_splits: int = HOST_SPLITS
+) -> DataFrame:
     """Per ``host`` of ``url``: each ``wrapper`` of its ``html``, as bytes and as an ``expression``.
 
     A host that fits into ``max_nodes`` has one wrapper, with null ``shapes``. Any other has one or
-    more per layout, each listing the checksums of the ``shapes`` in it. Every page counts in the
+    more per layout, each listing the hashes of the ``shapes`` in it. Every page counts in the
     ``n_pages`` of exactly one wrapper, which outgrows ``max_nodes`` rather than leave too few pages
     to tell template from content. Shapes are folded in a fixed order, whatever the partitioning.
     """
+    return _wrappers(_shapes(_parsed(pages.select("url", "html"))), max_nodes, host_splits)
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Replace ``html`` by ``text``: the blocks of its article, in page order, between blank lines.
+
+    Without ``wrappers`` from an earlier crawl they are inferred from these pages. Character
+    references are decoded and white space within a block is one space. Every row stays, repeated
+    ones too, and is read whole, at any length and depth; an empty table gives no rows. Null or
+    empty HTML, or a page of furniture alone, gives an empty text. URLs without a host share the
+    empty host, and a shape whose host has no wrapper is its own. An unseen shape on a host with
+    several wrappers takes that with the most pages.
+    """
+
+    @F.arrow_udf("string")
+    def article(texts: pa.Array, slots: pa.Array, cuts: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), slots.to_pylist(), cuts.to_pylist())
+        return pa.array([Cut(*map(set, cut.values())).text(*page) for *page, cut in rows], "string")
+
+    parsed = materialize(_parsed(pages))
+    shapes = _shapes(parsed)
+    wrappers = _wrappers(shapes, MAX_NODES, HOST_SPLITS) if wrappers is None else wrappers
+    name = spare_name(pages, "article")
+    return (
+        join_salted(parsed, _cuts(shapes, wrappers), _SHAPE)
+        .select("row.*", article("texts", "slots", "cut").alias(name))
+        .withColumn("text", F.col(name))
+        .drop(name)
+    )
+
+
+def main_text(html: str, wrapper: Node | None = None) -> str:
+    """The main text of one page, given the wrapper of its host."""
+    page, texts = page_wrapper(html)
+    return Site(wrapper).cut(page).text(texts, slots_of(page, len(texts)))
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each ``row`` without its HTML, with its ``texts``, their ``slots`` and its shape's ``order``.
 
-    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices_by_weight(Texts.of(batch["html"]).sizes, 8 * PIECE_BYTES):
-                yield _combined_shapes(batch[rows])
+    Of the pages that share a host and a shape in one piece of a batch, the first carries their
+    joint ``wrapper``.
+    """
 
+    def parse_piece(hosts: list[str], htmls: list[str | None]) -> pa.Array:
+        rows, joint = [], {}
+        for host, html in zip(hosts, htmls):
+            wrapper, texts = page_wrapper(html or "")
+            row = {"host": host, "order": wrapper.shape(), "texts": texts}
+            rows.append(row | {"slots": slots_of(wrapper, len(texts))})
+            _, first = joint.setdefault((host, row["order"]), (rows[-1], wrapper))
+            if first is not wrapper:
+                generalise(first, wrapper)
+        for row, wrapper in joint.values():
+            row["wrapper"] = wrapper.pack()
+        return pa.array(rows, pa.struct(_PARSED_ARROW))
+
+    @F.arrow_udf(from_arrow_schema(_PARSED_ARROW))
+    def parse(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
+        pieces = slices_by_weight(Texts.of(htmls).sizes + 1, 8 * PIECE_BYTES)
+        parsed = [parse_piece(hosts[some].to_pylist(), htmls[some].to_pylist()) for some in pieces]
+        return pa.concat_arrays(parsed)
+
+    # A row's result depends on its batch, so Spark must not evaluate it again behind a filter.
+    page = parse.asNondeterministic()(url_host(F.col("url")), "html").alias("page")
+    return pages.select(F.expr("struct(* EXCEPT (html)) AS row"), page).select("row", "page.*")
+
+
+def _shapes(parsed: DataFrame) -> DataFrame:
+    """One ``wrapper`` per host and shape, summed in two steps for the sake of a common shape."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for (host, order), parts in groupby(_rows(batches), itemgetter(*_SHAPE)):
+            wrapper = reduce(generalise, (Node.unpack(part["wrapper"]) for part in parts))
+            yield {"host": host, "order": order, "wrapper": wrapper.pack()}
+
+    parts = parsed.select(*_SHAPE, "wrapper").dropna(subset="wrapper")
+    for salt in (F.spark_partition_id() % HOST_SPLITS, F.lit(0)):
+        dealt = parts.withColumn("salt", salt).repartition(*_SHAPE, "salt")
+        parts = dealt.sortWithinPartitions(*_SHAPE).mapInArrow(
+            lambda batches: _batches(sums(batches), _SHAPE_ARROW), from_arrow_schema(_SHAPE_ARROW)
+        )
+    return materialize(parts)
+
+
+def _wrappers(shapes: DataFrame, max_nodes: int, host_splits: int) -> DataFrame:
     def folded(parts: DataFrame, *keys) -> DataFrame:
         ordered = parts.repartition(*keys).sortWithinPartitions(*keys, "order")
         return materialize(ordered.mapInArrow(lambda rows: _fold(rows, keys, max_nodes), _FOLDED))
@@ -69,158 +158,46 @@ def infer_wrappers(pages: DataFrame, max_nodes: int = 2000, host_splits: int = 3
         growing = partial.where("NOT is_full").drop("expression")
         return partial.where("is_full").union(folded(growing, "host", "layout"))
 
-    hosted = pages.select(url_host(F.col("url")).alias("host"), "html")
-    parts = materialize(hosted.mapInArrow(shapes, "host string, order long, wrapper binary"))
     unlisted = F.lit(None).cast("array<long>")
-    wrappers = by_layout(parts.withColumns({"layout": F.lit(0), "shapes": unlisted}))
+    wrappers = by_layout(shapes.withColumns({"layout": F.lit(0), "shapes": unlisted}))
     varied = wrappers.where("is_full").select("host")
     if not varied.isEmpty():
         varied = materialize(varied.distinct())
-        parts = _with_layouts(parts.join(varied, "host", "semi"))
+        parts = _with_layouts(join_salted(shapes, varied, ["host"], "semi"))
         several = by_layout(parts.withColumn("shapes", F.array("order")))
         wrappers = materialize(wrappers.join(varied, "host", "anti").unionByName(several))
     return wrappers.select("host", "n_pages", "expression", "wrapper", "shapes")
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add ``text``: the blocks of the article in ``html``, in page order, between blank lines.
-
-    Character references are decoded and white space within a block is one space. Every row stays,
-    repeated ones too, and is read whole. Null or empty HTML, or a page of furniture alone, gives
-    an empty text. URLs without a host share the empty host, and a page whose host has no wrapper
-    is its own. An unseen shape on a host with several wrappers takes that with the most pages.
-    """
+def _cuts(shapes: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The ``cut`` of each shape. A wrapper goes once to each split of its shapes, first."""
 
-    def extract(htmls: pa.Array, packed: pa.Array) -> pa.Array:
-        texts = [""] * len(htmls)
-        distinct = packed.dictionary_encode(null_encoding="encode")
-        numbers = distinct.indices.to_pylist()
-        by_wrapper = sorted(range(len(htmls)), key=numbers.__getitem__)
-        for number, rows in groupby(by_wrapper, numbers.__getitem__):
-            stored = distinct.dictionary[number].as_py()
-            wrapper = Node.unpack(stored) if stored else None
+    def cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for _, rows in groupby(_rows(batches), itemgetter(*group)):
+            site = Site(None)
             for row in rows:
-                texts[row] = main_text(htmls[row].as_py() or "", wrapper)
-        return pa.array(texts, pa.string())
-
-    wrapper = spare_name(pages, "wrapper")
-    return (
-        _with_own_wrapper(pages, wrapper, wrappers)
-        .withColumn("text", F.arrow_udf(extract, "string")("html", wrapper))
-        .drop(wrapper)
-    )
-
-
-def main_text(html: str, wrapper: Node | None = None) -> str:
-    """The main text of one page, given the wrapper of its host."""
-    page, texts = page_wrapper(html)
-    evidence = dict(matched_slots(page, wrapper)) if wrapper else {}
-    prose, changing, template = {}, {}, set()
-    for own in (node for node in page.walk() if node.label == SLOT):
-        slot = evidence.get(own, own)
-        # The characters outside links that the slot holds on a usual page of the host.
-        is_menu = 2 * slot.link_chars > slot.chars
-        prose[own] = changing[own] = 0.0 if is_menu else (slot.chars - slot.link_chars) / slot.pages
-        if own in evidence and slot.pages >= max(_MIN_TEMPLATE_PAGES, wrapper.pages / 2):
-            constant = [block for block in own.blocks if checksum(texts[block]) in slot.constants]
-            rest = prose[own] - sum(len(texts[block]) for block in constant)
-            # A slot that is mostly but not wholly constant holds near copies of one article.
-            if len(constant) == len(own.blocks) or 2 * rest > prose[own]:
-                template.update(constant)
-                changing[own] = rest if len(constant) < len(own.blocks) else 0.0
-    # On a host whose pages are copies of one another, the article itself looks like template.
-    if template and _MIN_CHANGING * _weights(page, prose)[page] < _weights(page, changing)[page]:
-        blocks = [block for block in _content_blocks(page, changing) if block not in template]
-    else:
-        blocks = _content_blocks(page, prose)
-    return "\n\n".join(texts[block] for block in blocks)
-
-
-def _content_blocks(page: Node, prose: dict[Node, float]) -> list[int]:
-    """Go down through the layout to the prose, and take the texts of its content slots."""
-    weight = _weights(page, prose)
-
-    def whole(node: Node) -> list[int]:
-        return node.blocks + [block for n in node.children if weight[n] for block in whole(n)]
-
-    def narrowed(node: Node) -> list[int]:
-        members = [member for member in node.members() if weight[member]]
-        if not members or tag_of(node.label) == "article":
-            return whole(node)
-        heaviest = max(members, key=weight.get)
-        if not _is_main(heaviest):
-            # Paragraphs stand directly in an article, but stray ones also at the top of a page.
-            telling = [heaviest] if node is page else members
-            if heaviest.label == SLOT or any(tag_of(m.label) in _PROSE_TAGS for m in telling):
-                return whole(node)
-        peers = [
-            member
-            for member in members
-            if member.label == heaviest.label or 2 * weight[member] > weight[heaviest]
-        ]
-        before = members[: members.index(peers[0])][-1:]
-        headlines = [n for other in before for n in other.walk() if tag_of(n.label) == "h1"]
-        parts = [*map(narrowed, peers), *map(whole, () if _is_main(heaviest) else headlines)]
-        return [block for part in parts for block in part]
-
-    return sorted(narrowed(page))
-
-
-def _is_main(node: Node) -> bool:
-    """Whether the markup says so, or a headline and paragraphs stand side by side in it."""
-    if tag_of(node.label) in _MAIN_TAGS:
-        return True
-    return len(node.children) > 1 and {"h1", "p"} <= {tag_of(m.label) for m in node.members()}
-
-
-def _weights(page: Node, prose: dict[Node, float]) -> dict[Node, float]:
-    """The prose below each node, without that of page furniture."""
-    upwards, total, weight = page.walk()[::-1], {}, {}
-    for node in upwards:
-        total[node] = prose.get(node, 0.0) + sum(map(total.get, node.children))
-
-    def frames_the_article(node: Node) -> bool:
-        """Layouts put whole pages into a form, or into a class such as ``with-sidebar``."""
-        tags = (tag_of(inner.label) for inner in node.walk())
-        holds_most = 2 * total[node] > total[page] and "comment" not in node.label
-        return holds_most and any(tag in (*_MAIN_TAGS, "h1") for tag in tags)
-
-    for node in upwards:
-        weight[node] = sum(map(weight.get, node.children)) if node.children else total[node]
-        if node.label.endswith(FURNITURE_MARK) and not frames_the_article(node):
-            weight[node] = 0.0
-        elif weight[node] and _is_main(node):
-            weight[node] *= _MAIN_BONUS
-    return weight
-
-
-def _with_own_wrapper(pages: DataFrame, name: str, wrappers: DataFrame) -> DataFrame:
-    """``pages`` with the packed wrapper of each in the new column ``name``."""
-
-    def shape_of(htmls: pa.Array) -> pa.Array:
-        nodes = (page_wrapper(html.as_py())[0] if html.is_valid else None for html in htmls)
-        return pa.array([node and checksum(node.expression()) for node in nodes], pa.int64())
-
-    host, listed = spare_name(pages, "host"), F.col("shapes").isNotNull()
-    if wrappers.where(listed).isEmpty():
-        known = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(name))
-        return pages.join(known, url_host(F.col("url")) == F.col(host), "left").drop(host)
+                if row["order"] is None:
+                    site = Site(Node.unpack(row["wrapper"]))
+                else:
+                    yield row | {"cut": site.cut(Node.unpack(row["wrapper"]))._asdict()}
 
     # No shape is in two wrappers of a host, so the least one names its wrapper.
     wrappers = wrappers.withColumn("number", F.coalesce(F.array_min("shapes"), F.lit(-1)))
-    hosts = wrappers.groupBy("host").agg(
-        F.max(listed).alias("is_varied"), F.max(F.struct("n_pages", "number")).alias("largest")
-    )
-    members = wrappers.select("host", F.explode("shapes").alias("shape"), "number")
-    html = F.when(F.col("is_varied"), F.coalesce("row.html", F.lit("")))
-    return (
-        pages.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"))
-        .join(materialize(hosts), "host", "left")
-        .withColumn("shape", F.arrow_udf(shape_of, "long")(html))
-        .join(materialize(members), ["host", "shape"], "left")
+    largest = wrappers.groupBy("host").agg(F.max(F.struct("n_pages", "number")).alias("largest"))
+    members = wrappers.select("host", F.explode("shapes").alias("order"), "number")
+    group = ["host", "number", "split"]
+    placed = materialize(
+        join_salted(shapes, largest, ["host"], "left")
+        .join(members, _SHAPE, "left")
         .withColumn("number", F.coalesce("number", "largest.number"))
-        .join(wrappers.select("host", "number", "wrapper"), ["host", "number"], "left")
-        .select("row.*", F.col("wrapper").alias(name))
+        .select(*_SHAPE, "wrapper", "number", (F.col("order") % HOST_SPLITS).alias("split"))
+    )
+    ahead = placed.select(*group).distinct().join(wrappers, group[:2]).select(*group, "wrapper")
+    rows = placed.unionByName(ahead, allowMissingColumns=True).repartition(*group)
+    return materialize(
+        rows.sortWithinPartitions(*group, "order").mapInArrow(
+            lambda batches: _batches(cuts(batches), _CUT_ARROW), from_arrow_schema(_CUT_ARROW)
+        )
     )
 
 
@@ -237,7 +214,7 @@ def _with_layouts(parts: DataFrame) -> DataFrame:
 
     def shared(frame: DataFrame, key: str) -> DataFrame:
         totals = frame.groupBy("host", key).agg(F.sum("n_pages").alias("n"))
-        enough = materialize(totals.where(F.col("n") >= _MIN_TEMPLATE_PAGES))
+        enough = materialize(totals.where(F.col("n") >= MIN_TEMPLATE_PAGES))
         return frame.join(enough, ["host", key], "semi")
 
     shape = ["host", "order"]
@@ -256,17 +233,13 @@ def _elements(wrapper: Node) -> list[Node]:
     return [node for node in wrapper.walk() if not node.is_group]
 
 
-def _combined_shapes(pages: pa.RecordBatch) -> pa.RecordBatch:
-    """One wrapper for all the pages of a host that have the same shape."""
-    combined: dict[tuple[str, int], Node] = {}
-    for host, html in zip(pages["host"].to_pylist(), pages["html"].to_pylist()):
-        wrapper, _ = page_wrapper(html or "")
-        first = combined.setdefault((host, checksum(wrapper.expression())), wrapper)
-        if first is not wrapper:
-            generalise(first, wrapper)
-    hosts, orders = zip(*combined)
-    packed = [wrapper.pack() for wrapper in combined.values()]
-    return pa.record_batch({"host": hosts, "order": orders, "wrapper": packed})
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, schema)
 
 
 @dataclass
@@ -284,7 +257,7 @@ class _Folded:
     def has_room(self, other: "_Folded", max_nodes: int) -> bool:
         both = self.wrapper, other.wrapper
         sizes = [len(wrapper.walk()) for wrapper in both]
-        if self.wrapper.pages < _MIN_TEMPLATE_PAGES or sum(sizes) <= max_nodes:
+        if self.wrapper.pages < MIN_TEMPLATE_PAGES or sum(sizes) <= max_nodes:
             return True
         trial = generalise(*(Node.unpack(wrapper.pack()) for wrapper in both))
         return len(trial.walk()) <= max(max_nodes, *sizes)
@@ -295,15 +268,8 @@ def _fold(
 ) -> Iterator[pa.RecordBatch]:
     """Stream through sorted partial wrappers and fold those of each key, anew when one is full."""
 
-    def summed(parts: Iterator[dict]) -> _Folded:
-        first = next(parts)
-        wrapper = Node.unpack(first["wrapper"])
-        for part in parts:
-            generalise(wrapper, Node.unpack(part["wrapper"]))
-        return _Folded(wrapper, first["shapes"])
-
     def filled(parts: Iterator[dict]) -> Iterator[tuple[_Folded, bool]]:
-        shapes = (summed(alike) for _, alike in groupby(parts, lambda row: row["order"]))
+        shapes = (_Folded(Node.unpack(part["wrapper"]), part["shapes"]) for part in parts)
         full, growing = None, next(shapes)
         for shape in shapes:
             if growing.has_room(shape, max_nodes):
@@ -312,7 +278,7 @@ def _fold(
             if full:
                 yield full, True
             full, growing = growing, shape
-        if full and growing.wrapper.pages < _MIN_TEMPLATE_PAGES:
+        if full and growing.wrapper.pages < MIN_TEMPLATE_PAGES:
             full.add(growing)
         else:
             yield growing, False
@@ -320,8 +286,7 @@ def _fold(
             yield full, True
 
     def results() -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for (host, layout, *split), parts in groupby(rows, lambda row: [row[key] for key in keys]):
+        for (host, layout, *split), parts in groupby(_rows(batches), itemgetter(*keys)):
             for done, is_full in filled(parts):
                 yield {
                     "host": host,
@@ -334,6 +299,4 @@ def _fold(
                     "is_full": is_full,
                 }
 
-    folded = results()
-    while some := list(islice(folded, _HOSTS_AT_ONCE)):
-        yield pa.RecordBatch.from_pylist(some, _FOLDED_ARROW)
+    return _batches(results(), _FOLDED_ARROW)

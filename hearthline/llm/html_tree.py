@@ -2,13 +2,16 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from string import digits
 from typing import NamedTuple
 
-# Ends the label of an element whose own markup says that it is not content.
-FURNITURE_MARK = "!"
-MAX_DEPTH = 48
+# What ends the label of an element that is no content by its tag or because it is hidden, that has
+# a name made of furniture words, such as ``cookie-bar``, or that has such a word among others.
+FURNITURE, NAMED, HINTED = "!", "~", "%"
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 _INLINE_TAGS = frozenset(
     "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
@@ -28,6 +31,14 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies reply share side sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar topbar widget".split()
 )
+# Words that say nothing of their own in such a name.
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block body bottom box button buttons col column container content "
+    "entry global inner item items left link links list main outer page panel post posts primary "
+    "right secondary section site slot text thread top unit wrap wrapper".split()
+)
+# A header is furniture unless it stands in an article or one of these words says that it is one's.
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "section", "story"))
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -64,16 +75,14 @@ def tokens(page: str) -> Iterator[str | Block | None]:
     """A label where an element starts, a ``Block`` for a text, and None where an element ends.
 
     Inline tags are dissolved, a line break is a space, and scripts, styles and comments are
-    skipped. Missing end tags are supplied and stray ones only end the block. Elements nested
-    deeper than ``MAX_DEPTH`` give their texts to the element above.
+    skipped. Missing end tags are supplied and stray ones only end the block.
     """
     opened: list[str] = []
-    pending, at = _PendingBlock(), 0
+    n_open, pending, at = Counter(), _PendingBlock(), 0
 
-    def close_down_to(depth: int) -> list[None]:
-        ends = [None] * len(opened[depth:MAX_DEPTH])
-        del opened[depth:]
-        return ends
+    def close_last() -> str:
+        n_open[opened[-1]] -= 1
+        return opened.pop()
 
     for markup in _MARKUP.finditer(page):
         start, end = markup.span()
@@ -91,22 +100,25 @@ def tokens(page: str) -> Iterator[str | Block | None]:
         else:
             if block := pending.flush():
                 yield block
-            if is_end and tag in (nearest := opened[: -MAX_DEPTH - 1 : -1]):
-                yield from close_down_to(len(opened) - 1 - nearest.index(tag))
+            if is_end and n_open[tag]:
+                yield None
+                while close_last() != tag:
+                    yield None
             elif not is_end and tag not in _BOUNDARY_TAGS and not attributes.endswith("/"):
                 while opened and (opened[-1] == "p" or opened[-1] in _IMPLIED_ENDS.get(tag, ())):
-                    yield from close_down_to(len(opened) - 1)
+                    close_last()
+                    yield None
                 opened.append(tag)
-                if len(opened) <= MAX_DEPTH:
-                    yield _label(tag, attributes, in_article="article" in opened)
+                n_open[tag] += 1
+                yield _label(tag, attributes, in_article=n_open["article"] > 0)
     pending.add(page[at:])
     if block := pending.flush():
         yield block
-    yield from close_down_to(0)
+    yield from [None] * len(opened)
 
 
 def tag_of(label: str) -> str:
-    return label.partition(".")[0].removesuffix(FURNITURE_MARK)
+    return label.partition(".")[0].rstrip(FURNITURE + NAMED + HINTED)
 
 
 class _PendingBlock:
@@ -126,7 +138,7 @@ class _PendingBlock:
         if tag in self._muted:
             self._muted = self._muted[:-1] if is_end else [*self._muted, tag]
         elif not self._muted and not is_end and tag in ("span", "button", "label"):
-            self._muted = [tag] if _label(tag, attributes, True).endswith(FURNITURE_MARK) else []
+            self._muted = [tag] * _label(tag, attributes, True).endswith((FURNITURE, NAMED))
 
     def flush(self) -> Block | None:
         text, link_chars = "".join(self._pieces).strip(), self._link_chars
@@ -138,15 +150,22 @@ class _PendingBlock:
 
 
 def _label(tag: str, attributes: str, in_article: bool) -> str:
-    """The tag with its first two class names or ids, less the numbers that change with the page."""
-    words, name, hidden = {tag}, "", False
-    if attributes:
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-        values["id"] = values.get("id", "").rstrip(digits)
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        words.update(_LETTERS.findall(" ".join(names)))
-        name = "".join(f".{_CHANGING.sub('', name)}" for name in names[:2])
-        hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
-    page_header = "header" in words and not in_article
-    return tag + name + (FURNITURE_MARK if furniture or page_header else "")
+    """The tag with its class names, id and role, less the numbers that change with the page."""
+    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    # The id of a heading is made of its own words.
+    own_id = "" if tag in HEADINGS else values.get("id", "").rstrip(digits)
+    names = f"{values.get('class', '')} {own_id} {values.get('role', '')}".split()
+    label = tag + "".join(f".{_CHANGING.sub('', name)}" for name in names)
+    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    in_article = in_article or not _ARTICLE_WORDS.isdisjoint(_LETTERS.findall(label))
+    if hidden or tag in _FURNITURE_TAGS or (tag == "header" and not in_article):
+        return label + FURNITURE
+    marks = {_mark_of(name, in_article) for name in names}
+    return label + (NAMED if NAMED in marks else HINTED if HINTED in marks else "")
+
+
+@lru_cache(4096)
+def _mark_of(name: str, in_article: bool) -> str:
+    words = set(_LETTERS.findall(name)) - _LAYOUT_WORDS
+    furniture = words & _FURNITURE_WORDS | (set() if in_article else words & {"header"})
+    return "" if not furniture else NAMED if furniture == words else HINTED

@@ -37,7 +37,8 @@ def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(docs, quality.fit_bands(docs, labels))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     chunks = ("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio", *chunks)
+    verdicts = ("base_failed", "kept", "reason", "symbol_heavy")
+    return judged.select("doc_id", *counts, *verdicts, "ratio", *chunks)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, cut out with the wrapper of its host."""
-    pages = read_table(spark, data_dir, "pages")
-    extracted = extraction.extract_main_text(pages, extraction.infer_wrappers(pages))
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("long").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars)
 

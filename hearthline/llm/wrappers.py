@@ -3,31 +3,37 @@
 A wrapper starts as one page and is generalised against each further page (Crescenzi, Mecca and
 Merialdo, "RoadRunner", 2001). Where the two token streams disagree, differing texts become a text
 *slot*, a run that repeats its neighbour becomes a *repeated* group, and anything else becomes
-*optional*. Streams are balanced, so they are aligned level by level, as trees.
+*optional*. Streams are balanced, so they are aligned level by level, as trees. No walk here is
+recursive in the depth of a page, and sequences of any length are aligned in the same way.
 """
 
 import json
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache, lru_cache, reduce
+from itertools import islice
+from operator import or_
+
+import xxhash
 
 from hearthline.llm.html_tree import Block, tokens
 
 SLOT = "#text"
-# Labels a group whose members may come in any order and number.
-_ANY_ORDER = "(*)"
 _MAX_SQUARE = 4
 _MIN_LIKENESS = 0.6
-_MAX_SEQUENCE = 32
+_LABEL_BITS = 1024
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Node:
     """An element, a text slot, or a group, which is labelled by its members in brackets.
 
-    A slot counts the ``pages`` that fill it and their characters, and remembers the checksums of
-    the ``constants``, the texts that all these pages put there. In the wrapper of a single page,
-    ``blocks`` numbers the texts in the slot.
+    A slot counts the ``pages`` that fill it and their characters. ``constants`` has the checksum of
+    each text that all these pages put there, with its part of the characters. In the wrapper of a
+    single page, ``blocks`` numbers the texts in the slot. ``kinds`` has a bit for each label at or
+    below the node.
     """
 
     label: str
@@ -37,8 +43,9 @@ class Node:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    constants: set[int] = field(default_factory=set)
+    constants: dict[int, int] = field(default_factory=dict)
     blocks: list[int] = field(default_factory=list)
+    kinds: int = 0
 
     @property
     def is_group(self) -> bool:
@@ -55,27 +62,47 @@ class Node:
             nodes.extend(node.children)
         return nodes
 
+    def closed(self) -> "Node":
+        """This node with its ``kinds``, once it has all its children."""
+        own = 0 if self.is_group else _bit_of(self.label)
+        self.kinds = reduce(or_, [child.kinds for child in self.children], own)
+        return self
+
+    def shape(self) -> int:
+        """A hash that is equal for wrappers which differ in nothing but their counts."""
+        form = [(n.label, len(n.children), n.optional, n.repeated) for n in self.walk()]
+        return xxhash.xxh64_intdigest(repr(form)) >> 1
+
     def expression(self) -> str:
         """The regular expression, such as ``<ul>(<li>#text</li>)+</ul>``."""
-        body = "".join(child.expression() for child in self.children)
-        if not self.is_group:
-            body = SLOT if self.label == SLOT else f"<{self.label}>{body}</{self.label}>"
-        suffix = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
-        return f"({body}){suffix}" if suffix else body
+        parts, pending = [], [self]
+        while pending:
+            if isinstance(node := pending.pop(), str):
+                parts.append(node)
+                continue
+            start, end = f"<{node.label}>", f"</{node.label}>"
+            if node.is_group or node.label == SLOT:
+                start, end = "" if node.is_group else SLOT, ""
+            if suffix := ("", "?", "+", "*")[node.optional + 2 * node.repeated]:
+                start, end = f"({start}", f"{end}){suffix}"
+            pending += [end, *reversed(node.children), start]
+        return "".join(parts)
 
     def pack(self) -> bytes:
         def fields(node: Node) -> list:
             rest = [node.optional, node.repeated, node.pages, node.chars, node.link_chars]
-            return [node.label, node.children, sorted(node.constants), *rest]
+            return [node.label, len(node.children), *rest, sorted(node.constants.items())]
 
-        return zlib.compress(json.dumps(self, default=fields).encode(), 1)
+        return zlib.compress(json.dumps(list(map(fields, self.walk()))).encode(), 1)
 
     @staticmethod
     def unpack(packed: bytes) -> "Node":
-        def node(label: str, children: list, constants: list, *rest) -> Node:
-            return Node(label, [node(*child) for child in children], *rest, set(constants))
-
-        return node(*json.loads(zlib.decompress(packed)))
+        rows = json.loads(zlib.decompress(packed))
+        nodes = [Node(label, [], *rest, dict(constants)) for label, _, *rest, constants in rows]
+        below = iter(nodes[1:])
+        for node, (_, n_children, *_) in zip(nodes, rows):
+            node.children += islice(below, n_children)
+        return [node.closed() for node in reversed(nodes)][-1]
 
 
 def checksum(text: str) -> int:
@@ -87,87 +114,85 @@ def page_wrapper(page: str) -> tuple[Node, list[str]]:
     path, texts = [Node("page")], []
     for token in tokens(page):
         if isinstance(token, Block):
-            slot = Node(SLOT, chars=len(token.text), link_chars=token.link_chars)
-            slot.constants.add(checksum(token.text))
+            slot = Node(SLOT, chars=len(token.text), link_chars=token.link_chars).closed()
+            slot.constants[checksum(token.text)] = slot.chars - slot.link_chars
             slot.blocks.append(len(texts))
             _append(path[-1].children, slot)
             texts.append(token.text)
         elif token is not None:
             path.append(Node(token))
         elif (ended := path.pop()).children:
-            _append(path[-1].children, _shortened(ended))
-    return _shortened(path[0]), texts
+            _append(path[-1].children, ended.closed())
+    return path[0].closed(), texts
 
 
 def generalise(wrapper: Node, other: Node, same_page: bool = False) -> Node:
     """Widen ``wrapper`` so that it also accepts what ``other`` does. Both may be changed."""
-    if not same_page:
-        wrapper.constants &= other.constants
-    elif other.pages == wrapper.pages:
-        wrapper.constants |= other.constants
-    elif other.pages > wrapper.pages:
-        wrapper.constants = other.constants
-    wrapper.pages = max(wrapper.pages, other.pages) if same_page else wrapper.pages + other.pages
-    wrapper.blocks.extend(other.blocks if same_page else ())
-    wrapper.chars += other.chars
-    wrapper.link_chars += other.link_chars
-    wrapper.optional |= other.optional
-    wrapper.repeated |= other.repeated
-
-    ours, theirs = wrapper.children, other.children
-    if wrapper.label == SLOT or _labels(ours) == _labels(theirs):
-        for left, right in zip(ours, theirs):
-            generalise(left, right, same_page)
-        return wrapper
-    if _ANY_ORDER in _labels(ours + theirs):
-        ours, theirs = [_in_any_order(wrapper)], [_in_any_order(other)]
-    else:
-        ours, theirs = _grouped_like(ours, theirs), _grouped_like(theirs, ours)
-    wrapper.children = []
-    for left, right in _aligned(ours, theirs, by_label=wrapper.label == _ANY_ORDER):
-        node = generalise(left, right, same_page) if left and right else left or right
-        node.optional |= not (left and right)
-        wrapper.children.append(node)
-    return _shortened(wrapper)
+    pairs = [(wrapper, other)]
+    for kept, added in pairs:
+        _add_counts(kept, added, same_page)
+        ours, theirs = kept.children, added.children
+        if _labels(ours) == _labels(theirs):
+            pairs += zip(ours, theirs)
+            continue
+        kept.children = []
+        for left, right in _aligned(_grouped_like(ours, theirs), _grouped_like(theirs, ours)):
+            kept.children.append(left or right)
+            if left and right:
+                pairs.append((left, right))
+            else:
+                kept.children[-1].optional = True
+    return wrapper
 
 
 def matched_slots(page: Node, wrapper: Node) -> Iterator[tuple[Node, Node]]:
     """Each slot of a page's own wrapper that has a counterpart in ``wrapper``, with that."""
-    if page.label == SLOT:
-        yield page, wrapper
-        return
-    ours, theirs = page.members(), wrapper.members()
-    by_label = _ANY_ORDER in _labels(page.children + wrapper.children)
-    likeliest = {node.label: node for node in sorted(theirs, key=lambda node: node.pages)}
-    for own, counterpart in _aligned(ours, [] if by_label else theirs):
-        if own and (counterpart := counterpart or likeliest.get(own.label)):
-            yield from matched_slots(own, counterpart)
+    pairs = [(page, wrapper)]
+    for ours, theirs in pairs:
+        if ours.label == SLOT:
+            yield ours, theirs
+        members = theirs.members()
+        likeliest = {node.label: node for node in sorted(members, key=lambda node: node.pages)}
+        for own, counterpart in _aligned(ours.members(), members):
+            if own and (counterpart := counterpart or likeliest.get(own.label)):
+                pairs.append((own, counterpart))
+
+
+@lru_cache(4096)
+def _bit_of(label: str) -> int:
+    return 1 << checksum(label) % _LABEL_BITS
 
 
 def _labels(nodes: list[Node]) -> list[str]:
     return [node.label for node in nodes]
 
 
-def _likeness(left: Node, right: Node) -> float:
-    """0 for different labels, else the overlap of the labels below the two nodes."""
-    if left.label != right.label:
-        return 0.0
-    if _same_shape(left, right):
-        return 1.0
-    ours, theirs = set(_labels(left.walk())), set(_labels(right.walk()))
-    return len(ours & theirs) / len(ours | theirs)
+def _likeness(kinds: int, other_kinds: int) -> float:
+    """The overlap of the labels below two nodes."""
+    return (kinds & other_kinds).bit_count() / (kinds | other_kinds).bit_count()
 
 
-def _same_shape(left: Node, right: Node) -> bool:
-    return (
-        left.label == right.label
-        and len(left.children) == len(right.children)
-        and all(map(_same_shape, left.children, right.children))
-    )
+def _alike(left: Node, right: Node) -> bool:
+    return left.label == right.label and _likeness(left.kinds, right.kinds) > _MIN_LIKENESS
+
+
+def _add_counts(kept: Node, added: Node, same_page: bool) -> None:
+    ours, theirs = kept.constants, added.constants
+    if same_page:
+        ours.update({text: chars + ours.get(text, 0) for text, chars in theirs.items()})
+        kept.blocks += added.blocks
+    else:
+        kept.constants = {text: ours[text] + theirs[text] for text in ours.keys() & theirs.keys()}
+        kept.pages += added.pages
+    kept.chars += added.chars
+    kept.link_chars += added.link_chars
+    kept.optional |= added.optional
+    kept.repeated |= added.repeated
+    kept.kinds |= added.kinds
 
 
 def _group(members: list[Node]) -> Node:
-    return Node(f"({' '.join(_labels(members))})", members, pages=members[0].pages)
+    return Node(f"({' '.join(_labels(members))})", members, pages=members[0].pages).closed()
 
 
 def _append(siblings: list[Node], node: Node) -> None:
@@ -179,7 +204,7 @@ def _append(siblings: list[Node], node: Node) -> None:
             continue
         square = siblings[-size:]
         first = before.children if before.is_group else siblings[-2 * size : -size]
-        if len(first) == size and min(map(_likeness, first, square)) > _MIN_LIKENESS:
+        if len(first) == size and all(map(_alike, first, square)):
             for kept, again in zip(first, square):
                 generalise(kept, again, same_page=True)
             del siblings[-size:]
@@ -191,52 +216,59 @@ def _append(siblings: list[Node], node: Node) -> None:
 
 def _grouped_like(nodes: list[Node], others: list[Node]) -> list[Node]:
     """Bracket each single occurrence of what the other side holds as a repeated group."""
-    for group in filter(lambda node: node.is_group, others):
-        wanted, at = _labels(group.children), 0
-        while at + len(wanted) <= len(nodes):
-            if _labels(run := nodes[at : at + len(wanted)]) == wanted:
-                nodes = [*nodes[:at], _group(run), *nodes[at + len(wanted) :]]
-            at += 1
-    return nodes
-
-
-def _shortened(node: Node) -> Node:
-    """A long irregular sequence has no order worth learning, and would be slow to align."""
-    if len(node.children) > _MAX_SEQUENCE and node.label != _ANY_ORDER:
-        node.children = [_in_any_order(node)]
-    return node
-
-
-def _in_any_order(parent: Node) -> Node:
-    """``(a? b? c?)+``, which accepts any sequence of the parent's members without a union."""
-    kinds: dict[str, Node] = {}
-    for node in parent.members():
-        node.optional = True
-        if (first := kinds.setdefault(node.label, node)) is not node:
-            generalise(first, node, same_page=True)
-    return Node(_ANY_ORDER, list(kinds.values()), repeated=True, pages=parent.pages)
+    wanted = {tuple(_labels(node.children)) for node in others if node.is_group}
+    labels, grouped, at = tuple(_labels(nodes)), [], 0
+    while at < len(nodes):
+        size = next((n for n in range(_MAX_SQUARE, 1, -1) if labels[at : at + n] in wanted), 1)
+        grouped.append(_group(nodes[at : at + size]) if size > 1 else nodes[at])
+        at += size
+    return grouped
 
 
 def _aligned(
-    ours: list[Node], theirs: list[Node], by_label: bool = False
+    ours: list[Node], theirs: list[Node], min_likeness: float = _MIN_LIKENESS
 ) -> list[tuple[Node | None, Node | None]]:
-    """Both sequences side by side, paired so that the pairs are together as alike as can be."""
+    """Both sequences side by side: alike nodes pair first, then equal labels in the gaps."""
     if _labels(ours) == _labels(theirs):
         return list(zip(ours, theirs))
-    if by_label:
-        left, right = (dict(zip(_labels(nodes), nodes)) for nodes in (ours, theirs))
-        return [(left.get(label), right.get(label)) for label in left | right]
-    best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            paired = best[i + 1][j + 1] + _likeness(ours[i], theirs[j])
-            best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
     pairs, i, j = [], 0, 0
+    for next_i, next_j in [*_common_subsequence(ours, theirs, min_likeness), (None, None)]:
+        left, right = ours[i:next_i], theirs[j:next_j]
+        if left and right and min_likeness:
+            pairs += _aligned(left, right, 0)
+        else:
+            pairs += [(node, None) for node in left] + [(None, node) for node in right]
+        if next_i is not None:
+            pairs.append((ours[next_i], theirs[next_j]))
+            i, j = next_i + 1, next_j + 1
+    return pairs
+
+
+def _common_subsequence(
+    ours: list[Node], theirs: list[Node], min_likeness: float
+) -> Iterator[tuple[int, int]]:
+    """The places of a longest run of pairs, by bit-parallel LCS from the ends of the sequences."""
+    places = defaultdict(lambda: defaultdict(int))
+    for bit, node in enumerate(reversed(theirs)):
+        places[node.label][node.kinds] |= 1 << bit
+
+    @cache
+    def partners(label: str, kinds: int) -> int:
+        options = places[label].items()
+        return sum(bits for other, bits in options if _likeness(kinds, other) > min_likeness)
+
+    every = (1 << len(theirs)) - 1
+    unmatched = [every]
+    for node in reversed(ours):
+        matched = unmatched[-1] & partners(node.label, node.kinds)
+        unmatched.append((unmatched[-1] + matched | unmatched[-1] - matched) & every)
+    i = j = 0
     while i < len(ours) and j < len(theirs):
-        gain = _likeness(ours[i], theirs[j])
-        paired = gain > 0 and best[i][j] == best[i + 1][j + 1] + gain
-        takes_ours = paired or best[i][j] == best[i + 1][j]
-        takes_theirs = paired or not takes_ours
-        pairs.append((ours[i] if takes_ours else None, theirs[j] if takes_theirs else None))
-        i, j = i + takes_ours, j + takes_theirs
-    return pairs + [(node, None) for node in ours[i:]] + [(None, node) for node in theirs[j:]]
+        bit = 1 << len(theirs) - 1 - j
+        if partners(ours[i].label, ours[i].kinds) & bit:
+            yield i, j
+            i, j = i + 1, j + 1
+        elif unmatched[-1 - i] & bit:
+            j += 1
+        else:
+            i += 1

@@ -1,6 +1,7 @@
 """Wrapper inference and main text, on made-up sites whose articles are known."""
 
 import html
+import random
 import re
 from functools import reduce
 
@@ -90,6 +91,53 @@ def test_untidy_markup(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("depth", [0, 47, 48, 3_000])
+def test_furniture_is_known_at_any_depth(depth):
+    pages = (page_of("semantic", number) for number in (1, 2, 3))
+    pages = [("<div>" * depth + page, text) for page, text in pages]
+    wrapper = Node.unpack(wrapper_of(*(page for page, _ in pages)).pack())
+    assert all(main_text(page, wrapper) == main_text(page) == text for page, text in pages)
+    assert wrapper.expression().count("<div>") == depth
+
+
+@pytest.mark.parametrize("frame", ['<article class="post comments-open">', "<div class=k2>"])
+@pytest.mark.parametrize(("n_pages", "n_blocks"), [(1, 3), (2, 14), (3, 42), (9, 400)])
+def test_an_article_keeps_all_its_content_at_any_length_and_host_size(frame, n_pages, n_blocks):
+    def page_of(number):
+        rng = random.Random(number)
+        blocks = [("<h1><a href=/>{}</a></h1>", prose(number, 5)), ("<h2>{}</h2>", "Ingredients")]
+        for _ in range(n_blocks):
+            tag = rng.choice(["p", "p", "h3", "pre", "blockquote", "div"])
+            blocks.append((f"<{tag}>{{}}</{tag}>", prose(rng.random(), 12)))
+        blocks += [
+            ("<ul><li><a href=/source>{}</a></ul>", prose(rng.random(), 60)),
+            ("<h2 id=social>{}</h2>", "Method"),
+            ("<section id=side-effects><p>{}</section>", prose(rng.random(), 9)),
+            ("<div class=share-buttons>Share</div><p>{}", prose(rng.random(), 30)),
+            ("<ul><li>{}</ul>", prose(rng.random(), 3)),
+        ]
+        body = "".join(markup.format(text) for markup, text in blocks)
+        menu = "<div><a href=/>Home</a></div>"
+        return f"{menu}{frame}{body}", "\n\n".join(text for _, text in blocks)
+
+    pages = list(map(page_of, range(n_pages)))
+    wrapper = wrapper_of(*(page for page, _ in pages))
+    assert [main_text(page, wrapper) for page, _ in pages] == [text for _, text in pages]
+
+
+def test_the_wrapper_overrules_class_names_that_mislead():
+    def page_of(number):
+        blocks = [prose(10 * number + i, 30) for i in range(3)]
+        body = "".join(f"<p>{block}" for block in blocks)
+        fixed, comment = prose(7, 100), prose(-number, 200)
+        markup = f"<div class=content><p>{fixed}</div><div class=sidebar>{body}</div>"
+        return f"{markup}<div id=comments><p>{comment}</div>", "\n\n".join(blocks)
+
+    page, article = page_of(9)
+    wrapper = wrapper_of(*(page_of(number)[0] for number in range(1, 5)))
+    assert main_text(page, wrapper) == article != main_text(page)
+
+
 @pytest.mark.parametrize("site", SITES)
 def test_a_wrapper_finds_the_article_of_an_unseen_page(site):
     wrapper = wrapper_of(*(page_of(site, number)[0] for number in range(1, 6)))
@@ -114,9 +162,9 @@ def test_every_row_is_extracted_whatever_the_layout(spark):
     long = "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks))
     rows += [rows[0], (None, None, ""), ("", "", ""), (None, long, "\n\n".join(blocks))]
     pages = small_table(spark, [row[:2] for row in rows], PAGES)
-    pages = with_clashes(pages, "host", "wrapper", "text")
+    pages = with_clashes(pages.selectExpr("*", "html AS source"), "host", "article", "page", "text")
     wrappers = infer_wrappers(pages)
-    assert records(extract_main_text(pages, wrappers), "url", "html", "text") == in_order(rows)
+    assert records(extract_main_text(pages), "url", "source", "text") == in_order(rows)
     assert records(wrappers) == records(infer_wrappers(pages.repartition(7)))
     assert sum(row.n_pages for row in wrappers.collect()) == len(rows)
 
@@ -140,10 +188,10 @@ def test_every_page_of_a_host_with_varied_markup_counts_in_a_wrapper(spark):
     rows += [row("names.test", i, "box", own_names(i)) for i in range(1, 61)]
     rows += [row("plain.test", i, "box") for i in range(1, 7)]
     pages = small_table(spark, [row[:2] for row in rows], PAGES)
-    pages = with_clashes(pages, "host", "row", "shape", "wrapper")
+    pages = with_clashes(pages.selectExpr("*", "html AS source"), "host", "row", "cut", "wrapper")
     wrappers = infer_wrappers(pages, max_nodes=60, host_splits=4)
     assert sum(n_pages for (n_pages,) in records(wrappers, "n_pages")) == len(rows)
-    assert records(extract_main_text(pages, wrappers), "url", "html", "text") == in_order(rows)
+    assert records(extract_main_text(pages, wrappers), "url", "source", "text") == in_order(rows)
 
 
 def test_the_query_returns_what_the_article_elements_hold(spark, small):
