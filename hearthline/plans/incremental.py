@@ -1,15 +1,17 @@
 """Keeping the stored lot table current as readings and inspections arrive, month by month.
 
-Once a later month has begun, a month's readings are never read again. It leaves the moments of its
-runs and its bookings behind, including those still waiting for a partner, and only the lots that it
-touches are rebuilt from what all months so far have left.
+Each month of each feed leaves the moments of its runs or its bookings behind, including those still
+waiting for a partner, and is read again only if it gains rows. Only the lots that a month touches
+are rebuilt, from what all months so far have left, so the two feeds need not keep in step.
 """
 
-import json
+from collections.abc import Collection
 from datetime import date
 from functools import partial
+from itertools import groupby, product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.columns import LINE, Channels
 from hearthline.functions.sql import exprs
@@ -21,6 +23,9 @@ from hearthline.session import materialize, run_together, scratch_folder, scratc
 from hearthline.sources import files
 from hearthline.sources.batch_tables import UpsertTable
 
+# A batch id is its year and month, followed by a count of the month's earlier batches.
+_BATCHES_A_MONTH = 1_000_000
+
 
 class LotLedger:
     """The lot table under ``folder``, with the state needed to revise it."""
@@ -32,71 +37,91 @@ class LotLedger:
     def apply(self, log: DataFrame, inspections: DataFrame) -> list[date]:
         """Apply each calendar month of ``loaded_at``, oldest first, and return those applied.
 
-        The newest stored month stays open: it is worked out anew whenever it has gained rows, so
-        pass all its rows so far or none; a mere part is refused. Earlier months are closed and
-        skipped, so the call can be repeated, whether or not the last one ran to its end.
+        A month of a feed is worked out anew whenever it has gained rows, however old it is, so pass
+        all its rows so far or none; a mere part is refused. Rows that were applied just so before
+        are skipped, so a call can be repeated, whether or not it ran to its end.
         """
-        log, inspections = self._pending(log), self._pending(inspections)
-        arrivals = log.select("month", "loaded_at").union(inspections.select("month", "loaded_at"))
-        extent = exprs("count(*) AS n_rows", "string(min(loaded_at)) AS first")
-        by_month = collect_small(arrivals.groupBy("month").agg(*extent), "the list of months")
-        extents = {row.pop("month"): row for row in by_month}
-        months = [month for month in sorted(extents) if self._has_grown(month, extents[month])]
+        month = "trunc(date(loaded_at), 'month') AS month"
+        feeds = {"readings": log, "inspections": inspections}
+        feeds = {name: rows.selectExpr("*", month) for name, rows in feeds.items()}
+        grown = {name: self._grown_months(name, rows) for name, rows in feeds.items()}
+        months = sorted({month for extents in grown.values() for month in extents})
         if months:
             with scratch_scope(self._spark):
-                self._commit(log, inspections, {month: extents[month] for month in months})
+                self._commit(*(_within(feeds[name], grown[name]) for name in feeds), months, grown)
         return months
 
     def read(self, month: date = date.max) -> DataFrame:
-        """The lot table as it stood after a month; ``last_batch`` is when a lot last changed."""
-        return self._lots.read(as_of=_batch_id(month))
+        """The lot table as it stood after a month; ``last_batch`` is its rows' latest month.
+
+        Rows that came after a later month had been applied show only from that later month on.
+        """
+        return self._lots.read(as_of=_first_batch_id(month) + _BATCHES_A_MONTH - 1)
+
+    def _commit(
+        self, log: DataFrame, inspections: DataFrame, months: list[date], grown: dict[str, dict]
+    ) -> None:
+        """Work out the revisions of a backlog of months together, and commit them one by one.
 
-    def _commit(self, log: DataFrame, inspections: DataFrame, extents: dict[date, dict]) -> None:
-        """Work out the revisions of a backlog of months together, and commit them one by one."""
-        since = min(extents)
-        log, inspections = (rows.where(f"month >= DATE '{since}'") for rows in (log, inspections))
+        The table never goes back in time: months up to the newest stored one are a single batch.
+        """
         usable = usable_readings(log, self._channels, keep=["month"])
         moments = runs.run_moments(usable, self._channels.measured, by=["month"])
         stores = (
             partial(_by_month, moments, f"{self._folder}/run_moments"),
             partial(_by_month, bookings(inspections, keep=["month"]), f"{self._folder}/bookings"),
         )
-        revisions = self._revisions(*run_together(self._spark, stores), since)
+        last_id = self._lots.last_batch_id() or 0
+        newest = date(*divmod(last_id // _BATCHES_A_MONTH, 100), 1) if last_id else months[0]
+        revisions = self._revisions(*run_together(self._spark, stores), months[0], newest)
         revisions = _by_month(revisions, scratch_folder(self._spark, "revisions"))
-        for month, extent in extents.items():
-            revised = revisions.where(f"month = DATE '{month}'")
-            self._lots.upsert(revised.withColumnRenamed("month", "last_batch"), _batch_id(month))
-            files.write_marker(self._spark, f"{self._folder}/applied/{month}", json.dumps(extent))
-
-    def _has_grown(self, month: date, extent: dict) -> bool:
-        """Whether a month holds rows that the stored table does not reflect yet."""
-        marker = files.read_marker(self._spark, f"{self._folder}/applied/{month}")
-        if not marker:
-            return True
-        applied = json.loads(marker)
-        if extent["n_rows"] < applied["n_rows"] or extent["first"] > applied["first"]:
-            raise ValueError(f"{month:%Y-%m} is still open: pass all its rows, not only new ones")
-        return extent != applied or self._lots.last_batch_id() != _batch_id(month)
-
-    def _pending(self, arrivals: DataFrame) -> DataFrame:
-        last = self._lots.last_batch_id()
-        if last is not None:
-            open_month = f"make_timestamp_ntz({last // 100}, {last % 100}, 1, 0, 0, 0)"
-            arrivals = arrivals.where(f"loaded_at >= {open_month}")
-        return arrivals.selectExpr("*", "trunc(date(loaded_at), 'month') AS month")
-
-    def _revisions(self, moments: DataFrame, booked: DataFrame, since: date) -> DataFrame:
+        for batch, own_months in groupby(months, lambda month: max(month, newest)):
+            revised = revisions.where(f"greatest(month, DATE '{newest}') = DATE '{batch}'")
+            batch_id = max(_first_batch_id(batch), last_id + 1)
+            self._lots.upsert(revised.withColumnRenamed("month", "last_batch"), batch_id)
+            for month, (feed, extents) in product(own_months, grown.items()):
+                if month in extents:
+                    files.write_marker(self._spark, self._marker(feed, month, *extents[month]), "")
+
+    def _grown_months(self, feed: str, rows: DataFrame) -> dict[date, tuple[int, int]]:
+        """The months of a feed with rows that the table does not reflect, each with its extent.
+
+        An extent is a row count and the time of the first row, in microseconds into the month.
+        """
+        first = "min(timestampdiff(MICROSECOND, CAST(month AS timestamp_ntz), loaded_at)) AS first"
+        by_month = rows.groupBy("month").agg(*exprs("count(*) AS n_rows", first))
+        grown = {}
+        for month, n_rows, first in map(dict.values, collect_small(by_month, "the list of months")):
+            markers = files.matching(self._spark, self._marker(feed, month, "*", "*"))
+            applied = [tuple(map(int, path.split("_")[-2:])) for path in markers]
+            if (n_rows, first) in applied:
+                continue
+            if any(n_rows < n_before or first > start for n_before, start in applied):
+                raise ValueError(f"pass all {feed} of {month:%Y-%m}, not only new ones")
+            grown[month] = n_rows, first
+        return grown
+
+    def _marker(self, feed: str, month: date, n_rows: int | str, first: int | str) -> str:
+        """A marker says all in its name, so it cannot be left half written."""
+        return f"{self._folder}/applied/{feed}/{month}_{n_rows}_{first}"
+
+    def _revisions(
+        self, moments: DataFrame, booked: DataFrame, since: date, newest: date
+    ) -> DataFrame:
         """Each lot as it stands at the end of every ``month`` from ``since`` on that changes it.
 
         A booking and a month's readings of its run take effect when the later of them arrives.
         Lots and runs are keyed together with that month, so each version is built on its own.
+        Of a lot's versions up to ``newest``, only the last is built.
         """
         read_months = moments.selectExpr("run_id", "month AS read_month")
         changes = (
             join_salted(booked.select("run_id", "lot_no", "month"), read_months, ["run_id"])
             .selectExpr("lot_no", "greatest(month, read_month) AS as_of")
             .where(f"as_of >= DATE '{since}'")
-            .distinct()
+            .groupBy("lot_no", *exprs(f"greatest(as_of, DATE '{newest}') AS batch"))
+            .agg(*exprs("max(as_of) AS as_of"))
+            .drop("batch")
         )
         affected = materialize(join_salted(booked, changes, ["lot_no"]).where("month <= as_of"))
         needed = affected.select("run_id", "as_of").distinct()
@@ -108,6 +133,12 @@ class LotLedger:
         )
 
 
+def _within(rows: DataFrame, months: Collection[date]) -> DataFrame:
+    """The rows of some months, by a filter of which the scan can use the start."""
+    start = f"TIMESTAMP_NTZ '{min(months, default=date.max)}'"
+    return rows.where(f"loaded_at >= {start}").where(F.col("month").isin(*months))
+
+
 def _by_month(rows: DataFrame, path: str) -> DataFrame:
     """Store rows under their month, in place of a stopped attempt's, and read all months."""
     writer = rows.write.partitionBy("month").option("partitionOverwriteMode", "dynamic")
@@ -119,5 +150,5 @@ def _versioned(rows: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr(f"struct({key}, as_of) AS {key}", f"* EXCEPT ({key})")
 
 
-def _batch_id(month: date) -> int:
-    return month.year * 100 + month.month
+def _first_batch_id(month: date) -> int:
+    return (month.year * 100 + month.month) * _BATCHES_A_MONTH

@@ -143,10 +143,22 @@ def test_the_lot_ledger_loses_nothing_when_fed_in_the_middle_of_months(spark, sm
 
     assert apply("loaded_at < '2025-01-15'") == [1]
     assert apply("loaded_at < '2025-01-15'") == []
-    with pytest.raises(ValueError, match="still open"):
+    with pytest.raises(ValueError, match="not only new ones"):
         apply("loaded_at >= '2025-01-15'")
     assert apply("loaded_at < '2025-02-20'") == [1, 2]
     assert apply("loaded_at >= '2025-02-01'")[0] == 2
+    assert apply("loaded_at < '2025-01-15'") == []
+    expected = duck(small, production_sql.LOTS_WITH_LAST_BATCH)
+    assert_same_rows(ledger.read(), expected, absolute=1e-10)
+
+
+@pytest.mark.parametrize("ahead", ["readings", "inspections"])
+def test_the_lot_ledger_loses_nothing_when_one_feed_runs_ahead(spark, small, tmp_path, ahead):
+    ledger, tables = LotLedger(spark, str(tmp_path)), raw_tables(spark, small)
+    for ends in (("2025-03-01", "2025-01-01"), ("2026-01-01", "2025-01-20"), ("2026-01-01",) * 2):
+        ends = ends if ahead == "readings" else ends[::-1]
+        fed = (table.where(f"loaded_at < '{end}'") for table, end in zip(tables, ends))
+        assert ledger.apply(*fed)[0].month == 1
     expected = duck(small, production_sql.LOTS_WITH_LAST_BATCH)
     assert_same_rows(ledger.read(), expected, absolute=1e-10)
 
@@ -156,7 +168,7 @@ def test_the_lot_ledger_restarts_after_its_last_finished_month(spark, tiny, tmp_
     upsert = UpsertTable.upsert
 
     def die_in_april(table, rows, batch_id):
-        if batch_id == 202504:
+        if batch_id == 202504_000_000:
             raise InterruptedError
         upsert(table, rows, batch_id)
 
