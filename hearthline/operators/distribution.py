@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, PandasCogroupedOps, SparkSession
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ MAX_HOT_KEYS = 10_000
 _ROW_KEYS = ("row_id", "row_no", "trial_id", "request_id")
 _MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024**2
+_MAX_TASKS = 100_000
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[dict]:
@@ -126,6 +127,16 @@ def join_small(
     return facts.join(F.broadcast(whole), list(keys), how)
 
 
+def fanned_out(frame: DataFrame, numbers: range, name: str) -> DataFrame:
+    """Each row once for each of some consecutive ``numbers``, which go into the column ``name``.
+
+    The rows are first dealt to so many tasks that none writes more copies than it would ever read.
+    """
+    n_tasks = min(scanned_bytes(frame) * len(numbers) // _MAX_TASK_BYTES, _MAX_TASKS)
+    dealt = frame.repartition(n_tasks) if min(n_tasks, len(numbers)) > 1 else frame
+    return dealt.selectExpr("*", f"explode(sequence({numbers[0]}, {numbers[-1]})) AS {name}")
+
+
 def tiles(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int) -> PandasCogroupedOps:
     """Let every row of one table meet every row of another, a block of each at a time.
 
@@ -136,10 +147,10 @@ def tiles(left: DataFrame, right: DataFrame, left_rows: int, right_rows: int) ->
     left, right = (materialize(side.selectExpr("*", serial)) for side in (left, right))
     n_left, n_right = 1 + left.count() // left_rows, 1 + right.count() // right_rows
 
-    def placed(side: DataFrame, own: str, n_own: int, other: str, n_other: int):
+    def placed(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
         own_block = f"int(pmod(xxhash64(serial), {n_own})) AS {own}"
-        every_other = f"explode(sequence(0, {n_other - 1})) AS {other}"
-        return side.selectExpr("*", own_block, every_other).groupBy("_left", "_right")
+        copies = fanned_out(side.selectExpr("*", own_block), range(n_other), other)
+        return copies.groupBy("_left", "_right")
 
     lefts = placed(left, "_left", n_left, "_right", n_right)
     return lefts.cogroup(placed(right, "_right", n_right, "_left", n_left))
