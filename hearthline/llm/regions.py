@@ -9,6 +9,7 @@ at all inside an ``<article>``.
 Class names and ids are a prior that the wrapper can overrule, on a single element or on a host.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ _MIN_CHANGING = 0.1
 _MAIN_TAGS = ("article", "main")
 _MAIN_BONUS = 4
 _PROSE_TAGS = ("p", "blockquote", "pre")
+# Names that no site gives to its articles, however much of its text they hold.
+_UNMISTAKABLE = re.compile(r"comment|repl[iy]|cookie|advert|\bads?\b")
 
 _Weights = dict[Node, float]
 
@@ -55,9 +58,9 @@ class Site:
     """What a host's wrapper, if there is one, says about its pages."""
 
     def __init__(self, wrapper: Node | None):
-        self._wrapper, self._marks = wrapper, (FURNITURE, NAMED)
-        if wrapper and wrapper.pages >= MIN_TEMPLATE_PAGES and self._names_mislead():
-            self._marks = (FURNITURE,)
+        self._wrapper = wrapper
+        has_evidence = wrapper is not None and wrapper.pages >= MIN_TEMPLATE_PAGES
+        self._is_marked = _is_unmistakable if has_evidence and self._names_mislead() else _is_marked
 
     def cut(self, page: Node) -> Cut:
         """The cut for the pages whose own wrapper is ``page``."""
@@ -94,17 +97,16 @@ class Site:
     def _names_mislead(self) -> bool:
         """Whether there is no main element, and nearly all that changes has furniture names."""
 
-        def reached(is_open: Callable[[str], bool]) -> list[Node]:
+        def outside(is_marked: Callable[[str], bool]) -> list[Node]:
             nodes = [self._wrapper]
             for node in nodes:
-                nodes += [child for child in node.children if is_open(child.label)]
+                nodes += [child for child in node.children if not is_marked(child.label)]
             return nodes
 
         def changing(nodes: list[Node]) -> float:
             return sum(_prose(node, self._template(node)) for node in nodes)
 
-        unnamed = reached(lambda label: not label.endswith((FURNITURE, NAMED)))
-        possible = reached(lambda label: not label.endswith(FURNITURE) and not _is_comment(label))
+        unnamed, possible = outside(_is_marked), outside(_is_unmistakable)
         if any(map(_is_main, possible)) or changing(unnamed) >= _MIN_CHANGING * changing(possible):
             return False
         return changing(possible) > _MIN_CHANGING * sum(map(_prose, possible))
@@ -120,12 +122,11 @@ class Site:
         def frames_the_article(node: Node) -> bool:
             """Layouts put whole pages into a form, or into a class such as ``with-sidebar``."""
             holds_most = 2 * total[node] > total[nodes[0]]
-            return holds_most and node in titled and not _is_comment(node.label)
+            return holds_most and node in titled and "comment" not in node.label
 
         plain, weight = {}, {}
         for node in reversed(nodes):
-            is_marked = node.label.endswith(self._marks) or _is_comment(node.label)
-            if is_marked and not frames_the_article(node):
+            if self._is_marked(node.label) and not frames_the_article(node):
                 plain[node] = weight[node] = 0.0
                 continue
             plain[node] = prose.get(node, 0.0) + sum(map(plain.get, node.children))
@@ -188,8 +189,12 @@ def _is_main(node: Node) -> bool:
     return len(node.children) > 1 and {"h1", "p"} <= {tag_of(m.label) for m in node.members()}
 
 
-def _is_comment(label: str) -> bool:
-    return label.endswith(NAMED) and "comment" in label
+def _is_marked(label: str) -> bool:
+    return label.endswith((FURNITURE, NAMED))
+
+
+def _is_unmistakable(label: str) -> bool:
+    return label.endswith((FURNITURE, NAMED) if _UNMISTAKABLE.search(label) else FURNITURE)
 
 
 def _is_menu(slot: Node) -> bool:

@@ -145,6 +145,11 @@ def test_a_wrapper_finds_the_article_of_an_unseen_page(site):
         assert main_text(page, wrapper) == article
 
 
+def test_a_host_of_nothing_but_adverts_has_no_articles():
+    pages = [f"<nav>Home</nav><div class=ad>{prose(number)}</div>" for number in range(4)]
+    assert main_text(pages[0], wrapper_of(*pages)) == ""
+
+
 def test_template_text_is_known_only_from_other_pages():
     page, article = page_of("plain divs", 5)
     assert main_text(page) != article
