@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hearthline.llm.batches import PIECE_BYTES, Texts, share, slices_by_weight, text_function
 from hearthline.llm.expressions import spare_name
-from hearthline.llm.latent import NO_TERM, LatentParams, fit_latent_space
+from hearthline.llm.latent import NO_TERM, LatentParams, fit_latent_space, words_of
 from hearthline.llm.passage_index import (
     PASSAGE,
     Clusters,
@@ -136,7 +136,7 @@ class _Item:
     """A benchmark item, ready to be checked against the words around its hits."""
 
     def __init__(self, item_id: int | None, text: str | None, answer: str | None, rules: LeakRules):
-        words = Words.of_strings([text, answer])
+        words = words_of([text, answer])
         question, answer = (words.of_text(part).tolist() for part in (0, 1))
         self.item_id, self.pattern, self.rules = item_id, _Pattern(question), rules
         self.answer = answer or question[-rules.cloze_words :]
@@ -177,12 +177,12 @@ class _Searcher:
 
     @cached_property
     def _prepared(self) -> tuple[dict[int, list[np.ndarray]], set[int], dict[int, _Item]]:
-        words = Words.of_strings([text for _, text, _ in self.rows])
+        words = words_of([text for _, text, _ in self.rows])
         index = {cluster: own for cluster, *own in self.clusters.deal(item_passages(words), 1)}
         return index, set(item_widths(words).tolist()), {}
 
     def leaks(self, texts: Texts) -> pa.Array:
-        (index, widths, items), words = self._prepared, Words.of(texts)
+        (index, widths, items), words = self._prepared, words_of(texts)
         hits = defaultdict(dict)
         for cluster, *own in _probes(words, widths, self.clusters, self.rules):
             for found in _hits(*own, *index[cluster], self.rules) if cluster in index else ():
@@ -233,7 +233,7 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRul
 
     one_in = math.ceil(size / rules.sample_bytes)
     sample = items.where(F.pmod(F.xxhash64(*items.columns), one_in) == 0).select("text").toArrow()
-    passages = item_passages(Words.of_strings(sample.sort_by("text")["text"].to_pylist()))
+    passages = item_passages(words_of(sample.sort_by("text")["text"].to_pylist()))
     n_clusters = min(1 + math.isqrt(size // _BYTES_PER_WORD), _MAX_CLUSTERS)
     space = fit_latent_space(docs.select("text"), rules.latent)
     clusters = Clusters.fit(space, passages, n_clusters)
@@ -256,7 +256,7 @@ def _with_joined_leaks(
     def verified(texts: pa.Array, candidates: pa.Array) -> pa.Array:
         leaks = [[] for _ in range(len(texts))]
         for row in np.flatnonzero(candidates.is_valid()):
-            words = Words.of(Texts.of(texts.slice(row, 1))).hashes
+            words = words_of(Texts.of(texts.slice(row, 1))).hashes
             for found in candidates[row].as_py():
                 item = _Item(**found["item"], rules=rules)
                 leaks[row] += item.leaks(words, found["places"], found["cosine"])
@@ -288,7 +288,7 @@ def _joined_hits(
             for batch in batches:
                 for some in slices_by_weight(Texts.of(batch[1]).sizes + 1, PIECE_BYTES):
                     keys, numbers, packed = batch[0][some].to_numpy(), [], []
-                    for cluster, passages, _ in deal(Words.of(Texts.of(batch[1][some]))):
+                    for cluster, passages, _ in deal(words_of(Texts.of(batch[1][some]))):
                         passages["owner"] = keys[passages["owner"]]
                         numbers.append(cluster)
                         packed.append(passages.tobytes())
@@ -308,7 +308,7 @@ def _joined_hits(
                 for found in chain.from_iterable(_hits(*side, *part, rules) for part in indexed):
                     yield pa.record_batch(list(found), ["text_key", "place", "item_key", "cosine"])
 
-    width_of = text_function(lambda some: pa.array(item_widths(Words.of(some))), "long")
+    width_of = text_function(lambda some: pa.array(item_widths(words_of(some))), "long")
     widths = {width for (width,) in items.select(width_of("text")).distinct().collect()}
     n_salts = 1 + scanned_bytes(texts) // (len(clusters.centres) * _BYTES_PER_GROUP)
     indexed = dealt(items, lambda words: shared().deal(item_passages(words), 1))

@@ -20,6 +20,8 @@ TERM_BITS = 16
 # Pads a short passage, and weighs nothing.
 NO_TERM = 0
 
+# The first bytes of the three-byte characters from U+3000 to U+9FFF.
+_IDEOGRAPH_LEADS = range(0xE3, 0xEA)
 _OVERSAMPLING = 8
 _ENTRIES_AT_ONCE = 1024
 
@@ -109,6 +111,16 @@ class LatentSpace:
         return unit_rows(rows @ self.directions)
 
 
+def words_of(texts: Texts | list[str | None]) -> Words:
+    """The words of some texts. Kana and ideographs come without spaces, so each is a word."""
+    texts = texts if isinstance(texts, Texts) else Texts.of(pa.array(texts, pa.large_string()))
+    starts = np.flatnonzero(texts.data - np.uint8(_IDEOGRAPH_LEADS.start) < len(_IDEOGRAPH_LEADS))
+    if not len(starts):
+        return Words.of(texts)
+    spaced = np.insert(texts.data, np.concatenate([starts, starts + 3]), ord(" "))
+    return Words.of(Texts(spaced, texts.bounds + 2 * starts.searchsorted(texts.bounds)))
+
+
 def terms_of(words: Words) -> np.ndarray:
     """The hashed term of each word, which is never ``NO_TERM``."""
     return np.maximum(bucket(words.hashes, TERM_BITS), NO_TERM + 1).astype(np.uint16)
@@ -132,7 +144,7 @@ def fit_vocabulary(texts: DataFrame, params: LatentParams) -> Vocabulary:
     width = params.passage_words
 
     def add_passage_counts(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for words in map(Words.of, Texts.of(batch[0]).pieces()):
+        for words in map(words_of, Texts.of(batch[0]).pieces()):
             _, sizes = cut_evenly(words.counts, width)
             grid = np.full((len(sizes), width + 1), NO_TERM, np.int32)
             grid[np.arange(width + 1) < sizes[:, None]] = terms_of(words)
@@ -159,7 +171,7 @@ def singular_vectors(texts: DataFrame, vocabulary: Vocabulary, params: LatentPar
         def add_product(total: np.ndarray, batch: pa.RecordBatch) -> None:
             terms, factor = shared()
             for piece in Texts.of(batch[0]).pieces():
-                total += terms.gram_times(Words.of(piece), params.passage_words, factor)
+                total += terms.gram_times(words_of(piece), params.passage_words, factor)
 
         return sum_over_rows(texts, add_product, thin.shape, np.float32)
 

@@ -132,6 +132,14 @@ def test_among_thousands_of_short_items_no_copy_and_few_paraphrases_are_lost(spa
     assert recall[0] == 1 and recall.min() >= 0.95, recall
 
 
+def test_an_item_is_found_inside_a_sentence_that_has_no_spaces(spark):
+    item = "哪一条河流经三个国家的首都"
+    texts = [None, f"老师问{item}但是没有人回答", "老师问哪一座山最高但是没有人回答", f"x{item}"]
+    benchmark = small_table(spark, [(7, item, None)], ITEMS)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert records(found.select("doc_id", "leaks.item_id")) == [*enumerate([[], [7], [], [7]])]
+
+
 def test_a_long_run_of_an_item_is_a_leak_without_its_answer(spark):
     items = [(0, prose(6_000, 59), None), (1, prose(6_001, 300), None)]
     short, long = (text.split() for _, text, _ in items)
