@@ -47,8 +47,8 @@ _Run = tuple[int, int, range]
 class Manifest:
     """The two tables of a manifest.
 
-    ``leaves`` has, per row of the dataset: the kept columns in ``entry``; the ``leaf`` digest; its
-    ``position`` among all leaves; its ``tree``, its ``place`` there and the tree's ``n_leaves``.
+    ``leaves`` has, per row of the dataset: its ``id``; the kept columns in ``entry``; the ``leaf``
+    digest; its ``position`` among all leaves; its ``tree``, its ``place`` there and ``n_leaves``.
     ``nodes`` has the ``digest`` at every coordinate above the leaves, and at those of tree 0.
     """
 
@@ -112,7 +112,7 @@ def build_manifest(
     )
     trees = with_position(materialize(extents), [], ["first"], "tree")
     placed = join_small(ordered, trees, ["source"]).selectExpr("*", "position - first AS place")
-    leaves = placed.select("entry", "leaf", *_ADDRESS)
+    leaves = placed.select("id", "entry", "leaf", *_ADDRESS)
 
     n_trees, largest = trees.selectExpr("count(*)", "coalesce(max(n_leaves), 0)").first()
     levels = _levels(leaves.selectExpr("tree", "place", "leaf", "n_leaves"), largest)
@@ -187,6 +187,38 @@ def folded_root(leaf: Column, proof: Column) -> Column:
     )
 
 
+def audit(
+    manifest: Manifest,
+    docs: DataFrame,
+    trusted_root: str,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    id_column: str = "doc_id",
+) -> DataFrame:
+    """Check a copy of the dataset against a root that was published elsewhere.
+
+    Returns each id of either side with its ``status``: ``verified`` if its rows fold to that root,
+    ``changed`` if they do not or their number differs, ``missing`` from the copy, or ``unknown`` to
+    the manifest. The manifest itself need not be trusted: a forged node makes its rows ``changed``.
+    Null ids count as one id.
+    """
+    key = F.struct(F.col(id_column).alias("id")).alias("key")
+    presented = docs.groupBy(key, leaf_digest(*fields).alias("leaf")).count()
+    ids = manifest.leaves.withColumn("entry", F.struct("id"))
+    folds = folded_root(F.col("leaf"), F.col("proof")).eqNullSafe(trusted_root)
+    proven = prove(manifest, ids).groupBy(F.col("entry").alias("key"), "leaf")
+    status = """CASE
+        WHEN count(count) = 0 THEN 'missing'
+        WHEN count(n_proven) = 0 THEN 'unknown'
+        WHEN every(count <=> n_proven) THEN 'verified'
+        ELSE 'changed'
+    END AS status"""
+    return (
+        presented.join(proven.agg(F.count_if(folds).alias("n_proven")), ["key", "leaf"], "full")
+        .groupBy(F.col("key.id").alias(id_column))
+        .agg(F.expr(status))
+    )
+
+
 class _SharedTree:
     """The nodes on and beside the ways from one part's leaves to the root."""
 

@@ -29,6 +29,7 @@ from hearthline.llm.kdtree import (
     search_tree,
 )
 from hearthline.llm.vectors import holds_integers, is_finite, matrix_of
+from hearthline.operators.distribution import fanned_out, small_table
 from hearthline.operators.ranking import top_per_group
 from hearthline.session import materialize
 
@@ -124,21 +125,19 @@ def search_forest(
     def search_tile(block: pa.Table, nodes: pa.Table) -> pa.Table:
         return _search_tile(block, nodes, metric, k, skip_own_id, integral)
 
-    best = queries.sparkSession.createDataFrame([], f"{finds}, rank int").limit(0)
-    visited = 0
+    best = small_table(queries.sparkSession, [], f"{finds}, rank int")
+    visited, home = 0, f"pmod(xxhash64(query_id), {forest.n_shards})"
     while visited < forest.n_shards:
         wave = range(visited, min(max(_WAVE_GROWTH * visited, 1), forest.n_shards))
         per_shard = n_queries * len(wave) // forest.n_shards
         n_blocks = 1 + per_shard // min(block_queries, rows_that_fit)
         limits = best.where(f"rank = {k}").drop("rank")
-        visits = asked.join(limits, "query_id", "left").selectExpr(
+        visits = fanned_out(asked.join(limits, "query_id", "left"), wave, "step").selectExpr(
             "*",
-            f"explode(sequence({wave.start}, {wave.stop - 1})) AS step",
+            f"int(({home} + step) % {forest.n_shards}) AS shard",
             f"int(pmod(xxhash64(query_id, 'block'), {n_blocks})) AS block",
         )
-        home = f"pmod(xxhash64(query_id), {forest.n_shards})"
-        visits = visits.selectExpr("*", f"int(({home} + step) % {forest.n_shards}) AS shard")
-        trees = forest.nodes.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+        trees = fanned_out(forest.nodes, range(n_blocks), "block")
         tiles = visits.groupBy("shard", "block").cogroup(trees.groupBy("shard", "block"))
         merged = best.drop("rank").union(tiles.applyInArrow(search_tile, finds))
         best = materialize(top_per_group(merged, ["query_id"], "distance, id", k))

@@ -1,13 +1,15 @@
-"""Ready-made queries: each operator applied to its whole table, as ``(spark, data_dir)``."""
+"""Ready-made queries: each operator applied to a whole table, mostly as ``(spark, data_dir)``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.sql import literal
 from hearthline.llm import (
+    chat,
     credentials,
     decontamination,
     extraction,
+    manifest,
     mixing,
     neighbours,
     quality,
@@ -85,6 +87,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(docs, benchmark).select("doc_id", "contaminated", "leaks")
 
 
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the text under the loss mask, as read back from the tokens."""
+    said = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return chat.read_back(chat.format_conversations(turns)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def linked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credential parts as ``kind:start:end``, and a digest of the strong ones."""
 
@@ -129,6 +144,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search_forest(forest, vectors.where("vec_id % 20 = 0"), k=20)
 
 
+def proof_digests(docs: DataFrame, presented_text: str = "text") -> DataFrame:
+    """Each document's leaf, roots and proof digest, and whether it verifies with a given text."""
+    fields = (presented_text if name == "text" else name for name in manifest.DOCUMENT_FIELDS)
+    presented = manifest.leaf_digest(*fields).alias("presented")
+    proofs = manifest.prove(manifest.build_manifest(docs, keep=["doc_id", presented]))
+    siblings = F.transform("proof", lambda step: F.concat(step.before, step.after))
+    return proofs.select(
+        *("entry.doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        manifest.folded_root(F.col("entry.presented"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding, in steps of 1/1024 about 100,000, on its eight leading whitened components.
 

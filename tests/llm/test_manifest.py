@@ -71,6 +71,18 @@ def test_only_the_real_row_folds_to_the_root(built):
     assert records(proofs.select(real, forged).distinct()) == [(True, False)]
 
 
+def test_an_audit_names_what_differs_and_does_not_trust_the_manifest(spark):
+    rows = [(i, "web", "en", 1, str(i)) for i in [None, 1, 2, 3, 4, 4, *range(5, 40)]]
+    built = manifest.build_manifest(small_table(spark, rows, DOCS))
+    # The copy is damaged on purpose: 2 is edited, 3 is lost, 4 occurs once and 99 was slipped in.
+    copy = [*rows[:2], (2, "web", "en", 1, "?"), *rows[5:], (99, None, None, None, None)]
+    found = manifest.audit(built, small_table(spark, copy, DOCS), built.root())
+    differing = [(2, "changed"), (3, "missing"), (4, "changed"), (99, "unknown")]
+    assert [row for row in records(found) if row[1] != "verified"] == differing
+    unsigned = manifest.audit(built, small_table(spark, rows, DOCS), digest("another root"))
+    assert {status for _, status in records(unsigned)} == {"changed"}
+
+
 def test_odd_rows_are_leaves_like_any_other(spark):
     rows = [(doc_id, "odd", None, None, text) for doc_id, text in ODD_ROWS]
     rows += [(None,) * 5, *[(1, "odd", "en", 0, "")] * 40]
