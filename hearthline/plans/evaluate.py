@@ -1,12 +1,13 @@
 """Jobs that measure stored models against the defect rates that inspection found."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import LotLayout, require_columns, split_named
 from hearthline.functions.ensemble import Model
-from hearthline.functions.sql import literal
+from hearthline.functions.sql import literal, quoted
 from hearthline.operators import attribution, scoring, selection
 from hearthline.operators.lots import lots_from_log
 from hearthline.operators.splitting import rows_of
@@ -29,18 +30,10 @@ def evaluate(
     with_drivers: bool = True,
 ) -> DataFrame:
     """Write a model's errors, metrics, comparison and top drivers on a split; return the errors."""
-    split = split_named(split)
-    model = registry.load(experiment_id, model_name)
+    split, model = split_named(split), registry.load(experiment_id, model_name)
     rows = rows_of(lots, split)
-    errors = materialize(scoring.lot_errors(rows, [model]))
-    reports = {
-        "lot_errors": errors,
-        "metrics": scoring.regression_metrics(errors),
-        "actual_vs_predicted": scoring.actual_vs_predicted(errors).orderBy("position"),
-    }
-    if with_drivers:
-        reports["top_drivers"] = top_drivers(rows, model)
-    return store.write_reports(model, split, reports)["lot_errors"]
+    attributed = attribution.attribute(rows, model) if with_drivers else None
+    return _write_evaluation(rows, attributed, model, store, split)["lot_errors"]
 
 
 def evaluate_stored_split(
@@ -55,9 +48,42 @@ def evaluate_stored_split(
     return evaluate(lots, registry, store, experiment_id, split=split)
 
 
-def top_drivers(rows: DataFrame, model: Model) -> DataFrame:
+def compare_stored_splits(
+    locations: SplitLocations,
+    registry: ModelRegistry,
+    store: ExperimentStore,
+    experiment_id: str | None = None,
+    splits: Sequence[str] = ("validation", "test"),
+) -> DataFrame:
+    """Evaluate several splits from their own locations, and explain how they differ from the first.
+
+    Returns per split and feature the split's metrics and the ``attribution.feature_shifts``. Each
+    split is read once, and its Shapley values serve both its drivers and the comparison.
+    """
+    splits, model = [split_named(split) for split in splits], registry.load(experiment_id)
+
+    def evaluated(split: str) -> tuple[DataFrame, DataFrame]:
+        lots = locations.read_splits([split], row_ids=True)
+        rows = materialize(attribution.attribute(lots, model))
+        metrics = _write_evaluation(rows, rows, model, store, split)["metrics"]
+        measured = (quoted(name) for name in model.features if name not in model.formulas)
+        return rows.select("split_name", "phis", *measured), metrics
+
+    results = run_together(store.spark, (partial(evaluated, split) for split in splits))
+    attributed, metrics = (reduce(DataFrame.union, tables) for tables in zip(*results))
+    return (
+        attribution.feature_shifts(attributed, model, baseline=splits[0])
+        .join(metrics, "split_name")
+        .select(
+            *("split_name", "feature", "n_rows", "mae", "rmse", "r2", "mean_predicted"),
+            *("mean_value", "mean_phi", "mean_abs_phi", "phi_shift"),
+        )
+    )
+
+
+def top_drivers(attributed: DataFrame, model: Model) -> DataFrame:
     """Each lot's strongest features, by lot and then by rank."""
-    patterns = attribution.lot_patterns(attribution.attribute(rows, model), model)
+    patterns = attribution.lot_patterns(attributed, model)
     return attribution.lot_drivers(patterns.orderBy("lot_no"), model, TOP_DRIVERS)
 
 
@@ -109,3 +135,17 @@ def score_lot_files(
         "row_no", f"{file_name(f'{ORIGIN}.file')} AS file_name", f"* EXCEPT (row_no, {ORIGIN})"
     )
     return selection.with_lot_order(records, "row_no")
+
+
+def _write_evaluation(
+    rows: DataFrame, attributed: DataFrame | None, model: Model, store: ExperimentStore, split: str
+) -> dict[str, DataFrame]:
+    errors = materialize(scoring.lot_errors(rows, [model]))
+    reports = {
+        "lot_errors": errors,
+        "metrics": scoring.regression_metrics(errors),
+        "actual_vs_predicted": scoring.actual_vs_predicted(errors).orderBy("position"),
+    }
+    if attributed is not None:
+        reports["top_drivers"] = top_drivers(attributed, model)
+    return store.write_reports(model, split, reports)

@@ -46,23 +46,28 @@ def promote(
 
 def publish_candidate(lots: DataFrame, model: Model, store: ExperimentStore) -> Names:
     """Store a model with its errors and metrics on the validation rows, but not as the latest."""
-    if rows_of(lots, "validation").isEmpty():
-        raise ValueError("there are no validation rows to judge a model by")
-    write_error_reports(lots, [model], store, ["validation"])
+    write_error_reports(_validation_rows(lots), [model], store, ["validation"])
     store.publish(model, utc_now(), held_back=True)
     return model.experiment_id, model.model_name
 
 
-def promote_if_better(store: ExperimentStore, names: Names, seen: Latest | None = None) -> bool:
-    """``promote`` a published candidate by its validation RMSE; ties go to the lower id."""
+def promote_if_better(
+    lots: DataFrame, store: ExperimentStore, names: Names, seen: Latest | None = None
+) -> bool:
+    """``promote`` a stored model by its RMSE on the validation rows; ties go to the lower id.
+
+    Its rival is measured on the same rows, whatever reports it came with.
+    """
+    model = store.registry().load(*names)
 
-    def merit(experiment_id: str, model_name: str) -> tuple[float, str, str]:
-        metrics = store.read_report("metrics", experiment_id, model_name, "validation")
-        return metrics.selectExpr(_ROUNDED_RMSE).first()[0], experiment_id, model_name
+    def outranks(latest: Latest) -> bool:
+        rival = store.registry().find(*latest.names)
+        if rival is None or rival == model:
+            return rival is None
+        ranked = _ranked(scoring.lot_errors(_validation_rows(lots), [model, rival]))
+        return tuple(ranked.where("rank = 1").select(*MODEL_KEYS).first()) == names
 
-    store.registry().load(*names)
-    own = merit(*names)
-    return promote(store, names, lambda rival: not rival.seat or own < merit(*rival.names), seen)
+    return promote(store, names, outranks, seen)
 
 
 def compete(lots: DataFrame, rivals: ModelRegistry, store: ExperimentStore) -> None:
@@ -75,18 +80,16 @@ def compete(lots: DataFrame, rivals: ModelRegistry, store: ExperimentStore) -> N
     for models in rivals.load_groups():
         writers = (partial(publish_candidate, lots, model, store) for model in models)
         candidates += run_together(store.spark, writers)
-    if not store.claims.latest().seat:
+    if store.registry().find() is None:
         weakest = standings(store).orderBy("rank", ascending=False).first()
-        promote_if_better(store, (weakest.experiment_id, weakest.model_name))
-    seen = {names: store.claims.latest() for names in candidates}
-    run_together(store.spark, (partial(promote_if_better, store, *own) for own in seen.items()))
+        promote_if_better(lots, store, (weakest.experiment_id, weakest.model_name))
+    seen = [(names, store.claims.latest()) for names in candidates]
+    run_together(store.spark, (partial(promote_if_better, lots, store, *own) for own in seen))
 
 
 def standings(store: ExperimentStore) -> DataFrame:
     """Per model with stored validation errors: its metrics, its ``rank`` and ``is_latest``."""
-    errors = store.read_all_reports("lot_errors").where("split_name = 'validation'")
-    metrics = scoring.regression_metrics(errors, MODEL_KEYS)
-    ranked = with_rank(metrics, [], f"{_ROUNDED_RMSE}, {', '.join(MODEL_KEYS)}")
+    ranked = _ranked(store.read_all_reports("lot_errors").where("split_name = 'validation'"))
     latest = literal([name or "" for name in store.claims.latest().names])
     return ranked.selectExpr("*", f"array({', '.join(MODEL_KEYS)}) = {latest} AS is_latest")
 
@@ -96,3 +99,15 @@ def claims_against(store: ExperimentStore, seat: int) -> dict[str, int]:
     outcomes = ("count_if(accepted) AS n_accepted", "count_if(NOT accepted) AS n_refused")
     counts = store.claims.log().where(f"seat = {seat + 1}").selectExpr(*outcomes)
     return collect_small(counts, "the count of claims")[0]
+
+
+def _validation_rows(lots: DataFrame) -> DataFrame:
+    rows = rows_of(lots, "validation")
+    if rows.isEmpty():
+        raise ValueError("there are no validation rows to judge a model by")
+    return rows
+
+
+def _ranked(errors: DataFrame) -> DataFrame:
+    metrics = scoring.regression_metrics(errors, MODEL_KEYS)
+    return with_rank(metrics, [], f"{_ROUNDED_RMSE}, {', '.join(MODEL_KEYS)}")

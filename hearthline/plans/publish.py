@@ -47,7 +47,8 @@ def publish_reports(
         "feature_ranking": attribution.feature_ranking(attributed, model).drop("n_rows"),
         "lot_drivers": driver_table(patterns, model, ReportSizes().drivers_per_lot),
     }
-    on_validation = {"top_drivers": top_drivers(rows_of(lots, "validation"), model)}
+    validation = attribution.attribute(rows_of(lots, "validation"), model)
+    on_validation = {"top_drivers": top_drivers(validation, model)}
     on_all = {"recommendations": best.orderBy("predicted_defect_rate", "lot_no")}
     stored = {}
     for split, reports in (("train", on_train), ("validation", on_validation), ("all", on_all)):

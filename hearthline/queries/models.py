@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import TARGET
 from hearthline.functions.sql import exprs, literal
-from hearthline.operators import attribution, scoring, splitting, trees
+from hearthline.operators import scoring, splitting, trees
 from hearthline.operators.lots import lots_from_log
 from hearthline.plans import evaluate, publish
 from hearthline.queries.inputs import archive, current_model, fresh_store, raw_tables
@@ -58,24 +58,13 @@ def evaluate_separate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     Per split and feature it shows how far the feature moves the mean prediction from validation's.
     """
     registry = ModelRegistry.from_tables(spark, data_dir)
-    model, store = registry.load(), fresh_store(spark, csv_reports=True)
     tables = {
         "validation": archive(spark, data_dir, "validation"),
         "test": lots_from_log(*raw_tables(spark, data_dir)),
     }
     stored = SplitLocations(spark, {split: fresh_folder(spark, split) for split in tables}, "csv")
-
-    def store_and_evaluate(split: str) -> None:
-        stored.write(split, tables[split])
-        evaluate.evaluate_stored_split(stored, registry, store, model.experiment_id, split)
-
-    run_together(spark, (partial(store_and_evaluate, split) for split in tables))
-    attributed = attribution.attribute(stored.read_splits(list(tables)), model)
-    shifts = attribution.feature_shifts(attributed, model, baseline="validation")
-    return shifts.join(store.read_all_reports("metrics"), "split_name").select(
-        *("split_name", "feature", "n_rows", "mae", "rmse", "r2", "mean_predicted"),
-        *("mean_value", "mean_phi", "mean_abs_phi", "phi_shift"),
-    )
+    run_together(spark, (partial(stored.write, *table) for table in tables.items()))
+    return evaluate.compare_stored_splits(stored, registry, fresh_store(spark, csv_reports=True))
 
 
 def publish_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,15 +48,15 @@ def test_a_promotion_never_rests_on_a_model_that_was_replaced_meanwhile(spark, t
         for name, bias in (("poor", 90), ("fair", 40), ("good", 0))
     )
     assert store.registry().find() is None
-    assert promotion.promote_if_better(store, poor)
+    assert promotion.promote_if_better(lots, store, poor)
     stale = store.claims.latest()
-    assert promotion.promote_if_better(store, good, stale)
-    assert not promotion.promote_if_better(store, fair, stale)
+    assert promotion.promote_if_better(lots, store, good, stale)
+    assert not promotion.promote_if_better(lots, store, fair, stale)
     assert store.registry().load().experiment_id == "good"
     assert records(store.read_report("metrics"), "experiment_id") == [("good",)]
     assert promotion.claims_against(store, stale.seat) == {"n_accepted": 1, "n_refused": 1}
     with pytest.raises(NoModelError):
-        promotion.promote_if_better(store, ("unpublished", "m"))
+        promotion.promote_if_better(lots, store, ("unpublished", "m"))
 
 
 def test_the_best_rival_ends_as_the_latest_and_ties_go_to_the_lower_id(spark, tmp_path):
