@@ -10,10 +10,22 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.columns import SPLITS
+from hearthline.operators.branching import ALLOWED_GAP
+from hearthline.operators.formula_graph import FormulaGraph
 from hearthline.operators.scoring import regression_metrics
 from hearthline.operators.splitting import SEED
+from hearthline.operators.trials import NEAR_BEST
 from hearthline.operators.what_if import OUTCOME
-from hearthline.plans import evaluate, experiment, explain, prepare, recommend, train
+from hearthline.plans import (
+    evaluate,
+    experiment,
+    explain,
+    package,
+    prepare,
+    promotion,
+    recommend,
+    train,
+)
 from hearthline.session import scratch_scope, tuned
 from hearthline.sources import files
 from hearthline.sources.csv_files import normalize_columns
@@ -21,12 +33,18 @@ from hearthline.sources.plant_files import Feed, read_inspection_files, read_sen
 from hearthline.sources.splits import SplitFolders, SplitLocations
 from hearthline.sources.store import REPORT_KEYS, ExperimentStore
 
+logger = logging.getLogger("hearthline")
+
 _MODEL_JOBS = {
     "train": "fit a model and publish it as the latest experiment",
     "explain": "write the analysis tables of a model",
     "recommend": "search the settings that lower each lot's predicted defect rate",
     "evaluate": "write a model's errors, metrics and top drivers",
     "run": "train, explain, recommend and evaluate, skipping stages that are done",
+    "grid": "find each lot's best point on a grid over all settings, with a proven gap",
+    "ranges": "widen each lot's best logged settings into ranges that hold all together",
+    "package": "fit formulas and model as one Spark ML workflow and save it",
+    "promote": "make a stored model the latest if it beats the latest on the validation lots",
 }
 
 
@@ -34,21 +52,34 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job on the active Spark session, or on the one that ``spark-submit`` configures."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("hearthline").setLevel(logging.INFO)
+    logger.setLevel(logging.INFO)
     spark = tuned(SparkSession.builder.appName("hearthline").getOrCreate())
     with scratch_scope(spark):
-        if args.job == "prepare":
+        (_run_model_job if args.job in _MODEL_JOBS else _run_file_job)(spark, args)
+
+
+def _run_file_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    match args.job:
+        case "ingest":
+            stored = prepare.ingest_plant_files(spark, args.readings, args.inspections, args.output)
+            print(json.dumps({name: table.count() for name, table in stored.items()}))
+        case "prepare":
             splits = SplitFolders(spark, args.lots, args.format)
             log = _read(spark, args.readings, read_sensor_files)
             inspections = _read(spark, args.inspections, read_inspection_files)
             print(json.dumps(prepare.build_lot_dataset(log, inspections, splits, args.seed)))
-        else:
-            _run_model_job(spark, args)
+        case "score":
+            model = ExperimentStore(spark, args.store).registry(), args.experiment
+            reading = args.format, _config(args).layout
+            evaluate.score_lot_files(spark, args.lots, *model, *reading).write.parquet(args.output)
 
 
 def _run_model_job(spark: SparkSession, args: argparse.Namespace) -> None:
     config = _config(args)
     lots, store = _lots(spark, args, config), ExperimentStore(spark, args.store, args.csv_reports)
+    graph = _formula_graph(spark, args.formula_table, lots, config)
+    if graph.usable:
+        config = replace(config, formulas={**(config.formulas or {}), **graph.expressions()})
     new_model = (lots, store, args.experiment, args.model or train.MODEL_NAME)
     stored_model = (lots, store.registry(), store, args.experiment, args.model)
     match args.job:
@@ -67,6 +98,32 @@ def _run_model_job(spark: SparkSession, args: argparse.Namespace) -> None:
             regression_metrics(errors, REPORT_KEYS).show(truncate=False)
         case "run":
             print(experiment.run_experiment(*new_model, config))
+        case "grid":
+            space = (config.search.split, config.search.settings, args.levels, args.gap)
+            best = recommend.search_full_grid(*stored_model, *space)
+            best.select("lot_no", *OUTCOME, "gap").orderBy(*OUTCOME).show(truncate=False)
+        case "ranges":
+            log, options = spark.read.parquet(args.trials), (args.rise, config.search.settings)
+            recommend.guarantee_ranges(log, *stored_model, *options).show(truncate=False)
+        case "package":
+            package.fit_workflow(lots, graph, config.boosting, config.layout).save(args.output)
+        case "promote":
+            model = store.registry().load(args.experiment, args.model)
+            names = (model.experiment_id, model.model_name)
+            print(json.dumps({"promoted": promotion.promote_if_better(lots, store, names)}))
+
+
+def _formula_graph(
+    spark: SparkSession, path: str | None, lots: DataFrame, config: experiment.ExperimentConfig
+) -> FormulaGraph:
+    """The definitions in a Parquet table or a JSON lines file, with a warning for each bad one."""
+    if path is None:
+        return FormulaGraph((), ())
+    definitions = spark.read.load(path, "json" if ".json" in Path(path).suffix else "parquet")
+    graph = FormulaGraph.resolve(definitions, config.layout.features(lots))
+    for formula in graph.formulas[len(graph.usable) :]:
+        logger.warning("left out formula %r, %s: %s", formula.name, formula.status, formula.cause)
+    return graph
 
 
 def _lots(
@@ -100,30 +157,39 @@ def _read(spark: SparkSession, path: str, read_feed: Callable[..., Feed]) -> Dat
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hearthline", description=__doc__)
-    parser.set_defaults(split=None, lot_nos=None, max_lots=None)
+    parser.set_defaults(split=None, lot_nos=None, max_lots=None, formula_table=None)
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, purpose: str) -> argparse.ArgumentParser:
+    def add_job(name: str, purpose: str, lots: str | None = None) -> argparse.ArgumentParser:
         job = jobs.add_parser(name, help=purpose, description=purpose)
-        job.add_argument("--lots", required=name == "prepare", help="folder of all the splits")
-        job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        if lots:
+            job.add_argument("--lots", required=name not in _MODEL_JOBS, help=lots)
+            job.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        if name in ("ingest", "prepare"):
+            job.add_argument("--readings", required=True, help="file or folder of the sensor log")
+            job.add_argument("--inspections", required=True, help="file or folder of piece counts")
+        else:
+            job.add_argument("--store", required=name != "package", help="the models and reports")
+            job.add_argument("--experiment", help="experiment id; by default a new or the latest")
+            job.add_argument("--config", type=Path, help="JSON file of parameters; see the README")
+        if name in ("ingest", "score", "package"):
+            job.add_argument("--output", required=True, help="folder for the result")
         return job
 
-    job = add_job("prepare", "build the split lot tables from a sensor log and inspections")
-    job.add_argument("--readings", required=True, help="the sensor log: Parquet or CSV files")
-    job.add_argument("--inspections", required=True, help="the piece counts: Parquet or CSV files")
+    add_job("ingest", "load the plant's CSV exports into typed tables")
+    job = add_job("prepare", "build the split lot tables", lots="folder for the splits")
     job.add_argument("--seed", type=int, default=SEED)
+    add_job("score", "predict the lots of some files, in their order", lots="file or folder")
 
     for name, purpose in _MODEL_JOBS.items():
-        job = add_job(name, purpose)
-        job.add_argument("--store", required=True, help="folder for models and reports")
-        job.add_argument("--experiment", help="experiment id; by default a new or the latest one")
+        job = add_job(name, purpose, lots="folder of all the splits")
         job.add_argument("--model", help="model name within the experiment")
-        job.add_argument("--config", type=Path, help="JSON file of parameters; see the README")
         job.add_argument("--csv-reports", action="store_true", help="write the main reports as CSV")
         for split in SPLITS:
             job.add_argument(f"--{split}", metavar="PATH", help=f"the {split} lots, if elsewhere")
-        if name != "train":
+        if name in ("train", "run", "package"):
+            job.add_argument("--formula-table", help="further features, as Parquet or JSON lines")
+        if name in ("explain", "recommend", "evaluate", "run", "grid"):
             job.add_argument("--split", help="train, validation or test")
         if name in ("recommend", "run"):
             job.add_argument("--lot", action="append", dest="lot_nos", help="may be repeated")
@@ -132,6 +198,12 @@ def _parser() -> argparse.ArgumentParser:
             job.add_argument("--sample-rows", type=int, help="explain only a sample of this size")
         if name == "evaluate":
             job.add_argument("--no-drivers", action="store_true", help="skip the Shapley values")
+        if name == "grid":
+            job.add_argument("--levels", type=int, default=5, help="levels of each setting")
+            job.add_argument("--gap", type=float, default=ALLOWED_GAP, help="0 for the optimum")
+        if name == "ranges":
+            job.add_argument("--trials", required=True, help="the Parquet log of search trials")
+            job.add_argument("--rise", type=float, default=NEAR_BEST, help="allowed above the best")
     return parser
 
 

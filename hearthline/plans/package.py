@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
-from hearthline.columns import TARGET, LotLayout
+from hearthline.columns import TARGET, LotLayout, feature_columns
 from hearthline.functions import model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.sql import quoted
@@ -16,14 +16,13 @@ from hearthline.sources.store import ExperimentStore, new_experiment_id, utc_now
 
 def fit_workflow(
     lots: DataFrame,
-    definitions: DataFrame,
+    formulas: FormulaGraph,
     params: BoostingParams = BoostingParams(),
     layout: LotLayout = LotLayout(),
 ) -> PipelineModel:
     """Fit the usable formulas and the model to the train rows, stopping early on validation."""
-    features = layout.features(lots)
-    derived = FormulaFeatures(FormulaGraph.resolve(definitions, features))
-    inputs = [*features, *derived.getOutputCols()]
+    derived = FormulaFeatures(formulas)
+    inputs = [*layout.features(lots), *derived.getOutputCols()]
     trees = DefectRegressor.of(params, inputCols=inputs, validationIndicatorCol="_validates")
     rows = lots.where("split_name IN ('train', 'validation')")
     marked = rows.selectExpr("*", "split_name = 'validation' AS _validates")
@@ -51,7 +50,7 @@ def package_model(
     fitted, by the workflow as loaded again, and by the published node table.
     """
     started_at, experiment_id = utc_now(), new_experiment_id()
-    fitted = fit_workflow(lots, definitions, params)
+    fitted = fit_workflow(lots, FormulaGraph.resolve(definitions, feature_columns(lots)), params)
     fitted.save(path)
     store.publish(as_model(fitted, experiment_id), started_at)
     published = store.registry().load(experiment_id)

@@ -3,10 +3,14 @@
 import json
 
 import pandas as pd
+from pyspark.ml import PipelineModel
 
 from hearthline.__main__ import main
 from hearthline.sources.csv_files import PLANT_NAMES
+from hearthline.sources.splits import SplitFolders
 from hearthline.sources.store import ExperimentStore
+from tests import toy
+from tests.support import records
 
 
 def test_every_job_runs_alone(spark, tiny, tmp_path, capsys):
@@ -19,6 +23,10 @@ def test_every_job_runs_alone(spark, tiny, tmp_path, capsys):
     lots = f"--lots {tmp_path}/lots --format csv"
     raw = f"--readings {tmp_path}/sensor_readings.csv --inspections {tmp_path}/inspections.csv"
 
+    main(f"ingest {raw} --output {tmp_path}/typed".split())
+    counts = json.loads(capsys.readouterr().out)
+    assert (counts["inspections"], counts["refused_files"]) == (len(table), 0)
+
     main(f"prepare {lots} {raw}".split())
     assert json.loads(capsys.readouterr().out) == {"train": 13, "validation": 5, "test": 5}
 
@@ -36,3 +44,34 @@ def test_every_job_runs_alone(spark, tiny, tmp_path, capsys):
     elsewhere = f"--test {tmp_path}/lots/split_name=train --format csv --csv-reports"
     main(f"evaluate --split test {elsewhere} --store {tmp_path}/store".split())
     assert store.read_report("top_drivers").count() == 13 * 5
+
+
+def test_the_jobs_on_a_stored_model_and_the_packaging_job(spark, tmp_path, capsys):
+    worse = toy.TWO_BY_TWO._replace(experiment_id="worse", base_score=50.0)
+    store = toy.store_with(spark, tmp_path / "store", toy.TWO_BY_TWO, worse)
+    lots = toy.corner_lots(spark)
+    SplitFolders(spark, f"{tmp_path}/lots").write(lots.drop("row_id"))
+    trials = lots.selectExpr("lot_no", "row_id AS trial_id", "1 AS trial_no", "a", "b")
+    trials.write.parquet(f"{tmp_path}/trials")
+    config = {"boosting": {"max_trees": 1}, "search": {"settings": ["a", "b"]}}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    chain = {"half": "gap / 2", "gap": "b - a"}
+    formulas = [{"formula_name": name, "expression": text} for name, text in chain.items()]
+    (tmp_path / "formulas.jsonl").write_text("\n".join(map(json.dumps, formulas)))
+
+    def run(job):
+        paths = f"--lots {tmp_path}/lots --store {store.root} --config {tmp_path}/config.json"
+        main(f"{job} {paths}".split())
+        return capsys.readouterr().out
+
+    assert json.loads(run("promote --experiment toy")) == {"promoted": True}
+    run("grid --split test --levels 3 --gap 0")
+    assert records(store.read_report("grid_optima", "toy"), "predicted_defect_rate") == [(10,)] * 4
+    run(f"ranges --trials {tmp_path}/trials --rise 100")
+    assert set(records(store.read_report("guaranteed_ranges", "toy"), "worst_case")) == {(60,)}
+    run(f"score --output {tmp_path}/scores")
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert records(scores, "row_no", "lot_no")[3:5] == [(4, "test-3"), (5, "train-0")]
+    run(f"package --formula-table {tmp_path}/formulas.jsonl --output {tmp_path}/workflow")
+    scored = PipelineModel.load(f"{tmp_path}/workflow").transform(lots.select("a", "b", "c"))
+    assert scored.columns == ["a", "b", "c", "gap", "half", "prediction"]

@@ -77,12 +77,10 @@ def test_every_definition_gets_the_first_status_that_applies_with_its_cause(spar
         ("typo", None, None, "a b"),
         (None, None, None, "a"),
     ]
-    graphs = [
-        prepare.add_chained_features(lots, small_table(spark, order, DEFINITIONS), str(tmp_path))
-        for order in (rows, rows[::-1])
-    ]
-    assert graphs[0].usable == graphs[1].usable
-    depths = [(formula.name, formula.depth) for formula in graphs[0].usable]
+    graph = prepare.add_chained_features(lots, small_table(spark, rows, DEFINITIONS), str(tmp_path))
+    backwards = FormulaGraph.resolve(small_table(spark, rows[::-1], DEFINITIONS), "abc")
+    assert graph.usable == backwards.usable
+    depths = [(formula.name, formula.depth) for formula in graph.usable]
     assert depths == [("Gap", 1), ("gap", 1), ("b a", 2), ("top", 3), ("a", 4)]
     assert records(spark.read.parquet(f"{tmp_path}/unusable_formulas").drop("depth")) == [
         ("between", "blocked", "needs one"),
@@ -99,7 +97,7 @@ def test_every_definition_gets_the_first_status_that_applies_with_its_cause(spar
     enriched = spark.read.parquet(f"{tmp_path}/enriched_lots")
     assert enriched.columns == [*lots.columns, "Gap", "gap_", "b a", "top", "a_"]
     assert enriched.where("row_id = 0").first()[-5:] == (1.5, 3.5, -1.75, 0.875, 1.1875)
-    alone = lots.selectExpr("row_id", *graphs[0].expressions().values())
+    alone = lots.selectExpr("row_id", *graph.expressions().values())
     assert records(alone) == records(enriched, "row_id", *enriched.columns[-5:])
 
 
