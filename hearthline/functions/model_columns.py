@@ -22,8 +22,6 @@ from hearthline.functions.arrow import (
     evaluated_once,
     lists_of,
     matrix_of,
-    struct_column,
-    structs_of,
     task_sums,
 )
 from hearthline.functions.ensemble import Batch, Model
@@ -33,7 +31,6 @@ from hearthline.functions.sql import array_of, present
 Bounds = Mapping[str, tuple[float, float]]
 
 _VARIANT_VALUES = 80_000
-_CANDIDATE_LOTS = 4_096
 
 
 def feature_value(model: Model, name: str) -> str:
@@ -90,22 +87,6 @@ def variant_predictions(model: Model, variants: Sequence[Mapping[str, float]]) -
     return _array_column([model], predict, lambda _: 1 + len(variants), _VARIANT_VALUES)
 
 
-def candidate_predictions(model: Model, names: Sequence[str], candidates: str) -> Column:
-    """One prediction for each of the row's own ``candidates``, which are values for ``names``."""
-
-    def predict(vectors: pa.Array, tried: pa.Array) -> pa.Array:
-        counts, scores = tried.value_lengths().to_numpy(), np.empty(0)
-        if counts.any():
-            batch = {name: own.repeat(counts) for name, own in batch_of(model, vectors).items()}
-            changes = np.ascontiguousarray(matrix_of(tried.flatten()).T)
-            scores = model.predict(batch | dict(zip(names, changes)))
-        offsets = np.r_[0, counts.cumsum()].astype(np.int32)
-        return structs_of(scores=pa.ListArray.from_arrays(offsets, scores))
-
-    inputs = [feature_values(model, model.features), candidates]
-    return struct_column(predict, inputs, "scores array<double>", _CANDIDATE_LOTS).scores
-
-
 def leaves_reached(model: Model) -> Column:
     """The id of the leaf that the row reaches in each tree."""
 

@@ -15,15 +15,12 @@ from hearthline.functions import box_columns, model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
 from hearthline.functions.sql import exprs, literal, unpacked
-from hearthline.operators.distribution import join_salted
+from hearthline.operators.distribution import deal, join_salted
 from hearthline.operators.what_if import IMPROVEMENT, TIE, levels
 from hearthline.session import materialize
 
 ALLOWED_GAP = 0.00003
 
-# A box takes milliseconds, so tasks are sized by the number of boxes and not by their bytes.
-_MIN_TASK_BOXES, _MAX_TASK_BOXES = 16, 20_000
-
 
 def distinct_levels(model: Model, bounds: Bounds, n_levels: int) -> dict[str, list[float]]:
     """The levels of each setting that the model can tell apart: the lowest of each such run."""
@@ -72,7 +69,8 @@ def best_grid_points(
     relaxed, waves = box_columns.relaxed_box(model, grid, ["inputs", "lows", "highs"]), []
     n_boxes = frontier.count()
     while n_boxes or not waves:
-        boxes = materialize(_dealt(frontier, n_boxes).withColumn("found", relaxed))
+        dealt = deal(frontier, n_boxes, ["lot", "lows", "highs"])
+        boxes = materialize(dealt.withColumn("found", relaxed))
         waves.append(materialize(_judged(boxes, allowed_gap)))
         frontier = _halves(waves[-1].where("is_open"))
         n_boxes = frontier.count()
@@ -93,13 +91,6 @@ def best_grid_points(
     )
 
 
-def _dealt(frontier: DataFrame, n_boxes: int) -> DataFrame:
-    """The boxes spread evenly, even if most are one hard lot's."""
-    cores = frontier.sparkSession.sparkContext.defaultParallelism
-    n_tasks = 1 + max(min(cores - 1, n_boxes // _MIN_TASK_BOXES), n_boxes // _MAX_TASK_BOXES)
-    return frontier.repartition(n_tasks, "lot", "lows", "highs")
-
-
 def _judged(boxes: DataFrame, allowed_gap: float) -> DataFrame:
     """The boxes with their lot's ``best`` prediction so far, and whether each ``is_open``."""
     lowest = boxes.groupBy("lot").agg(*exprs("min(least(best, found.prediction)) AS best"))

@@ -22,6 +22,7 @@ _ROW_KEYS = ("row_id", "row_no", "trial_id", "request_id")
 _MIN_TASK_BYTES = 256 * 1024
 _MAX_TASK_BYTES = 128 * 1024**2
 _MAX_TASKS = 100_000
+_MIN_COSTLY_ROWS, _MAX_COSTLY_ROWS = 50, 20_000
 
 
 def collect_small(frame: DataFrame, what: str, max_rows: int = SMALL_ROWS) -> list[dict]:
@@ -66,6 +67,13 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(min(cores, 1 + scanned_bytes(frame) // _MIN_TASK_BYTES))
 
 
+def deal(frame: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that each take milliseconds by their number, where Spark would go by bytes."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    n_tasks = 1 + max(min(cores - 1, n_rows // _MIN_COSTLY_ROWS), n_rows // _MAX_COSTLY_ROWS)
+    return frame.repartition(n_tasks, *keys)
+
+
 def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and their ``count``.
 

@@ -1,9 +1,9 @@
 """The Bayesian search for the settings that give a lot its lowest predicted defect rate.
 
-All lots advance together, in waves of ten trials. A wave proposes candidates from what each lot's
-earlier trials have shown, scores them, and stores the lots with their new trials, so a lost
-executor costs one wave at most. A lot's budget of trials is fixed, so its state fits into its own
-row and no wave needs a shuffle. Its draws depend on the seed and the lot alone.
+All lots advance together, in waves of ten trials. A wave ranks each lot's earlier trials, proposes
+candidates from them, puts these into the lot's base row and scores them. Its trials are stored, so
+a lost executor costs one wave at most. A lot's budget of trials is fixed, so no lot is a hot key,
+and its draws depend on the seed and the lot alone.
 
 Results are what-ifs of the model: a mean or std moves while the lot's extremes stay as they were,
 unless they are named as followers.
@@ -14,11 +14,12 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from hearthline.functions import extremes, model_columns, parzen
+from hearthline.functions import extremes, model_columns
 from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
 from hearthline.functions.sql import array_of, exprs, literal, quoted, unpacked
-from hearthline.operators.distribution import join_salted, semi_join, spread
+from hearthline.operators import parzen
+from hearthline.operators.distribution import deal, join_salted
 from hearthline.operators.ranking import top_per_group
 from hearthline.operators.what_if import IMPROVEMENT, OUTCOME
 from hearthline.session import materialize, run_together
@@ -27,11 +28,11 @@ N_TRIALS = 60
 SEARCH_SEED = 2024
 WAVE_TRIALS = parzen.UNIFORM_TRIALS
 
-# What a search needs of a lot's earlier trials: the numbers still to run, how many were logged,
-# their density per setting and cell, and the best of them.
-HISTORY = ("_open", "_n_logged", "_densities", "_elite")
+# What a search needs of a lot's earlier trials: the numbers still to run, and the best logged.
+HISTORY = ("_open", "_logged")
 
-_TRIAL = "struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>"
+_TRIAL = "struct(predicted_defect_rate, trial_no, settings)"
+_TRIALS = "array<struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>>"
 
 
 def search_lots(
@@ -49,66 +50,51 @@ def search_lots(
     """
     if n_trials < 1:
         raise ValueError("a search needs at least one trial")
-    space, no_trials = parzen.Space(bounds), f"CAST(array() AS array<{_TRIAL}>)"
     if not set(HISTORY) <= set(bases.columns):
-        no_densities = f"array_repeat({parzen.NO_DENSITY}, {len(bounds)})"
-        blank = (f"sequence(1, {n_trials})", "0L", no_densities, no_trials)
-        bases = bases.withColumns(dict(zip(HISTORY, exprs(*blank))))
-    lots = spread(bases).selectExpr("*", f"{no_trials} AS trials")
-
-    edges = space.cell_edges("_densities", "concat(_elite, trials)", "(_n_logged + size(trials))")
-    proposal = space.proposal("_edges", f"xxhash64({seed}L, lot_no)", "number")
-    if followers:
-        tried = {name: f"_tried[{slot}]" for slot, name in enumerate(bounds)}
-        moved = array_of(extremes.following(name, model.features, tried) for name in followers)
-        proposal = f"transform(array({proposal}), _tried -> concat(_tried, {moved}))[0]"
-    candidates = f"transform(slice(_open, 1, {WAVE_TRIALS}), number -> {proposal})"
-    scores = model_columns.candidate_predictions(model, [*bounds, *followers], "_candidates")
-    scored = f"arrays_zip(_scores, slice(_open, 1, {WAVE_TRIALS}), _candidates)"
-    advanced = (
-        "* EXCEPT (_open, _densities, trials, _candidates, _scores, _new)",
-        f"slice(_open, {WAVE_TRIALS + 1}, {n_trials}) AS _open",
-        f"transform(_densities, (density, slot) -> {space.density('_new', 'density')}) _densities",
-        "concat(trials, _new) AS trials",
-    )
-    for _ in range(0, n_trials, WAVE_TRIALS):
-        # Behind a generator a step is computed once per lot, not again wherever it is used.
-        lots = materialize(
-            lots.selectExpr("*", f"explode(array({edges})) AS _edges")
-            .selectExpr("* EXCEPT (_edges)", f"explode(array({candidates})) AS _candidates")
-            .withColumn("_scores", scores)
-            .selectExpr("*", f"explode(array(CAST({scored} AS array<{_TRIAL}>))) AS _new")
-            .selectExpr(*advanced)
+        blank = (f"sequence(1, {n_trials}) AS _open", f"CAST(array() AS {_TRIALS}) AS _logged")
+        bases = bases.selectExpr("*", *blank)
+    lots = materialize(bases.selectExpr("*", "monotonically_increasing_id() AS _lot"))
+    lots = deal(lots, lots.count(), ["_lot"])
+
+    tried = {name: f"settings[{slot}]" for slot, name in enumerate([*bounds, *followers])}
+    moved = array_of(extremes.following(name, model.features, tried) for name in followers)
+    score = model_columns.prediction(model._replace(formulas={**model.formulas, **tried}))
+    waves = [lots.selectExpr("_lot", "inline(_logged)")]
+    for start in range(1, n_trials + 1, WAVE_TRIALS):
+        earlier = reduce(DataFrame.union, waves).groupBy("_lot")
+        # As merge joins, all steps of a wave share the one partitioning by lot.
+        ranked = earlier.agg(*exprs(f"sort_array(collect_list({_TRIAL})) AS ranking")).hint("merge")
+        wanted = (
+            lots.selectExpr("_lot", "_open", f"xxhash64({seed}L, lot_no) AS seed")
+            .join(ranked, "_lot", "left")
+            .selectExpr("*", f"explode(slice(_open, {start}, {WAVE_TRIALS})) AS trial_no")
+        )
+        scored = (
+            parzen.propose(wanted, bounds, "_lot")
+            .join(lots.hint("merge"), "_lot")
+            .withColumn("settings", *exprs(f"concat(settings, {moved})"))
+            .withColumn("predicted_defect_rate", score)
         )
-    return lots.drop(*HISTORY).withColumn("baseline_prediction", model_columns.prediction(model))
+        waves.append(materialize(scored.select(*waves[0].columns)))
 
+    in_order = f"sort_array(collect_list(struct(trial_no, {_TRIAL} AS trial))).trial AS trials"
+    trials = reduce(DataFrame.union, waves[1:]).groupBy("_lot").agg(*exprs(in_order))
+    searched = lots.drop(*HISTORY).join(trials, "_lot").drop("_lot")
+    return searched.withColumn("baseline_prediction", model_columns.prediction(model))
 
-def summarised_history(logged: DataFrame, bounds: Bounds, n_trials: int = N_TRIALS) -> DataFrame:
+
+def summarised_history(logged: DataFrame, n_trials: int = N_TRIALS) -> DataFrame:
     """The ``HISTORY`` of each lot of some scored trials that lacks a number up to ``n_trials``.
 
-    Every part is an aggregate of fixed size, however many trials one lot has logged.
+    However many trials one lot has logged, it is guided by its best ``N_TRIALS``, as many as a
+    whole search has.
     """
     numbers = f"collect_set(trial_no) FILTER (WHERE trial_no BETWEEN 1 AND {n_trials})"
     still_open = f"array_except(sequence(1, {n_trials}), {numbers}) AS _open"
-    counted = logged.groupBy("lot_no").agg(*exprs(still_open, "count(*) AS _n_logged"))
-    unfinished = materialize(counted.where("size(_open) > 0"))
-    earlier = materialize(semi_join(logged, unfinished, ["lot_no"]))
-
-    order = "predicted_defect_rate, trial_no, trial_id"
-    best = top_per_group(earlier, ["lot_no"], order, parzen.ELITE_TRIALS).groupBy("lot_no")
-    trial = "struct(predicted_defect_rate, trial_no, settings)"
-    elite = best.agg(*exprs(f"collect_list({trial}) AS _elite"))
-    # Sums of floats are rounded, since their last digits depend on the order of the rows.
-    density = array_of(f"double(float(sum(bump[{cell}])))" for cell in range(parzen.CELLS))
-    densities = (
-        earlier.selectExpr("lot_no", "posexplode(settings) AS (slot, value)")
-        .selectExpr("lot_no", "slot", f"{parzen.Space(bounds).bump('value')} AS bump")
-        .groupBy("lot_no", "slot")
-        .agg(*exprs(f"{density} AS density"))
-        .groupBy("lot_no")
-        .agg(*exprs("sort_array(collect_list(struct(slot, density))).density AS _densities"))
-    )
-    return unfinished.join(densities, "lot_no").join(elite, "lot_no")
+    unfinished = logged.groupBy("lot_no").agg(*exprs(still_open)).where("size(_open) > 0")
+    best = top_per_group(logged, ["lot_no"], "predicted_defect_rate, trial_no, trial_id", N_TRIALS)
+    trials = f"collect_list({_TRIAL}) AS _logged"
+    return unfinished.join(best.groupBy("lot_no").agg(*exprs(trials)), "lot_no")
 
 
 def recommendations(

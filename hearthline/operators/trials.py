@@ -140,7 +140,7 @@ class ScoredTrials:
 
         A lot gets one new trial for each number up to ``n_trials`` that it never logged.
         """
-        starts = summarised_history(self.trials, bounds, n_trials).join(self.bases, "lot_no")
+        starts = summarised_history(self.trials, n_trials).join(self.bases, "lot_no")
         searched = search_lots(materialize(starts), self.model, bounds, n_trials)
         new = searched.selectExpr("lot_no", "trials AS new_trials")
         return self._winners().join(new, "lot_no", "left")

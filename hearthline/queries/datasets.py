@@ -1,6 +1,6 @@
 """The lot archive as a modelling dataset: features, strata, splits and their soundness."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from hearthline.functions.sql import literal, present_columns, quoted
 from hearthline.operators import features, formulas, selection, splitting
 from hearthline.plans import prepare
 from hearthline.queries.inputs import archive
-from hearthline.session import fresh_folder
+from hearthline.session import fresh_folder, run_together
 from hearthline.sources.splits import SplitFolders
 from hearthline.sources.tables import read_table
 
@@ -69,7 +69,8 @@ def write_and_read_splits(spark: SparkSession, data_dir: str) -> DataFrame:
             *map(quoted, found),
         )
 
-    return reduce(DataFrame.union, map(load, ("Training", "VAL", "test")))
+    loads = (partial(load, name) for name in ("Training", "VAL", "test"))
+    return reduce(DataFrame.union, run_together(spark, loads))
 
 
 def select_tunables(spark: SparkSession, data_dir: str) -> DataFrame:

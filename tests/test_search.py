@@ -1,12 +1,13 @@
 """Setting searches, checked by rescoring what they return with a plain tree walk."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 
 from hearthline.columns import LINE
-from hearthline.operators import recipe, search, what_if
+from hearthline.operators import distribution, recipe, search, what_if
 from hearthline.operators.distribution import small_table
 from hearthline.plans.recommend import (
     SearchOptions,
@@ -229,7 +230,7 @@ def test_only_open_trials_are_scored(spark):
     lots, bounds = toy.corner_lots(spark), {"a": (99.0, 101.0), "b": (859.0, 861.0)}
     logged = {"test-0": [1, 2, 4, 5, 6, 7, 8], "test-1": [60], "test-2": range(1, 10)}
     rows = [(lot, n, n, 10.0, [99.0, None]) for lot, numbers in logged.items() for n in numbers]
-    history = search.summarised_history(small_table(spark, rows, SCORED_TRIALS), bounds, 9)
+    history = search.summarised_history(small_table(spark, rows, SCORED_TRIALS), 9)
 
     def trials(bases):
         searched = search.search_lots(bases, toy.TWO_BY_TWO, bounds, 9)
@@ -243,20 +244,22 @@ def test_only_open_trials_are_scored(spark):
 def test_a_resumed_search_is_guided_by_the_logged_scores(spark):
     rows = [("test-3", n, n, abs(n - 130.0), [99 + (n - 100) / 20]) for n in range(100, 140)]
     logged, bounds = small_table(spark, rows, SCORED_TRIALS), {"a": (99, 101)}
-    starts = toy.corner_lots(spark).join(search.summarised_history(logged, bounds, 10), "lot_no")
+    starts = toy.corner_lots(spark).join(search.summarised_history(logged, 10), "lot_no")
     (searched,) = search.search_lots(starts, toy.TWO_BY_TWO, bounds, 10).collect()
     assert np.mean([abs(trial.settings[0] - 100.5) for trial in searched.trials]) < 0.25
 
 
-def test_a_wave_shuffles_nothing_and_uses_python_only_to_score(spark, monkeypatch, capsys):
+def test_a_wave_shuffles_only_by_lot_and_uses_python_only_to_score(spark, monkeypatch, capsys):
     def explained(wave):
         wave.explain()
         return materialize(wave)
 
     monkeypatch.setattr(search, "materialize", explained)
+    monkeypatch.setattr(distribution, "_MIN_COSTLY_ROWS", 1)
     search.search_lots(toy.corner_lots(spark), toy.TWO_BY_TWO, {"a": (99.0, 101.0)}, 20)
-    _, _, second_wave = capsys.readouterr().out.split("== Physical Plan ==")
-    assert second_wave.count("EvalPython") == 1 and "Exchange" not in second_wave
+    wave = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert wave.count("EvalPython") == 1
+    assert wave.count("Exchange") == len(re.findall(r"hashpartitioning\(_lot#\d+L, \d+\)", wave))
 
 
 def test_a_store_keeps_the_answers_of_all_queues_once(spark, tmp_path, monkeypatch):
