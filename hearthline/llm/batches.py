@@ -154,7 +154,7 @@ def sum_over_rows(
     result = np.zeros(shape)
     n_blocks = -(-result.size // _SUM_BLOCK)
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    n_tasks = cores + scanned_bytes(frame) // _BYTES_PER_TASK
+    n_tasks = cores + len(frame.inputFiles()) + scanned_bytes(frame) // _BYTES_PER_TASK
     summed = added(added(frame.mapInArrow(task_sum, schema), 4 * math.isqrt(n_tasks)), 1)
     for number, block in block_sums(summed.toArrow().to_batches()).items():
         result.ravel()[number * _SUM_BLOCK :][: len(block)] = block
