@@ -25,7 +25,7 @@ from hearthline.session import materialize
 TILE_LOTS = 2_048
 TILE_SCENARIOS = 256
 
-# A census is summed on the driver and sent to every task, so one of more entries is not taken.
+# A census is collected and sent to every task, so one of more entries is not taken.
 MAX_CENSUS_ENTRIES = 2_000_000
 
 _PAIR = "serial long, n_overrides int, baseline_prediction double, predicted_defect_rate double"
