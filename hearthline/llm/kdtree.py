@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+_COMPONENTS_AT_ONCE = 1 << 18
+
 
 class Metric(NamedTuple):
     """A distance: from each query to every point, and its least value within each query's box."""
@@ -98,12 +100,21 @@ class Nearest:
 
 
 def search_tree(
-    tree: KDTree, metric: Metric, queries: np.ndarray, own_ids: np.ndarray | None, nearest: Nearest
+    tree: KDTree,
+    metric: Metric,
+    queries: np.ndarray,
+    own_ids: np.ndarray | None,
+    nearest: Nearest,
+    whole_numbers: bool = False,
 ) -> None:
     """Improve ``nearest`` by the points of a tree, leaving out each query's entry of ``own_ids``.
 
     Every query has its own frontier of nodes, and all queries step together: each opens its
     nearest box, and stops once that lies beyond its kth neighbour.
+
+    A leaf is scanned by a matrix product, which is exact for ``whole_numbers``. For others its
+    rounding can exceed the gaps between neighbours, so it only rules out what is surely too far.
+    The rest is measured term by term, like the boxes, and thus alike in whichever leaf it lies.
     """
     first_leaf = len(tree.ids) - 1
     frontier = np.full((len(queries), len(tree.lows)), np.inf, queries.dtype)
@@ -112,9 +123,13 @@ def search_tree(
         frontier[rows, nodes] = metric.to_boxes(queries[rows], tree.lows[nodes], tree.highs[nodes])
 
     def scan(rows: np.ndarray, leaf: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        distances = metric.to_points(queries[rows], tree.points[leaf])
-        row, place = (distances <= nearest.distances[rows, -1:]).nonzero()
-        return rows[row], distances[row, place], tree.ids[leaf][place]
+        asked, points, limits = queries[rows], tree.points[leaf], nearest.distances[rows, -1:]
+        distances = metric.to_points(asked, points)
+        if whole_numbers:
+            row, place = (distances <= limits).nonzero()
+            return rows[row], distances[row, place], tree.ids[leaf][place]
+        row, place = (~(distances > limits + _rounding_error(asked, points))).nonzero()
+        return rows[row], _term_by_term(metric, asked, row, points, place), tree.ids[leaf][place]
 
     active = np.arange(len(queries))
     push(active, np.zeros_like(active))
@@ -139,6 +154,23 @@ def search_tree(
         active = active[going]
 
 
+def _rounding_error(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Per query, how far two ways of computing its distance to one of the points can differ."""
+    relative = 4 * (queries.shape[1] + 3) * np.finfo(queries.dtype).eps
+    return relative * (_squares(queries)[:, None] + _squares(points).max())
+
+
+def _term_by_term(
+    metric: Metric, queries: np.ndarray, rows: np.ndarray, points: np.ndarray, places: np.ndarray
+) -> np.ndarray:
+    """The distance within each pair of a query and a point, the point taken as a box."""
+    distances, step = np.empty(len(rows), queries.dtype), 1 + _COMPONENTS_AT_ONCE // points.shape[1]
+    for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+        corners = points[places[some]]
+        distances[some] = metric.to_boxes(queries[rows[some]], corners, corners)
+    return distances
+
+
 def _precedes(
     distances: np.ndarray, ids: np.ndarray, other_distances: np.ndarray, other_ids: np.ndarray
 ) -> np.ndarray:

@@ -108,7 +108,8 @@ def search_forest(
 
     The score is the inner product, highest first, or for the ``measure`` 'euclidean' the squared
     distance, lowest first. Ties go to the smaller id. Between whole-number vectors it is an exact
-    long, which stops at the ends of that type; otherwise it is a double, exact up to rounding.
+    long, which stops at the ends of that type; otherwise it is the double that summing the pair's
+    own terms gives, so copies tie and vectors far from the origin keep their order.
 
     A query with fewer than ``k`` candidates gets them all, so an empty forest or query table gives
     no rows. Queries are usable on the terms of ``build_forest``, and of several with one id the
@@ -168,7 +169,7 @@ def _search_tile(
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, kind))]
     if len(block) and len(nodes):
         tree, queries = _aligned(nodes.sort_by("node"), matrix_of(block["vector"]), integral)
-        query_ids = block["query_id"].to_numpy()
+        metric, query_ids = _within_a_long(metric, queries), block["query_id"].to_numpy()
         limits = block["distance"].fill_null(0).to_numpy().astype(queries.dtype)
         limits[np.asarray(block["distance"].is_null())] = np.inf
         limit_ids = block["id"].fill_null(_LONG.max).to_numpy()
@@ -176,7 +177,7 @@ def _search_tile(
             some = slice(start, start + _STEP_QUERIES)
             nearest = Nearest(limits[some], limit_ids[some], k)
             own_ids = query_ids[some] if skip_own_id else None
-            search_tree(tree, _within_a_long(metric, queries), queries[some], own_ids, nearest)
+            search_tree(tree, metric, queries[some], own_ids, nearest, integral)
             rows, distances, ids = nearest.found()
             found.append((query_ids[some][rows], ids, distances.astype(kind)))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "id", "distance"])

@@ -45,12 +45,13 @@ def unlimited(n_queries, k):
     st.integers(1, 7),
     st.integers(2, 9),
     st.sampled_from(list(neighbours.MEASURES)),
+    st.booleans(),
 )
-def test_one_tree_finds_what_scoring_every_point_finds(points, k, leaf_rows, measure):
+def test_one_tree_finds_what_scoring_every_point_finds(points, k, leaf_rows, measure, as_whole):
     ids, matrix = np.arange(len(points))[::-1] - 5, np.array(points, float)
     metric, sign = neighbours.MEASURES[measure]
-    nearest = unlimited(len(ids), k)
-    kdtree.search_tree(kdtree.build_tree(ids, matrix, leaf_rows), metric, matrix, ids, nearest)
+    tree, nearest = kdtree.build_tree(ids, matrix, leaf_rows), unlimited(len(ids), k)
+    kdtree.search_tree(tree, metric, matrix, ids, nearest, as_whole)
     rows, distances, found = nearest.found()
     named = list(zip(ids.tolist(), points))
     expected = [(row[0], *row[2:]) for row in brute_force(named, named, k, measure)]
@@ -118,6 +119,23 @@ def test_real_vectors_give_double_scores_and_only_finite_ones_count(spark):
     assert records(found) == brute_force(rows, rows, 3)
 
 
+@pytest.mark.parametrize("measure", neighbours.MEASURES)
+def test_real_vectors_far_from_the_origin_keep_their_order_and_copies_tie(spark, measure):
+    points = 1e9 + np.random.default_rng(4).normal(size=(300, 5))
+    points[::3] = points[0]
+    rows = list(enumerate(points.tolist()))
+    forest = neighbours.build_forest(vectors_of(spark, rows, "double"), leaf_rows=7)
+    found = neighbours.search_forest(forest, vectors_of(spark, rows[::10], "double"), 9, measure)
+    expected = []
+    for query, vector in rows[::10]:
+        terms = points * vector if measure == "inner_product" else (points - vector) ** 2
+        scores = terms.sum(axis=1)
+        order = np.argsort(neighbours.MEASURES[measure][1] * scores, kind="stable")
+        best = enumerate(order[order != query][:9], 1)
+        expected += [(query, rank, other, scores[other]) for rank, other in best]
+    assert records(found) == expected
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors_of(spark, [(1, [1]), (2, [2])]), vectors_of(spark, [])
     for indexed, asked in ((none, some), (some, none)):
