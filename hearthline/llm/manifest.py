@@ -35,6 +35,7 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _TOP = 0
 _DIGITS = 64
+_ABSENT = "0" * _DIGITS
 _COORDINATES = ["tree", "level", "place"]
 _ADDRESS = ["position", "tree", "place", "n_leaves"]
 _PROOF = "subroot string, root string, proof array<struct<before: string, after: string>>"
@@ -113,13 +114,7 @@ def build_manifest(
     trees = with_position(materialize(extents), [], ["first"], "tree")
     placed = join_small(ordered, trees, ["source"]).selectExpr("*", "position - first AS place")
     leaves = placed.select("id", "entry", "leaf", *_ADDRESS)
-
-    n_trees, largest = trees.selectExpr("count(*)", "coalesce(max(n_leaves), 0)").first()
-    levels = _levels(leaves.selectExpr("tree", "place", "leaf", "n_leaves"), largest)
-    tops = reduce(DataFrame.union, levels).where("width = 1")
-    subroots = tops.selectExpr(f"{_TOP}L", "tree - 1", "digest", f"{n_trees}L")
-    nodes = reduce(DataFrame.union, levels[1:] + _levels(subroots, n_trees))
-    return Manifest(leaves, materialize(nodes.drop("width")))
+    return Manifest(leaves, _nodes_above(leaves, trees))
 
 
 def multiproofs(manifest: Manifest, leaves: DataFrame, part_leaves: int = PART_LEAVES) -> DataFrame:
@@ -198,9 +193,13 @@ def audit(
 
     Returns each id of either side with its ``status``: ``verified`` if its rows fold to that root,
     ``changed`` if they do not or their number differs, ``missing`` from the copy, or ``unknown`` to
-    the manifest. The manifest itself need not be trusted: a forged node makes its rows ``changed``.
-    Null ids count as one id.
+    the manifest. Null ids count as one id.
+
+    The manifest itself need not be trusted. Its nodes are hashed anew from its leaves, because a
+    stored node could stand in for rows that were taken out of the copy and the leaves alike. If any
+    leaf is forged or gone, no row is ``verified``.
     """
+    manifest = Manifest(manifest.leaves, _nodes_above(manifest.leaves, manifest.leaves))
     key = F.struct(F.col(id_column).alias("id")).alias("key")
     presented = docs.groupBy(key, leaf_digest(*fields).alias("leaf")).count()
     ids = manifest.leaves.withColumn("entry", F.struct("id"))
@@ -227,8 +226,13 @@ class _SharedTree:
         self._heights = {tree: _height(width) for tree, width in widths.items()}
 
     def digest(self, tree: int, level: int, place: int) -> str:
-        """A fetched or derived node. A subroot that was not fetched is the top of its own tree."""
-        return self._digests.get((tree, level, place)) or self.top(place + 1)
+        """A fetched or derived node; the subroot of one of the part's trees is that tree's top.
+
+        A node that a damaged manifest lacks is all zeros, so that no proof through it holds.
+        """
+        if (tree, level) == (_TOP, 0) and place + 1 in self._heights:
+            return self.top(place + 1)
+        return self._digests.get((tree, level, place), _ABSENT)
 
     def top(self, tree: int) -> str:
         return self.digest(tree, self._heights[tree], 0)
@@ -275,6 +279,17 @@ def _runs_to_root(
     yield from climb(_TOP, n_trees, {tree - 1 for tree in trees})
 
 
+def _nodes_above(leaves: DataFrame, trees: DataFrame) -> DataFrame:
+    """The ``nodes`` of a manifest. ``trees`` names each ``tree`` with its ``n_leaves``."""
+    extents = ("coalesce(max(tree), 0)", "coalesce(max(n_leaves), 0)")
+    n_trees, largest = trees.selectExpr(*extents).first()
+    levels = _levels(leaves.selectExpr("tree", "place", "leaf", "n_leaves"), largest)
+    tops = reduce(DataFrame.union, levels).where("width = 1")
+    subroots = tops.selectExpr(f"{_TOP}L", "tree - 1", "digest", f"{n_trees}L")
+    nodes = reduce(DataFrame.union, levels[1:] + _levels(subroots, n_trees))
+    return materialize(nodes.drop("width"))
+
+
 def _levels(bottom: DataFrame, widest: int) -> list[DataFrame]:
     """All levels of the trees over (tree, place, digest, width) rows, each with its ``width``."""
     bottom = bottom.toDF("tree", "place", "digest", "width")

@@ -83,6 +83,17 @@ def test_an_audit_names_what_differs_and_does_not_trust_the_manifest(spark):
     assert {status for _, status in records(unsigned)} == {"changed"}
 
 
+@pytest.mark.parametrize("hidden", ["id = 7", "id >= 30"], ids=["a row", "a source"])
+def test_an_audit_notices_rows_that_left_both_the_copy_and_the_leaves(spark, hidden):
+    rows = [(i, "web" if i < 30 else "books", "en", 1, str(i)) for i in range(35)]
+    built = manifest.build_manifest(docs := small_table(spark, rows, DOCS))
+    # Forged on purpose: the hidden leaves pose as nodes, so that every other proof still holds.
+    posing = built.leaves.where(hidden).selectExpr("tree", "0L", "place", "leaf")
+    forged = manifest.Manifest(built.leaves.where(f"NOT {hidden}"), built.nodes.union(posing))
+    found = manifest.audit(forged, docs.where(f"NOT doc_{hidden}"), built.root())
+    assert {status for _, status in records(found)} == {"changed"}
+
+
 def test_odd_rows_are_leaves_like_any_other(spark):
     rows = [(doc_id, "odd", None, None, text) for doc_id, text in ODD_ROWS]
     rows += [(None,) * 5, *[(1, "odd", "en", 0, "")] * 40]
