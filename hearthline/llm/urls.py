@@ -2,8 +2,9 @@
 
 Sites keep like pages under like paths, so labels on a few pages speak for many. For each host:
 
-1. Segments that look like ids, or that too few URLs share, become the wildcard ``*``. A rare one
-   stays literal if its labels differ significantly from those of the wildcard.
+1. Segments that look like ids, that hardly any URLs share, or that are one in a crowd of names
+   become the wildcard ``*``. A name stays literal if its labels differ significantly from those of
+   the wildcard.
 2. Sibling branches are merged, as in ``/{de..fr}/*``, as long as the labels of none of them differ
    significantly from those of the others together.
 3. A template is rejected if its smoothed share of bad labels reaches a threshold.
@@ -44,14 +45,17 @@ class Rule(NamedTuple):
 class TemplateParams:
     """How templates are formed and judged.
 
-    A segment stays literal if at its depth it has ``min_urls`` and ``min_share`` of the host's
-    URLs, or, whatever its share, if it has ``min_urls`` labels and they set it apart from the rest
-    of its wildcard. Labels differ, there and between siblings, from ``max_z`` standard errors.
+    A segment stays literal if it has ``min_urls`` at its depth, however large the host. Where a
+    depth has more than ``max_names``, it also needs ``standout`` times the geometric mean of their
+    URLs, or else ``min_urls`` labels that set it apart from the rest of its wildcard.
+
+    Labels differ, there and between siblings, from ``max_z`` standard errors.
     Purity is the share of bad labels after adding ``prior_weight`` labels at ``prior_bad``.
     """
 
     min_urls: int = 3
-    min_share: float = 0.001
+    max_names: int = 1_000
+    standout: float = 10.0
     max_z: float = 1.96
     prior_bad: float = 0.2
     prior_weight: float = 4.0
@@ -171,15 +175,15 @@ def _reassembled(steps: DataFrame, segment: Column) -> DataFrame:
 
 def _with_rare_segments_wild(shapes: DataFrame, params: TemplateParams) -> DataFrame:
     """Segments are counted by depth, so ``posts`` in ``/user/<name>/posts`` stays literal."""
-    place, steps = ["host", "depth", "segment"], _steps(shapes)
-    support = materialize(
-        steps.groupBy(*place).agg(F.sum("n_urls").alias("n")).where(F.col("n") >= params.min_urls)
-    )
-    # Every shape starts with the empty root segment, whose count is therefore the host's.
-    hosts = support.where("depth = 0").select("host", F.col("n").alias("of_host"))
-    literals = support.join(hosts, "host").where(F.col("n") >= params.min_share * F.col("of_host"))
+    level, place = ["host", "depth"], ["host", "depth", "segment"]
+    steps, n = _steps(shapes), F.col("n")
+    names = materialize(steps.groupBy(*place).agg(F.sum("n_urls").alias("n")))
+    in_a_crowd = F.when(F.count("*") > params.max_names, params.standout * F.exp(F.avg(F.ln(n))))
+    bars = names.groupBy(*level).agg(in_a_crowd.alias("bar")).dropna(subset="bar")
+    shared = names.where(n >= params.min_urls).join(materialize(bars), level, "left")
+    literals = shared.where(n >= F.zeroifnull("bar"))
     steps = steps.join(literals.select(*place, "n"), place, "left")
-    stays = F.col("n").isNotNull() | (F.col("segment") == "")
+    stays = n.isNotNull() | (F.col("segment") == "")
     return _reassembled(steps, F.when(stays, F.col("segment")).otherwise(WILDCARD))
 
 

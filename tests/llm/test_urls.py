@@ -80,6 +80,26 @@ def test_a_small_bad_section_of_a_large_host_is_blocked(spark):
     assert records(judged.where("url LIKE '%unseen%'"), "url", "template", "verdict") == expected
 
 
+def test_the_variety_of_names_makes_a_wildcard_and_the_size_of_the_host_does_not(spark):
+    def section(host, name, n_urls):
+        url = f"concat('http://{host}.test/', {name}, '/', id) AS url"
+        return spark.range(n_urls).selectExpr(url, "boolean(NULL) AS bad")
+
+    hosts = ("small", "large", "varied")
+    labelled = [(f"http://{host}.test/spam{i}x/1", True) for host in hosts for i in range(20)]
+    about = [(f"http://{host}.test/about/{i}", None) for host in hosts for i in range(5)]
+    pages = small_table(spark, about, URLS).union(section("large", "'news'", 30_000))
+    pages = pages.union(section("varied", "if(id < 200, 'news', concat('user', id % 1500))", 7_700))
+    judged = filter_urls(pages, small_table(spark, labelled, URLS))
+    assert records(judged.where("path LIKE '%/0'"), "url", "template", "verdict") == [
+        ("http://large.test/about/0", "/about/*", "allow"),
+        ("http://large.test/news/0", "/news/*", "allow"),
+        ("http://small.test/about/0", "/about/*", "allow"),
+        ("http://varied.test/about/0", "/*/*", "block"),
+        ("http://varied.test/news/0", "/news/*", "allow"),
+    ]
+
+
 def plain_purities(sections):
     """The smoothed purity of each of some sibling sections, given as (name, bad, labels)."""
 
