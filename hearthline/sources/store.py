@@ -170,10 +170,21 @@ class ExperimentStore:
     def add_new_rows(
         self, table: str, rows: DataFrame, keys: Sequence[str], partitions: Sequence[str] = ()
     ) -> None:
-        """Append to a Parquet table the rows whose ``keys`` it lacks; stored rows stand."""
+        """Append to a Parquet table the rows whose ``keys`` it lacks; stored rows stand.
+
+        Spark's own appends to one table share a working folder, which the first to finish clears
+        for all. So the files are staged apart and moved in whole. Only a key that two writers add
+        at the same moment is stored twice.
+        """
         stored = self._read_table(table, rows.schema.toDDL()).select(*keys)
         new = rows.join(stored, list(keys), "anti")
-        new.write.partitionBy(*partitions).parquet(f"{self.root}/{table}", mode="append")
+        with versions.staging(self.spark, self.root) as staged:
+            new.write.partitionBy(*partitions).parquet(staged)
+            folders = files.partition_path(staged, **dict.fromkeys(partitions))
+            for part in files.matching(self.spark, f"{folders}/part-*"):
+                target = "/".join([self.root, table, *part.split("/")[-len(partitions) - 1 :]])
+                if not files.move(self.spark, part, target):
+                    raise OSError(f"could not move {part} to {target}")
 
     def read_report(
         self,

@@ -112,3 +112,23 @@ def test_a_restart_makes_the_claim_that_a_stopped_writer_still_owed(spark, tmp_p
     for experiment_id in ("new", "old"):
         experiment.run_experiment(toy.corner_lots(spark), store, experiment_id, "m", stages=[])
     assert store.claims.latest() == (2, "new", "m")
+
+
+@pytest.mark.parametrize("partitions", [[], ["kind"]])
+def test_writers_that_add_rows_at_once_lose_none_even_if_one_dies(spark, tmp_path, partitions):
+    store, sizes = ExperimentStore(spark, str(tmp_path)), [10, 300_000, 20, 30]
+    start = Barrier(len(sizes))
+
+    def add(writer):
+        kind = "concat('a/', id % 2)" if writer else "string(raise_error('stopped by the test'))"
+        rows = spark.range(0, sizes[writer], 1, 2)
+        rows = rows.selectExpr(f"{writer} AS writer", "id", f"{kind} AS kind")
+        start.wait()
+        store.add_new_rows("answers", rows, ["writer", "id"], partitions)
+
+    for _ in range(2):
+        with ThreadPoolExecutor(len(sizes)) as pool:
+            jobs = [pool.submit(add, writer) for writer in range(len(sizes))]
+        assert [job.exception() is None for job in jobs] == [False, True, True, True]
+        stored = spark.read.parquet(f"{tmp_path}/answers").where("kind = concat('a/', id % 2)")
+        assert records(stored.groupBy("writer").count()) == list(enumerate(sizes))[1:]
