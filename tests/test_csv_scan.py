@@ -78,6 +78,15 @@ def test_files_may_order_their_columns_freely_and_break_lines_in_the_header(spar
     assert records(rows) == [(None, 8, None), (1, 2, 3), (4, 5, 6)]
 
 
+def test_the_header_is_the_first_record_after_any_number_of_empty_lines(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes('\ufeff\r\nx,"y\nz"\r\n1,2\r\n'.encode())
+    (tmp_path / "2.csv").write_text("\n" * 700 + '"y\nz",x\n\n4,3\n' + "\n" * 700 + "6,5\n")
+    rows = csv_files.read_csv(spark, str(tmp_path), origins=True, block_bytes=199)
+    assert rows.columns == ["x", "y\nz", ORIGIN]
+    found = records(rows.withColumn(ORIGIN, rows[ORIGIN].line_no))
+    assert found == [(1, 2, 4), (3, 4, 704), (5, 6, 1405)]
+
+
 @pytest.mark.parametrize(
     ("text", "message"), [('x,y\n1,"open\n2,3\n', "ends inside"), ("x,w\n1,2\n", "differ in w, y")]
 )
