@@ -60,12 +60,15 @@ def search_lots(
     moved = array_of(extremes.following(name, model.features, tried) for name in followers)
     score = model_columns.prediction(model._replace(formulas={**model.formulas, **tried}))
     waves = [lots.selectExpr("_lot", "inline(_logged)")]
-    for start in range(1, n_trials + 1, WAVE_TRIALS):
+    # Taken from the rows, not written into the plan, so that all waves run the same compiled code.
+    start = "coalesce(array_size(ranking), 0) - n_logged + 1"
+    own = ("_lot", "_open", "size(_logged) AS n_logged", f"xxhash64({seed}L, lot_no) AS seed")
+    for _ in range(0, n_trials, WAVE_TRIALS):
         earlier = reduce(DataFrame.union, waves).groupBy("_lot")
         # As merge joins, all steps of a wave share the one partitioning by lot.
         ranked = earlier.agg(*exprs(f"sort_array(collect_list({_TRIAL})) AS ranking")).hint("merge")
         wanted = (
-            lots.selectExpr("_lot", "_open", f"xxhash64({seed}L, lot_no) AS seed")
+            lots.selectExpr(*own)
             .join(ranked, "_lot", "left")
             .selectExpr("*", f"explode(slice(_open, {start}, {WAVE_TRIALS})) AS trial_no")
         )
