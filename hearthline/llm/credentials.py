@@ -128,20 +128,21 @@ COMPLEMENTS = {
 
 SCOPE_END = r"\n[ \t\r]*(?:\n|(?=\[[\w .-]+\][ \t\r]*\n))"
 
-_SPANS = "array<struct<start: int, end: int>>"
+_SPANS = "array<struct<start: int, end: int, match_start: int>>"
 _LAST_OFFSET = 2**31 - 1
 
 
-def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``strong`` of each part in ``text``.
 
     Offsets count code points from 0, the end is exclusive, and the span of an assignment is its
-    value. Spans are ordered by start, ties as in ``DETECTORS``. Parts are linked across their
+    value; ``with_names`` makes each strong span its whole match, from the assigned name on.
+    Spans are ordered by start, ties as in ``DETECTORS``. Parts are linked across their
     whole scope, or, if ``reach`` is given, across at most so many characters of it. Each row is
     scanned alone and whole, so repeated rows get equal results and other columns may hold anything.
     A null or empty text has no spans, and an empty table gives no rows.
     """
-    return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), reach))
+    return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), reach, with_names))
 
 
 def redact_secrets(
@@ -167,7 +168,7 @@ def redact_secrets(
     return docs.withColumn(name, masked).withColumns(changes).drop(name)
 
 
-def _secrets(text: Column, reach: int | None) -> Column:
+def _secrets(text: Column, reach: int | None, with_names: bool = False) -> Column:
     def linked(parts: Column) -> Column:
         joined = bind(
             _positions(text, parts),
@@ -178,8 +179,12 @@ def _secrets(text: Column, reach: int | None) -> Column:
     def reported(part: Column) -> Column:
         return F.struct(*(part[name].alias(name) for name in ("kind", "start", "end", "strong")))
 
+    def widened(part: Column) -> Column:
+        return part.withField("start", F.when(part.strong, part.match_start).otherwise(part.start))
+
     candidates = F.concat(*(_parts(text, detector) for detector in DETECTORS))
-    return F.transform(bind(F.sort_array(candidates), linked), reported)
+    parts = bind(F.sort_array(candidates), linked)
+    return F.transform(F.sort_array(F.transform(parts, widened)) if with_names else parts, reported)
 
 
 def _parts(text: Column, detector: Detector) -> Column:
@@ -192,6 +197,7 @@ def _parts(text: Column, detector: Detector) -> Column:
             F.lit(detector.role).alias("role"),
             F.lit(detector.strong).alias("strong"),
             F.lit(detector.strong or detector.alone).alias("alone"),
+            span.match_start.alias("match_start"),
         )
 
     may_match = reduce(or_, map(text.contains, detector.needles))
@@ -204,11 +210,18 @@ def _parts(text: Column, detector: Detector) -> Column:
 def _match_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Where ``group`` lies in each match. A match ends after all gaps and matches up to it."""
 
+    def placed(found: Column, end: Column) -> Column:
+        span = _span(end - F.length(found.value), end)
+        return span.withField("match_start", end - F.length(found.match))
+
+    def paired(match: Column, value: Column) -> Column:
+        return F.struct(match.alias("match"), value.alias("value"))
+
     def located(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        spans = F.zip_with(values, ends, lambda value, end: _span(end - F.length(value), end))
+        spans = F.zip_with(F.zip_with(matches, values, paired), ends, placed)
         return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(_SPANS))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)

@@ -14,14 +14,14 @@ ACCESS, HEX, RANDOM = "AKIA" + "MADEUP01" * 2, "0123456789abcdef" * 2, "madeUp0"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 
 
-def strong_spans(text):
+def strong_spans(text, with_names=False):
     patterns = {
         "assign": (ASSIGNMENT, 2, 6),
         "access": ("AKIA[A-Z0-9]+", 0, 20),
         "hex": ("[0-9a-f]+", 0, 24),
     }
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, shortest) in patterns.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -113,8 +113,23 @@ def test_the_query_counts_and_digests_the_strong_spans(spark, small):
     found = records(queries.linked_secrets(spark, small))
     assert len(found) == len(texts)
     for doc_id, *counts, digest, listed in found:
-        spans = strong_spans(texts[doc_id])
+        spans = strong_spans(texts[doc_id], with_names=True)
         entries = [":".join(map(str, span)) for span in spans]
         assert counts == [[span[0] for span in spans].count(k) for k in ("assign", "access", "hex")]
         assert digest == hashlib.sha256(",".join(entries).encode()).hexdigest()
         assert set(entries) <= set(listed.split(","))
+
+
+def test_the_query_digests_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for this test.
+    cases = {
+        f'😀 API_KEY": "{HEX}" {ACCESS}': (1, 1, 1, "assign:2:45,hex:13:45,access:47:67"),
+        f"{HEX}apikey={ACCESS}": (1, 1, 1, "hex:0:33,assign:32:59,access:39:59"),
+        "token=short passwd = madeUp": (1, 0, 0, "assign:12:27"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert records(queries.linked_secrets(spark, str(tmp_path))) == [
+        (i, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for i, (*counts, listed) in enumerate(cases.values())
+    ]
