@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.llm.batches import Texts, text_function
 from hearthline.llm.expressions import with_fields
+from hearthline.session import materialize, scratch_scope
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -28,6 +29,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _BINS_PER_DOUBLING = 2
 # A spread that is measured on n texts is widened by this many nths, for what it may have missed.
 _CAUTION = 10
+_DIGITS = 10
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "ratio double, min_ratio double, max_ratio double, "
@@ -72,35 +74,35 @@ def fit_bands(
     rules: QualityRules = QualityRules(),
     deviations: float = 2.5,
     min_texts: int = 20,
-    max_labels: int = 20_000,
 ) -> QualityRules:
     """``rules`` with the lower limits raised to just under the clean ratios of each length.
 
-    Of the ids to which ``labels`` gives the ``quality`` 1, at most ``max_labels`` are drawn by
-    hash, and only their texts are compressed. Those that ``rules`` keep are clean. Copies and
-    repeated ids count once, and null ids and labels not at all.
+    Every text that ``rules`` keep and to whose id ``labels`` gives the ``quality`` 1 is clean, and
+    all of them count. Copies and repeated ids count once, and null ids and labels not at all.
 
     Where ``min_texts`` have about one length, the limit lies ``deviations`` standard deviations
     under their trend, and further the fewer they are. Other lengths are raised in proportion to
     their neighbours. No limit is lowered, and with too few clean texts, as in an empty table,
     ``rules`` are returned unchanged.
     """
-    clean_ids = labels.where("quality = 1").select("doc_id").distinct()
-    drawn = F.broadcast(clean_ids.orderBy(F.xxhash64("doc_id")).limit(max_labels))
-    judged = judge_quality(docs.select("doc_id", "text").join(drawn, "doc_id", "semi"), rules)
-    point = F.struct(F.log2(F.octet_length("text")).alias("scale"), "ratio")
-    # An aggregate instead of a filter, which would have each text compressed twice.
-    clean = judged.groupBy("doc_id").agg(F.min(F.when(F.col("kept"), point)).alias("point"))
-    points = np.array(sorted({row.point for row in clean.dropna().collect()}))
-    scales, ratios = points.reshape(-1, 2).T
-    bins = np.floor(_BINS_PER_DOUBLING * scales)
-    members = [own for own in bins == np.unique(bins)[:, None] if own.sum() >= min_texts]
-    if not members:
-        return rules
-
-    centres, means = np.array([points[own].mean(axis=0) for own in members]).T
-    residuals = ratios - np.interp(scales, centres, means)
-    spreads = np.array([residuals[own].std() * (1 + _CAUTION / own.sum()) for own in members])
+    with scratch_scope(docs.sparkSession):
+        points = materialize(_clean_points(docs, labels, rules))
+        bins = points.groupBy(F.floor(_BINS_PER_DOUBLING * F.col("scale")).alias("bin"))
+
+        def per_bin(*totals: Column) -> np.ndarray:
+            """Each bin's count and ``totals``. No length of text needs more than 62 bins."""
+            filled = bins.agg(F.count("*").alias("n"), *totals).where(F.col("n") >= min_texts)
+            return np.array(sorted(filled.collect())).reshape(-1, 2 + len(totals)).T[1:]
+
+        counts, centres, means = per_bin(F.avg("scale"), F.avg("ratio"))
+        if not len(counts):
+            return rules
+        # The last digits of a mean depend on the order in which Spark added things up.
+        centres, means = centres.round(_DIGITS), means.round(_DIGITS)
+        trend = _interpolated(F.col("scale"), centres.tolist(), means.tolist())
+        _, spreads = per_bin(F.stddev_pop(F.col("ratio") - trend))
+
+    spreads = spreads.round(_DIGITS) * (1 + _CAUTION / counts)
     lengths, lowest = np.round(2**centres), means - deviations * spreads
     factors = np.maximum(lowest / np.maximum(rules.limits(lengths)[0], 1e-9), 1)
     knots = np.union1d(lengths, [n_bytes for n_bytes, _, _ in rules.bands]).astype(np.int64)
@@ -148,6 +150,27 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return judged.where("kept").select("row.*")
 
 
+def _clean_points(docs: DataFrame, labels: DataFrame, rules: QualityRules) -> DataFrame:
+    """The distinct ``scale`` (log2 of the size) and ``ratio`` of the clean texts.
+
+    Texts are judged before they meet their labels, so that only these numbers are shuffled.
+    """
+    judged = judge_quality(docs.select("doc_id", "text"), rules)
+    point = F.struct(F.log2(F.octet_length("text")).alias("scale"), "ratio")
+    # An aggregate instead of a filter, which would have each text compressed twice.
+    kept = judged.groupBy("doc_id").agg(F.min(F.when(F.col("kept"), point)).alias("point"))
+    clean = kept.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id")
+    return clean.dropna().select("point.*").distinct()
+
+
+def _interpolated(at: Column, knots: list[float], values: list[float]) -> Column:
+    """The broken line through ``values`` at the rising ``knots``, level beyond the ends."""
+    line = F.when(at <= knots[0], values[0])
+    for left, right, start, end in zip(knots, knots[1:], values, values[1:]):
+        line = line.when(at < right, (end - start) / (right - left) * (at - left) + start)
+    return line.otherwise(values[-1])
+
+
 def _word_counts(texts: Texts) -> dict[str, np.ndarray]:
     def bytes_where(chosen: np.ndarray) -> np.ndarray:
         return np.diff(np.searchsorted(np.flatnonzero(chosen[texts.data]), texts.bounds))

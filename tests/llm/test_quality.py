@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import zstandard
 
@@ -136,4 +137,23 @@ def test_bands_follow_the_corpus_and_copies_count_once(spark):
     assert rules.limits(1_700)[0] > QualityRules().limits(1_700)[0]
     assert drop_low_quality(docs, rules).count() == 61
     assert fit_bands(documents(spark, enumerate([prose(1)] * 40)), labels) == QualityRules()
-    assert fit_bands(docs, labels, max_labels=19) == fit_bands(docs.limit(0), labels) != rules
+    assert fit_bands(docs, labels.where("doc_id < 19")) == fit_bands(docs.limit(0), labels) != rules
+
+
+def test_every_clean_text_shapes_the_bands_however_many_labels_there_are(spark):
+    texts = [prose(i, 100 + 2 * i) for i in range(200)]
+    labels = spark.range(400_000).selectExpr("id AS doc_id", "1 AS quality")
+    rules = fit_bands(documents(spark, enumerate(texts)), labels)
+
+    compress = zstandard.ZstdCompressor(3, write_content_size=False).compress
+    sizes, packed = np.array([(len(t.encode()), len(compress(t.encode()))) for t in texts]).T
+    scales, ratios = np.log2(sizes), packed / sizes
+    bins = np.floor(2 * scales)
+    members = [own for own in bins == np.unique(bins)[:, None] if own.sum() >= 20]
+    centres, means = ([values[own].mean() for own in members] for values in (scales, ratios))
+    residuals = ratios - np.interp(scales, centres, means)
+    assert len(members) > 2 and rules != QualityRules()
+    for own, centre, mean in zip(members, centres, means):
+        length, spread = round(2**centre), residuals[own].std() * (1 + 10 / own.sum())
+        lowest = max(mean - 2.5 * spread, QualityRules().limits(length)[0])
+        assert rules.limits(length)[0] == pytest.approx(lowest)
