@@ -17,15 +17,16 @@ _LEAF_ENTRIES = 250_000
 
 
 def relaxed_box(model: Model, grid: Mapping[str, Sequence[float]], inputs: Sequence[str]) -> Column:
-    """``boxes.relax`` for one box per row, with the ``prediction`` of its point.
+    """``GridLeaves.relax`` for one box per row, with the ``prediction`` of its point.
 
     ``inputs`` are the lot's ``feature_values`` and the box's lowest and highest level numbers.
     """
     leaves, grid = boxes.Leaves(model), {name: np.array(levels) for name, levels in grid.items()}
+    on_grid = boxes.GridLeaves(leaves, grid)
 
     def relax(vectors: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
         batch = batch_of(model, vectors)
-        found = boxes.relax(leaves, batch, grid, matrix_of(lows).T, matrix_of(highs).T)
+        found = on_grid.relax(batch, matrix_of(lows).T, matrix_of(highs).T)
         point = {name: levels[chosen] for (name, levels), chosen in zip(grid.items(), found.point)}
         return structs_of(
             bound=(model.base_score + found.bound) / model.scale_factor,
@@ -36,7 +37,7 @@ def relaxed_box(model: Model, grid: Mapping[str, Sequence[float]], inputs: Seque
         )
 
     fields = "bound double, prediction double, point array<double>, slot int, cut int"
-    return struct_column(relax, inputs, fields, _LEAF_ENTRIES // leaves.values.size)
+    return struct_column(relax, inputs, fields, 3 * _LEAF_ENTRIES // leaves.values.size)
 
 
 def widest_box(model: Model, limits: Bounds, rise: float) -> Column:

@@ -5,6 +5,7 @@ leaves that it overlaps, which is all that these helpers need to know of the tre
 out as trees x leaves x lots, and values are in the model's scaled units.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Container, Mapping, Sequence
 from typing import NamedTuple
@@ -13,7 +14,9 @@ import numpy as np
 
 from hearthline.functions.ensemble import Batch, Model
 
-_SWEEPS = 16
+_SWEEPS, _MAX_DESCENTS = 32, 8
+# What a level outside the box costs: more than any other, yet finite, so that prices subtract.
+_SHUT = 1e300
 # In each turn, an end may use this share of the slack that is left. The last turn leaves none over.
 _TURN_SHARES = (1 / 48, 1 / 16, 1 / 4, 1)
 
@@ -78,56 +81,152 @@ class Relaxed(NamedTuple):
 def relax(
     leaves: Leaves, batch: Batch, grid: Batch, lows: np.ndarray, highs: np.ndarray
 ) -> Relaxed:
-    """Bound the sum of the trees over the grid levels from ``lows`` to ``highs`` (settings x lots).
+    """``GridLeaves.relax`` for a grid that is used once."""
+    return GridLeaves(leaves, grid).relax(batch, lows, highs)
 
-    Letting each tree take its lowest reachable leaf is a bound, but a weak one, because the trees
-    disagree on the levels. So each level gets a price in every tree, and a level's prices add up to
-    zero: no grid point changes its value, and the bound holds whatever the prices are. Setting by
-    setting they are moved until the trees value the levels alike. This is dual decomposition, as in
-    Sontag, Globerson and Jaakkola, "Introduction to Dual Decomposition for Inference" (2011).
+
+class _Groups:
+    """Groups of row numbers, laid out so that a few slices give the least row of every group."""
+
+    def __init__(self, groups: Sequence[Sequence[int]]):
+        order = sorted(range(len(groups)), key=lambda group: -len(groups[group]))
+        layers = [
+            [(groups[group][depth], group) for group in order if len(groups[group]) > depth]
+            for depth in range(len(groups[order[0]]))
+        ]
+        self.rows, self.owners = np.concatenate(layers).T.copy()
+        self._sizes, self._places = [*map(len, layers)], np.argsort(order)
+
+    def least(self, table: np.ndarray) -> np.ndarray:
+        rows, start = table.take(self.rows, axis=0), self._sizes[0]
+        for size in self._sizes[1:]:
+            np.minimum(rows[:size], rows[start : start + size], out=rows[:size])
+            start += size
+        return rows.take(self._places, axis=0)
+
+
+class _Setting:
+    """The trees that tell one setting's levels apart, given which levels each cell ``allows``.
+
+    The cells of a tree that allow the same levels are a class, and are priced as one.
     """
-    tests, reached = [leaves.tests[name] for name in grid], leaves.open_to(batch, grid)
-    barred, closed = [], []
-    for own, levels, low, high in zip(tests, grid.values(), lows, highs):
-        reached[own.trees] &= own.met_by(levels[low], levels[high])
-        allowed, numbers = own.met_by(levels, levels), np.arange(len(levels))[:, None]
-        reached[own.trees] &= allowed.any(axis=2, keepdims=True)
-        barred.append(np.where(allowed, 0, np.inf)[..., None])
-        closed.append((numbers < low) | (numbers > high))
-    costs = np.where(reached, leaves.values[..., None], np.inf)
-    paid = [0.0] * len(grid)
-
-    def offers(slot: int) -> tuple[np.ndarray, np.ndarray]:
-        """The leaves' costs without this setting's prices, and each tree's least per level."""
-        unpriced = costs[tests[slot].trees] - paid[slot]
-        least = (unpriced[:, :, None] + barred[slot]).min(axis=1)
-        return unpriced, np.where(closed[slot], 0, least)
-
-    def total(slot: int, least: np.ndarray) -> np.ndarray:
-        return sum(least, np.where(closed[slot], np.inf, 0))
-
-    beliefs = {}
-    for slot in [slot for slot, levels in enumerate(grid.values()) if len(levels) > 1] * _SWEEPS:
-        unpriced, least = offers(slot)
-        beliefs[slot] = total(slot, least)
-        prices = beliefs[slot] / len(least) - least
-        cheapest = (prices[:, None] + barred[slot]).min(axis=2)
-        paid[slot] = np.where(cheapest < np.inf, cheapest, 0)
-        costs[tests[slot].trees] = unpriced + paid[slot]
-    bound = sum(costs.min(axis=1))
-
-    # The box is cut between the two best levels of the setting that is most used and least decided.
-    point, doubts, cuts = lows.copy(), np.zeros(lows.shape), np.zeros_like(lows)
-    for slot, belief in beliefs.items():
-        best_two = belief.argsort(axis=0, kind="stable")[:2]
-        lead = np.diff(np.take_along_axis(belief, best_two, axis=0), axis=0)[0]
-        doubts[slot] = len(tests[slot].trees) / (lead + np.nanstd(leaves.values) / 10 + 1e-300)
-        cuts[slot] = best_two.min(axis=0)
-        unpriced, least = offers(slot)
-        point[slot] = total(slot, least).argmin(axis=0)
-        costs[tests[slot].trees] = unpriced + barred[slot][:, :, point[slot], 0]
-    slots = np.where(doubts.any(axis=0), doubts.argmax(axis=0), -1)
-    return Relaxed(bound, point, slots, cuts[slots, np.arange(len(slots))])
+
+    def __init__(self, trees: np.ndarray, allows: np.ndarray):
+        self.testing = np.flatnonzero(~allows.all(axis=1))
+        self.allows, classes = allows[self.testing], defaultdict(list)
+        for cell in np.flatnonzero(np.isin(trees, trees[self.testing])):
+            classes[trees[cell], tuple(np.flatnonzero(allows[cell]))].append(cell)
+        places = {tree: place for place, tree in enumerate(np.unique(trees[self.testing]))}
+        self.shape = len(places), allows.shape[1]
+        offered = [[places[tree] * self.shape[1] + at for at in levels] for tree, levels in classes]
+        offering = [[] for _ in range(math.prod(self.shape))]
+        for number, offers in enumerate(offered):
+            for offer in offers:
+                offering[offer].append(number)
+        self._cells, self._offered = _Groups(list(classes.values())), _Groups(offered)
+        self._offering = _Groups(offering)
+
+    def offers(self, costs: np.ndarray, paid: np.ndarray | float) -> np.ndarray:
+        """Each tree's least cost per level (trees x levels x lots), less what was ``paid``."""
+        return self._offering.least(self._cells.least(costs) - paid).reshape(*self.shape, -1)
+
+    def charge(self, costs: np.ndarray, paid: np.ndarray | float, prices: np.ndarray) -> np.ndarray:
+        """Let each class pay for its cheapest level instead, and return what they now have paid."""
+        due = self._offered.least(prices.reshape(-1, costs.shape[1]))
+        costs[self._cells.rows] += (due - paid).take(self._cells.owners, axis=0)
+        return due
+
+
+class GridLeaves:
+    """A model on a grid of settings. A *cell* is a tree's leaves that allow the same points."""
+
+    def __init__(self, leaves: Leaves, grid: Batch):
+        self._leaves, self._names = leaves, set(grid)
+        allows = [np.ones((*leaves.values.shape, len(levels)), bool) for levels in grid.values()]
+        on_grid, cells = ~np.isnan(leaves.values), defaultdict(list)
+        for own, (name, levels) in zip(allows, grid.items()):
+            own[leaves.tests[name].trees] = leaves.tests[name].met_by(levels, levels)
+            on_grid &= own.any(axis=2)
+        joint, width = np.concatenate(allows, axis=2), leaves.values.shape[1]
+        for tree, leaf in np.argwhere(on_grid):
+            cells[tree, joint[tree, leaf].tobytes()].append(tree * width + leaf)
+        trees, firsts = np.divmod([members[0] for members in cells.values()], width)
+        self._cells = _Groups(list(cells.values()))
+        self._trees = _Groups([np.flatnonzero(trees == tree) for tree in range(len(on_grid))])
+        self._settings = {
+            slot: _Setting(trees, own[trees, firsts])
+            for slot, own in enumerate(allows)
+            if not own[trees, firsts].all()
+        }
+
+    def relax(self, batch: Batch, lows: np.ndarray, highs: np.ndarray) -> Relaxed:
+        """Bound the sum of the trees over the levels from ``lows`` to ``highs`` (settings x lots).
+
+        Letting each tree take its lowest reachable leaf is a bound, but a weak one, because the
+        trees disagree on the levels. So each level gets a price in every tree, and a level's prices
+        add up to zero: no grid point changes its value, and the bound holds whatever the prices
+        are. Setting by setting they are moved until the trees value the levels alike. This is dual
+        decomposition, as in Sontag, Globerson and Jaakkola, "Introduction to Dual Decomposition for
+        Inference" (2011).
+        """
+        leaves, n_lots = self._leaves, lows.shape[1]
+        if n_lots == 1:
+            # NumPy adds up a lone column in another order, which would decide ties differently.
+            twice = {name: values.repeat(2) for name, values in batch.items()}
+            found = self.relax(twice, lows.repeat(2, axis=1), highs.repeat(2, axis=1))
+            return Relaxed(*(part[..., :1] for part in found))
+        reached = np.where(leaves.open_to(batch, self._names), leaves.values[..., None], np.inf)
+        values = self._cells.least(reached.reshape(-1, n_lots))
+        costs, closed, paid = values.copy(), {}, dict.fromkeys(self._settings, 0.0)
+        for slot, setting in self._settings.items():
+            numbers = np.arange(setting.shape[1])[:, None]
+            closed[slot] = (numbers < lows[slot]) | (numbers > highs[slot])
+            overlap = (setting.allows[..., None] & ~closed[slot]).any(axis=1)
+            costs[setting.testing] += np.where(overlap, 0, np.inf)
+
+        def offers(slot: int) -> tuple[np.ndarray, np.ndarray]:
+            """Each tree's least cost per level without this setting's prices, and their sum."""
+            least = self._settings[slot].offers(costs, paid[slot])
+            if closed[slot].any():
+                least = np.where(closed[slot], 0, least)
+            return least, np.where(closed[slot], _SHUT, least.sum(axis=0))
+
+        beliefs = {}
+        for slot, setting in [*self._settings.items()] * _SWEEPS:
+            least, beliefs[slot] = offers(slot)
+            paid[slot] = setting.charge(costs, paid[slot], beliefs[slot] / len(least) - least)
+        bound = sum(self._trees.least(costs))
+
+        # The box is cut between the two best levels of the most used and least decided setting.
+        point, doubts, cuts = lows.copy(), np.where(lows < highs, 0.0, -1.0), lows.copy()
+        floor = np.nanstd(leaves.values) / 10 + 1e-300
+        for slot, setting in self._settings.items():
+            best_two = beliefs[slot].argsort(axis=0, kind="stable")[:2]
+            lead = np.diff(np.take_along_axis(beliefs[slot], best_two, axis=0), axis=0)[0]
+            doubts[slot] += setting.shape[0] / (lead + floor)
+            cuts[slot] = best_two.min(axis=0)
+            point[slot] = offers(slot)[1].argmin(axis=0)
+            costs[setting.testing] += np.where(setting.allows[:, point[slot]], 0, np.inf)
+        slots = np.where((lows < highs).any(axis=0), doubts.argmax(axis=0), -1)
+        self._descend(values, closed, point)
+        return Relaxed(bound, point, slots, cuts[slots, np.arange(n_lots)])
+
+    def _descend(self, values: np.ndarray, closed: dict, point: np.ndarray) -> None:
+        """Move one setting of ``point`` after another to its best level beside the others."""
+        misses = np.zeros(values.shape, np.int16)
+        for slot, setting in self._settings.items():
+            misses[setting.testing] += ~setting.allows[:, point[slot]]
+        values = np.where(values < np.inf, values, 0)
+        for _ in range(_MAX_DESCENTS):
+            before = point.copy()
+            for slot, setting in self._settings.items():
+                others = misses[setting.testing] - ~setting.allows[:, point[slot]]
+                worth = values[setting.testing] * (others == 0)
+                totals = np.einsum("cl,cn->ln", setting.allows.astype(float), worth)
+                point[slot] = np.where(closed[slot], np.inf, totals).argmin(axis=0)
+                misses[setting.testing] = others + ~setting.allows[:, point[slot]]
+            if (point == before).all():
+                return
 
 
 def widen(

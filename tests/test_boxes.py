@@ -184,3 +184,14 @@ def test_both_jobs_store_their_report_and_need_a_model_and_train_ranges(spark, t
         pytest.raises(NoModelError, job)
     for job in jobs(lots.where("split_name != 'train'")):
         pytest.raises(ValueError, job).match("train range")
+
+
+def test_no_single_setting_improves_a_boxs_point():
+    model, rows = toy.random_model(3, n_trees=80), random_rows(3, "abcdefg", 200)
+    levels = branching.distinct_levels(model, dict.fromkeys("abcdg", (0.0, 1.0)), 5)
+    grid, batch = {name: np.array(own) for name, own in levels.items()}, batch_of(rows)
+    highs = np.array([[len(own) - 1] * len(rows) for own in grid.values()])
+    found = boxes.relax(boxes.Leaves(model), batch, grid, np.zeros_like(highs), highs)
+    point = batch | {name: grid[name][chosen] for name, chosen in zip(grid, found.point)}
+    for name, own in grid.items():
+        assert (model.predict(point | {name: own[:, None]}) > model.predict(point) - 1e-12).all()
