@@ -2,8 +2,9 @@
 
 All lots advance together, in waves of ten trials. A wave ranks each lot's earlier trials, proposes
 candidates from them, puts these into the lot's base row and scores them. Its trials are stored, so
-a lost executor costs one wave at most. A lot's budget of trials is fixed, so no lot is a hot key,
-and its draws depend on the seed and the lot alone.
+a lost executor costs one wave at most. Lots and waves are stored in the same buckets, so a trial is
+written once and never shuffled. A lot's budget of trials is fixed, so no lot is a hot key, and its
+draws depend on the seed and the lot alone.
 
 Results are what-ifs of the model: a mean or std moves while the lot's extremes stay as they were,
 unless they are named as followers.
@@ -19,10 +20,10 @@ from hearthline.functions.ensemble import Model
 from hearthline.functions.model_columns import Bounds
 from hearthline.functions.sql import array_of, exprs, literal, quoted, unpacked
 from hearthline.operators import parzen
-from hearthline.operators.distribution import deal, join_salted
+from hearthline.operators.distribution import costly_tasks, join_salted
 from hearthline.operators.ranking import top_per_group
 from hearthline.operators.what_if import IMPROVEMENT, OUTCOME
-from hearthline.session import materialize, run_together
+from hearthline.session import in_buckets, materialize, run_together
 
 N_TRIALS = 60
 SEARCH_SEED = 2024
@@ -31,6 +32,9 @@ WAVE_TRIALS = parzen.UNIFORM_TRIALS
 # What a search needs of a lot's earlier trials: the numbers still to run, and the best logged.
 HISTORY = ("_open", "_logged")
 
+# A task holds the trials of one bucket of lots in memory, at most about this many.
+_BUCKET_TRIALS = 300_000
+
 _TRIAL = "struct(predicted_defect_rate, trial_no, settings)"
 _TRIALS = "array<struct<predicted_defect_rate: double, trial_no: int, settings: array<double>>>"
 
@@ -54,32 +58,31 @@ def search_lots(
         blank = (f"sequence(1, {n_trials}) AS _open", f"CAST(array() AS {_TRIALS}) AS _logged")
         bases = bases.selectExpr("*", *blank)
     lots = materialize(bases.selectExpr("*", "monotonically_increasing_id() AS _lot"))
-    lots = deal(lots, lots.count(), ["_lot"])
+    n_buckets = costly_tasks(lots.sparkSession, lots.count(), _bucket_lots(n_trials))
+
+    def stored(frame: DataFrame) -> DataFrame:
+        return materialize(in_buckets(frame, "_lot", n_buckets))
 
+    lots = stored(lots.repartition(n_buckets, "_lot"))
     tried = {name: f"settings[{slot}]" for slot, name in enumerate([*bounds, *followers])}
     moved = array_of(extremes.following(name, model.features, tried) for name in followers)
     score = model_columns.prediction(model._replace(formulas={**model.formulas, **tried}))
-    waves = [lots.selectExpr("_lot", "inline(_logged)")]
+    starts, waves = lots.selectExpr("_lot", *HISTORY, f"xxhash64({seed}L, lot_no) AS seed"), []
     for start in range(1, n_trials + 1, WAVE_TRIALS):
-        earlier = reduce(DataFrame.union, waves).groupBy("_lot")
-        # As merge joins, all steps of a wave share the one partitioning by lot.
-        ranked = earlier.agg(*exprs(f"sort_array(collect_list({_TRIAL})) AS ranking")).hint("merge")
         wanted = (
-            lots.selectExpr("_lot", "_open", f"xxhash64({seed}L, lot_no) AS seed")
-            .join(ranked, "_lot", "left")
+            _with_trials(starts, waves)
+            .selectExpr("_lot", "_open", "seed", "sort_array(concat(_logged, trials)) AS ranking")
             .selectExpr("*", f"explode(slice(_open, {start}, {WAVE_TRIALS})) AS trial_no")
         )
         scored = (
             parzen.propose(wanted, bounds, "_lot")
-            .join(lots.hint("merge"), "_lot")
+            .join(lots.hint("shuffle_hash"), "_lot")
             .withColumn("settings", *exprs(f"concat(settings, {moved})"))
             .withColumn("predicted_defect_rate", score)
         )
-        waves.append(materialize(scored.select(*waves[0].columns)))
+        waves.append(stored(scored.select("_lot", "predicted_defect_rate", "trial_no", "settings")))
 
-    in_order = f"sort_array(collect_list(struct(trial_no, {_TRIAL} AS trial))).trial AS trials"
-    trials = reduce(DataFrame.union, waves[1:]).groupBy("_lot").agg(*exprs(in_order))
-    searched = lots.drop(*HISTORY).join(trials, "_lot").drop("_lot")
+    searched = _with_trials(lots.where("size(_open) > 0").drop(*HISTORY), waves).drop("_lot")
     return searched.withColumn("baseline_prediction", model_columns.prediction(model))
 
 
@@ -147,3 +150,19 @@ def answer_requests(
     searched = run_together(lots.sparkSession, (partial(search_with, model) for model in models))
     answers = reduce(DataFrame.union, searched, unanswered)
     return join_salted(selected, materialize(answers), keys)
+
+
+def _bucket_lots(n_trials: int) -> int:
+    """How many lots fit into one bucket with their new trials and their logged ones."""
+    return 1 + _BUCKET_TRIALS // (n_trials + N_TRIALS)
+
+
+def _with_trials(lots: DataFrame, waves: Sequence[DataFrame]) -> DataFrame:
+    """Add each lot's ``trials`` of the stored ``waves``, in their order, bucket by bucket."""
+    in_order = f"sort_array(collect_list(struct(trial_no, {_TRIAL} AS trial))).trial"
+    none, names = f"CAST(array() AS {_TRIALS})", [f"_wave_{n}" for n in range(len(waves))]
+    for name, wave in zip(names, waves):
+        gathered = wave.groupBy("_lot").agg(*exprs(f"{in_order} AS {name}"))
+        lots = lots.join(gathered.hint("shuffle_hash"), "_lot", "left")
+    parts = ", ".join([none, *(f"coalesce({name}, {none})" for name in names)])
+    return lots.selectExpr("*", f"concat({parts}) AS trials").drop(*names)

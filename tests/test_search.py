@@ -319,3 +319,19 @@ def test_an_oversized_grid_is_refused(spark):
     bounds = dict.fromkeys("abc", (0, 1))
     with pytest.raises(ValueError, match="at most"):
         what_if.grid_search(toy.corner_lots(spark), toy.TWO_BY_TWO, bounds, n_levels=99)
+
+
+def test_stored_trials_are_never_shuffled(spark, monkeypatch, capsys):
+    def explained(wave):
+        wave.explain()
+        return materialize(wave)
+
+    monkeypatch.setattr(search, "materialize", explained)
+    monkeypatch.setattr(distribution, "_MIN_COSTLY_ROWS", 1)
+    known = spark.catalog.listTables()
+    searched = search.search_lots(toy.corner_lots(spark), toy.TWO_BY_TWO, {"a": (99.0, 101.0)}, 30)
+    searched.explain()
+    plans = [p for p in capsys.readouterr().out.split("== Physical Plan ==") if "EvalPython" in p]
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
+    assert records(searched, "trials.trial_no") == [(list(range(1, 31)),)] * 12
+    assert spark.catalog.listTables() == known
