@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor
 from hearthline.operators import boosting, histogram_trees
 from hearthline.operators.boosting import BoostingParams, TrainingSet, fit_model
 from hearthline.operators.distribution import small_table
-from hearthline.operators.splitting import rows_of
+from hearthline.operators.splitting import rows_of, with_folds
 from hearthline.plans import train
 from hearthline.session import materialize
 from hearthline.sources.store import ExperimentStore
@@ -110,3 +110,15 @@ def test_cross_validation_on_many_rows_predicts_every_one(spark, lots, tmp_path)
     store = ExperimentStore(spark, str(tmp_path))
     found = pandas_of(train.cross_validate(lots, store, params=QUICK))
     assert len(found) == 18_000 and r2(found.actual_defect_rate, found.predicted_defect_rate) > 0.7
+
+
+@pytest.mark.parametrize("n_rows", [600, 18_000])
+def test_folds_share_one_stored_copy_of_the_rows(spark, lots, tmp_path, monkeypatch, n_rows):
+    some, copies, pin = lots.where(f"row_id < {n_rows}"), [], boosting.pinned
+    monkeypatch.setattr(boosting, "pinned", lambda rows: copies.append(1) or pin(rows))
+    found = train.cross_validate(some, ExperimentStore(spark, str(tmp_path)), params=QUICK)
+    assert len(copies) == 1
+    folded = materialize(with_folds(some.drop("split_name"), 5, QUICK.seed))
+    alone = fit_model(folded.where("fold != 2"), None, "e", "m", QUICK)
+    rows, found = (pandas_of(t.where("fold = 2").orderBy("row_id")) for t in (folded, found))
+    assert found.predicted_defect_rate.tolist() == alone.predict(batch_of(alone, rows)).tolist()
