@@ -122,3 +122,13 @@ def test_folds_share_one_stored_copy_of_the_rows(spark, lots, tmp_path, monkeypa
     alone = fit_model(folded.where("fold != 2"), None, "e", "m", QUICK)
     rows, found = (pandas_of(t.where("fold = 2").orderBy("row_id")) for t in (folded, found))
     assert found.predicted_defect_rate.tolist() == alone.predict(batch_of(alone, rows)).tolist()
+
+
+def test_binned_rows_are_written_once_however_many_trees_are_grown(lots, monkeypatch):
+    prepared, params = TrainingSet(lots), replace(QUICK, max_trees=50, max_depth=1)
+    copies, pin = [], histogram_trees.pinned_rdd
+    monkeypatch.setattr(histogram_trees, "pinned_rdd", lambda rows: copies.append(1) or pin(rows))
+    model = prepared.fit("e", "m", params)
+    assert len(copies) == 1
+    monkeypatch.setattr(histogram_trees, "_TREES_PER_UPDATE", 1_000)
+    assert model == prepared.fit("e", "m", params)
