@@ -39,12 +39,14 @@ def interaction_strength(
 ) -> DataFrame:
     """Per pair of features: the mean absolute pair value as ``strength``, and its ``rank``.
 
-    ``involving`` asks only for the pairs that hold one of these features.
+    ``involving`` asks only for the pairs that hold one of these features. Rows that come from
+    ``attribution.attribute`` are spread over the cores already, and are not shuffled again.
     """
+    rows = rows if "phis" in rows.columns else spread(rows)
     wanted = set(involving or model.features)
     pairs = [pair for pair in _pairs_of(model.features) if wanted.intersection(pair)]
     strengths = (
-        model_columns.pair_magnitude_sums(spread(rows), model, pairs)
+        model_columns.pair_magnitude_sums(rows, model, pairs)
         .groupBy("slot")
         .agg(*exprs("sum(total) / sum(n_rows) AS strength"))
         .selectExpr(*_pair_names(pairs), "strength")

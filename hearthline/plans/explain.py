@@ -68,7 +68,7 @@ def explain(
         reports["response_surface"] = what_if.response_surface(rows, model, *ranked[:2])
     partners = dict.fromkeys(ranked[: sizes.dependence_features])
     if len(ranked) > 1 and sizes.matrix_features:
-        strengths = materialize(interactions.interaction_strength(explained, model))
+        strengths = materialize(interactions.interaction_strength(attributed, model))
         partners = interactions.strongest_partners(strengths, list(partners))
         reports["interaction_matrix"] = interactions.top_interactions(
             strengths, sizes.matrix_features
