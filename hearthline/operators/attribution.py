@@ -83,10 +83,24 @@ def lot_attribution(patterns: DataFrame, model: Model) -> DataFrame:
     )
 
 
+def narrowed(patterns: DataFrame, model: Model, k: int) -> DataFrame:
+    """``lot_patterns`` with each lot's ``k`` strongest ``drivers`` in place of its whole pattern.
+
+    That is all a report on drivers has to store or sort. Rows that are narrowed already stay so.
+    """
+    if "drivers" in patterns.columns:
+        return patterns
+    strongest = f"slice({_strongest_first(model, 'pattern')}, 1, {k})"
+    drivers = f"transform({strongest}, entry -> struct(entry.feature AS feature, entry.phi AS phi))"
+    return patterns.selectExpr("* EXCEPT (pattern)", f"{drivers} AS drivers")
+
+
 def lot_drivers(patterns: DataFrame, model: Model, k: int, keep: Sequence[str] = ()) -> DataFrame:
     """Each lot's ``k`` strongest features with their ``rank``, sorted within the lot's row."""
-    strongest = f"slice({_strongest_first(model, 'pattern')}, 1, {k})"
-    return patterns.selectExpr("*", f"posexplode({strongest}) AS (place, entry)").selectExpr(
+    entries = narrowed(patterns, model, k).selectExpr(
+        "*", f"posexplode(slice(drivers, 1, {k})) AS (place, entry)"
+    )
+    return entries.selectExpr(
         "lot_no", *keep, "place + 1 AS rank", "entry.feature", "entry.phi AS mean_abs_phi"
     )
 

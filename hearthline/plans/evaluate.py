@@ -84,6 +84,7 @@ def compare_stored_splits(
 def top_drivers(attributed: DataFrame, model: Model) -> DataFrame:
     """Each lot's strongest features, by lot and then by rank."""
     patterns = attribution.lot_patterns(attributed, model)
+    patterns = materialize(attribution.narrowed(patterns, model, TOP_DRIVERS))
     return attribution.lot_drivers(patterns.orderBy("lot_no"), model, TOP_DRIVERS)
 
 

@@ -53,7 +53,8 @@ def explain(
     ranked = attribution.top_features(ranking, len(model.features))
     if not ranked:
         raise ValueError(f"the {split} split has no rows to explain")
-    patterns = materialize(attribution.lot_patterns(attributed, model))
+    patterns = attribution.lot_patterns(attributed, model)
+    patterns = materialize(attribution.narrowed(patterns, model, sizes.drivers_per_lot))
     reports = {
         "feature_ranking": ranking,
         "summary_points": attribution.summary_points(
