@@ -16,7 +16,7 @@ from hearthline.operators import scoring
 from hearthline.operators.boosting import BoostingParams
 from hearthline.operators.ranking import with_position
 from hearthline.operators.selection import base_rows
-from hearthline.operators.splitting import SEED
+from hearthline.operators.splitting import SEED, rows_of
 from hearthline.plans import prepare
 from hearthline.plans.evaluate import evaluate
 from hearthline.plans.explain import ReportSizes, explain
@@ -142,9 +142,12 @@ def from_raw_logs(
     build = partial(prepare.build_lot_dataset, log, inspections, splits, seed)
     store.pin_arguments(*names, "prepare", {"seed": seed})
     store.run_once(*names, "prepare", build, {"seed": seed})
-    lots = with_position(splits.read_all(), [], ["lot_no"], "row_id")
-    run_experiment(lots, store, *names, config, stages=["recommend"])
-    advice = store.read_report("recommendations", *names, split_named(config.search.split))
+    lots, split = splits.read_all(), split_named(config.search.split)
+    # Only the search needs an order. The splits stay apart, so each step reads just its own.
+    searched = with_position(rows_of(lots, split), [], ["lot_no"], "row_id")
+    numbered = searched.unionByName(lots.where(lots.split_name != split), allowMissingColumns=True)
+    run_experiment(numbered, store, *names, config, stages=["recommend"])
+    advice = store.read_report("recommendations", *names, split)
     return (
         scoring.lot_errors(lots, [store.registry().load(*names)], ("lot_no", "split_name"))
         .selectExpr(

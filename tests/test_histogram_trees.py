@@ -1,6 +1,7 @@
 """Fitting on tables too large for MLlib. The lots and their signal are made up for the tests."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hearthline.operators.boosting import BoostingParams, TrainingSet, fit_model
 from hearthline.operators.distribution import small_table
 from hearthline.operators.splitting import rows_of, with_folds
 from hearthline.plans import train
-from hearthline.session import materialize
+from hearthline.session import core_share, materialize, run_together
 from hearthline.sources.store import ExperimentStore
 from tests import toy
 from tests.support import pandas_of
@@ -132,3 +133,44 @@ def test_binned_rows_are_written_once_however_many_trees_are_grown(lots, monkeyp
     assert len(copies) == 1
     monkeypatch.setattr(histogram_trees, "_TREES_PER_UPDATE", 1_000)
     assert model == prepared.fit("e", "m", params)
+
+
+def aggregates_of(prepared, params, cores, monkeypatch):
+    """The model fitted with so many cores, and the number of tasks in each of its aggregates."""
+    tasks, summed = [], histogram_trees._summed
+
+    def counted(blocks, *given):
+        tasks.append(blocks.getNumPartitions())
+        return summed(blocks, *given)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(histogram_trees, "_summed", counted)
+        patch.setattr(histogram_trees, "core_share", lambda _: cores)
+        return prepared.fit("e", "m", params), tasks
+
+
+def test_a_fit_needs_fewer_jobs_than_its_trees_have_levels(spark, lots):
+    context, prepared = spark.sparkContext, TrainingSet(lots)
+    context.setLocalProperty("spark.jobGroup.id", "drafting")
+    try:
+        prepared.fit("e", "m", BoostingParams(max_trees=30))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 30 < len(context.statusTracker().getJobIdsForGroup("drafting")) < 30 * 4
+
+
+def test_idle_cores_share_the_rows_and_change_no_tree(lots, monkeypatch):
+    monkeypatch.setattr(histogram_trees, "_MIN_TASK_ROWS", 1_000)
+    prepared, params = TrainingSet(lots), BoostingParams(max_trees=42, feature_share=0.6)
+    plain, plain_tasks = aggregates_of(prepared, params, 2, monkeypatch)
+    drafted, drafted_tasks = aggregates_of(prepared, params, 4, monkeypatch)
+    assert drafted == plain
+    assert plain_tasks == [2] * 42 * 4
+    assert set(drafted_tasks) == {4} and len(drafted_tasks) < 0.75 * len(plain_tasks)
+
+
+def test_fits_side_by_side_count_on_their_part_of_the_cores(spark):
+    share = partial(core_share, spark)
+    assert run_together(spark, [share] * 2) == [2, 2]
+    assert run_together(spark, [partial(run_together, spark, [share] * 3)] * 2) == [[1] * 3] * 2
+    assert share() == 4
